@@ -1,34 +1,35 @@
-"""The flat audio features, computed from the nested records of the music service."""
+"""The flat audio features, computed from the nested records of the music service.
+
+NaN means missing and becomes null here, so that aggregates skip it instead of returning it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listenlab.features import SOUND_SCORES
 
-
-def nan_to_null(value: Column | str) -> Column:
-    """NaN means missing. As null it is skipped by aggregates instead of poisoning them."""
-    return F.nanvl(value, F.lit(None))
+# The values behind each mean of an audio analysis.
+_MEAN_OF = {
+    "mean_bar_duration": "bars.duration",
+    "mean_pitches": "flatten(segments.pitches)",
+    "mean_max_loudness": "segments.loudness_max",
+    "mean_timbre": "flatten(segments.timbre)",
+    "mean_tatums": "tatums.duration",
+}
 
 
-def array_mean(values: Column | str) -> Column:
-    """The mean of a list. Null if the list is null or empty, or holds a null or NaN."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return nan_to_null(F.try_divide(total, F.array_size(values)))
+def _array_mean(values: str) -> Column:
+    """Null if the list is null or empty, or holds a null or NaN."""
+    total = f"aggregate({values}, 0d, (so_far, value) -> so_far + value)"
+    return F.expr(f"nanvl(try_divide({total}, array_size({values})), null)")
 
 
 def record_features() -> list[Column]:
     """The eight fields of the ``audio_features`` struct as columns."""
-    scores = [nan_to_null(f"audio_features.{name}").alias(name) for name in SOUND_SCORES]
-    return [*scores, F.col("audio_features.time_signature").alias("time_signature")]
+    scores = [F.expr(f"nanvl(audio_features.{name}, null) AS {name}") for name in SOUND_SCORES]
+    return [*scores, F.expr("audio_features.time_signature AS time_signature")]
 
 
 def analysis_means() -> list[Column]:
     """The five unweighted means over the ``bars``, ``segments`` and ``tatums`` columns."""
-    return [
-        array_mean("bars.duration").alias("mean_bar_duration"),
-        array_mean(F.flatten("segments.pitches")).alias("mean_pitches"),
-        array_mean("segments.loudness_max").alias("mean_max_loudness"),
-        array_mean(F.flatten("segments.timbre")).alias("mean_timbre"),
-        array_mean("tatums.duration").alias("mean_tatums"),
-    ]
+    return [_array_mean(values).alias(name) for name, values in _MEAN_OF.items()]

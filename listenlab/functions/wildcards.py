@@ -3,7 +3,7 @@
 Inside a job a wildcard travels as its code, which is its place in ``WILDCARDS``.
 """
 
-from string import ascii_lowercase
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,18 +30,12 @@ def wildcard_pattern(code: Column | str) -> Column:
     return F.get(_patterns(), code)
 
 
-def matching_wildcards(name: str) -> Column:
-    """The codes of all wildcards that a name passes: at most 28, and ``NO_WILDCARD``.
+def fold_ascii_case(name: str) -> Column:
+    """Lower-case only A to Z. ``lower`` would also turn the Kelvin sign into a matching letter."""
+    return F.translate(name, ascii_uppercase, ascii_lowercase)
 
-    Only ASCII letters match, in either case. Other characters are masked before the case is
-    folded, because some of them, such as the Kelvin sign, would fold into ASCII letters.
-    """
-    folded = F.lower(F.regexp_replace(F.coalesce(name, F.lit("")), "[^A-Za-z]", "_"))
 
-    def code(form: int, character: Column) -> Column:
-        letter = F.ascii(character) - ord("a")
-        return F.when(letter >= 0, letter + form * len(ascii_lowercase)).otherwise(NO_WILDCARD)
-
-    starts, ends = code(0, F.substring(folded, 1, 1)), code(1, F.substring(folded, -1, 1))
-    contains = F.transform(F.split(folded, ""), lambda character: code(2, character))
-    return F.array_union(F.array(F.lit(NO_WILDCARD), starts, ends), contains)
+def passes_wildcards(folded_name: str) -> Column:
+    """An array that says for each code whether a name passes that wildcard."""
+    tests = ", ".join(f"{folded_name} LIKE '{pattern}'" for pattern in WILDCARDS)
+    return F.expr(f"array({tests}, true)")

@@ -33,7 +33,11 @@ def assign_clusters(tracks: DataFrame, clusters: int = 8, seed: int = DEFAULT_SE
         k=clusters, seed=seed, tol=_SETTLED, maxIter=_MAX_ITERATIONS, predictionCol="cluster"
     )
     with cached(points):
-        return materialize(kmeans.fit(points).transform(points).drop("features"))
+        model = kmeans.fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) < clusters:
+            # Among masses of copies, the usual two sampling steps miss the rarer points.
+            model = kmeans.setInitSteps(2 * clusters).fit(points)
+        return materialize(model.transform(points).drop("features"))
 
 
 def cluster_centres(assigned: DataFrame) -> DataFrame:

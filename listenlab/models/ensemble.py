@@ -22,13 +22,14 @@ from listenlab.functions.evaluation import evaluated_once
 from listenlab.functions.randomness import DEFAULT_SEED, random_below
 from listenlab.models.scaling import Scaler
 from listenlab.models.splitting import TRAIN_SHARE, arrange_for_fitting
-from listenlab.session import cached, run_together
+from listenlab.session import cached, parallelism, run_together
 from listenlab.sources import filesystem
 from listenlab.sources.outputs import Output
 from listenlab.validation import require_at_least, require_columns
 
 logger = logging.getLogger(__name__)
 
+MEMBERS = ("forest", "network", "vote")
 MAX_CLASSES = 5_000
 
 # The network is checked against one in ten training rows after each stretch of iterations.
@@ -52,6 +53,7 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
     trees: int = 200
     max_depth: int = 8
+    min_leaf_share: float = 0.002
     hidden_layers: Sequence[int] = (100, 50)
     max_iterations: int = 400
 
@@ -113,13 +115,12 @@ class Ensemble:
             )
         return cls(settings, scaler, classes, forest, network)
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` and the struct ``probabilities``.
-
-        Its arrays ``forest``, ``network`` and ``vote`` follow the order of ``classes``.
-        """
-        require_columns(rows, self.scaler.statistics)
-        scored = rows.withColumn("_features", array_to_vector(self.scaler.vector()))
+    def probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add the struct ``probabilities``, with an array in class order for each of ``MEMBERS``."""
+        require_columns(rows, self.settings.features)
+        # Walking the forest costs far more per row than reading it, so the rows are spread first.
+        scored = rows.repartition(parallelism(rows.sparkSession))
+        scored = scored.withColumn("_features", array_to_vector(self.scaler.vector()))
         for member, column in ((self.forest, "_forest"), (self.network, "_network")):
             only_probabilities = {
                 member.featuresCol: "_features",
@@ -128,35 +129,44 @@ class Ensemble:
                 member.predictionCol: "",
             }
             scored = member.transform(scored, only_probabilities)
-        members = F.struct(
+        both = F.struct(
             vector_to_array(F.col("_forest")).alias("forest"),
             vector_to_array(F.col("_network")).alias("network"),
         )
+        scored = scored.select(*rows.columns, evaluated_once(both).alias("probabilities"))
         vote = soft_vote("probabilities.forest", "probabilities.network")
-        return (
-            scored.select(*rows.columns, evaluated_once(members).alias("probabilities"))
-            .withColumn("probabilities", F.col("probabilities").withField("vote", vote))
-            .withColumn("prediction", most_probable("probabilities.vote", self.classes))
-        )
+        return scored.withColumn("probabilities", F.col("probabilities").withField("vote", vote))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``forest_score``, ``network_score``, their mean ``score`` and the ``prediction``.
 
-        With two classes the scores are probabilities of the larger class, which is 1 for a 0/1
-        target. With more classes they are probabilities of the predicted one.
+        For a target of 0 and 1 the scores are probabilities of class 1. For any other target they
+        are probabilities of the predicted class.
         """
-        binary = len(self.classes) == 2
-        place = 1 if binary else most_probable("probabilities.vote", range(len(self.classes)))
-        scored = self.classify(rows).select(
-            *rows.columns,
+        vote = "probabilities.vote"
+        if self.classes == [0, 1]:
+            place, prediction = 1, F.get(F.lit(self.classes), prediction_from("score"))
+        else:
+            place = most_probable(vote, range(len(self.classes)))
+            prediction = most_probable(vote, self.classes)
+        scored = self.probabilities(rows).select(
+            "*",
             F.get("probabilities.forest", place).alias("forest_score"),
             F.get("probabilities.network", place).alias("network_score"),
-            F.get("probabilities.vote", place).alias("score"),
-            "prediction",
+            F.get(vote, place).alias("score"),
         )
-        if not binary:
-            return scored
-        return scored.withColumn("prediction", F.get(F.lit(self.classes), prediction_from("score")))
+        return scored.withColumn("prediction", prediction).drop("probabilities")
+
+    def member_predictions(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``member``, with the ``prediction`` that this member makes alone."""
+        predictions = [
+            F.struct(
+                F.lit(member).alias("member"),
+                most_probable(f"probabilities.{member}", self.classes).alias("prediction"),
+            )
+            for member in MEMBERS
+        ]
+        return self.probabilities(rows).select(*rows.columns, F.inline(F.array(*predictions)))
 
     def save(self, output: Output, version: int | None = None) -> None:
         """Publish the model. Readers go on using the previous version until this one is whole."""
@@ -208,6 +218,7 @@ def _fit_forest(examples: DataFrame, settings: TrainingSettings) -> RandomForest
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
+        minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
     )

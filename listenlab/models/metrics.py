@@ -27,7 +27,7 @@ def confusion_counts(
     cells = scored.select(*by, F.col(truth).alias("truth"), "prediction", F.lit(1).alias("tracks"))
     if classes:
         pairs = [F.struct(F.lit(a), F.lit(b), F.lit(0)) for a, b in product(classes, repeat=2)]
-        cells = cells.union(rows.sparkSession.range(1).select(F.inline(F.array(*pairs))))
+        cells = cells.union(rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*pairs))))
     return cells.groupBy(*by, "truth", "prediction").agg(F.sum("tracks").alias("tracks"))
 
 

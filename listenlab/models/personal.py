@@ -6,14 +6,12 @@ listener's most and least played tracks, relative to its spread within the two c
 one row, with a struct of ``mean``, ``deviation`` and ``weight`` per feature and an ``intercept``.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.features import MODEL_FEATURES
 from listenlab.models.ensemble import prediction_from
-from listenlab.models.scaling import centre_and_spread
+from listenlab.models.scaling import feature_statistics
 from listenlab.operators import playlists
 from listenlab.operators.joins import lookup
 
@@ -23,45 +21,42 @@ _SHRINKAGE = 1.0
 
 def fit_listener_models(rows: DataFrame) -> DataFrame:
     """A ``model`` for each ``listener_id`` whose rows hold both values of ``popularity``."""
-
-    def measure(name: str) -> Column:
-        mean, deviation = centre_and_spread(name)
-        liked_mean = F.avg(F.when(F.col("popularity") == 1, F.col(name)))
-        return F.struct(
-            mean.alias("mean"), deviation.alias("deviation"), liked_mean.alias("liked_mean")
-        )
-
     measured = rows.groupBy("listener_id").agg(
-        F.avg("popularity").alias("liked_share"),
-        *(measure(name).alias(name) for name in MODEL_FEATURES),
+        F.avg("popularity").alias("share"),
+        *map(feature_statistics, MODEL_FEATURES),
+        *(F.expr(f"avg({x}) FILTER (WHERE popularity = 1) AS {x}_liked") for x in MODEL_FEATURES),
     )
 
-    share = F.col("liked_share")
-    terms, separation = [], F.lit(0.0)
-    for name in MODEL_FEATURES:
-        stats = F.col(name)
-        gap = (stats["liked_mean"] - stats["mean"]) / stats["deviation"] / (1 - share)
-        weight = gap / (1 - share * (1 - share) * gap * gap + _SHRINKAGE)
-        terms.append(stats.withField("weight", weight).dropFields("liked_mean").alias(name))
-        separation += weight * gap
+    # In z-scores, the gap between the class means also gives the variance within the classes.
+    gaps = (f"({x}_liked - {x}.mean) / {x}.deviation / (1 - share) AS {x}_gap" for x in MODEL_FEATURES)
+    weights = (
+        f"{x}_gap / (1 - share * (1 - share) * pow({x}_gap, 2) + {_SHRINKAGE}) AS {x}_weight"
+        for x in MODEL_FEATURES
+    )
+    terms = ", ".join(f"struct({x}.*, {x}_weight AS weight) AS {x}" for x in MODEL_FEATURES)
     # The border lies halfway between the two classes, however many rows each of them has.
-    intercept = (separation * (share - 0.5)).alias("intercept")
-    both_classes = measured.where((share > 0) & (share < 1))
-    return both_classes.select("listener_id", F.struct(*terms, intercept).alias("model"))
+    separation = " + ".join(f"{x}_weight * {x}_gap" for x in MODEL_FEATURES)
+    model = f"struct({terms}, ({separation}) * (share - 0.5) AS intercept) AS model"
+    return (
+        measured.where("share > 0 AND share < 1")
+        .selectExpr("*", *gaps)
+        .selectExpr("*", *weights)
+        .selectExpr("listener_id", model)
+    )
 
 
-def _probability(feature: Callable[[str], Column]) -> Column:
-    """The probability of class 1 under the row's ``model``, for features given by name."""
-    logit = F.col("model.intercept")
-    for name in MODEL_FEATURES:
-        term = F.col("model")[name]
-        logit += term["weight"] * (feature(name) - term["mean"]) / term["deviation"]
-    return 1 / (1 + F.exp(-logit))
+def _probability(prefix: str = "") -> str:
+    """SQL for the probability of class 1 under ``model``, of the features behind ``prefix``."""
+    terms = " + ".join(
+        f"model.{x}.weight * ({prefix}{x} - model.{x}.mean) / model.{x}.deviation"
+        for x in MODEL_FEATURES
+    )
+    return f"(1 / (1 + exp(-(model.intercept + {terms}))))"
 
 
 def score_with_own_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add each row's ``score`` and ``prediction``. They are null if its listener has no model."""
-    scored = lookup(rows, models, ["listener_id"]).withColumn("score", _probability(F.col))
+    scored = lookup(rows, models, ["listener_id"]).withColumn("score", F.expr(_probability()))
     return scored.withColumn("prediction", prediction_from("score")).drop("model")
 
 
@@ -69,14 +64,12 @@ def answer_with_own_model(
     requests: DataFrame, models: DataFrame, catalog: DataFrame, candidates: DataFrame
 ) -> DataFrame:
     """For each request, the reachable ``candidates`` that its listener's model likes best."""
-
-    def best_first(track: Column) -> Column:
-        rank = -_probability(track.getField)
-        return F.struct(rank.alias("rank"), *(track[c].alias(c) for c in ("uri", "track", "artist")))
-
     answerable = lookup(playlists.open_requests(requests), models, ["listener_id"], "inner")
     tracks = candidates.select("uri", "track", "artist", *MODEL_FEATURES)
     pools = playlists.reachable_pools(answerable, catalog, tracks)
+    best_first = F.expr(
+        f"transform(pool, t -> struct(-{_probability('t.')} AS rank, t.uri, t.track, t.artist))"
+    )
     return (
         playlists.pick_from_pools(answerable, pools, best_first)
         .withColumn("score", -F.col("rank"))

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from listenlab.validation import require_columns
 
+_ROW_TYPE = "struct<place int, feature string, mean double, deviation double>"
 
-def centre_and_spread(feature: str) -> tuple[Column, Column]:
-    """Aggregates for a feature's mean and population deviation, which is 1 if it is constant."""
-    constant = F.min(feature) == F.max(feature)
-    return (
-        F.when(constant, F.min(feature)).otherwise(F.avg(feature)),
-        F.when(constant, 1.0).otherwise(F.stddev_pop(feature)),
-    )
+
+def feature_statistics(feature: str) -> Column:
+    """Aggregate a feature to its ``mean`` and population ``deviation``, or 1 if it is constant."""
+    x = f"`{feature}`"
+    constant = f"min({x}) = max({x})"
+    mean, deviation = f"if({constant}, min({x}), avg({x}))", f"if({constant}, 1, stddev_pop({x}))"
+    return F.expr(f"struct({mean} AS mean, {deviation} AS deviation) AS {x}")
 
 
 def _without_noise(value: float | None) -> float | None:
@@ -34,7 +35,7 @@ class Scaler:
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         """Measure the features of ``rows`` in one pass."""
         require_columns(rows, features)
-        measured = rows.agg(*(F.array(*centre_and_spread(name)) for name in features)).first()
+        measured = rows.agg(*map(feature_statistics, features)).first()
         return cls(
             {
                 name: (_without_noise(mean), _without_noise(deviation))
@@ -50,8 +51,11 @@ class Scaler:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, to be stored."""
-        rows = [(place, name, *pair) for place, (name, pair) in enumerate(self.statistics.items())]
-        return spark.createDataFrame(rows, "place int, feature string, mean double, deviation double")
+        rows = [
+            F.struct(*map(F.lit, (place, name, *pair))).cast(_ROW_TYPE)
+            for place, (name, pair) in enumerate(self.statistics.items())
+        ]
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
     def z_scores(self) -> dict[str, Column]:
         """The standardized value of each feature."""

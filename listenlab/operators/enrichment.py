@@ -68,7 +68,7 @@ def enrich_each_play(plays: DataFrame, genres: DataFrame, profiles: DataFrame) -
 
 def missing_values() -> Column:
     """How many of the genre and the 13 features an enriched row lacks."""
-    return sum(F.col(name).isNull().cast("int") for name in ENRICHED_VALUES)
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in ENRICHED_VALUES))
 
 
 def complete_rows(enriched: DataFrame) -> DataFrame:

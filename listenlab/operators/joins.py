@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.session import parallelism
+from listenlab.sources.filesystem import materialize
 
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_KEYS = 1_000_000
@@ -70,16 +71,19 @@ def salted_lookup(
     return lookup(salted, copied, [key, "_salt"]).drop("_salt")
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def key_filter(keys: DataFrame, at_most: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """A function that spares a large table a shuffle by first dropping rows without these keys.
 
-    The keys are counted, and broadcast if there are at most ``MAX_BROADCAST_KEYS``. If there are
-    more, the function drops nothing, so the steps after it must not depend on it.
+    The keys are counted unless the caller knows that there are ``at_most`` so many. Up to
+    ``MAX_BROADCAST_KEYS`` are broadcast. With more the function drops nothing, so the steps after
+    it must not depend on it.
     """
-    distinct = keys.distinct()
-    if distinct.count() > MAX_BROADCAST_KEYS:
+    if at_most is None:
+        keys = materialize(keys.distinct())
+        at_most = keys.count()
+    if at_most > MAX_BROADCAST_KEYS:
         return lambda table: table
-    return lambda table: table.join(F.broadcast(distinct), keys.columns, "left_semi")
+    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def with_totals(rows: DataFrame, totals: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,6 @@
 one row per ``uri``. Any model that can add these two columns will do.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -115,17 +114,15 @@ def reachable_pools(requests: DataFrame, catalog: DataFrame, tracks: DataFrame)
     return lookup(reached, tracks, ["uri"], "inner").groupBy("scope_id").agg(pool)
 
 
-def pick_from_pools(
-    requests: DataFrame, pools: DataFrame, as_pick: Callable[[Column], Column]
-) -> DataFrame:
-    """Fill each of the ``open_requests`` from its pool, inside its own row and so without a shuffle.
+def pick_from_pools(requests: DataFrame, pools: DataFrame, choices: Column) -> DataFrame:
+    """Fill each of the ``open_requests`` from its pool, within its row and so without a shuffle.
 
-    ``as_pick`` turns a pool entry into a struct. The smallest structs are kept, and their fields
-    are added to the request along with their ``position``.
+    ``choices`` makes one struct of each entry of ``pool``. The smallest structs are kept, and
+    their fields are added to the request along with their ``position``.
     """
     with_pool = lookup(spread(requests, "request_id"), pools, ["scope_id"], "inner")
     size = F.least("num_songs", F.size("pool"))
-    picks = F.slice(F.sort_array(F.transform("pool", as_pick)), 1, size)
+    picks = F.slice(F.sort_array(choices), 1, size)
     picked = with_pool.select(*requests.columns, F.posexplode(picks).alias("place", "pick"))
     return picked.select(*requests.columns, (F.col("place") + 1).alias("position"), "pick.*")
 
@@ -148,7 +145,7 @@ def draw_until_full(
 
     requests, songs = open_requests(requests), liked(scores).select(*SONG_COLUMNS)
     pools = reachable_pools(requests, catalog, songs.select("uri"))
-    picks = pick_from_pools(requests, pools, earliest_draw)
+    picks = pick_from_pools(requests, pools, F.transform("pool", earliest_draw))
     pattern = wildcard_pattern("draw.wildcard").alias("wildcard")
     return lookup(picks, songs, ["uri"]).select(
         "request_id", "position", pattern, "draw.hit_offset", *SONG_COLUMNS

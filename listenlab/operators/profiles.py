@@ -1,13 +1,11 @@
 """Statistics of audio features: scaling, mean and spread, correlation and drift."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlab.features import PROFILE_FEATURES, SOUND_SCORES
-from listenlab.functions.audio import nan_to_null
 from listenlab.operators.joins import lookup, with_totals
 from listenlab.operators.leaderboards import count_plays
 from listenlab.operators.popularity import dated, named
@@ -17,20 +15,26 @@ from listenlab.validation import require_columns
 _MIN_DRIFT = 1e-9
 
 
+def _present(column: str) -> str:
+    """SQL for a column as a double, with null for NaN."""
+    return f"nanvl(double(`{column}`), null)"
+
+
+def _with_blank_row(rows: DataFrame) -> DataFrame:
+    """One more row of nulls. It changes no statistic, but gives each a row even without data."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def min_max_scale(
     rows: DataFrame, features: Sequence[str] = PROFILE_FEATURES, within: Sequence[str] = ()
 ) -> DataFrame:
     """Scale features to run from 0 to 1 within each group. A constant feature becomes null."""
     require_columns(rows, [*features, *within])
-    values = {name: nan_to_null(F.col(name).cast("double")) for name in features}
-    bounds = [
-        F.struct(F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("span")).alias(name)
-        for name, value in values.items()
-    ]
-    scaled = {
-        name: F.try_divide(value - F.col(f"totals.{name}.low"), f"totals.{name}.span")
-        for name, value in values.items()
-    }
+    bounds, scaled = [], {}
+    for name in features:
+        x, own = _present(name), f"totals.`{name}`"
+        bounds.append(F.expr(f"struct(min({x}) AS low, max({x}) - min({x}) AS span) AS `{name}`"))
+        scaled[name] = F.expr(f"try_divide({x} - {own}.low, {own}.span)")
     return with_totals(rows, bounds, within).withColumns(scaled).drop("totals")
 
 
@@ -46,9 +50,9 @@ def feature_stats(
     values have exactly that value as their mean and exactly 0 as their deviation.
     """
     require_columns(rows, [*features, *by])
-    grouped = rows.dropna(subset=list(by)) if by else rows
+    grouped = rows.dropna(subset=list(by)) if by else _with_blank_row(rows)
     values = grouped.unpivot(list(by), list(features), "feature", "value")
-    value = nan_to_null(F.col("value").cast("double"))
+    value = F.expr(_present("value"))
     all_equal = (F.min(value) == F.max(value)) & (F.count(value) > 1)
     return values.groupBy(*by, "feature").agg(
         F.count(value).alias(count),
@@ -105,24 +109,20 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     It is null where a variable is constant. Every pair has a row, even if there is no data.
     """
     require_columns(rows, variables)
-    pairs = [
-        F.struct(
-            F.lit(a).alias("variable_a"),
-            F.lit(b).alias("variable_b"),
-            F.col(a).alias("x"),
-            F.col(b).alias("y"),
-        )
-        for a, b in combinations(sorted(variables), 2)
-    ]
-    values = rows.select(*(F.col(name).cast("double") for name in variables)).dropna()
-    with_blank_row = values.unionByName(rows.sparkSession.range(1), allowMissingColumns=True)
+    names = sorted(variables)
+    values = _with_blank_row(rows.select(*names).dropna())
+    values = values.select(F.array(*names).cast("array<double>").alias("cells"))
+    cells = F.posexplode("cells")
+    pairs = values.select("*", cells.alias("a", "x")).select("a", "x", cells.alias("b", "y"))
+
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     within_bounds = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return (
-        with_blank_row.select(F.inline(F.array(*pairs)))
-        .groupBy("variable_a", "variable_b")
+        pairs.where("a < b")
+        .groupBy("a", "b")
         .agg(F.count("x").alias("pairs"), F.when(both_vary, within_bounds).alias("correlation"))
+        .select(*(F.get(F.lit(names), n).alias(f"variable_{n}") for n in "ab"), "pairs", "correlation")
     )
 
 

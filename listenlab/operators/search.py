@@ -17,7 +17,8 @@ from listenlab.functions.tracks import distinct_values, main_artist, track_id
 from listenlab.functions.wildcards import (
     NO_WILDCARD,
     WILDCARDS,
-    matching_wildcards,
+    fold_ascii_case,
+    passes_wildcards,
     wildcard_code,
     wildcard_pattern,
 )
@@ -45,7 +46,7 @@ _TAG_FILTERS = {"tag_hipster": "is_hipster", "tag_new": "is_new"}
 _SEARCH = ["scope_id", "wildcard"]
 
 # The catalog is read in ranges of ids: a first one of about this many items, then ever larger.
-_FIRST_RANGE = 50_000
+_FIRST_RANGE = 4_000
 _RANGE_GROWTH = 8
 _RANGE_SAMPLE = 200
 
@@ -86,33 +87,39 @@ def match_scopes(items: DataFrame, scopes: DataFrame) -> DataFrame:
             value = F.when(in_use, F.col(_VALUE_FILTERS[name]))
         offers = offers.withColumn(f"_{name}", value)
 
-    # Inside a struct, the nulls of unused filters equal each other.
-    offered = F.struct("_shape", "item_type", *(F.col(f"_{n}").alias(n) for n in filters))
-    asked = F.struct("_shape", "item_type", *filters)
-    matched = lookup(
-        offers.select(*items.columns, offered.alias("_values")),
-        scopes.withColumn("_values", asked).drop("_shape", "item_type", *filters),
-        ["_values"],
-        "inner",
-    )
-    for tag, field in _TAG_FILTERS.items():
-        matched = matched.where(~F.col(tag) | F.col(field))
-    return matched.drop("_values", *_TAG_FILTERS)
+    # The join is on a short digest of the values. Only its matches have the values compared.
+    offers = offers.withColumn("_digest", F.xxhash64("_shape", *(f"_{name}" for name in filters)))
+    asked = scopes.withColumn("_digest", F.xxhash64("_shape", *filters))
+    asked = asked.withColumnsRenamed({name: f"_asked_{name}" for name in filters})
+    checks = [f"(_asked_{name} IS NULL OR _asked_{name} = _{name})" for name in filters]
+    checks += [f"(NOT {tag} OR {field})" for tag, field in _TAG_FILTERS.items()]
+    matched = lookup(offers, asked, ["_digest", "_shape", "item_type"], "inner")
+    carried = [c for c in scopes.columns if c not in ("_shape", "item_type", *filters, *_TAG_FILTERS)]
+    return matched.where(" AND ".join(checks)).select(*items.columns, *carried)
+
+
+def _with_wildcard_tests(catalog: DataFrame) -> DataFrame:
+    """The items, spread over all tasks, each with the array of wildcards that it ``passes``."""
+    folded = catalog.withColumn("_folded", fold_ascii_case("name"))
+    return spread(folded.withColumn("passes", passes_wildcards("_folded")), "uri")
 
 
 def _all_hits(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """The ``uri`` of every hit of every search."""
     scopes = searches.groupBy(*scope_columns(searches)).agg(F.collect_set("wildcard").alias("asked"))
-    items = spread(catalog, "uri").withColumn("passes", matching_wildcards("name"))
-    wildcard = F.explode(F.array_intersect("asked", "passes")).alias("wildcard")
-    return match_scopes(items, scopes).select("scope_id", wildcard, "uri")
+    return (
+        match_scopes(_with_wildcard_tests(catalog), scopes)
+        .withColumn("wildcard", F.explode("asked"))
+        .where(F.get("passes", "wildcard"))
+        .select(*_SEARCH, "uri")
+    )
 
 
 def _id_ranges(catalog: DataFrame, first_range: int) -> Iterator[tuple[DataFrame, bool]]:
     """The catalog in growing ranges of rising ids, each with whether it is the last."""
     item_id = track_id("uri")
     rest, size, total = catalog, first_range, catalog.count()
-    while size < total:
+    while size * _RANGE_GROWTH < 2 * total:
         sample = rest.select(item_id.alias("id")).sample(min(1.0, _RANGE_SAMPLE / size), seed=0)
         last_id = sample.orderBy("id").limit(min(size, _RANGE_SAMPLE)).agg(F.max("id")).first()[0]
         if last_id is None:
@@ -183,11 +190,20 @@ def check_offsets(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def count_matches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The number of catalog ``matches`` per request and item type."""
+    """The number of catalog ``matches`` per request and item type.
+
+    A scope counts for all wildcards at once, so no row is made per hit.
+    """
     searches = _search_per_type(requests)
-    counts = _all_hits(catalog, searches).groupBy(*_SEARCH).count()
-    matches = F.coalesce("count", F.lit(0)).alias("matches")
-    return lookup(searches, counts, _SEARCH).select("request_id", "item_type", matches)
+    scopes = searches.select(*scope_columns(searches)).distinct()
+    counters = ", ".join(f"count_if(passes[{code}])" for code in range(NO_WILDCARD + 1))
+    counts = (
+        match_scopes(_with_wildcard_tests(catalog), scopes)
+        .groupBy("scope_id")
+        .agg(F.expr(f"array({counters})").alias("counts"))
+    )
+    matches = F.coalesce(F.get("counts", "wildcard"), F.lit(0)).alias("matches")
+    return lookup(searches, counts, ["scope_id"]).select("request_id", "item_type", matches)
 
 
 def result_pages(requests: DataFrame, catalog: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -233,12 +249,13 @@ def random_items(requests: DataFrame, catalog: DataFrame, seed: int = DEFAULT_SE
 
 def reach_by_genre(catalog: DataFrame) -> DataFrame:
     """How many of each genre's tracks a random search can land on, by default and at most."""
-    tracks = spread(catalog.where(F.col("item_type") == "track"), "uri")
-    in_genres = tracks.select(
-        "uri", "genres", matching_wildcards("name").alias("passes")
-    ).withColumn("genre", F.explode(distinct_values("genres")))
-    hits = in_genres.select("genre", F.explode("passes").alias("wildcard"), "uri")
-    hits = hits.where(F.col("wildcard") != NO_WILDCARD)
+    tracks = catalog.where(F.col("item_type") == "track")
+    in_genres = tracks.select("uri", "name", F.explode(distinct_values("genres")).alias("genre"))
+    hits = (
+        _with_wildcard_tests(in_genres)
+        .select("genre", "uri", F.posexplode("passes").alias("wildcard", "passed"))
+        .where(F.col("passed") & (F.col("wildcard") != NO_WILDCARD))
+    )
 
     places = DEFAULT_MAX_OFFSET + 1
     reach = (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from listenlab.functions.dates import in_utc_year
 from listenlab.operators import enrichment, leaderboards, popularity, sketches
 from listenlab.operators.leaderboards import EXTRA_TRACKS, count_plays, dimension_column
-from listenlab.plans.enrichment import export_enriched_tracks
-from listenlab.plans.inputs import LISTENER, Inputs
+from listenlab.plans.enrichment import complete_cases
+from listenlab.plans.inputs import LISTENER, OVERALL_TOP_N, Inputs
 from listenlab.sources.outputs import Workspace
 
 
@@ -22,8 +22,31 @@ def top_streamed(
     top_n: int = 10,
 ) -> DataFrame:
     """Rank artists, genres or any other column over the complete rows of the feature CSV."""
-    tracks = export_enriched_tracks(spark, data_dir, output_dir=output_dir)
-    return leaderboards.leaderboards(enrichment.complete_rows(tracks), dimensions, top_n)
+    tracks = complete_cases(spark, data_dir, output_dir=output_dir)
+    return leaderboards.leaderboards(tracks, dimensions, top_n)
+
+
+def listens_by_title(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, top_n: int = 10
+) -> DataFrame:
+    """List the bars of the track chart over the complete rows of the feature CSV."""
+    tracks = complete_cases(spark, data_dir, output_dir=output_dir)
+    return leaderboards.merge_titles(leaderboards.track_chart(tracks, top_n))
+
+
+def top_streamed_of_year(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = 2023,
+    dimensions: Sequence[str] = ("artist", "genre"),
+    top_n: int = 10,
+) -> DataFrame:
+    """Rank any columns over one year's most and least played tracks that lack no value."""
+    inputs = Inputs(spark, data_dir)
+    labels = popularity.label_plays(inputs.plays().where(in_utc_year("ts", year)), OVERALL_TOP_N)
+    tracks = enrichment.complete_rows(inputs.enrich_few(labels, at_most=2 * OVERALL_TOP_N))
+    return leaderboards.leaderboards(tracks, dimensions, top_n)
 
 
 def top_streamed_by_year(spark: SparkSession, data_dir: str, *, top_n: int = 10) -> DataFrame:

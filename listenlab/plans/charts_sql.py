@@ -7,6 +7,8 @@ from listenlab.plans.inputs_sql import (
     GENRES,
     PLAYS,
     complete,
+    enriched,
+    labels,
     track_counts,
 )
 
@@ -17,15 +19,29 @@ UNPIVOT (SELECT listener_id, year, track_artist AS track, artist_name AS artist,
          FROM ({_DATED_WITH_GENRE}))
 ON track, artist, genre INTO NAME dimension VALUE name"""
 
-FEATURE_TABLE_LEADERS = f"""
+
+def _artist_and_genre_leaders(tracks: str) -> str:
+    return f"""
 SELECT dimension,
        row_number() OVER (PARTITION BY dimension ORDER BY sum(plays) DESC, name)::int AS position,
        name, sum(plays)::bigint AS total_listen_count
 FROM (UNPIVOT (SELECT artist_name AS artist, genre, track_listen_count AS plays
-               FROM ({complete(FEATURE_TABLE)}))
+               FROM ({complete(tracks)}))
       ON artist, genre INTO NAME dimension VALUE name)
 GROUP BY dimension, name QUALIFY position <= 10"""
 
+
+FEATURE_TABLE_LEADERS = _artist_and_genre_leaders(FEATURE_TABLE)
+
+LABELLED_LEADERS_OF_2023 = _artist_and_genre_leaders(
+    enriched(labels(f"FROM ({PLAYS}) WHERE year = 2023", 250))
+)
+
+FEATURE_TABLE_TITLE_BARS = f"""
+SELECT track_name, count(*) AS tracks, avg(track_listen_count) AS mean_listen_count
+FROM ({complete(FEATURE_TABLE)} ORDER BY track_listen_count DESC, track_artist LIMIT 12)
+GROUP BY ALL"""
+
 YEARLY_LEADERS = f"""
 SELECT year, dimension,
        row_number() OVER (PARTITION BY year, dimension ORDER BY count(*) DESC, name)::int

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlab import schemas
 from listenlab.features import MODEL_FEATURES, PROFILE_FEATURES
 from listenlab.operators import enrichment, popularity
 from listenlab.plans.inputs import GROUP_TOP_N, LISTENER, LISTENER_TRACK, OVERALL_TOP_N, Inputs
 from listenlab.session import cached
+from listenlab.sources.csv_files import read_csv
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
 
@@ -35,18 +37,37 @@ def export_enriched_tracks(
 ) -> DataFrame:
     """Save the most and least played tracks with genre and audio features as the feature CSV."""
     inputs = Inputs(spark, data_dir)
-    labels = popularity.label_plays(inputs.plays(), top_n)
-    return save_enriched_tracks(inputs, Workspace.open(spark, output_dir), labels)
+    counts = popularity.count_tracks(inputs.plays())
+    return save_enriched_tracks(inputs, Workspace.open(spark, output_dir), counts, top_n)
 
 
-def save_enriched_tracks(inputs: Inputs, workspace: Workspace, labels: DataFrame) -> DataFrame:
-    """Enrich labelled tracks, publish them as CSV and return them as read back from it."""
-    with cached(inputs.enrich_few(labels)) as enriched:
+def save_enriched_tracks(
+    inputs: Inputs, workspace: Workspace, counts: DataFrame, top_n: int
+) -> DataFrame:
+    """Label and enrich counted tracks, publish them as CSV and return them as read back."""
+    labels = popularity.label_extremes(counts, top_n)
+    with cached(inputs.enrich_few(labels, at_most=2 * top_n)) as enriched:
         _report_failed_lookups(workspace, enriched)
         columns = [*popularity.LABEL_COLUMNS, "genre", "track_uri", *PROFILE_FEATURES]
         return workspace.publish_csv(ENRICHED_TRACKS, enriched.select(*columns))
 
 
+def read_enriched_tracks(workspace: Workspace) -> DataFrame:
+    """The feature CSV saved in a workspace."""
+    folder = workspace.output(ENRICHED_TRACKS).latest()
+    return read_csv(workspace.spark, folder, schemas.ENRICHED_TRACKS)
+
+
+def complete_cases(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Read the rows of the saved feature CSV that lack no value, exporting it first if need be."""
+    workspace = Workspace.open(spark, output_dir)
+    if not workspace.output(ENRICHED_TRACKS).exists():
+        export_enriched_tracks(spark, data_dir, output_dir=workspace.root)
+    return enrichment.complete_rows(read_enriched_tracks(workspace))
+
+
 def _report_failed_lookups(workspace: Workspace, enriched: DataFrame) -> None:
     workspace.report("failed_lookups", enrichment.ids_without_profile(enriched))
 

@@ -2,6 +2,7 @@
 
 from listenlab.plans.inputs_sql import (
     AUDIO_PROFILES,
+    FEATURE_TABLE,
     FEATURES,
     GENRES,
     LISTENER_LABELS,
@@ -9,6 +10,7 @@ from listenlab.plans.inputs_sql import (
     NAMED_PLAYS,
     PLAYED_TRACKS,
     TRAINING_ROWS,
+    complete,
     enriched,
 )
 
@@ -22,6 +24,8 @@ TRACK_GENRES = f"SELECT track_artist, artist_name, track_listen_count, genre FRO
 
 TRACK_FEATURES = f"SELECT track_artist, track_uri, {FEATURES} FROM ({ENRICHED_TRACKS})"
 
+COMPLETE_CASES = complete(FEATURE_TABLE)
+
 TRAINING_SET = f"""
 SELECT listener_id, track_artist, track_uri, genre, track_listen_count, popularity, {MODEL_INPUTS}
 FROM ({TRAINING_ROWS})"""

@@ -8,18 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlab import schemas
 from listenlab.models import metrics
 from listenlab.models.ensemble import DEFAULT_TRAINING, Ensemble, TrainingSettings
 from listenlab.models.splitting import held_out_rows, split_rows, train_rows
 from listenlab.operators import enrichment, leaderboards, playlists, popularity, profiles
 from listenlab.operators.playlists import PlaylistRequest
-from listenlab.plans.enrichment import ENRICHED_TRACKS, save_enriched_tracks
+from listenlab.plans.enrichment import ENRICHED_TRACKS, read_enriched_tracks, save_enriched_tracks
 from listenlab.plans.inputs import OVERALL_TOP_N, Inputs
 from listenlab.plans.playlists import DEFAULT_PLAYLIST
 from listenlab.session import run_together
 from listenlab.sources import filesystem
-from listenlab.sources.csv_files import read_csv
 from listenlab.sources.outputs import Workspace
 
 _MODEL = "history_model"
@@ -56,7 +54,7 @@ class _Run:
     def finish(self) -> DataFrame:
         self._claim_workspace()
         if not self._has(ENRICHED_TRACKS):
-            save_enriched_tracks(self.inputs, self.workspace, self._labels())
+            self._label_and_enrich()
         run_together(self.inputs.spark, self._summarize, self._train_and_recommend)
         return self.workspace.read("playlist")
 
@@ -78,16 +76,16 @@ class _Run:
         if not self._has(name):
             self.workspace.publish(name, make())
 
-    def _labels(self) -> DataFrame:
+    def _label_and_enrich(self) -> None:
         """With few tracks the sides shrink to half of them, so that both classes are left."""
         plays = self.inputs.exported_plays(self.workspace)
         counts = filesystem.materialize(popularity.count_tracks(plays))
-        return popularity.label_extremes(counts, min(self.top_n, counts.count() // 2))
+        top_n = min(self.top_n, counts.count() // 2)
+        save_enriched_tracks(self.inputs, self.workspace, counts, top_n)
 
     @cached_property
     def _tracks(self) -> DataFrame:
-        folder = self.workspace.output(ENRICHED_TRACKS).latest()
-        return enrichment.complete_rows(read_csv(self.inputs.spark, folder, schemas.ENRICHED_TRACKS))
+        return enrichment.complete_rows(read_enriched_tracks(self.workspace))
 
     @cached_property
     def _split(self) -> DataFrame:

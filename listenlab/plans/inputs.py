@@ -39,10 +39,10 @@ class Inputs(Tables):
         """Add genre and audio features to tracks."""
         return enrichment.enrich_tracks(tracks, self.genres(), self.profiles())
 
-    def enrich_few(self, tracks: DataFrame) -> DataFrame:
-        """``enrich`` for a short list, which spares the audio tables their shuffle."""
+    def enrich_few(self, tracks: DataFrame, at_most: int) -> DataFrame:
+        """``enrich`` for ``at_most`` so many tracks, which spares the audio tables a shuffle."""
         tracks = materialize(enrichment.with_track_id(tracks))
-        wanted = key_filter(tracks.select("track_uri"))
+        wanted = key_filter(tracks.select("track_uri"), at_most)
         audio = (wanted(self.read(name)) for name in ("audio_features", "audio_analysis"))
         return enrichment.enrich_tracks(tracks, self.genres(), enrichment.flatten_audio(*audio))
 

@@ -19,6 +19,11 @@ from listenlab.sources.outputs import Workspace
 from listenlab.sources.tables import as_plays
 
 
+def play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the plays of every track, with the names and the URI of its first play."""
+    return popularity.count_tracks(Inputs(spark, data_dir).plays())
+
+
 def label_popularity(spark: SparkSession, data_dir: str, *, top_n: int = OVERALL_TOP_N) -> DataFrame:
     """Label the most and the least played tracks of all listeners together."""
     return popularity.label_plays(Inputs(spark, data_dir).plays(), top_n)

@@ -16,13 +16,13 @@ YEARLY_LABELS = labels(DATED_PLAYS, 10, "listener_id, year")
 
 EXPORT_LABELS = labels(f"FROM ({EXPORTED_PLAYS}) WHERE ts IS NOT NULL", 10, "file_id, year")
 
-_MERGED_PLAYS = f"""
+MERGED_PLAYS = f"""
 SELECT *, track_name || ' - ' || artist_name AS track_artist,
        [(origin = 'export')::bigint, origin_id, record_index] AS play_seq
 FROM ({MERGED_HISTORY})"""
 
 LABEL_UPDATES = f"""
-WITH o AS ({LISTENER_LABELS}), n AS ({labels(_MERGED_PLAYS, 10, "listener_id")})
+WITH o AS ({LISTENER_LABELS}), n AS ({labels(MERGED_PLAYS, 10, "listener_id")})
 SELECT listener_id, track_artist,
        CASE WHEN o.popularity IS NULL THEN 'insert' WHEN n.popularity IS NULL THEN 'delete'
             ELSE 'update' END AS change,

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlab.features import MODEL_FEATURES, PROFILE_FEATURES
 from listenlab.functions.randomness import DEFAULT_SEED
 from listenlab.models import clusters, similarity
-from listenlab.operators import enrichment, popularity, profiles, sketches
+from listenlab.operators import popularity, profiles, sketches
 from listenlab.operators.neighbours import DEFAULT_REACH
-from listenlab.plans.enrichment import export_enriched_tracks
+from listenlab.plans.enrichment import complete_cases
 from listenlab.plans.inputs import LISTENER, Inputs
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
@@ -25,8 +25,8 @@ def feature_profile(
     normalize: bool = True,
 ) -> DataFrame:
     """Give the mean and spread of each scaled feature over the complete rows of the feature CSV."""
-    tracks = export_enriched_tracks(spark, data_dir, output_dir=output_dir)
-    return profiles.describe_features(enrichment.complete_rows(tracks), features, by, normalize)
+    tracks = complete_cases(spark, data_dir, output_dir=output_dir)
+    return profiles.describe_features(tracks, features, by, normalize)
 
 
 def feature_profile_by_popularity(

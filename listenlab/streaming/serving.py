@@ -69,7 +69,7 @@ def retrain_as_labels_change(
     labels = labelling.table
 
     def relabel_and_retrain(batch: DataFrame, number: int) -> None:
-        labelling.on_batch(batch, number)
+        labelling.store(batch, number)
         if model.exists() and _changed_share(labels, model.latest_version()[0]) < min_changed_share:
             return
         rows = materialize(complete_rows(enrich_tracks(labels.read(), genres, profiles)))
