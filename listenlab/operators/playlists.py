@@ -18,6 +18,7 @@ from listenlab.operators.joins import lookup, spread
 from listenlab.operators.leaderboards import count_plays, leaderboards
 from listenlab.operators.popularity import keyed, named
 from listenlab.operators.ranking import number_rows, top_k
+from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_at_least
 
@@ -64,18 +65,18 @@ def best_liked(scores: DataFrame, num_songs: int = DEFAULT_SONGS) -> DataFrame:
 def open_requests(requests: DataFrame) -> DataFrame:
     """Each playlist request that asks for any songs, once, with its size and search scope."""
     sized = requests.distinct().fillna({"num_songs": DEFAULT_SONGS}).where("num_songs > 0")
-    return search.with_scope(sized.withColumn("item_type", F.lit("track")))
+    return with_scope(sized.withColumn("item_type", F.lit("track")))
 
 
 def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     """The best liked tracks for each request. Requests with equal filters share one ranking."""
     requests = open_requests(requests)
-    scopes = requests.groupBy(*search.scope_columns(requests))
+    scopes = requests.groupBy(*scope_columns(requests))
     scopes = materialize(scopes.agg(F.max("num_songs").alias("depth")))
     longest = scopes.agg(F.max("depth")).first()[0] or 0
 
     tracks = spread(liked(scores), "uri").withColumn("item_type", F.lit("track"))
-    matched = search.match_scopes(tracks, scopes).select("scope_id", "depth", *SONG_COLUMNS)
+    matched = match_scopes(tracks, scopes).select("scope_id", "depth", *SONG_COLUMNS)
     ranked = top_k(matched, longest, _best_first(), ["scope_id"]).where("position <= depth")
 
     # Rankings are joined in bands of doubling length, so that one very long playlist does not
@@ -100,7 +101,7 @@ def reachable_pools(requests: DataFrame, catalog: DataFrame, tracks: DataFrame)
     There are 78 wildcards and 21 offsets, so a pool never has more than 1,638 entries.
     """
     searches = (
-        requests.select(*search.scope_columns(requests))
+        requests.select(*scope_columns(requests))
         .distinct()
         .withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(len(WILDCARDS) - 1))))
         .withColumn("depth", F.lit(search.DEFAULT_MAX_OFFSET + 1))

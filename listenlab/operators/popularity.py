@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from listenlab.operators.joins import hot_keys, lookup, salted_lookup
 from listenlab.operators.ranking import top_k
+from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_columns
 
-LABEL_COLUMNS = (
-    "track_artist",
-    "track_name",
-    "artist_name",
-    "uri",
-    "track_listen_count",
-    "popularity",
-)
+_FIRST_PLAY = ("track_name", "artist_name", "uri")
+LABEL_COLUMNS = ("track_artist", *_FIRST_PLAY, "track_listen_count", "popularity")
 
 
 def named(plays: DataFrame) -> DataFrame:
@@ -40,7 +35,7 @@ def count_tracks(plays: DataFrame, by: Sequence[str] = (), also: Sequence[Column
     The names and the URI are those of the track's first play, whose ``play_seq`` is ``first_seq``.
     """
     require_columns(plays, by)
-    first_play = [F.min_by(c, "play_seq").alias(c) for c in ("track_name", "artist_name", "uri")]
+    first_play = [F.min_by(name, "play_seq").alias(name) for name in _FIRST_PLAY]
     return (
         keyed(plays)
         .groupBy(*by, "track_artist")
@@ -63,7 +58,7 @@ def label_extremes(counts: DataFrame, top_n: int = 10, by: Sequence[str] = ()) -
     extreme_first = F.when(F.col("popularity") == 1, -plays).otherwise(plays)
     chosen = top_k(on_both_sides, top_n, [extreme_first, "first_seq"], [*by, "popularity"])
     once = top_k(chosen, 1, [F.desc("popularity")], [*by, "track_artist"])
-    return once.select(*by, *LABEL_COLUMNS)
+    return once.drop("first_seq", "position")
 
 
 def label_plays(plays: DataFrame, top_n: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -93,14 +88,20 @@ def diff_labels(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataF
     return both.withColumn("change", change).where(F.col("change").isNotNull())
 
 
+def _bare_counts(plays: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``count_tracks`` without the names, stored so that the plays are read only once."""
+    return materialize(count_tracks(plays, by).drop(*_FIRST_PLAY))
+
+
 def _with_unlabelled(counts: DataFrame, top_n: int, by: Sequence[str]) -> DataFrame:
     """Every counted track once with a null ``popularity``, and labelled ones again with theirs."""
     labels = label_extremes(counts, top_n, by).select(*by, "track_artist", "popularity")
     return labels.unionByName(counts.select(*by, "track_artist"), allowMissingColumns=True)
 
 
-def agreement(counts: DataFrame, top_n: int = 10) -> DataFrame:
-    """From ``count_tracks`` by listener, how many label each track 1, label it 0 and play it."""
+def agreement(plays: DataFrame, top_n: int = 10) -> DataFrame:
+    """For each labelled track, how many listeners label it 1, label it 0 and play it at all."""
+    counts = _bare_counts(plays, ["listener_id"])
     top, bottom = F.count_if(F.col("popularity") == 1), F.count_if(F.col("popularity") == 0)
     return (
         _with_unlabelled(counts, top_n, ["listener_id"])
@@ -116,12 +117,13 @@ def agreement(counts: DataFrame, top_n: int = 10) -> DataFrame:
     )
 
 
-def yearly_moves(counts: DataFrame, top_n: int = 10) -> DataFrame:
-    """From ``count_tracks`` by listener and year, how tracks change state from year to year.
+def yearly_moves(plays: DataFrame, top_n: int = 10) -> DataFrame:
+    """How many tracks of how many listeners go from each state to each other in a year.
 
     A track is ``top``, ``bottom``, ``middle`` (played but unlabelled) or ``unplayed``. Only
     listeners who were active in both of two consecutive years count.
     """
+    counts = _bare_counts(dated(plays), ["listener_id", "year"])
     # Each year is the end of one move and the start of the next.
     ahead = F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")
     move_year = (F.col("year") + F.col("ahead")).alias("year")

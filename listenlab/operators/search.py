@@ -1,9 +1,7 @@
-"""Running many catalog searches at once, without comparing each search with each item.
+"""Running many catalog searches at once: counts, result pages and random draws.
 
-A request's item type, field filters and tags are its *scope*; a scope and a wildcard are a
-*search*. Requests that share a search share its work. Items meet scopes in an equi-join: for each
-combination of filters in use, an item lists the values it would match. The work per item thus
-depends on the length of its own lists, not on the number of requests.
+A *search* is a scope, as defined in ``listenlab.operators.scopes``, and a wildcard. Its hits are
+the items that pass both, in the order of their URIs. Requests that share a search share its work.
 """
 
 from collections.abc import Iterator
@@ -24,6 +22,7 @@ from listenlab.functions.wildcards import (
 )
 from listenlab.operators.joins import lookup, spread
 from listenlab.operators.ranking import top_k
+from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_at_least
 
@@ -32,17 +31,6 @@ DEFAULT_MAX_OFFSET = 20
 MAX_OFFSET = 1_000
 PAGE_SIZE = 10
 
-# Each filter of a request, and the catalog field that must equal it, hold it or be true.
-_VALUE_FILTERS = {
-    "track": "name",
-    "album": "album",
-    "release_year": "release_year",
-    "isrc": "isrc",
-    "upc": "upc",
-}
-_LIST_FILTERS = {"artist": "artists.name", "genre": "genres", "market": "markets"}
-_TAG_FILTERS = {"tag_hipster": "is_hipster", "tag_new": "is_new"}
-
 _SEARCH = ["scope_id", "wildcard"]
 
 # The catalog is read in ranges of ids: a first one of about this many items, then ever larger.
@@ -51,53 +39,6 @@ _RANGE_GROWTH = 8
 _RANGE_SAMPLE = 200
 
 
-def _field_filters(rows: DataFrame) -> list[str]:
-    return [name for name in (*_VALUE_FILTERS, *_LIST_FILTERS) if name in rows.columns]
-
-
-def scope_columns(rows: DataFrame) -> list[str]:
-    """The columns that name and describe the scope in rows of ``with_scope``."""
-    return ["scope_id", "item_type", *_field_filters(rows), *_TAG_FILTERS]
-
-
-def with_scope(requests: DataFrame) -> DataFrame:
-    """Add ``scope_id``, equal for requests with the same ``item_type``, filters and true tags."""
-    tagged = requests.fillna(False, list(_TAG_FILTERS))
-    scope = F.struct("item_type", *_field_filters(requests), *_TAG_FILTERS)
-    return tagged.withColumn("scope_id", F.unhex(F.md5(F.to_json(scope))))
-
-
-def match_scopes(items: DataFrame, scopes: DataFrame) -> DataFrame:
-    """One row for each item and each of the distinct ``scopes`` whose filters it passes."""
-    filters = _field_filters(scopes)
-    bits = {name: 1 << place for place, name in enumerate(filters)}
-    shape = sum((F.col(name).isNotNull().cast("int") * bits[name] for name in filters), F.lit(0))
-    scopes = scopes.withColumn("_shape", shape)
-    # A shape says which filters are set, so there are at most 256.
-    shapes = [row["_shape"] for row in scopes.select("_shape").distinct().collect()]
-
-    lists = {name: _LIST_FILTERS[name] for name in filters if name in _LIST_FILTERS}
-    offers = items.withColumns({f"_{name}": distinct_values(lists[name]) for name in lists})
-    offers = offers.withColumn("_shape", F.explode(F.lit(shapes).cast("array<int>")))
-    for name in filters:
-        in_use = F.col("_shape").bitwiseAND(bits[name]) != 0
-        if name in lists:
-            value = F.explode(F.when(in_use, F.col(f"_{name}")).otherwise(F.array(F.lit(None))))
-        else:
-            value = F.when(in_use, F.col(_VALUE_FILTERS[name]))
-        offers = offers.withColumn(f"_{name}", value)
-
-    # The join is on a short digest of the values. Only its matches have the values compared.
-    offers = offers.withColumn("_digest", F.xxhash64("_shape", *(f"_{name}" for name in filters)))
-    asked = scopes.withColumn("_digest", F.xxhash64("_shape", *filters))
-    asked = asked.withColumnsRenamed({name: f"_asked_{name}" for name in filters})
-    checks = [f"(_asked_{name} IS NULL OR _asked_{name} = _{name})" for name in filters]
-    checks += [f"(NOT {tag} OR {field})" for tag, field in _TAG_FILTERS.items()]
-    matched = lookup(offers, asked, ["_digest", "_shape", "item_type"], "inner")
-    carried = [c for c in scopes.columns if c not in ("_shape", "item_type", *filters, *_TAG_FILTERS)]
-    return matched.where(" AND ".join(checks)).select(*items.columns, *carried)
-
-
 def _with_wildcard_tests(catalog: DataFrame) -> DataFrame:
     """The items, spread over all tasks, each with the array of wildcards that it ``passes``."""
     folded = catalog.withColumn("_folded", fold_ascii_case("name"))

@@ -67,6 +67,8 @@ def frequent_tracks(plays: DataFrame, min_share: float = 0.001) -> DataFrame:
         keyed(plays)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(sketch, F.count("*").alias("plays"))
+        # Without a group key, tasks with no rows would emit an empty sketch, which Spark rejects.
+        .groupBy(F.lit("all"))
         .agg(merged, F.sum("plays").alias("total_plays"))
         .select(F.inline(frequent).alias("track_artist", "estimated_count"), "total_plays")
         .where(F.col("estimated_count") >= F.col("total_plays") * (min_share - error))

@@ -93,14 +93,12 @@ def label_changes_by_year(
     spark: SparkSession, data_dir: str, *, top_n: int = GROUP_TOP_N
 ) -> DataFrame:
     """Show how stable the labels are from one year to the next."""
-    plays = popularity.dated(Inputs(spark, data_dir).plays())
-    return popularity.yearly_moves(popularity.count_tracks(plays, LISTENER_YEAR), top_n)
+    return popularity.yearly_moves(Inputs(spark, data_dir).plays(), top_n)
 
 
 def label_agreement(spark: SparkSession, data_dir: str, *, top_n: int = GROUP_TOP_N) -> DataFrame:
     """Find tracks that some listeners play most and others least, which no shared model fits."""
-    counts = popularity.count_tracks(Inputs(spark, data_dir).plays(), LISTENER)
-    return popularity.agreement(counts, top_n)
+    return popularity.agreement(Inputs(spark, data_dir).plays(), top_n)
 
 
 def track_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

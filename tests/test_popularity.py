@@ -70,9 +70,9 @@ def test_plays_without_an_artist_get_no_count(spark):
 def test_yearly_moves_do_not_bridge_a_gap(spark):
     years = {2020: "aaabbc", 2021: "ccd", 2023: "a"}
     plays = [play(name, ts=utc(year)) for year, names in years.items() for name in names]
-    counts = popularity.count_tracks(plays_frame(spark, plays), ["listener_id", "year"])
+    found = popularity.yearly_moves(plays_frame(spark, plays), top_n=1)
     moves = [("top", "unplayed"), ("middle", "unplayed"), ("bottom", "top"), ("unplayed", "bottom")]
-    assert_rows(popularity.yearly_moves(counts, top_n=1), [(2021, *move, 1, 1) for move in moves])
+    assert_rows(found, [(2021, *move, 1, 1) for move in moves])
 
 
 def test_labelling_reads_the_history_once_and_only_the_columns_it_needs(spark, data_dir):

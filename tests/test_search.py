@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlab.functions.wildcards import WILDCARDS, wildcard_code
-from listenlab.operators import search
+from listenlab.operators import scopes, search
 from tests.catalog_support import ARTISTS, GENRES, MARKETS, NAMES, in_scope, make_catalog, matching
 from tests.support import assert_rows, final_plan, records, table, tuples
 
@@ -61,11 +61,15 @@ def requests(spark):
     return table(spark, "search_requests", REQUESTS)
 
 
-def test_counts_equal_testing_each_item_and_need_only_equi_joins(requests, catalog, configure):
+def test_counts_equal_testing_each_item_also_without_a_broadcast(
+    requests, catalog, configure, monkeypatch
+):
+    monkeypatch.setattr(scopes, "MAX_BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     counts = search.count_matches(requests, catalog)
     assert_rows(counts, [(r["request_id"], kind, len(hits)) for r, kind, hits in hits_per_type()])
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(final_plan(counts).split())
+    plan = final_plan(counts)
+    assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
 def test_pages_equal_slices_of_all_hits(requests, catalog):
@@ -79,7 +83,7 @@ def test_pages_equal_slices_of_all_hits(requests, catalog):
 
 
 def test_reading_the_catalog_in_ranges_finds_the_same_hits(requests, catalog):
-    searches = search.with_scope(requests.withColumn("item_type", F.lit("track"))).withColumns(
+    searches = scopes.with_scope(requests.withColumn("item_type", F.lit("track"))).withColumns(
         {"wildcard": wildcard_code(F.col("wildcard")), "depth": F.lit(12)}
     )
     hits = search.first_hits(catalog, searches, first_range=10)
