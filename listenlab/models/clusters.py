@@ -23,7 +23,8 @@ def assign_clusters(tracks: DataFrame, clusters: int = 8, seed: int = DEFAULT_SE
     """Each track's ``uri``, its standardized features and its ``cluster``, numbered from 0."""
     require_at_least("clusters", clusters, 2)
     count = tracks.count()
-    standardized = Scaler.fit(tracks, MODEL_FEATURES).transform(tracks.select("uri", *MODEL_FEATURES))
+    scaler = Scaler.fit(tracks, MODEL_FEATURES)
+    standardized = scaler.transform(tracks.select("uri", *MODEL_FEATURES))
     if not count:
         return standardized.withColumn("cluster", F.lit(0))
 

@@ -24,7 +24,6 @@ from listenlab.models.scaling import Scaler
 from listenlab.models.splitting import TRAIN_SHARE, arrange_for_fitting
 from listenlab.session import cached, parallelism, run_together
 from listenlab.sources import filesystem
-from listenlab.sources.outputs import Output
 from listenlab.validation import require_at_least, require_columns
 
 logger = logging.getLogger(__name__)
@@ -99,12 +98,14 @@ class Ensemble:
         require_columns(rows, [*settings.features, settings.target, *key])
         class_sizes = _class_sizes(rows, settings)
         classes, count = sorted(class_sizes), sum(class_sizes.values())
-        scaler = Scaler.fit(rows, settings.features)
+        # A value can lie exactly on a tree's threshold, where the last digit would decide.
+        scaler = Scaler.fit(rows, settings.features).rounded()
 
         label = (F.array_position(F.lit(classes), F.col(settings.target)) - 1).cast("double")
+        class_count = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         examples = arrange_for_fitting(rows, key, count).select(
             array_to_vector(scaler.vector()).alias("features"),
-            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
+            label.alias("label", metadata=class_count),
             (random_below(_CHECK_ONE_IN, settings.seed, "check", key) == 0).alias("held_back"),
         )
         with cached(examples):
@@ -116,7 +117,7 @@ class Ensemble:
         return cls(settings, scaler, classes, forest, network)
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add the struct ``probabilities``, with an array in class order for each of ``MEMBERS``."""
+        """Add the struct ``probabilities``: for each of ``MEMBERS`` an array in class order."""
         require_columns(rows, self.settings.features)
         # Walking the forest costs far more per row than reading it, so the rows are spread first.
         scored = rows.repartition(parallelism(rows.sparkSession))
@@ -168,20 +169,19 @@ class Ensemble:
         ]
         return self.probabilities(rows).select(*rows.columns, F.inline(F.array(*predictions)))
 
-    def save(self, output: Output, version: int | None = None) -> None:
-        """Publish the model. Readers go on using the previous version until this one is whole."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, usually one from ``Output.new_version()``."""
         description = {
             "settings": asdict(self.settings),
             "statistics": self.scaler.statistics,
             "classes": self.classes,
         }
-        with output.new_version(version) as folder:
-            filesystem.write_text(output.spark, f"{folder}/ensemble.json", json.dumps(description))
-            run_together(
-                output.spark,
-                lambda: self.forest.save(f"{folder}/forest"),
-                lambda: self.network.save(f"{folder}/network"),
-            )
+        filesystem.write_text(spark, f"{folder}/ensemble.json", json.dumps(description))
+        run_together(
+            spark,
+            lambda: self.forest.save(f"{folder}/forest"),
+            lambda: self.network.save(f"{folder}/network"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -220,6 +220,7 @@ def _fit_forest(examples: DataFrame, settings: TrainingSettings) -> RandomForest
         maxDepth=settings.max_depth,
         minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=settings.seed,
     )
     return forest.fit(examples)

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlab.functions.literals import literal_rows
 from listenlab.validation import require_columns
 
 
@@ -26,8 +27,7 @@ def confusion_counts(
     scored = rows.where(F.col("prediction").isNotNull())
     cells = scored.select(*by, F.col(truth).alias("truth"), "prediction", F.lit(1).alias("tracks"))
     if classes:
-        pairs = [F.struct(F.lit(a), F.lit(b), F.lit(0)) for a, b in product(classes, repeat=2)]
-        cells = cells.union(rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*pairs))))
+        cells = cells.union(literal_rows(rows.sparkSession, product(classes, classes, [0])))
     return cells.groupBy(*by, "truth", "prediction").agg(F.sum("tracks").alias("tracks"))
 
 

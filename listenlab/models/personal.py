@@ -28,7 +28,9 @@ def fit_listener_models(rows: DataFrame) -> DataFrame:
     )
 
     # In z-scores, the gap between the class means also gives the variance within the classes.
-    gaps = (f"({x}_liked - {x}.mean) / {x}.deviation / (1 - share) AS {x}_gap" for x in MODEL_FEATURES)
+    gaps = (
+        f"({x}_liked - {x}.mean) / {x}.deviation / (1 - share) AS {x}_gap" for x in MODEL_FEATURES
+    )
     weights = (
         f"{x}_gap / (1 - share * (1 - share) * pow({x}_gap, 2) + {_SHRINKAGE}) AS {x}_weight"
         for x in MODEL_FEATURES

@@ -1,15 +1,16 @@
 """Z-scores with statistics that are fitted once and then travel with the model."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlab.functions.literals import literal_rows
 from listenlab.validation import require_columns
 
-_ROW_TYPE = "struct<place int, feature string, mean double, deviation double>"
+_COLUMNS = ("place", "feature", "mean", "deviation")
 
 
 def feature_statistics(feature: str) -> Column:
@@ -20,11 +21,6 @@ def feature_statistics(feature: str) -> Column:
     return F.expr(f"struct({mean} AS mean, {deviation} AS deviation) AS {x}")
 
 
-def _without_noise(value: float | None) -> float | None:
-    """Drop the last digits, which depend on the order in which tasks finished."""
-    return None if value is None else float(f"{value:.12g}")
-
-
 @dataclass(frozen=True)
 class Scaler:
     """The mean and the deviation of each feature, by name. Both are None if it had no values."""
@@ -36,26 +32,27 @@ class Scaler:
         """Measure the features of ``rows`` in one pass."""
         require_columns(rows, features)
         measured = rows.agg(*map(feature_statistics, features)).first()
-        return cls(
-            {
-                name: (_without_noise(mean), _without_noise(deviation))
-                for name, (mean, deviation) in zip(features, measured, strict=True)
-            }
-        )
+        return cls({name: tuple(pair) for name, pair in measured.asDict().items()})
+
+    def rounded(self) -> Self:
+        """The scaler without its last digits, which depend on the order of summation."""
+        statistics = {
+            name: tuple(float(f"{value:.10g}") for value in pair)
+            for name, pair in self.statistics.items()
+        }
+        return replace(self, statistics=statistics)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """Restore a scaler from the rows of ``to_table``."""
-        rows = sorted(table.select("place", "feature", "mean", "deviation").collect())
+        rows = sorted(table.select(*_COLUMNS).collect())
         return cls({feature: (mean, deviation) for _, feature, mean, deviation in rows})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, to be stored."""
-        rows = [
-            F.struct(*map(F.lit, (place, name, *pair))).cast(_ROW_TYPE)
-            for place, (name, pair) in enumerate(self.statistics.items())
-        ]
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        rows = [(place, name, *pair) for place, (name, pair) in enumerate(self.statistics.items())]
+        table = literal_rows(spark, rows).toDF(*_COLUMNS)
+        return table.withColumns({name: F.col(name).cast("double") for name in _COLUMNS[2:]})
 
     def z_scores(self) -> dict[str, Column]:
         """The standardized value of each feature."""

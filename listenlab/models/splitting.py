@@ -28,7 +28,7 @@ def _split_name(is_train: Column) -> Column:
 def split_rows(
     rows: DataFrame, key: Sequence[str], train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``split``: ``train`` for exactly ``train_share`` of the rows, rounded down, else ``test``.
+    """Add ``split``: ``train`` for exactly ``train_share`` of the rows, rounded down, or ``test``.
 
     Each row draws a number from its unique ``key``, and the smallest draws train. A histogram of
     the draws shows which bar holds the first test row, and only that bar is sorted. The split is
@@ -44,7 +44,7 @@ def split_rows(
     for number, count in histogram:
         if to_pass < count:
             first_test = lots.where(bar == number).orderBy("lot").offset(to_pass).first()["lot"]
-            border = F.struct(*map(F.lit, first_test)).cast(lots.schema["lot"].dataType.simpleString())
+            border = F.struct(*map(F.lit, first_test)).cast(dict(lots.dtypes)["lot"])
             return rows.withColumn("split", _split_name(lot < border))
         to_pass -= count
     return rows.withColumn("split", F.lit("test"))

@@ -13,6 +13,7 @@ METHODS = ("same_spelling", "lead_artist", "one_typo")
 
 # In a shorter name, one other letter is more likely another artist than a typo.
 _MIN_LENGTH_FOR_TYPOS = 8
+_ACCENTS = "[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]"
 _GUEST_CREDIT = r"\s\W*(feat|ft|featuring|with|vs)\b.*"
 
 
@@ -22,7 +23,7 @@ def _folded(name: str) -> Column:
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
         apart = names.str.normalize("NFKD").str.casefold()
-        return apart.str.replace("[̀-ͯ]", "", regex=True).str.normalize("NFC")
+        return apart.str.replace(_ACCENTS, "", regex=True).str.normalize("NFC")
 
     return fold(name)
 
@@ -54,7 +55,8 @@ def _with_match_keys(names: DataFrame, name: str, lead_artist: Column) -> DataFr
     keys = F.array(
         F.array(F.xxhash64("spelling")), F.array(F.xxhash64(lead_artist)), _typo_keys("spelling")
     )
-    by_method = spelled.dropna(subset="spelling").select("*", F.posexplode(keys).alias("method", "keys"))
+    spelled = spelled.dropna(subset="spelling")
+    by_method = spelled.select("*", F.posexplode(keys).alias("method", "keys"))
     return by_method.select(*names.columns, "method", F.explode("keys").alias("key"))
 
 

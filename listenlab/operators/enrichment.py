@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from listenlab.features import MODEL_FEATURES, PROFILE_FEATURES
 from listenlab.functions.audio import analysis_means, record_features
-from listenlab.functions.evaluation import evaluated_once
 from listenlab.functions.tracks import main_artist, track_id
 from listenlab.operators.joins import hot_keys, lookup, salted_lookup
 from listenlab.operators.popularity import keyed, named
@@ -28,8 +27,7 @@ def flatten_audio(audio_features: DataFrame, audio_analysis: DataFrame) -> DataF
     The nested analysis shrinks to five numbers in the scan, before anything is shuffled.
     """
     features = audio_features.select("track_uri", *record_features())
-    means = audio_analysis.withColumn("means", evaluated_once(F.struct(*analysis_means())))
-    return features.join(means.select("track_uri", "means.*"), "track_uri")
+    return features.join(audio_analysis.select("track_uri", *analysis_means()), "track_uri")
 
 
 def with_genre(tracks: DataFrame, genres: DataFrame) -> DataFrame:
@@ -121,9 +119,7 @@ def missing_audio(
     for table, flag in ((audio_features, "has_features"), (audio_analysis, "has_analysis")):
         ids = ids.join(table.select("track_uri", F.lit(True).alias(flag)), "track_uri", "left")
     no_features, no_analysis = F.col("has_features").isNull(), F.col("has_analysis").isNull()
-    missing = (
-        F.when(no_features & no_analysis, "both").when(no_features, "features").otherwise("analysis")
-    )
+    missing = F.when(~no_analysis, "features").when(~no_features, "analysis").otherwise("both")
     failed = ids.where(no_features | no_analysis)
     return failed.select("track_uri", missing.alias("missing"), "plays", "listeners")
 

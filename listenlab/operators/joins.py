@@ -32,6 +32,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     A table that was just grouped or joined by the same key would skip its shuffle and so switch
     the splitting off. Joining on a hash of the key as well keeps that shuffle in the plan.
     """
+    left_types, right_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [name for name in on if left_types.get(name) != right_types.get(name)]:
+        raise ValueError(f"the join columns {unlike} must have the same type on both sides")
     key_hash = F.xxhash64(*on)
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")

@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.functions.randomness import DEFAULT_SEED
-from listenlab.functions.tracks import track_id, track_key
+from listenlab.functions.tracks import track_id
 from listenlab.functions.wildcards import WILDCARDS, wildcard_pattern
 from listenlab.operators import search
-from listenlab.operators.enrichment import with_genre
 from listenlab.operators.joins import lookup, spread
-from listenlab.operators.leaderboards import count_plays, leaderboards
-from listenlab.operators.popularity import keyed, named
-from listenlab.operators.ranking import number_rows, top_k
+from listenlab.operators.ranking import top_k
 from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
-from listenlab.validation import require_at_least
 
 DEFAULT_SONGS = 10
 SONG_COLUMNS = ("uri", "track", "artist", "score")
@@ -53,13 +49,14 @@ def liked(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("prediction") == 1)
 
 
-def _best_first() -> list[Column]:
+def best_first() -> list[Column]:
+    """The order of a playlist: by falling score, and equal scores by id."""
     return [F.desc("score"), F.col("uri")]
 
 
 def best_liked(scores: DataFrame, num_songs: int = DEFAULT_SONGS) -> DataFrame:
     """One playlist: the liked tracks with the highest scores."""
-    return top_k(liked(scores), num_songs, _best_first()).select("position", *SONG_COLUMNS)
+    return top_k(liked(scores), num_songs, best_first()).select("position", *SONG_COLUMNS)
 
 
 def open_requests(requests: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
 
     tracks = spread(liked(scores), "uri").withColumn("item_type", F.lit("track"))
     matched = match_scopes(tracks, scopes).select("scope_id", "depth", *SONG_COLUMNS)
-    ranked = top_k(matched, longest, _best_first(), ["scope_id"]).where("position <= depth")
+    ranked = top_k(matched, longest, best_first(), ["scope_id"]).where("position <= depth")
 
     # Rankings are joined in bands of doubling length, so that one very long playlist does not
     # make every short one with the same filters pass over all its tracks.
@@ -90,7 +87,8 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
         "num_songs",
         F.explode(F.sequence(F.lit(1), band("num_songs"))).alias("band"),
     )
-    songs = lookup(wanted, ranked.withColumn("band", band("position")), ["scope_id", "band"], "inner")
+    offered = ranked.withColumn("band", band("position"))
+    songs = lookup(wanted, offered, ["scope_id", "band"], "inner")
     return songs.where("position <= num_songs").select("request_id", "position", *SONG_COLUMNS)
 
 
@@ -151,59 +149,3 @@ def draw_until_full(
     return lookup(picks, songs, ["uri"]).select(
         "request_id", "position", pattern, "draw.hit_offset", *SONG_COLUMNS
     )
-
-
-def favourite_genres(plays: DataFrame, genres: DataFrame) -> DataFrame:
-    """The ``genre`` that each listener played most."""
-    artists = with_genre(count_plays(keyed(plays), ["listener_id", "artist_name"]), genres)
-    best = leaderboards(artists, ["genre"], top_n=1, by=["listener_id"])
-    return best.select("listener_id", F.col("name").alias("genre"))
-
-
-def best_unheard(
-    plays: DataFrame, genres: DataFrame, scores: DataFrame, num_songs: int = DEFAULT_SONGS
-) -> DataFrame:
-    """Each listener's best liked tracks of their favourite genre, less those they have played.
-
-    A track counts as played if its id or its title and artist were. Each genre is ranked once and
-    a listener only meets the ranks they have heard, not the whole genre.
-    """
-    require_at_least("num_songs", num_songs, 1)
-
-    def identities(bare_id: Column, key: Column) -> Column:
-        marked = F.array(F.concat(F.lit("id "), bare_id), F.concat(F.lit("key "), key))
-        return F.explode(marked).alias("identity")
-
-    by_genre = liked(scores).select(F.explode(F.array_distinct("genres")).alias("genre"), *SONG_COLUMNS)
-    ranked = materialize(number_rows(by_genre, _best_first(), ["genre"], "rank"))
-    listeners = materialize(favourite_genres(plays, genres))
-
-    played = named(plays).select("listener_id", identities(F.col("track_uri"), F.col("track_artist")))
-    played = lookup(played.dropna().distinct(), listeners, ["listener_id"], "inner")
-    known = ranked.select("genre", "rank", identities(F.col("uri"), track_key("track", "artist")))
-    heard = lookup(played, known, ["genre", "identity"], "inner")
-
-    free = _first_free_ranks(listeners, heard, num_songs)
-    songs = lookup(free, ranked, ["genre", "rank"], "inner")
-    return songs.select("listener_id", "position", "genre", *SONG_COLUMNS)
-
-
-def _first_free_ranks(owners: DataFrame, taken: DataFrame, k: int) -> DataFrame:
-    """For each row of ``owners``, the ``k`` smallest ranks from 1 that ``taken`` does not list.
-
-    Ranks are looked at in blocks of ``k``. A block with no taken rank fills the list on its own,
-    so only the first block, blocks with a taken rank and the blocks right after these matter.
-    """
-    owner = owners.columns
-    block = F.floor((F.col("rank") - 1) / k)
-    near_taken = taken.select(*owner, "rank", F.explode(F.array(block, block + 1)).alias("block"))
-    first = owners.withColumn("block", F.lit(0))
-    ranks = F.sequence(F.col("block") * k + 1, (F.col("block") + 1) * k)
-    blocks = (
-        near_taken.unionByName(first, allowMissingColumns=True)
-        .groupBy(*owner, "block")
-        .agg(F.array_except(ranks, F.collect_set("rank")).alias("free"))
-        .where(F.size("free") > 0)
-    )
-    free = top_k(blocks, k, ["block"], owner).select(*owner, F.explode("free").alias("rank"))
-    return top_k(free, k, ["rank"], owner)

@@ -29,7 +29,9 @@ def dated(plays: DataFrame) -> DataFrame:
     return plays.where(F.col("ts").isNotNull())
 
 
-def count_tracks(plays: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+def count_tracks(
+    plays: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """One row per group and track, with its play count and any aggregates listed in ``also``.
 
     The names and the URI are those of the track's first play, whose ``play_seq`` is ``first_seq``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlab.features import PROFILE_FEATURES, SOUND_SCORES
+from listenlab.functions.literals import literal_rows
 from listenlab.operators.joins import lookup, with_totals
 from listenlab.operators.leaderboards import count_plays
 from listenlab.operators.popularity import dated, named
@@ -22,7 +23,7 @@ def _present(column: str) -> str:
 
 def _with_blank_row(rows: DataFrame) -> DataFrame:
     """One more row of nulls. It changes no statistic, but gives each a row even without data."""
-    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    return rows.union(literal_rows(rows.sparkSession, [[None] * len(rows.columns)]))
 
 
 def min_max_scale(
@@ -44,7 +45,7 @@ def feature_stats(
     by: Sequence[str] = (),
     count: str = "tracks",
 ) -> DataFrame:
-    """One row per group and ``feature``: the ``count`` of values, their ``mean`` and sample ``std``.
+    """Per group and ``feature``, the ``count`` of values, their ``mean`` and sample ``std``.
 
     Missing values are skipped feature by feature, and rows without a group are left out. Equal
     values have exactly that value as their mean and exactly 0 as their deviation.
@@ -94,7 +95,8 @@ def merge_feature_stats(
     total = F.col("old_count") + F.col("new_count")
     new_share = F.try_divide("new_count", total)
     shift = F.col("new_mean") - F.col("old_mean")
-    squares = F.col("old_squares") + F.col("new_squares") + shift**2 * F.col("old_count") * new_share
+    between = shift**2 * F.col("old_count") * new_share
+    squares = F.col("old_squares") + F.col("new_squares") + between
     return both.select(
         *key,
         total.alias(count),
@@ -122,7 +124,12 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
         pairs.where("a < b")
         .groupBy("a", "b")
         .agg(F.count("x").alias("pairs"), F.when(both_vary, within_bounds).alias("correlation"))
-        .select(*(F.get(F.lit(names), n).alias(f"variable_{n}") for n in "ab"), "pairs", "correlation")
+        .select(
+            F.get(F.lit(names), "a").alias("variable_a"),
+            F.get(F.lit(names), "b").alias("variable_b"),
+            "pairs",
+            "correlation",
+        )
     )
 
 

@@ -11,6 +11,7 @@ from listenlab.operators.joins import with_totals
 from listenlab.operators.merging import PLAY_IDENTITY
 from listenlab.operators.popularity import dated, named
 from listenlab.session import parallelism
+from listenlab.sources.filesystem import materialize
 
 _FILE = ["listener_id", "source_file"]
 _MAX_BLOCKS = 4_096
@@ -45,7 +46,8 @@ def audit_files(parsed: DataFrame, skipped: DataFrame) -> DataFrame:
             F.array_max("times").alias("last_ts"),
         )
     )
-    with_first = with_totals(summaries, [F.min("file_id").alias("first")], ["listener_id", "digest"])
+    first_sent = F.min("file_id").alias("first")
+    with_first = with_totals(materialize(summaries), [first_sent], ["listener_id", "digest"])
     status = (
         F.when(F.col("records").isNull(), "unreadable")
         .when(F.col("file_id") > F.col("totals.first"), "resent")
@@ -97,9 +99,8 @@ def late_plays(plays: DataFrame) -> DataFrame:
     blocked = bucketizer.transform(dated(plays)).withColumn("_block", F.col("_block").cast("int"))
 
     block = ["listener_id", "_block"]
-    blocks_before = (
-        Window.partitionBy("listener_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("listener_id").orderBy("_block")
+    blocks_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     earlier = blocked.groupBy(*block).agg(F.max(F.max("ts")).over(blocks_before).alias("_latest"))
     within = F.max("ts").over(Window.partitionBy(*block).orderBy("play_seq"))
     compared = blocked.join(earlier, block).withColumn("_latest", F.greatest("_latest", within))

@@ -85,7 +85,7 @@ def _joins_on(name: str) -> Column:
 
 def _with_key(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Add ``_key``, a hash of those ``values`` that belong to the row's shape."""
-    used = (F.when(_joins_on(name), value) for name, value in values.items())
+    used = (F.when(_joins_on(name), value.cast("string")) for name, value in values.items())
     return rows.withColumn("_key", F.xxhash64("_shape", *used))
 
 

@@ -47,7 +47,8 @@ def _with_wildcard_tests(catalog: DataFrame) -> DataFrame:
 
 def _all_hits(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """The ``uri`` of every hit of every search."""
-    scopes = searches.groupBy(*scope_columns(searches)).agg(F.collect_set("wildcard").alias("asked"))
+    asked = F.collect_set("wildcard").alias("asked")
+    scopes = searches.groupBy(*scope_columns(searches)).agg(asked)
     return (
         match_scopes(_with_wildcard_tests(catalog), scopes)
         .withColumn("wildcard", F.explode("asked"))
@@ -70,7 +71,9 @@ def _id_ranges(catalog: DataFrame, first_range: int) -> Iterator[tuple[DataFrame
     yield rest, True
 
 
-def first_hits(catalog: DataFrame, searches: DataFrame, first_range: int = _FIRST_RANGE) -> DataFrame:
+def first_hits(
+    catalog: DataFrame, searches: DataFrame, first_range: int = _FIRST_RANGE
+) -> DataFrame:
     """The first ``depth`` hits of each search in ``uri`` order, with ``hit_offset`` from 0.
 
     Broad searches have the most hits but are full soonest. So a large catalog is read range by

@@ -37,7 +37,8 @@ def _per_type(requests: str) -> str:
 def _hits(searches: str) -> str:
     return f"""
 SELECT request_id, r.item_type, c.uri, c.name, c.artist_names[1] AS artist, low,
-       (row_number() OVER (PARTITION BY request_id, r.item_type ORDER BY uri) - 1)::int AS hit_offset
+       (row_number() OVER (PARTITION BY request_id, r.item_type ORDER BY uri) - 1)::int
+           AS hit_offset
 FROM ({searches}) AS r JOIN ({_ITEMS}) AS c ON {_PASSES}"""
 
 
@@ -53,7 +54,8 @@ FROM ({_hits(_per_type(_VALID_REQUESTS))}) WHERE hit_offset BETWEEN low AND low
 RANDOM_ITEMS = f"""
 WITH drawn AS (
     SELECT * REPLACE (coalesce(
-               wildcard, {_WILDCARDS}[1 + {random_bits("wildcard", "request_id")} % 78]) AS wildcard),
+               wildcard, {_WILDCARDS}[1 + {random_bits("wildcard", "request_id")} % 78])
+               AS wildcard),
            {_TYPES}[1 + {random_bits("type", "request_id")} % len({_TYPES})] AS item_type,
            (low + {random_bits("offset", "request_id")} % (high - low + 1))::int AS hit_offset
     FROM ({_VALID_REQUESTS}))

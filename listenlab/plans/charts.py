@@ -113,7 +113,8 @@ def approx_audience(
     yearly = sketches.audience_sketches(Inputs(spark, data_dir).plays())
     yearly = Workspace.open(spark, output_dir).publish("audience_sketches", yearly)
     period = F.explode(F.array(F.col("year").cast("string"), F.lit("all")))
-    return sketches.estimate_audience(yearly.withColumn("period", period), ["artist_name", "period"])
+    periods = yearly.withColumn("period", period)
+    return sketches.estimate_audience(periods, ["artist_name", "period"])
 
 
 def approx_top_tracks(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:

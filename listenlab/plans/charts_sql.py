@@ -53,7 +53,8 @@ QUALIFY position <= if(dimension = 'track', 12, 10)"""
 TRACK_CHARTS = f"""
 SELECT listener_id,
        row_number() OVER (
-           PARTITION BY listener_id ORDER BY track_listen_count DESC, track_artist)::int AS position,
+           PARTITION BY listener_id ORDER BY track_listen_count DESC, track_artist)::int
+           AS position,
        track_artist, track_name, artist_name, track_listen_count
 FROM ({track_counts(PLAYS, "listener_id")}) QUALIFY position <= 12"""
 

@@ -20,7 +20,8 @@ PLAYS_WITH_LOOKUPS = f"""
 SELECT * FROM ({NAMED_PLAYS})
 LEFT JOIN ({GENRES}) USING (artist_name) LEFT JOIN ({AUDIO_PROFILES}) USING (track_uri)"""
 
-TRACK_GENRES = f"SELECT track_artist, artist_name, track_listen_count, genre FROM ({ENRICHED_TRACKS})"
+TRACK_GENRES = f"""
+SELECT track_artist, artist_name, track_listen_count, genre FROM ({ENRICHED_TRACKS})"""
 
 TRACK_FEATURES = f"SELECT track_artist, track_uri, {FEATURES} FROM ({ENRICHED_TRACKS})"
 

@@ -60,14 +60,19 @@ class _Run:
 
     def _claim_workspace(self) -> None:
         """Record what this run is, and refuse to go on from the stages of a different one."""
-        spark, record = self.inputs.spark, self.workspace.output("run_settings")
-        this_run = {"data_dir": filesystem.qualify(spark, self.inputs.data_dir), "top_n": self.top_n}
-        text = json.dumps(this_run | asdict(self.settings) | asdict(self.playlist))
-        if not record.exists() and not self._has(ENRICHED_TRACKS):
-            with record.new_version() as folder:
-                filesystem.write_text(spark, f"{folder}/run.json", text)
-        elif not record.exists() or filesystem.read_text(spark, f"{record.latest()}/run.json") != text:
-            raise ValueError(f"{self.workspace.root} holds a different run; use a new output folder")
+        spark, root = self.inputs.spark, self.workspace.root
+        inputs = {"data_dir": filesystem.qualify(spark, self.inputs.data_dir), "top_n": self.top_n}
+        this_run = json.dumps(inputs | asdict(self.settings) | asdict(self.playlist))
+
+        record = self.workspace.output("run_settings")
+        if record.exists():
+            is_taken = filesystem.read_text(spark, f"{record.latest()}/run.json") != this_run
+        else:
+            is_taken = self._has(ENRICHED_TRACKS)
+        if is_taken:
+            raise ValueError(f"{root} holds a different run; use a new output folder")
+        with record.new_version() as folder:
+            filesystem.write_text(spark, f"{folder}/run.json", this_run)
 
     def _has(self, name: str) -> bool:
         return self.workspace.output(name).exists()
@@ -107,7 +112,8 @@ class _Run:
     def _train_and_recommend(self) -> None:
         if not self._has(_MODEL):
             fitted = Ensemble.fit(train_rows(self._split), _TRACK_KEY, self.settings)
-            fitted.save(self.workspace.output(_MODEL))
+            with self.workspace.output(_MODEL).new_version() as folder:
+                fitted.save(self.inputs.spark, folder)
         self._stage("model_confusion", self._confusion)
         self._stage(
             "model_report",

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from listenlab.functions.randomness import DEFAULT_SEED
+from listenlab.models.splitting import TRAIN_SHARE, split_rows
 from listenlab.operators import enrichment, popularity
 from listenlab.operators.joins import key_filter
 from listenlab.sources import exports, filesystem
+from listenlab.sources.exports import AUDIO_FILES
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
 from listenlab.sources.tables import Tables
@@ -54,6 +57,12 @@ class Inputs(Tables):
         """The ``enriched_labels`` that lack no value."""
         return enrichment.complete_rows(self.enriched_labels(top_n, by))
 
+    def split_training_rows(
+        self, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+    ) -> DataFrame:
+        """The listeners' ``training_rows``, each marked ``train`` or ``test``."""
+        return split_rows(materialize(self.training_rows()), LISTENER_TRACK, train_share, seed)
+
     def export_folder(self, unpack_to: str | None = None) -> str:
         """The subfolder ``exports``, or else a folder to which ``export_files`` is unpacked."""
         folder = f"{self.data_dir}/exports"
@@ -61,14 +70,15 @@ class Inputs(Tables):
             return folder
         return exports.unpack_exports(self.read("export_files"), unpack_to)
 
-    def exported_plays(self, workspace: Workspace, pattern: str = exports.AUDIO_FILES) -> DataFrame:
+    def exported_plays(self, workspace: Workspace, pattern: str = AUDIO_FILES) -> DataFrame:
         """The named plays in the export folder. Unreadable files are set aside."""
         files = exports.read_export_folder(self.spark.read, self.export_folder(), pattern)
         return _parse_once(files, workspace)
 
-    def delivered_plays(self, workspace: Workspace, pattern: str = exports.AUDIO_FILES) -> DataFrame:
+    def delivered_plays(self, workspace: Workspace, pattern: str = AUDIO_FILES) -> DataFrame:
         """The named plays in the table ``export_files``. Unreadable files are set aside."""
-        return _parse_once(self.read("export_files").where(exports.name_matches(pattern)), workspace)
+        files = self.read("export_files").where(exports.name_matches(pattern))
+        return _parse_once(files, workspace)
 
 
 def _parse_once(files: DataFrame, workspace: Workspace) -> DataFrame:

@@ -24,7 +24,9 @@ def play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.count_tracks(Inputs(spark, data_dir).plays())
 
 
-def label_popularity(spark: SparkSession, data_dir: str, *, top_n: int = OVERALL_TOP_N) -> DataFrame:
+def label_popularity(
+    spark: SparkSession, data_dir: str, *, top_n: int = OVERALL_TOP_N
+) -> DataFrame:
     """Label the most and the least played tracks of all listeners together."""
     return popularity.label_plays(Inputs(spark, data_dir).plays(), top_n)
 

@@ -54,7 +54,8 @@ def upsert_audio_analysis(
 ) -> DataFrame:
     """Merge each track's newest logged analysis into the analysis table, and summarize it."""
     merged = _upsert(spark, data_dir, output_dir, "audio_analysis")
-    sizes = [F.array_size(f"{part}s").alias(f"{part}_count") for part in ("bar", "tatum", "segment")]
+    parts = ("bar", "tatum", "segment")
+    sizes = [F.array_size(f"{part}s").alias(f"{part}_count") for part in parts]
     return merged.select("track_uri", *sizes, *analysis_means(), "fetched_at")
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from listenlab.features import MODEL_FEATURES
 from listenlab.functions.randomness import DEFAULT_SEED
 from listenlab.models import personal, similarity
-from listenlab.operators import playlists
+from listenlab.operators import discovery, playlists
 from listenlab.operators.joins import lookup
 from listenlab.operators.neighbours import DEFAULT_REACH
 from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, PlaylistRequest
 from listenlab.plans import training
 from listenlab.plans.inputs import LISTENER, Inputs
-from listenlab.plans.training import TASTE_MODEL
+from listenlab.plans.saved_models import LISTENER_MODELS, TASTE_MODEL, TasteModel, model_workspace
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
 
@@ -20,7 +20,7 @@ DEFAULT_PLAYLIST = PlaylistRequest(genre="alternative")
 
 
 def _liked_candidates(inputs: Inputs, output_dir: str | None, model_name: str) -> DataFrame:
-    scores = training.load_taste_model(inputs, output_dir, model_name).score(inputs.candidates())
+    scores = TasteModel(inputs, output_dir, model_name).load().score(inputs.candidates())
     return materialize(playlists.liked(scores).drop(*MODEL_FEATURES))
 
 
@@ -33,7 +33,7 @@ def score_catalog(
 ) -> DataFrame:
     """Score every playable catalog track with the saved taste model."""
     inputs = Inputs(spark, data_dir)
-    scores = training.load_taste_model(inputs, output_dir, model_name).score(inputs.candidates())
+    scores = TasteModel(inputs, output_dir, model_name).load().score(inputs.candidates())
     scores = scores.select(*SONG_COLUMNS, "prediction")
     return Workspace.open(spark, output_dir).publish("catalog_scores", scores)
 
@@ -46,9 +46,9 @@ def build_playlist(
     model_name: str = TASTE_MODEL,
     playlist: PlaylistRequest = DEFAULT_PLAYLIST,
 ) -> DataFrame:
-    """Build one playlist of the tracks that the saved model likes best, by genre, market and tags."""
+    """Build one playlist of the tracks the saved model likes best, by genre, market and tags."""
     inputs = Inputs(spark, data_dir)
-    model = training.load_taste_model(inputs, output_dir, model_name)
+    model = TasteModel(inputs, output_dir, model_name).load()
     scores = model.score(inputs.candidates().where(playlist.admits()))
     return playlists.best_liked(scores, playlist.num_songs)
 
@@ -93,7 +93,7 @@ def unheard_playlists(
     """Give every listener the best liked tracks of their favourite genre that they never played."""
     inputs = Inputs(spark, data_dir)
     scores = _liked_candidates(inputs, output_dir, model_name)
-    return playlists.best_unheard(inputs.plays(), inputs.genres(), scores, num_songs)
+    return discovery.best_unheard(inputs.plays(), inputs.genres(), scores, num_songs)
 
 
 def personal_playlists(
@@ -101,10 +101,10 @@ def personal_playlists(
 ) -> DataFrame:
     """Answer each playlist request with its listener's own model, and report those without one."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, output_dir)
-    saved = training.model_workspace(inputs, output_dir)
-    if not saved.output(training.LISTENER_MODELS).exists():
+    saved = model_workspace(inputs, output_dir)
+    if not saved.output(LISTENER_MODELS).exists():
         training.listener_taste_models(spark, data_dir, output_dir=output_dir)
-    models, requests = saved.read(training.LISTENER_MODELS), inputs.read("playlist_requests")
+    models, requests = saved.read(LISTENER_MODELS), inputs.read("playlist_requests")
 
     unanswered = lookup(requests.distinct(), models, LISTENER, "left_anti")
     workspace.report("requests_without_model", unanswered)
@@ -120,8 +120,9 @@ def similar_sound_playlists(
     num_songs: int = DEFAULT_SONGS,
     reach: float = DEFAULT_REACH,
 ) -> DataFrame:
-    """Give every listener unplayed tracks that sound like their most played ones, without a model."""
+    """Give every listener unplayed tracks that sound like their favourites, without a model."""
     inputs = Inputs(spark, data_dir)
     favourites = inputs.training_rows().where(F.col("popularity") == 1)
     candidates = materialize(inputs.candidates().select("uri", "track", "artist", *MODEL_FEATURES))
-    return similarity.tracks_like_favourites(favourites, inputs.plays(), candidates, num_songs, reach)
+    plays = inputs.plays()
+    return similarity.tracks_like_favourites(favourites, plays, candidates, num_songs, reach)

@@ -28,7 +28,8 @@ classes AS (
     SELECT listener_id, class::varchar AS scope, count(*) FILTER (popularity = class) AS support,
            count(*) FILTER (prediction = class) AS predicted,
            count(*) FILTER (popularity = class AND prediction = class) AS correct,
-           if(predicted = 0, 0, correct / predicted) AS p, if(support = 0, 0, correct / support) AS r,
+           if(predicted = 0, 0, correct / predicted) AS p,
+           if(support = 0, 0, correct / support) AS r,
            if(p + r = 0, 0, 2 * p * r / (p + r)) AS f1
     FROM judged GROUP BY listener_id, class HAVING support + predicted > 0),
 scopes AS (

@@ -5,6 +5,7 @@ of ``file_id``, ``listener_id``, ``file_name`` and ``content`` before they are p
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,6 +36,8 @@ def read_export_folder(
     starts with ``file<id>_listener<id>_`` gives the file's number and owner. Other files, such as
     those of one person's own export, belong to listener 0 and are numbered by a hash of the name.
     """
+    # By default a stream ignores files dated a week before its newest, such as freshly moved ones.
+    reader = reader.option("maxFileAge", "36500d")
     files = reader.text(folder, wholetext=True, pathGlobFilter=pattern)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     file_id, listener_id = (
@@ -51,7 +54,8 @@ def read_export_folder(
 def unpack_exports(files: DataFrame, folder: str | None = None) -> str:
     """Write rows of ``export_files`` as files into a folder, by default a new one, and return it.
 
-    Tasks write straight to shared storage. A task that runs again writes the same files again.
+    Tasks write straight to shared storage. A file appears whole or not at all, and one that is
+    already there is left alone, so a task can be lost or run twice.
     """
     spark = files.sparkSession
     folder = folder or new_scratch_folder(spark)
@@ -62,9 +66,13 @@ def unpack_exports(files: DataFrame, folder: str | None = None) -> str:
         storage.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
-                with storage.open_output_stream(f"{root}/{name}", compression=None) as file:
+                path, hidden = f"{root}/{name}", f"{root}/_{uuid.uuid4().hex}"
+                if storage.get_file_info(path).is_file:
+                    continue
+                with storage.open_output_stream(hidden) as file:
                     # Spark passes over files of no bytes, but a blank export has to be reported.
                     file.write(content.as_buffer() or b"\n")
+                storage.move(hidden, path)
             yield batch.select(["name"])
 
     safe_name = F.regexp_replace("file_name", r"[^\w .()-]", "_")

@@ -5,12 +5,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -99,9 +102,20 @@ def new_scratch_folder(spark: SparkSession) -> str:
     fs, hadoop_path = _resolve(spark, path)
     fs.mkdirs(hadoop_path)
     fs.deleteOnExit(hadoop_path)
+    if (cleanup := _scratch_cleanup.get()) is not None:
+        cleanup.callback(fs.cancelDeleteOnExit, hadoop_path)
+        cleanup.callback(fs.delete, hadoop_path, True)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, for work that runs for ever."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table and go on from there.
 

@@ -16,8 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from listenlab.sources import filesystem
 from listenlab.sources.csv_files import read_csv, write_csv
@@ -106,9 +105,7 @@ class Workspace:
 
     def report(self, name: str, rows: DataFrame) -> int:
         """Set aside rows that need attention as an output. Log and return how many there are."""
-        seen = Observation()
-        with self.output(name).new_version() as folder:
-            rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder)
-        count = seen.get["rows"]
-        logger.log(logging.WARNING if count else logging.INFO, "%s: %d in %s", name, count, folder)
+        count = self.publish(name, rows).count()
+        level = logging.WARNING if count else logging.INFO
+        logger.log(level, "%s: %d rows set aside in %s", name, count, self.output(name).path)
         return count

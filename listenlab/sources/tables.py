@@ -8,6 +8,7 @@ from listenlab import schemas
 from listenlab.functions.dates import utc_year
 from listenlab.functions.tracks import track_id, track_key
 from listenlab.sources import filesystem
+from listenlab.sources.outputs import Output
 
 # The export format's names for the fields that identify a track, and the library's.
 _SHORT_NAMES = {
@@ -36,7 +37,8 @@ def as_plays(records: DataFrame) -> DataFrame:
 class Tables:
     """A folder with the tables of ``schemas.TABLES``, each as one file or a folder of files.
 
-    A table is Parquet at ``<name>.parquet``, or else JSON lines at ``<name>.json``.
+    A table is Parquet at ``<name>.parquet``, or else JSON lines at ``<name>.json``. Once a job has
+    published a version of it into the same folder, as the upserts can, that version is read.
     """
 
     spark: SparkSession
@@ -44,17 +46,20 @@ class Tables:
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        for file_format in ("parquet", "json"):
-            path = f"{self.data_dir}/{name}.{file_format}"
+        published = Output(self.spark, f"{self.data_dir}/{name}")
+        if published.exists():
+            return published.latest()
+        for path in (f"{published.path}.parquet", f"{published.path}.json"):
             if filesystem.exists(self.spark, path):
                 return path
         raise FileNotFoundError(f"{self.data_dir} has neither {name}.parquet nor {name}.json")
 
     def read(self, name: str) -> DataFrame:
         """A table, with its declared schema."""
-        path = self.path(name)
-        reader = self.spark.read.format(path.rpartition(".")[2]).schema(schemas.TABLES[name])
-        return reader.load(path, mode="FAILFAST", timeZone="UTC")
+        path, reader = self.path(name), self.spark.read.schema(schemas.TABLES[name])
+        if path.endswith(".json"):
+            return reader.option("timeZone", "UTC").json(path, mode="FAILFAST")
+        return reader.parquet(path)
 
     def plays(self) -> DataFrame:
         """The play history, shaped by ``as_plays``."""

@@ -97,7 +97,8 @@ def audio_profiles(
 
     key = ["track_uri"]
     halves = KeyedTable(workspace.output("audio_halves"), start.schema, key)
-    profiles = KeyedTable(workspace.output("live_audio_profiles"), _whole_profiles(start).schema, key)
+    profile_schema = _whole_profiles(start).schema
+    profiles = KeyedTable(workspace.output("live_audio_profiles"), profile_schema, key)
     reject_schema = responses.unparsable_responses(parse(logged)[0]).schema
     rejects = AppendTable(workspace.output("rejected_responses"), reject_schema)
     if not profiles.output.exists():

@@ -41,7 +41,8 @@ def answer_playlist_requests(
 
     @functools.lru_cache(maxsize=1)
     def liked_by(folder: str) -> DataFrame:
-        return materialize(playlists.liked(Ensemble.load(model.spark, folder).score(candidates)))
+        scores = Ensemble.load(model.spark, folder).score(candidates)
+        return workspace.publish("liked_tracks", playlists.liked(scores))
 
     def answer(batch: DataFrame, number: int) -> None:
         version, folder = model.latest_version()
@@ -81,7 +82,8 @@ def retrain_as_labels_change(
             return
         confusion = metrics.confusion_counts(fitted.score(held_out_rows(rows)), settings.target)
         workspace.publish("model_report", metrics.classification_report(confusion))
-        fitted.save(model, number)
+        with model.new_version(number) as folder:
+            fitted.save(model.spark, folder)
 
     return replace(labelling, on_batch=relabel_and_retrain)
 

@@ -62,7 +62,8 @@ def passes(item, request):
         "market": item["markets"] or [],
     }
     fields = all(request.get(name) in (None, *values) for name, values in offered.items())
-    return fields and all(item[f"is_{t}"] or not request.get(f"tag_{t}") for t in ("hipster", "new"))
+    tags = all(item[f"is_{tag}"] or not request.get(f"tag_{tag}") for tag in ("hipster", "new"))
+    return fields and tags
 
 
 def in_scope(catalog, request, item_type="track"):

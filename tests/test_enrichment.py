@@ -1,4 +1,5 @@
 import math
+from unicodedata import normalize
 
 from listenlab.operators import artist_matching, enrichment
 from listenlab.plans import charts
@@ -73,7 +74,7 @@ def test_loose_matching_tolerates_spelling_but_not_other_artists(spark):
     )
     expected = {
         "MOTHLIGHT  band ": ("The Möthlight Band", "same_spelling", "folk"),
-        "The Möthlight Band": ("The Möthlight Band", "same_spelling", "folk"),
+        normalize("NFD", "The Möthlight Band"): ("The Möthlight Band", "same_spelling", "folk"),
         "salt and slate": ("Salt & Slate", "same_spelling", "rap"),
         "Ｏｎａ": ("Ona", "same_spelling", "pop"),
         "??? ": ("???", "same_spelling", "noise"),

@@ -53,7 +53,8 @@ def test_only_real_times_in_the_export_format_parse(spark):
 def test_years_and_months_are_utc(spark):
     times = [utc(2023, 12, 31, 23, 59, 59), utc(2024), utc(1969, 12, 31, 12), None]
     rows = frame(spark, "ts timestamp", [(ts,) for ts in times])
-    assert tuples(rows, dates.utc_year("ts"), dates.utc_month("ts"), dates.in_utc_year("ts", 2023)) == [
+    columns = dates.utc_year("ts"), dates.utc_month("ts"), dates.in_utc_year("ts", 2023)
+    assert tuples(rows, *columns) == [
         (2023, date(2023, 12, 1), True),
         (2024, date(2024, 1, 1), False),
         (1969, date(1969, 12, 1), False),

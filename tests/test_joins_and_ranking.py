@@ -31,6 +31,11 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(skewed, configur
     assert "skew=true" in final_plan(joins.lookup(skewed, counts, ["key"]))
 
 
+def test_lookup_refuses_keys_whose_hashes_could_never_match(spark):
+    with pytest.raises(ValueError, match="same type"):
+        joins.lookup(spark.range(1), frame(spark, "id int", [(0,)]), ["id"])
+
+
 def test_salted_lookup_spreads_hot_and_null_keys_evenly(skewed, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
     counts = skewed.groupBy("key").count()

@@ -8,9 +8,13 @@ from listenlab.sources import exports, responses
 from tests.support import assert_rows, numbered, play, plays_frame, table, utc
 
 
+def as_text(body):
+    return body if isinstance(body, str) else json.dumps(body)
+
+
 def answers(spark, endpoint, *logged):
     rows = [
-        (number, endpoint, key, utc(year), 200, None, body if isinstance(body, str) else json.dumps(body))
+        (number, endpoint, key, utc(year), 200, None, as_text(body))
         for number, (key, year, body) in enumerate(logged)
     ]
     return responses.parse_responses(table(spark, "lookup_responses", rows + rows), endpoint)
@@ -67,7 +71,7 @@ def test_a_null_feature_record_replaces_but_an_empty_list_does_not(spark):
 def test_within_one_page_the_first_listing_of_an_item_wins(spark):
     page = {
         "albums": {"items": [{"uri": "u", "name": "as album"}, {"uri": "v"}]},
-        "tracks": {"items": [None, {"name": "no uri"}, {"uri": "u", "name": "first"}, {"uri": "u"}]},
+        "tracks": {"items": [None, {"name": "none"}, {"uri": "u", "name": "first"}, {"uri": "u"}]},
     }
     parsed = answers(spark, responses.CATALOG_SEARCH, ("a%", 2021, page))
     merged = merging.merge_catalog(table(spark, "music_catalog", []), parsed)
@@ -88,7 +92,10 @@ def test_only_lookups_that_ended_in_a_rate_limit_are_retried(spark):
     ]
     assert_rows(
         merging.rate_limited_lookups(table(spark, "lookup_responses", logged)),
-        [("e", "open", 2, utc(2022, second=31), 2), ("e", "no wait named", 4, utc(2021, second=2), 1)],
+        [
+            ("e", "open", 2, utc(2022, second=31), 2),
+            ("e", "no wait named", 4, utc(2021, second=2), 1),
+        ],
     )
 
 
@@ -116,7 +123,8 @@ def test_merging_the_same_files_again_adds_nothing(spark):
 
 def test_audit_gives_each_file_the_first_status_that_applies(spark):
     title = "master_metadata_track_name"
-    content = json.dumps([{}, {title: "", "ts": "2024-01-01T00:00:00Z"}, {title: "a", "ts": "soon"}])
+    plays = [{}, {title: "", "ts": "2024-01-01T00:00:00Z"}, {title: "a", "ts": "soon"}]
+    content = json.dumps(plays)
     files = export_files(
         spark,
         (1, "Video.json", content),

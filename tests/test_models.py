@@ -81,7 +81,8 @@ def test_report_matches_a_worked_example(spark):
 def test_an_absent_class_scores_zero(spark):
     rows = frame(spark, "popularity int, prediction int", [(1, 1), (0, None)])
     report = metrics.classification_report(metrics.confusion_counts(rows, classes=[0, 1]))
-    assert dict(tuples(report, "scope", "f1")) == {"0": 0.0, "1": 1.0, "macro": 0.5, "weighted": 1.0}
+    expected = {"0": 0.0, "1": 1.0, "macro": 0.5, "weighted": 1.0}
+    assert dict(tuples(report, "scope", "f1")) == expected
 
 
 def test_unusable_training_rows_are_refused(examples):
@@ -91,10 +92,9 @@ def test_unusable_training_rows_are_refused(examples):
         Ensemble.fit(examples.withColumn("noise", F.lit(math.nan)), ["id"], SETTINGS)
 
 
-def test_a_row_scores_the_same_alone_reloaded_and_with_reordered_columns(model, examples, workspace):
-    output = workspace.output("model")
-    model.save(output)
-    reloaded = Ensemble.load(output.spark, output.latest())
+def test_a_row_scores_the_same_alone_reloaded_and_reordered(spark, model, examples, tmp_path):
+    model.save(spark, str(tmp_path))
+    reloaded = Ensemble.load(spark, str(tmp_path))
     alone = examples.where("id = 7").select(*reversed(examples.columns))
     in_company = dict(tuples(model.score(examples), "id", "score"))
     assert tuples(reloaded.score(alone), "score") == [(in_company[7],)]
@@ -112,7 +112,8 @@ def test_any_column_can_be_the_target(examples):
 
 
 def test_only_the_signal_is_important(model, examples):
-    ranking = {r["feature"]: r for r in records(evaluation.permutation_importance(model, examples, ["id"]))}
+    rows = records(evaluation.permutation_importance(model, examples, ["id"]))
+    ranking = {row["feature"]: row for row in rows}
     assert ranking["signal"]["position"] == 1
     assert ranking["signal"]["importance"] == pytest.approx(0.5, abs=0.1)
     assert ranking["constant"]["importance"] == 0

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from listenlab.functions.wildcards import WILDCARDS
-from listenlab.operators import playlists
+from listenlab.operators import discovery, playlists
 from listenlab.operators.playlists import PlaylistRequest
 from tests.catalog_support import (
     bare_id,
@@ -28,7 +28,8 @@ def make_scores():
     draw = random.Random(4)
     for item in in_scope(CATALOG, {}):
         score = draw.choice([0.1, 0.5, 0.6, 0.6, 0.9])
-        song = {"uri": bare_id(item), "track": item["name"], "artist": draw.choice(["X", "Y", None])}
+        artist = draw.choice(["X", "Y", None])
+        song = {"uri": bare_id(item), "track": item["name"], "artist": artist}
         if draw.random() < 0.9:
             yield item | song | {"score": score, "prediction": int(score > 0.5)}
 
@@ -100,7 +101,8 @@ def test_unheard_lists_are_full_however_much_was_heard(spark, scores):
     ]
     history += [play("hit", "Rocker", listener=6), play("hit", "Nobody", listener=7)]
     history += [play(song["track"], "X", listener=6) for song in pop]
-    genres = frame(spark, "artist_name string, genre string", [("Popper", "pop"), ("Rocker", "rock")])
+    artists = [("Popper", "pop"), ("Rocker", "rock")]
+    genres = frame(spark, "artist_name string, genre string", artists)
 
     heard = heard_ids | {6: [s for s in pop if s["artist"] == "X" and s["track"] is not None]}
     expected = {
@@ -108,5 +110,19 @@ def test_unheard_lists_are_full_however_much_was_heard(spark, scores):
         for listener, songs in heard.items()
         if songs != pop
     }
-    found = playlists.best_unheard(plays_frame(spark, history), genres, scores, num_songs=5)
+    found = discovery.best_unheard(plays_frame(spark, history), genres, scores, num_songs=5)
+    assert ordered_lists(records(found), "listener_id", "uri") == expected
+
+
+def test_reissues_fill_a_list_unless_their_title_was_heard(spark):
+    reissue = {"track": "Intro", "artist": "X", "genres": ["pop"], "score": 0.9, "prediction": 1}
+    songs = [reissue | {"uri": f"r{number:03}"} for number in range(200)]
+    songs.append(reissue | {"uri": "other", "track": "Outro", "score": 0.6})
+    history = [play("Intro", "X", "r150", listener=1), play("Something", "X", listener=2)]
+    history += [play("Intro (old name)", "X", f"r{number:03}", listener=3) for number in range(3)]
+
+    genres = frame(spark, "artist_name string, genre string", [("X", "pop")])
+    scores = frame(spark, SCORE_SCHEMA, songs)
+    found = discovery.best_unheard(plays_frame(spark, history), genres, scores, num_songs=2)
+    expected = {1: ["other"], 2: ["r000", "r001"], 3: ["r003", "r004"]}
     assert ordered_lists(records(found), "listener_id", "uri") == expected

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listenlab.plans import history
@@ -34,7 +33,7 @@ AWKWARD_TEXTS = [
     "#hash",
     "\t",
     "nul\x00byte",
-    "﻿mark",
+    "\N{BYTE ORDER MARK}mark",
     "ヴェ 🌙 é",
 ]
 
@@ -93,6 +92,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(filesystem.application_folder(spark) in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    def stored_file():
+        return filesystem.materialize(spark.range(1)).inputFiles()[0]
+
+    before = stored_file()
+    with filesystem.scratch_scope():
+        within = stored_file()
+    files = before, within, stored_file()
+    assert [filesystem.exists(spark, file) for file in files] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(conf):
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
@@ -135,7 +145,8 @@ def test_keyed_table_follows_changes_across_snapshots(spark, workspace):
 
 
 def test_a_table_may_be_json_lines(spark, tmp_path):
-    hit = {"artist_name": "A", "hit_rank": 0, "genres": ["pop"], "fetched_at": "2024-01-01T00:00:00Z"}
+    hit = {"artist_name": "A", "hit_rank": 0, "genres": ["pop"]}
+    hit["fetched_at"] = "2024-01-01T00:00:00Z"
     (tmp_path / "artist_hits.json").write_text(json.dumps(hit))
     tables = Tables(spark, str(tmp_path))
     assert_rows(tables.read("artist_hits"), [("A", 0, None, ["pop"], utc(2024))])
@@ -143,6 +154,14 @@ def test_a_table_may_be_json_lines(spark, tmp_path):
         tables.plays()
 
 
+def test_a_published_version_of_a_table_takes_its_place(spark, tmp_path):
+    (tmp_path / "artist_hits.json").write_text(json.dumps({"artist_name": "A"}))
+    tables = Tables(spark, str(tmp_path))
+    more = tables.read("artist_hits").union(table(spark, "artist_hits", [{"artist_name": "B"}]))
+    Workspace.open(spark, str(tmp_path)).publish("artist_hits", more)
+    assert_rows(tables.read("artist_hits").select("artist_name"), [("A",), ("B",)])
+
+
 def export(*plays):
     return json.dumps([{"master_metadata_track_name": name, "ts": ts} for name, ts in plays])
 
@@ -169,7 +188,7 @@ def test_unpacked_files_are_read_like_the_table_they_came_from(spark):
         assert_rows(exports.unreadable_files(parsed).select("file_id"), [(2,), (6,)])
 
 
-def test_own_export_folder_is_archived_by_year_and_a_rerun_doubles_nothing(spark, tmp_path, workspace):
+def test_a_rerun_of_the_yearly_archive_doubles_nothing(spark, tmp_path, workspace):
     folder = tmp_path / "exports"
     folder.mkdir()
     (folder / "Audio_0.json").write_text(export(("a", "2023-12-31T23:59:59Z"), ("b", "never")))

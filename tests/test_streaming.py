@@ -44,7 +44,8 @@ class Source:
         self.stream = spark.readStream.schema(schemas.TABLES[name]).parquet(str(self.folder))
 
     def send(self, rows):
-        table(self.spark, self.name, rows).coalesce(2).write.mode("append").parquet(str(self.folder))
+        files = table(self.spark, self.name, rows).coalesce(2)
+        files.write.mode("append").parquet(str(self.folder))
 
 
 @pytest.fixture
@@ -93,7 +94,8 @@ LATER_HALF_FIRST = HISTORY[150:], HISTORY[:150]
 def test_track_counts_take_a_first_play_that_arrives_last(spark, history, workspace):
     job = plays.track_counts(as_plays(history.stream), workspace)
     counts = deliver(history, job, *LATER_HALF_FIRST)
-    whole = popularity.count_tracks(plays_frame(spark, HISTORY), also=[F.max("ts").alias("last_ts")])
+    last_ts = F.max("ts").alias("last_ts")
+    whole = popularity.count_tracks(plays_frame(spark, HISTORY), also=[last_ts])
     assert_rows(counts, tuples(whole, *counts.columns))
 
 
@@ -118,7 +120,8 @@ def test_genre_totals_add_a_repeated_batch_once(spark, history, workspace):
 
 
 def test_taste_profiles_merge_a_repeated_batch_once(spark, history, workspace):
-    audio = frame(spark, "track_uri string, a double, b double", [("1", 0.1, None), ("2", 0.7, 0.3)])
+    features = [("1", 0.1, None), ("2", 0.7, 0.3)]
+    audio = frame(spark, "track_uri string, a double, b double", features)
     job = plays.taste_profiles(as_plays(history.stream), audio, workspace, ["a", "b"])
     heard = popularity.named(plays_frame(spark, HISTORY)).join(audio, "track_uri")
     expected = profiles.feature_stats(heard, ["a", "b"], ["listener_id"])
@@ -166,7 +169,11 @@ def test_profile_halves_wait_for_each_other_and_the_newest_wins(spark, tmp_path,
         table(spark, "audio_analysis", [("old", None, None, None, utc(2020))]),
         workspace,
     )
-    first = [features(1, "old", 2020, 0.1), features(9, "new", 2022, 0.9), analysis(2, "half", 2022)]
+    first = [
+        features(1, "old", 2020, 0.1),
+        features(9, "new", 2022, 0.9),
+        analysis(2, "half", 2022),
+    ]
     second = [
         features(3, "new", 2022, 0.3),
         features(10, "new", 2021, 0.1),
@@ -254,5 +261,7 @@ def test_requests_are_answered_once_across_model_versions(spark, data_dir):
 
 def test_replaying_into_the_same_folder_doubles_nothing(spark, data_dir, workspace):
     for batches in (2, 3):
-        counts = streams.stream_track_counts(spark, data_dir, output_dir=workspace.root, batches=batches)
+        counts = streams.stream_track_counts(
+            spark, data_dir, output_dir=workspace.root, batches=batches
+        )
     assert_matches_sql(counts, data_dir, streams_sql.TRACK_COUNTS)

@@ -24,7 +24,8 @@ def test_features_are_scaled_before_they_are_grouped(spark):
 
 
 def test_every_feature_has_a_row_even_without_data(spark):
-    assert_rows(profiles.describe_features(frame(spark, "x double", []), ["x"]), [("x", 0, None, None)])
+    described = profiles.describe_features(frame(spark, "x double", []), ["x"])
+    assert_rows(described, [("x", 0, None, None)])
 
 
 def test_merged_statistics_equal_those_of_all_rows(spark):
@@ -126,7 +127,10 @@ def assert_quantiles(values, weights, estimates):
 
 def test_weighted_quantiles_keep_their_rank_error_around_a_heavy_value(spark):
     rows = spark.range(50_000).selectExpr(
-        "id", "0 AS g", "double(hash(id) % 9999) AS value", "if(id = 7, 99999, 1 + id % 9) AS weight"
+        "id",
+        "0 AS g",
+        "double(hash(id) % 9999) AS value",
+        "if(id = 7, 99999, 1 + id % 9) AS weight",
     )
     values, weights = np.array(tuples(rows, "value", "weight")).T
     ((_, total, *estimates),) = tuples(sketches.weighted_quantiles(rows, ["g"], shard_by="id"))
@@ -135,7 +139,7 @@ def test_weighted_quantiles_keep_their_rank_error_around_a_heavy_value(spark):
 
 
 def test_feature_quantiles_count_every_play(spark, data_dir):
-    plays = f"""FROM ({inputs_sql.NAMED_PLAYS}) JOIN ({inputs_sql.AUDIO_PROFILES}) USING (track_uri)"""
+    plays = f"FROM ({inputs_sql.NAMED_PLAYS}) JOIN ({inputs_sql.AUDIO_PROFILES}) USING (track_uri)"
     cells = f"SELECT year, feature, value FROM ({sound_sql.feature_values(plays)})"
     groups = defaultdict(list)
     for year, feature, value in run_sql(data_dir, inputs_sql.complete(cells))[1]:
