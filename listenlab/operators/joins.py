@@ -18,6 +18,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 # Keys are counted in a sample. One that it shows fewer times fits any task and is never hot.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
+# Salts fall into tasks at random, so it takes several per task to even them out.
+_SALTS_PER_TASK = 4
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -66,7 +68,7 @@ def salted_lookup(
     Rows with a ``hot`` or null key get a salt from the column ``spread_by``. Only the table's
     rows for hot keys are copied, once per salt.
     """
-    salts = parallelism(rows.sparkSession)
+    salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
     is_hot = F.col(key).isin(list(hot))
     salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(spread_by), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

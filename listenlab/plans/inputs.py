@@ -72,7 +72,7 @@ class Inputs(Tables):
 
     def exported_plays(self, workspace: Workspace, pattern: str = AUDIO_FILES) -> DataFrame:
         """The named plays in the export folder. Unreadable files are set aside."""
-        files = exports.read_export_folder(self.spark.read, self.export_folder(), pattern)
+        files = exports.read_export_folder(self.spark, self.export_folder(), pattern)
         return _parse_once(files, workspace)
 
     def delivered_plays(self, workspace: Workspace, pattern: str = AUDIO_FILES) -> DataFrame:
@@ -82,6 +82,6 @@ class Inputs(Tables):
 
 
 def _parse_once(files: DataFrame, workspace: Workspace) -> DataFrame:
-    parsed = materialize(exports.drop_parsed_content(exports.parse_exports(files)))
+    parsed = materialize(exports.drop_parsed_content(exports.parse_exports(files)), workspace.spark)
     workspace.report("unreadable_files", exports.unreadable_files(parsed))
     return exports.exported_plays(parsed)

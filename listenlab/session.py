@@ -34,6 +34,15 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings, which leaves the caller's untouched."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to spread work over when its input size understates its cost."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,14 +10,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from listenlab import schemas
 from listenlab.functions.dates import parse_export_timestamp
 from listenlab.functions.documents import parse_document
 from listenlab.functions.evaluation import evaluated_once
+from listenlab.session import parallelism, session_with
 from listenlab.sources.filesystem import new_scratch_folder, qualify
 from listenlab.sources.tables import as_plays
 
@@ -27,18 +27,37 @@ AUDIO_FILES = "*Audio*.json"
 _NUMBERED_NAME = r"^file(-?\d+)_listener(-?\d+)_"
 
 
-def read_export_folder(
-    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = AUDIO_FILES
-) -> DataFrame:
+def read_export_folder(spark: SparkSession, folder: str, pattern: str = AUDIO_FILES) -> DataFrame:
     """One row per file of a folder whose name matches ``pattern``.
 
-    Pass ``spark.read`` to read the folder once or ``spark.readStream`` to watch it. A name that
-    starts with ``file<id>_listener<id>_`` gives the file's number and owner. Other files, such as
-    those of one person's own export, belong to listener 0 and are numbered by a hash of the name.
+    A name that starts with ``file<id>_listener<id>_`` gives the file's number and owner. Other
+    files, such as those of one person's own export, belong to listener 0 and are numbered by a
+    hash of the name.
     """
+    reader = _session_for_small_files(spark).read
+    return _identified(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
+
+
+def watch_export_folder(
+    spark: SparkSession, folder: str, pattern: str = AUDIO_FILES, files_per_batch: int = 100_000
+) -> DataFrame:
+    """``read_export_folder`` as a stream, on which each file arrives once."""
+    reader = _session_for_small_files(spark).readStream
     # By default a stream ignores files dated a week before its newest, such as freshly moved ones.
-    reader = reader.option("maxFileAge", "36500d")
-    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _identified(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
+
+
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    """By default a task reads at most 32 files, and a stream lists each file in its own task."""
+    settings = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }
+    return session_with(spark, settings)
+
+
+def _identified(files: DataFrame) -> DataFrame:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     file_id, listener_id = (
         F.regexp_extract(name, _NUMBERED_NAME, group).try_cast("bigint") for group in (1, 2)

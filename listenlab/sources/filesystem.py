@@ -60,16 +60,6 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(path.split("/")[-1 - pattern.count("/")] for path in paths)
 
 
-@contextmanager
-def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a hidden folder to write to, which takes the name ``path`` when the block ends."""
-    hidden = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
-    yield hidden
-    (fs, source), (_, target) = _resolve(spark, hidden), _resolve(spark, path)
-    if not fs.rename(source, target):
-        raise OSError(f"could not rename {hidden} to {path}")
-
-
 def change_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at ``path`` is rewritten or grows."""
     fs, hadoop_path = _resolve(spark, path)

@@ -177,7 +177,7 @@ def test_unpacked_files_are_read_like_the_table_they_came_from(spark):
         (6, 8, "Audio.json", None, export(("cut off", None))[:-1]),
     ]
     files = table(spark, "export_files", deliveries)
-    from_folder = exports.read_export_folder(spark.read, exports.unpack_exports(files))
+    from_folder = exports.read_export_folder(spark, exports.unpack_exports(files))
     for source in (files.where(exports.name_matches()), from_folder):
         parsed = exports.parse_exports(source)
         plays = exports.exported_plays(parsed)

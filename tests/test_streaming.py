@@ -48,6 +48,11 @@ class Source:
         files.write.mode("append").parquet(str(self.folder))
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def history(spark, tmp_path):
     return Source(spark, tmp_path, "play_history")
@@ -195,7 +200,7 @@ def test_ingest_goes_on_past_broken_files_while_it_runs(spark, tmp_path, workspa
     folder.mkdir()
     times = ["2024-01-01T00:00:00Z", "never"]
     content = json.dumps([{"master_metadata_track_name": "a", "ts": ts} for ts in times])
-    job = plays.ingest_exports(exports.read_export_folder(spark.readStream, str(folder)), workspace)
+    job = plays.ingest_exports(exports.watch_export_folder(spark, str(folder)), workspace)
 
     (folder / "file1_listener1_Audio.json").write_text(content)
     (folder / "file2_listener1_Audio.json").write_text(content[:-5])
@@ -260,8 +265,18 @@ def test_requests_are_answered_once_across_model_versions(spark, data_dir):
 
 
 def test_replaying_into_the_same_folder_doubles_nothing(spark, data_dir, workspace):
-    for batches in (2, 3):
+    for batches in (3, 2):
         counts = streams.stream_track_counts(
             spark, data_dir, output_dir=workspace.root, batches=batches
         )
+    assert len(workspace.output("track_counts").versions()) == 3
     assert_matches_sql(counts, data_dir, streams_sql.TRACK_COUNTS)
+
+
+def test_a_table_of_several_files_is_streamed_in_place_as_it_grows(spark, tmp_path, workspace):
+    files = table(spark, "play_history", numbered([play("a")] * 4)).repartition(2)
+    for total in (4, 8):
+        files.write.mode("append").parquet(str(tmp_path / "play_history.parquet"))
+        counts = streams.stream_track_counts(spark, str(tmp_path), output_dir=workspace.root)
+        assert tuples(counts, "track_listen_count") == [(total,)]
+    assert not workspace.output("replay/play_history").exists()
