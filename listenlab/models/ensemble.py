@@ -35,7 +35,8 @@ MAX_CLASSES = 5_000
 _STRETCH = 20
 _CHECK_ONE_IN = 10
 _MIN_ROWS_TO_HOLD_BACK = 100
-_MIN_LOSS_GAIN = 0.01
+# A stretch has to lower the loss by this share of the loss of a blind guess.
+_MIN_GAIN = 0.015
 
 
 class SingleClassError(ValueError):
@@ -103,17 +104,14 @@ class Ensemble:
 
         label = (F.array_position(F.lit(classes), F.col(settings.target)) - 1).cast("double")
         class_count = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        examples = arrange_for_fitting(rows, key, count).select(
-            array_to_vector(scaler.vector()).alias("features"),
-            label.alias("label", metadata=class_count),
-            (random_below(_CHECK_ONE_IN, settings.seed, "check", key) == 0).alias("held_back"),
+        examples = rows.select(
+            *key, scaler.vector().alias("z_scores"), label.alias("label", metadata=class_count)
+        )
+        forest, network = run_together(
+            rows.sparkSession,
+            lambda: _fit_forest(examples, count, settings),
+            lambda: _fit_network(examples, key, count, len(classes), settings),
         )
-        with cached(examples):
-            forest, network = run_together(
-                rows.sparkSession,
-                lambda: _fit_forest(examples, settings),
-                lambda: _fit_network(examples, count, len(classes), settings),
-            )
         return cls(settings, scaler, classes, forest, network)
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
@@ -214,43 +212,62 @@ def _class_sizes(rows: DataFrame, settings: TrainingSettings) -> dict:
     return {value: count for value, count, _ in sizes}
 
 
-def _fit_forest(examples: DataFrame, settings: TrainingSettings) -> RandomForestClassificationModel:
+def _with_feature_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.col("z_scores"))).drop("z_scores")
+
+
+def _fit_forest(
+    examples: DataFrame, count: int, settings: TrainingSettings
+) -> RandomForestClassificationModel:
+    """Many listeners label the same track, so equal examples become one row with a weight."""
+    weighted = examples.groupBy("z_scores", "label").count()
+    weighted = arrange_for_fitting(weighted, ["z_scores", "label"], count)
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="sqrt",
+        weightCol="count",
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return forest.fit(examples)
+    return forest.fit(_with_feature_vector(weighted))
 
 
 def _fit_network(
-    examples: DataFrame, count: int, classes: int, settings: TrainingSettings
+    examples: DataFrame, key: Sequence[str], count: int, classes: int, settings: TrainingSettings
+) -> MultilayerPerceptronClassificationModel:
+    layers = [len(settings.features), *settings.hidden_layers, classes]
+    trainer = MultilayerPerceptronClassifier(layers=layers, seed=settings.seed)
+    held_back = random_below(_CHECK_ONE_IN, settings.seed, "check", key) == 0
+    arranged = _with_feature_vector(arrange_for_fitting(examples, key, count))
+    with cached(arranged.select("features", "label", held_back.alias("held_back"))) as rows:
+        learned, checked = rows, rows
+        if count >= _MIN_ROWS_TO_HOLD_BACK:
+            learned, checked = rows.where("NOT held_back"), rows.where("held_back")
+        return _fit_until_no_gain(trainer, learned, checked, settings.max_iterations)
+
+
+def _fit_until_no_gain(
+    trainer: MultilayerPerceptronClassifier, learned: DataFrame, checked: DataFrame, limit: int
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit in stretches, and stop early once the loss on held-back rows has stopped falling.
+    """Fit in stretches, and stop early once the loss on the ``checked`` rows has stopped falling.
 
     L-BFGS is not regularized. Run to its limit it learns the noise in the labels by heart, which
     costs hundreds of passes over the data and makes the predictions worse.
     """
-    learned, checked = examples, examples
-    if count >= _MIN_ROWS_TO_HOLD_BACK:
-        learned, checked = examples.where("not held_back"), examples.where("held_back")
-    layers = [len(settings.features), *settings.hidden_layers, classes]
-    trainer = MultilayerPerceptronClassifier(layers=layers, seed=settings.seed)
     given_to_truth = F.get(vector_to_array(F.col("probability")), F.col("label").cast("int"))
     log_loss = F.coalesce(F.avg(-F.log(F.greatest(given_to_truth, F.lit(1e-15)))), F.lit(0.0))
 
     best, best_loss = None, math.inf
-    for done in range(0, settings.max_iterations, _STRETCH):
-        network = trainer.setMaxIter(min(_STRETCH, settings.max_iterations - done)).fit(learned)
+    for done in range(0, limit, _STRETCH):
+        network = trainer.setMaxIter(min(_STRETCH, limit - done)).fit(learned)
         loss = network.transform(checked).agg(log_loss).first()[0]
         logger.info("network loss %.4f after %d iterations", loss, done + trainer.getMaxIter())
         gain = best_loss - loss
         if gain > 0:
             best, best_loss = network, loss
-        if gain < _MIN_LOSS_GAIN:
+        if gain < _MIN_GAIN * math.log(network.numClasses):
             break
         trainer.setInitialWeights(network.weights)
     return best

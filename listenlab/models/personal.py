@@ -14,6 +14,7 @@ from listenlab.models.ensemble import prediction_from
 from listenlab.models.scaling import feature_statistics
 from listenlab.operators import playlists
 from listenlab.operators.joins import lookup
+from listenlab.sources.filesystem import materialize
 
 # Added to each variance, in z-scores, so that a chance separation of a few tracks cannot dominate.
 _SHRINKAGE = 1.0
@@ -66,7 +67,8 @@ def answer_with_own_model(
     requests: DataFrame, models: DataFrame, catalog: DataFrame, candidates: DataFrame
 ) -> DataFrame:
     """For each request, the reachable ``candidates`` that its listener's model likes best."""
-    answerable = lookup(playlists.open_requests(requests), models, ["listener_id"], "inner")
+    requests = playlists.open_requests(requests)
+    answerable = materialize(lookup(requests, models, ["listener_id"], "inner"))
     tracks = candidates.select("uri", "track", "artist", *MODEL_FEATURES)
     pools = playlists.reachable_pools(answerable, catalog, tracks)
     best_first = F.expr(

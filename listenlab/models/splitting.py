@@ -75,10 +75,10 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
 
 
 def arrange_for_fitting(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Give ``count`` rows a partitioning and an order that depend on nothing but their keys.
+    """Give up to ``count`` rows a partitioning and an order that depend only on their keys.
 
     MLlib samples per partition, so only then does a seed decide the model. Every task adds a fixed
-    cost to every iteration, so the number of tasks grows with the square root of the rows.
+    cost to every iteration, so the tasks only double each time the rows grow fourfold.
     """
-    partitions = max(2, math.isqrt(count // 300))
+    partitions = 2 ** max(1, math.isqrt(count // 500).bit_length())
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)

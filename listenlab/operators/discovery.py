@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.tracks import distinct_values, track_key
 from listenlab.operators.enrichment import with_genre
-from listenlab.operators.joins import lookup
+from listenlab.operators.joins import lookup, salted_lookup
 from listenlab.operators.leaderboards import count_plays, leaderboards
 from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, best_first, liked
 from listenlab.operators.popularity import named
@@ -45,7 +45,7 @@ def best_unheard(
     songs = _without_spare_reissues(songs, played, num_songs)
     ranked = materialize(number_rows(songs, best_first(), ["genre"], "rank"))
 
-    heard = lookup(played, listeners, ["listener_id"], "inner")
+    heard = salted_lookup(played, listeners, "listener_id", spread_by="track_uri")
     heard = heard.select("listener_id", "genre", _identities())
     known = ranked.select("genre", "rank", _identities())
     taken = lookup(heard, known, ["genre", "identity"], "inner")

@@ -58,10 +58,10 @@ def enrich_tracks(tracks: DataFrame, genres: DataFrame, profiles: DataFrame) ->
 
 def enrich_each_play(plays: DataFrame, genres: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add genre and audio features to single plays, with hit tracks and star artists salted."""
-    hot = hot_keys(plays, "artist_name", "track_uri")
+    enriched = plays
     for table, key in ((genres, "artist_name"), (profiles, "track_uri")):
-        plays = salted_lookup(plays, table, key, hot[key], spread_by="play_seq")
-    return plays
+        enriched = salted_lookup(enriched, table, key, "play_seq", hot_keys(plays, key))
+    return enriched
 
 
 def missing_values() -> Column:

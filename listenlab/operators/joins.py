@@ -4,7 +4,9 @@ Spark broadcasts the looked-up table when it finds it small enough. These functi
 happens when it is not.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
 # Salts fall into tasks at random, so it takes several per task to even them out.
 _SALTS_PER_TASK = 4
+_MIN_SALTS = 256
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -42,37 +45,45 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str]]:
-    """For each text column, the values that would fill more than half of an average task.
+def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
+    """The keys that would fill over half of an average task, each with its share of the rows.
 
-    All columns are estimated in one pass, and at most ``MAX_HOT_KEYS`` values are returned in all.
-    The estimate only decides how work is spread, never what a join returns.
+    The shares are estimates. They only decide how work is spread, never what a join returns.
     """
-    sample = rows.select(*columns).sample(_SAMPLE_SHARE, seed=0)
-    values = sample.unpivot([], list(columns), "column", "value")
-    counts = values.groupingSets([["column", "value"], []], "column", "value").count()
+    counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).rollup(key).count()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    largest = frequent.take(MAX_HOT_KEYS + 1)
-
-    sampled = max((row["count"] for row in largest), default=0) / len(columns)
-    threshold = sampled / (2 * parallelism(rows.sparkSession))
-    hot = [row for row in largest if row["value"] is not None and row["count"] > threshold]
-    return {name: [row["value"] for row in hot if row["column"] == name] for name in columns}
+    largest = frequent.take(MAX_HOT_KEYS)
+    total = max((count for _, count in largest), default=0)
+    half_a_task = total / (2 * parallelism(rows.sparkSession))
+    return [(value, n / total) for value, n in largest if value is not None and n > half_a_task]
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, hot: Sequence[str], spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    hot: Sequence[tuple[Any, float]] | None = None,
 ) -> DataFrame:
-    """Left-join ``rows`` to a table with one row per key, spreading hot keys over all tasks.
+    """Left-join ``rows`` to a table with one row per key, spreading hot keys over many tasks.
 
-    Rows with a ``hot`` or null key get a salt from the column ``spread_by``. Only the table's
-    rows for hot keys are copied, once per salt.
+    The rows of a hot key get a salt from the column ``spread_by``, and its row of the table is
+    copied once per salt. A key has as many salts as its share of the rows calls for, so the copies
+    are bounded by the number of tasks. Unless ``hot`` is given, ``rows`` is read twice.
     """
-    salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
-    is_hot = F.col(key).isin(list(hot))
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(spread_by), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
+    hot = hot_keys(rows, key) if hot is None else hot
+    all_salts = max(_MIN_SALTS, _SALTS_PER_TASK * parallelism(rows.sparkSession))
+    salts = F.when(F.col(key).isNull(), all_salts)
+    if hot:
+        values = [value for value, _ in hot]
+        numbers = [math.ceil(share * all_salts) for _, share in hot]
+        salts_of = F.map_from_arrays(F.lit(values), F.lit(numbers))
+        salts = salts.when(F.col(key).isin(values), salts_of[F.col(key)])
+    salts = salts.otherwise(1)
+
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = table.where(F.col(key).isNotNull()).withColumn("_salt", every_salt)
     return lookup(salted, copied, [key, "_salt"]).drop("_salt")
 
 

@@ -13,7 +13,7 @@ from listenlab.functions.randomness import DEFAULT_SEED
 from listenlab.functions.tracks import track_id
 from listenlab.functions.wildcards import WILDCARDS, wildcard_pattern
 from listenlab.operators import search
-from listenlab.operators.joins import lookup, spread
+from listenlab.operators.joins import lookup, salted_lookup, spread
 from listenlab.operators.ranking import top_k
 from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
@@ -119,7 +119,7 @@ def pick_from_pools(requests: DataFrame, pools: DataFrame, choices: Column) -> D
     ``choices`` makes one struct of each entry of ``pool``. The smallest structs are kept, and
     their fields are added to the request along with their ``position``.
     """
-    with_pool = lookup(spread(requests, "request_id"), pools, ["scope_id"], "inner")
+    with_pool = salted_lookup(spread(requests, "request_id"), pools, "scope_id", "request_id")
     size = F.least("num_songs", F.size("pool"))
     picks = F.slice(F.sort_array(choices), 1, size)
     picked = with_pool.select(*requests.columns, F.posexplode(picks).alias("place", "pick"))
@@ -142,7 +142,7 @@ def draw_until_full(
 
         return F.array_min(F.transform(track["draws"], with_turn))
 
-    requests, songs = open_requests(requests), liked(scores).select(*SONG_COLUMNS)
+    requests, songs = materialize(open_requests(requests)), liked(scores).select(*SONG_COLUMNS)
     pools = reachable_pools(requests, catalog, songs.select("uri"))
     picks = pick_from_pools(requests, pools, F.transform("pool", earliest_draw))
     pattern = wildcard_pattern("draw.wildcard").alias("wildcard")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlab.operators.joins import hot_keys, lookup, salted_lookup
+from listenlab.operators.joins import lookup, salted_lookup
 from listenlab.operators.ranking import top_k
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_columns
@@ -71,8 +71,7 @@ def label_plays(plays: DataFrame, top_n: int = 10, by: Sequence[str] = ()) -> Da
 def with_listen_count(plays: DataFrame) -> DataFrame:
     """Put each track's total on every one of its plays. It is null for plays without a key."""
     counts = count_tracks(plays).select("track_artist", "track_listen_count")
-    hot = hot_keys(plays, "track_artist")["track_artist"]
-    return salted_lookup(plays, counts, "track_artist", hot, spread_by="play_seq")
+    return salted_lookup(plays, counts, "track_artist", spread_by="play_seq")
 
 
 def diff_labels(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -39,14 +39,13 @@ def test_lookup_refuses_keys_whose_hashes_could_never_match(spark):
 def test_salted_lookup_spreads_hot_and_null_keys_evenly(skewed, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
     counts = skewed.groupBy("key").count()
-    hot = joins.hot_keys(skewed, "key")
-    assert hot == {"key": ["hit"]}
+    assert joins.hot_keys(skewed, "key") == [("hit", pytest.approx(0.5, abs=0.1))]
 
-    joined = joins.salted_lookup(skewed, counts, "key", hot["key"], spread_by="id")
+    joined = joins.salted_lookup(skewed, counts, "key", spread_by="id")
     assert set(tuples(joined)) == set(tuples(skewed.join(counts, "key", "left")))
     tasks = grouped(records(joined.withColumn("task", F.spark_partition_id())), "task")
     assert sum(map(len, tasks.values())) == ROWS
-    assert max(map(len, tasks.values())) < ROWS / 4
+    assert max(map(len, tasks.values())) < ROWS / 5
 
 
 def test_key_filter_broadcasts_only_up_to_its_bound(spark, monkeypatch):
