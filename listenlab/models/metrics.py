@@ -1,7 +1,6 @@
 """How well predictions agree with the truth, overall or for many groups at once."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,10 @@ def confusion_counts(
     scored = rows.where(F.col("prediction").isNotNull())
     cells = scored.select(*by, F.col(truth).alias("truth"), "prediction", F.lit(1).alias("tracks"))
     if classes:
-        cells = cells.union(literal_rows(rows.sparkSession, product(classes, classes, [0])))
+        each_class = F.explode(F.lit(list(classes)))
+        empty = literal_rows(rows.sparkSession, [[0]]).toDF("tracks")
+        empty = empty.withColumn("truth", each_class).withColumn("prediction", each_class)
+        cells = cells.unionByName(empty)
     return cells.groupBy(*by, "truth", "prediction").agg(F.sum("tracks").alias("tracks"))
 
 

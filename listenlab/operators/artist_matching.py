@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.operators.joins import lookup
-from listenlab.operators.popularity import keyed
+from listenlab.operators.plays import keyed
 from listenlab.sources.filesystem import materialize
 
 # The ways in which two names can match, the most trusted first.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from listenlab.functions.tracks import distinct_values, track_key
 from listenlab.operators.enrichment import with_genre
 from listenlab.operators.joins import lookup, salted_lookup
-from listenlab.operators.leaderboards import count_plays, leaderboards
+from listenlab.operators.leaderboards import leaderboards
 from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, best_first, liked
-from listenlab.operators.popularity import named
+from listenlab.operators.plays import count_plays, named
 from listenlab.operators.ranking import number_rows, top_k
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_at_least

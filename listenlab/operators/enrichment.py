@@ -9,7 +9,7 @@ from listenlab.features import MODEL_FEATURES, PROFILE_FEATURES
 from listenlab.functions.audio import analysis_means, record_features
 from listenlab.functions.tracks import main_artist, track_id
 from listenlab.operators.joins import hot_keys, lookup, salted_lookup
-from listenlab.operators.popularity import keyed, named
+from listenlab.operators.plays import keyed, named
 
 ENRICHED_VALUES = ("genre", *PROFILE_FEATURES)
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.operators.joins import lookup, with_totals
-from listenlab.operators.leaderboards import count_plays
-from listenlab.operators.popularity import keyed
+from listenlab.operators.plays import count_plays, keyed
 from listenlab.sources.filesystem import materialize
 
 

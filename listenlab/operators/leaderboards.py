@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listenlab.operators.enrichment import with_genre
 from listenlab.operators.joins import with_totals
-from listenlab.operators.popularity import dated, keyed
+from listenlab.operators.plays import count_plays, dated, keyed
 from listenlab.operators.ranking import top_k
 from listenlab.validation import require_at_least, require_columns
 
@@ -23,12 +23,6 @@ def dimension_column(dimension: str) -> str:
     return _DIMENSION_COLUMNS.get(dimension, dimension)
 
 
-def count_plays(plays: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shrink plays to one row per group with its ``track_listen_count``, ahead of any join."""
-    require_columns(plays, by)
-    return plays.groupBy(*dict.fromkeys(by)).agg(F.count("*").alias("track_listen_count"))
-
-
 def total_listens(rows: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Sum ``track_listen_count`` per group, ``dimension`` and non-null value, in one shuffle."""
     require_at_least("the number of dimensions", len(dimensions), 1)

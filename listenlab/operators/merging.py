@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.operators.joins import key_filter
-from listenlab.operators.popularity import named
+from listenlab.operators.plays import PLAY_IDENTITY, named
 from listenlab.operators.ranking import top_k
 from listenlab.sources import responses
 from listenlab.sources.filesystem import materialize
 
-# Two records with equal values in these columns, nulls included, are the same play.
-PLAY_IDENTITY = ("listener_id", "ts", "track_name", "artist_name", "uri")
-
 # The wait after a rate limit that names none, and the margin added to every wait, in seconds.
 _DEFAULT_RETRY_AFTER = 1
 _RETRY_MARGIN = 1

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.operators.joins import lookup, salted_lookup
+from listenlab.operators.plays import dated, keyed
 from listenlab.operators.ranking import top_k
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_columns
@@ -14,21 +15,6 @@ _FIRST_PLAY = ("track_name", "artist_name", "uri")
 LABEL_COLUMNS = ("track_artist", *_FIRST_PLAY, "track_listen_count", "popularity")
 
 
-def named(plays: DataFrame) -> DataFrame:
-    """The plays with a track name, which leaves out podcasts and broken records."""
-    return plays.where(F.col("track_name").isNotNull())
-
-
-def keyed(plays: DataFrame) -> DataFrame:
-    """The plays with a track name and an artist name, and so with a ``track_artist``."""
-    return named(plays).where(F.col("artist_name").isNotNull())
-
-
-def dated(plays: DataFrame) -> DataFrame:
-    """The plays with a time, and so with a ``year``."""
-    return plays.where(F.col("ts").isNotNull())
-
-
 def count_tracks(
     plays: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:

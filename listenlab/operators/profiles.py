@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from listenlab.features import PROFILE_FEATURES, SOUND_SCORES
 from listenlab.functions.literals import literal_rows
 from listenlab.operators.joins import lookup, with_totals
-from listenlab.operators.leaderboards import count_plays
-from listenlab.operators.popularity import dated, named
+from listenlab.operators.plays import count_plays, dated, named
 from listenlab.validation import require_columns
 
 # A smaller drift is rounding noise.

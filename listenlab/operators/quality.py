@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.dates import parse_export_timestamp
 from listenlab.operators.joins import with_totals
-from listenlab.operators.merging import PLAY_IDENTITY
-from listenlab.operators.popularity import dated, named
+from listenlab.operators.plays import PLAY_IDENTITY, dated, named
 from listenlab.session import parallelism
 from listenlab.sources.filesystem import materialize
 

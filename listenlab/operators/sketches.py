@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from listenlab.features import PROFILE_FEATURES
 from listenlab.operators.joins import lookup
-from listenlab.operators.leaderboards import count_plays
-from listenlab.operators.popularity import dated, keyed, named
+from listenlab.operators.plays import count_plays, dated, keyed, named
 from listenlab.session import parallelism
 from listenlab.validation import require_columns
 

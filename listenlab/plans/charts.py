@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.dates import in_utc_year
 from listenlab.operators import enrichment, leaderboards, popularity, sketches
-from listenlab.operators.leaderboards import EXTRA_TRACKS, count_plays, dimension_column
+from listenlab.operators.leaderboards import EXTRA_TRACKS, dimension_column
+from listenlab.operators.plays import count_plays, dated, keyed
 from listenlab.plans.enrichment import complete_cases
 from listenlab.plans.inputs import LISTENER, OVERALL_TOP_N, Inputs
 from listenlab.sources.outputs import Workspace
@@ -52,7 +53,7 @@ def top_streamed_of_year(
 def top_streamed_by_year(spark: SparkSession, data_dir: str, *, top_n: int = 10) -> DataFrame:
     """Rank each year's tracks, artists and genres over all listeners."""
     inputs = Inputs(spark, data_dir)
-    plays = popularity.dated(popularity.keyed(inputs.plays()))
+    plays = dated(keyed(inputs.plays()))
     tracks = count_plays(plays, ["year", "track_artist", "artist_name"])
     tracks = enrichment.with_genre(tracks, inputs.genres())
     return leaderboards.leaderboards(tracks, ["track", "artist", "genre"], top_n, ["year"])
@@ -75,7 +76,7 @@ def top_artists_of_year(
     spark: SparkSession, data_dir: str, *, year: int = 2023, top_n: int = 10
 ) -> DataFrame:
     """List each listener's most streamed artists of one year."""
-    plays = popularity.keyed(Inputs(spark, data_dir).plays()).where(in_utc_year("ts", year))
+    plays = keyed(Inputs(spark, data_dir).plays()).where(in_utc_year("ts", year))
     listens = plays.withColumn("track_listen_count", F.lit(1))
     chart = leaderboards.leaderboards(listens, ["artist"], top_n, LISTENER)
     return chart.drop("dimension").withColumnRenamed("name", "artist_name")
@@ -91,7 +92,7 @@ def listens_by_dimension(
     inputs = Inputs(spark, data_dir)
     columns = map(dimension_column, dimensions)
     of_the_play = [name for name in columns if name not in enrichment.ENRICHED_VALUES]
-    plays = popularity.keyed(inputs.plays())
+    plays = keyed(inputs.plays())
     counts = count_plays(plays, [*LISTENER, "artist_name", "track_uri", *of_the_play])
     totals = leaderboards.total_listens(inputs.enrich(counts), dimensions, LISTENER)
     return leaderboards.with_share(totals, LISTENER)

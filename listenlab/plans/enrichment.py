@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlab import schemas
 from listenlab.features import MODEL_FEATURES, PROFILE_FEATURES
 from listenlab.operators import enrichment, popularity
+from listenlab.operators.plays import named
 from listenlab.plans.inputs import GROUP_TOP_N, LISTENER, LISTENER_TRACK, OVERALL_TOP_N, Inputs
 from listenlab.session import cached
 from listenlab.sources.csv_files import read_csv
@@ -97,7 +98,7 @@ def enrichment_coverage(
 def enrich_plays(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write every named play with its year, genre and audio features, split by year."""
     inputs = Inputs(spark, data_dir)
-    plays = popularity.named(inputs.plays())
+    plays = named(inputs.plays())
     enriched = enrichment.enrich_each_play(plays, inputs.genres(), inputs.profiles()).select(
         "play_seq", "listener_id", "year", "track_artist", "genre", "track_uri", *PROFILE_FEATURES
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from listenlab.operators import identity, merging, popularity
 from listenlab.operators.joins import key_filter
+from listenlab.operators.plays import dated, named
 from listenlab.plans.inputs import (
     GROUP_TOP_N,
     LISTENER,
@@ -42,7 +43,7 @@ def label_popularity_by_year(
     spark: SparkSession, data_dir: str, *, top_n: int = GROUP_TOP_N
 ) -> DataFrame:
     """Label each listener's most and least played tracks of each year, across files."""
-    plays = popularity.dated(Inputs(spark, data_dir).plays())
+    plays = dated(Inputs(spark, data_dir).plays())
     return popularity.label_plays(plays, top_n, LISTENER_YEAR)
 
 
@@ -51,7 +52,7 @@ def label_exports_by_year(
 ) -> DataFrame:
     """Label the most and least played tracks of each export file and year, straight from files."""
     plays = Inputs(spark, data_dir).exported_plays(Workspace.open(spark, output_dir))
-    return popularity.label_plays(popularity.dated(plays), top_n, ["file_id", "year"])
+    return popularity.label_plays(dated(plays), top_n, ["file_id", "year"])
 
 
 def refresh_listener_labels(
@@ -87,7 +88,7 @@ def refresh_listener_labels(
 
 def listen_count_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each track's total play count on every one of its plays."""
-    counted = popularity.with_listen_count(popularity.named(Inputs(spark, data_dir).plays()))
+    counted = popularity.with_listen_count(named(Inputs(spark, data_dir).plays()))
     return counted.select("play_seq", "listener_id", "track_artist", "track_listen_count")
 
 

@@ -118,7 +118,8 @@ FROM ({_ENRICHED_AGAIN})"""
 
 RETRY_QUEUE = """
 SELECT endpoint, lookup_key, response_id,
-       make_timestamp(epoch_us(fetched_at)) + to_seconds(coalesce(retry_after, 1) + 1) AS due_at,
+       make_timestamp(epoch_us(fetched_at)) + to_seconds(coalesce(retry_after, 1)::bigint + 1)
+           AS due_at,
        count(*) FILTER (status = 429) OVER (PARTITION BY endpoint, lookup_key) AS limited
 FROM (SELECT DISTINCT * FROM lookup_responses)
 QUALIFY status = 429 AND 1 = row_number() OVER (

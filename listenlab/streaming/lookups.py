@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listenlab.features import ANALYSIS_MEANS, RECORD_FEATURES
 from listenlab.functions.audio import analysis_means, record_features
 from listenlab.operators.joins import key_filter
-from listenlab.operators.popularity import named
+from listenlab.operators.plays import named
 from listenlab.session import cached
 from listenlab.sources import responses
 from listenlab.sources.incremental import AppendTable, KeyedTable

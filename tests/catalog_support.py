@@ -33,6 +33,33 @@ def make_catalog(size):
     return catalog
 
 
+def make_search_requests(count):
+    draw = random.Random(3)
+    filters = {
+        "artist": ARTISTS,
+        "track": NAMES,
+        "genre": GENRES,
+        "market": MARKETS,
+        "release_year": [2001, 1999],
+        "album": ["1", "2"],
+        "isrc": ["1"],
+        "upc": ["2"],
+        "tag_hipster": [True, False],
+        "tag_new": [True, False],
+    }
+    return [
+        {
+            "request_id": number,
+            "item_types": draw.choice([None, "album,artist", "track, album", "track,track", ""]),
+            "wildcard": draw.choice([None, None, "a%", "%a", "%a%", "%b", "z%", "%k%"]),
+            "offset_min": draw.choice([0, 0, 3, 25]),
+            "offset_max": 25,
+        }
+        | {name: draw.choice(values) for name, values in filters.items() if draw.random() < 0.15}
+        for number in range(count)
+    ]
+
+
 def make_playlist_requests(count):
     draw = random.Random(2)
     requests = [

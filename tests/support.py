@@ -116,6 +116,7 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(rows, data_dir, sql):
     columns, expected = run_sql(data_dir, sql)
+    assert expected, "the tables give this comparison nothing to compare"
     assert rows.columns == columns
     assert_rows(rows, expected)
 

@@ -1,5 +1,4 @@
 import math
-import random
 from collections import Counter
 
 import pytest
@@ -7,40 +6,11 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.wildcards import WILDCARDS, wildcard_code
 from listenlab.operators import scopes, search
-from tests.catalog_support import ARTISTS, GENRES, MARKETS, NAMES, in_scope, make_catalog, matching
+from tests.catalog_support import in_scope, make_catalog, make_search_requests, matching
 from tests.support import assert_rows, final_plan, records, table, tuples
 
 CATALOG = make_catalog(600)
-
-
-def make_requests(count):
-    draw = random.Random(3)
-    filters = {
-        "artist": ARTISTS,
-        "track": NAMES,
-        "genre": GENRES,
-        "market": MARKETS,
-        "release_year": [2001, 1999],
-        "album": ["1", "2"],
-        "isrc": ["1"],
-        "upc": ["2"],
-        "tag_hipster": [True, False],
-        "tag_new": [True, False],
-    }
-    return [
-        {
-            "request_id": number,
-            "item_types": draw.choice([None, "album,artist", "track, album", "track,track", ""]),
-            "wildcard": draw.choice([None, None, "a%", "%a", "%a%", "%b", "z%", "%k%"]),
-            "offset_min": draw.choice([0, 0, 3, 25]),
-            "offset_max": 25,
-        }
-        | {name: draw.choice(values) for name, values in filters.items() if draw.random() < 0.15}
-        for number in range(count)
-    ]
-
-
-REQUESTS = make_requests(200)
+REQUESTS = make_search_requests(200)
 
 
 def hits_per_type():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from listenlab import schemas
 from listenlab.operators import popularity, profiles
+from listenlab.operators.plays import named
 from listenlab.plans import streams, streams_sql
 from listenlab.sources import exports
 from listenlab.sources.incremental import AppendTable
@@ -107,7 +108,7 @@ def test_track_counts_take_a_first_play_that_arrives_last(spark, history, worksp
 def test_distinct_plays_pass_once_across_batches(spark, history, workspace):
     job = plays.distinct_plays(as_plays(history.stream), workspace)
     passed = deliver(history, job, *LATER_HALF_FIRST)
-    assert_rows(passed, set(tuples(popularity.named(plays_frame(spark, HISTORY)), *passed.columns)))
+    assert_rows(passed, set(tuples(named(plays_frame(spark, HISTORY)), *passed.columns)))
 
 
 def test_genre_totals_add_a_repeated_batch_once(spark, history, workspace):
@@ -128,7 +129,7 @@ def test_taste_profiles_merge_a_repeated_batch_once(spark, history, workspace):
     features = [("1", 0.1, None), ("2", 0.7, 0.3)]
     audio = frame(spark, "track_uri string, a double, b double", features)
     job = plays.taste_profiles(as_plays(history.stream), audio, workspace, ["a", "b"])
-    heard = popularity.named(plays_frame(spark, HISTORY)).join(audio, "track_uri")
+    heard = named(plays_frame(spark, HISTORY)).join(audio, "track_uri")
     expected = profiles.feature_stats(heard, ["a", "b"], ["listener_id"])
     assert_rows(deliver(history, job, *LATER_HALF_FIRST), tuples(expected))
 
