@@ -3,11 +3,9 @@
 NaN means missing and becomes null here, so that aggregates skip it instead of returning it.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlab.features import SOUND_SCORES
-
 # The values behind each mean of an audio analysis.
 _MEAN_OF = {
     "mean_bar_duration": "bars.duration",
@@ -24,10 +22,15 @@ def _array_mean(values: str) -> Column:
     return F.expr(f"nanvl(try_divide({total}, array_size({values})), null)")
 
 
-def record_features() -> list[Column]:
-    """The eight fields of the ``audio_features`` struct as columns."""
-    scores = [F.expr(f"nanvl(audio_features.{name}, null) AS {name}") for name in SOUND_SCORES]
-    return [*scores, F.expr("audio_features.time_signature AS time_signature")]
+def record_features(rows: DataFrame) -> list[Column]:
+    """Each field of the struct ``audio_features`` as a column, be there eight of them or more."""
+
+    def column(name: str, data_type: str) -> Column:
+        field = f"audio_features.`{name}`"
+        value = f"nanvl({field}, null)" if data_type == "double" else field
+        return F.expr(f"{value} AS `{name}`")
+
+    return [column(*field) for field in rows.select("audio_features.*").dtypes]
 
 
 def analysis_means() -> list[Column]:

@@ -1,70 +1,34 @@
 """The soft-voting ensemble of a random forest and a neural network, both fitted by MLlib."""
 
 import json
-import logging
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlab.features import MODEL_FEATURES
 from listenlab.functions.evaluation import evaluated_once
-from listenlab.functions.randomness import DEFAULT_SEED, random_below
+from listenlab.models.members import fit_forest, fit_network
 from listenlab.models.scaling import Scaler
-from listenlab.models.splitting import TRAIN_SHARE, arrange_for_fitting
-from listenlab.session import cached, parallelism, run_together
+from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
+from listenlab.session import parallelism, run_together
 from listenlab.sources import filesystem
-from listenlab.validation import require_at_least, require_columns
-
-logger = logging.getLogger(__name__)
+from listenlab.validation import require_columns
 
 MEMBERS = ("forest", "network", "vote")
 MAX_CLASSES = 5_000
 
-# The network is checked against one in ten training rows after each stretch of iterations.
-_STRETCH = 20
-_CHECK_ONE_IN = 10
-_MIN_ROWS_TO_HOLD_BACK = 100
-# A stretch has to lower the loss by this share of the loss of a blind guess.
-_MIN_GAIN = 0.015
-
 
 class SingleClassError(ValueError):
     """The training rows do not hold two classes, so there is nothing to tell apart."""
 
 
-@dataclass(frozen=True)
-class TrainingSettings:
-    """What the ensemble learns, from what, and how large its members are."""
-
-    features: Sequence[str] = MODEL_FEATURES
-    target: str = "popularity"
-    train_share: float = TRAIN_SHARE
-    seed: int = DEFAULT_SEED
-    trees: int = 200
-    max_depth: int = 8
-    min_leaf_share: float = 0.002
-    hidden_layers: Sequence[int] = (100, 50)
-    max_iterations: int = 400
-
-    def __post_init__(self) -> None:
-        require_at_least("the number of features", len(self.features), 1)
-        require_at_least("max_iterations", self.max_iterations, 1)
-
-
-DEFAULT_TRAINING = TrainingSettings()
-
-
 def soft_vote(first: Column | str, second: Column | str) -> Column:
     """The plain mean of two arrays of class probabilities."""
     return F.zip_with(first, second, lambda a, b: (a + b) / 2)
@@ -109,8 +73,8 @@ class Ensemble:
         )
         forest, network = run_together(
             rows.sparkSession,
-            lambda: _fit_forest(examples, count, settings),
-            lambda: _fit_network(examples, key, count, len(classes), settings),
+            lambda: fit_forest(examples, count, settings),
+            lambda: fit_network(examples, key, count, len(classes), settings),
         )
         return cls(settings, scaler, classes, forest, network)
 
@@ -210,64 +174,3 @@ def _class_sizes(rows: DataFrame, settings: TrainingSettings) -> dict:
         found = [value for value, _, _ in sizes]
         raise SingleClassError(f"training needs at least two classes of {target!r}, not {found}")
     return {value: count for value, count, _ in sizes}
-
-
-def _with_feature_vector(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("z_scores"))).drop("z_scores")
-
-
-def _fit_forest(
-    examples: DataFrame, count: int, settings: TrainingSettings
-) -> RandomForestClassificationModel:
-    """Many listeners label the same track, so equal examples become one row with a weight."""
-    weighted = examples.groupBy("z_scores", "label").count()
-    weighted = arrange_for_fitting(weighted, ["z_scores", "label"], count)
-    forest = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        featureSubsetStrategy="sqrt",
-        weightCol="count",
-        cacheNodeIds=True,
-        seed=settings.seed,
-    )
-    return forest.fit(_with_feature_vector(weighted))
-
-
-def _fit_network(
-    examples: DataFrame, key: Sequence[str], count: int, classes: int, settings: TrainingSettings
-) -> MultilayerPerceptronClassificationModel:
-    layers = [len(settings.features), *settings.hidden_layers, classes]
-    trainer = MultilayerPerceptronClassifier(layers=layers, seed=settings.seed)
-    held_back = random_below(_CHECK_ONE_IN, settings.seed, "check", key) == 0
-    arranged = _with_feature_vector(arrange_for_fitting(examples, key, count))
-    with cached(arranged.select("features", "label", held_back.alias("held_back"))) as rows:
-        learned, checked = rows, rows
-        if count >= _MIN_ROWS_TO_HOLD_BACK:
-            learned, checked = rows.where("NOT held_back"), rows.where("held_back")
-        return _fit_until_no_gain(trainer, learned, checked, settings.max_iterations)
-
-
-def _fit_until_no_gain(
-    trainer: MultilayerPerceptronClassifier, learned: DataFrame, checked: DataFrame, limit: int
-) -> MultilayerPerceptronClassificationModel:
-    """Fit in stretches, and stop early once the loss on the ``checked`` rows has stopped falling.
-
-    L-BFGS is not regularized. Run to its limit it learns the noise in the labels by heart, which
-    costs hundreds of passes over the data and makes the predictions worse.
-    """
-    given_to_truth = F.get(vector_to_array(F.col("probability")), F.col("label").cast("int"))
-    log_loss = F.coalesce(F.avg(-F.log(F.greatest(given_to_truth, F.lit(1e-15)))), F.lit(0.0))
-
-    best, best_loss = None, math.inf
-    for done in range(0, limit, _STRETCH):
-        network = trainer.setMaxIter(min(_STRETCH, limit - done)).fit(learned)
-        loss = network.transform(checked).agg(log_loss).first()[0]
-        logger.info("network loss %.4f after %d iterations", loss, done + trainer.getMaxIter())
-        gain = best_loss - loss
-        if gain > 0:
-            best, best_loss = network, loss
-        if gain < _MIN_GAIN * math.log(network.numClasses):
-            break
-        trainer.setInitialWeights(network.weights)
-    return best

@@ -26,7 +26,7 @@ def flatten_audio(audio_features: DataFrame, audio_analysis: DataFrame) -> DataF
 
     The nested analysis shrinks to five numbers in the scan, before anything is shuffled.
     """
-    features = audio_features.select("track_uri", *record_features())
+    features = audio_features.select("track_uri", *record_features(audio_features))
     return features.join(audio_analysis.select("track_uri", *analysis_means()), "track_uri")
 
 

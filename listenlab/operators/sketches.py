@@ -19,7 +19,7 @@ _HLL_BITS = 14
 # A frequent-items sketch of m counters is off by at most this many times n / m.
 _COUNTER_ERROR = 3.5
 # Sketches of tasks are first merged in this many groups, so no task receives all of them.
-_MERGE_GROUPS = 64
+_MERGE_GROUPS = 512
 
 
 def audience_sketches(plays: DataFrame) -> DataFrame:

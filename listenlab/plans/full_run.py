@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.models import metrics
-from listenlab.models.ensemble import DEFAULT_TRAINING, Ensemble, TrainingSettings
+from listenlab.models.ensemble import Ensemble
+from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
 from listenlab.models.splitting import held_out_rows, split_rows, train_rows
 from listenlab.operators import enrichment, leaderboards, playlists, popularity, profiles
 from listenlab.operators.playlists import PlaylistRequest

@@ -14,6 +14,7 @@ from listenlab.plans.inputs import (
     OVERALL_TOP_N,
     Inputs,
 )
+from listenlab.session import run_together
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.incremental import DELETED, KeyedTable
 from listenlab.sources.outputs import Workspace
@@ -66,10 +67,13 @@ def refresh_listener_labels(
     inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, output_dir)
     before = popularity.label_plays(inputs.plays(), top_n, LISTENER)
     labels = KeyedTable(workspace.output("refreshed_labels"), before.schema, LISTENER_TRACK)
-    labels.write(before, 0)
-
     stored = merging.stored_plays(inputs.plays())
-    added = materialize(merging.unseen_plays(inputs.delivered_plays(workspace), stored))
+    added, _ = run_together(
+        spark,
+        lambda: materialize(merging.unseen_plays(inputs.delivered_plays(workspace), stored)),
+        lambda: labels.write(before, 0),
+    )
+
     active = key_filter(added.select(*LISTENER))
     plays = as_plays(merging.with_arrival_order(active(stored).unionByName(added)))
     after = popularity.label_plays(plays, top_n, LISTENER)

@@ -46,7 +46,7 @@ def upsert_audio_features(
 ) -> DataFrame:
     """Merge each track's newest logged feature record into the feature table."""
     merged = _upsert(spark, data_dir, output_dir, "audio_features")
-    return merged.select("track_uri", *record_features(), "fetched_at")
+    return merged.select("track_uri", *record_features(merged), "fetched_at")
 
 
 def upsert_audio_analysis(

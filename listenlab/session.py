@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keep generated code, so that each micro-batch and iteration does not compile it anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams never forget a key, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -107,9 +107,12 @@ def name_matches(pattern: str = AUDIO_FILES) -> Column:
     return F.col("file_name").like(escaped.replace("*", "%").replace("?", "_"))
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """Add each file's ``records``, which are null unless it is one complete JSON array."""
-    records = parse_document("content", schemas.EXPORT_FILE)
+def parse_exports(files: DataFrame, schema: str = schemas.EXPORT_FILE) -> DataFrame:
+    """Add each file's ``records``, which are null unless it is one complete JSON array.
+
+    Fields beyond those of ``schema`` are ignored. Pass a wider one to keep them.
+    """
+    records = parse_document("content", schema)
     return files.withColumn("records", evaluated_once(records))
 
 

@@ -54,9 +54,9 @@ class Tables:
                 return path
         raise FileNotFoundError(f"{self.data_dir} has neither {name}.parquet nor {name}.json")
 
-    def read(self, name: str) -> DataFrame:
-        """A table, with its declared schema."""
-        path, reader = self.path(name), self.spark.read.schema(schemas.TABLES[name])
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table, with its declared schema or with a wider one that the caller gives."""
+        path, reader = self.path(name), self.spark.read.schema(schema or schemas.TABLES[name])
         if path.endswith(".json"):
             return reader.option("timeZone", "UTC").json(path, mode="FAILFAST")
         return reader.parquet(path)

@@ -56,10 +56,9 @@ def _as_halves(features: DataFrame, analyses: DataFrame) -> DataFrame:
     def version(values: list[Column]) -> Column:
         return F.struct("fetched_at", "response_id", *values)
 
-    return features.select("track_uri", version(record_features()).alias("features")).unionByName(
-        analyses.select("track_uri", version(analysis_means()).alias("analysis")),
-        allowMissingColumns=True,
-    )
+    first = features.select("track_uri", version(record_features(features)).alias("features"))
+    second = analyses.select("track_uri", version(analysis_means()).alias("analysis"))
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def _newest_halves() -> list[Column]:

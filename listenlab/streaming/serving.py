@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listenlab.models import metrics
-from listenlab.models.ensemble import DEFAULT_TRAINING, Ensemble, SingleClassError, TrainingSettings
+from listenlab.models.ensemble import Ensemble, SingleClassError
+from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
 from listenlab.models.splitting import held_out_rows, split_rows, train_rows
 from listenlab.operators import playlists
 from listenlab.operators.enrichment import complete_rows, enrich_tracks

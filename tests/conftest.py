@@ -8,9 +8,6 @@ from listenlab.sources.outputs import Workspace
 
 pytest.register_assert_rewrite("tests.support")
 
-# Tests end before the JVM's optimizing compiler pays off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +19,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Lets all sessions and streams share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

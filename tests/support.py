@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from listenlab import schemas
-from listenlab.models.ensemble import TrainingSettings
+from listenlab.models.settings import TrainingSettings
 from listenlab.sources.tables import as_plays
 
 # For tests of how a model is handled rather than of how good it is.

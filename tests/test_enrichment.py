@@ -49,6 +49,15 @@ def test_a_track_needs_both_audio_tables_but_is_never_dropped(spark):
     assert_rows(enrichment.ids_without_profile(enriched), [("half",), ("other",)])
 
 
+def test_further_fields_of_a_feature_record_come_along(spark):
+    schema = "track_uri string, audio_features struct<tempo double, key int>"
+    features = frame(spark, schema, [("a", {"tempo": math.nan, "key": 7})])
+    analyses = table(spark, "audio_analysis", [{"track_uri": "a"}])
+    tracks = frame(spark, "uri string", [("a",)])
+    enriched = enrichment.with_audio(tracks, enrichment.flatten_audio(features, analyses))
+    assert tuples(enriched, "tempo", "key") == [(None, 7)]
+
+
 def test_an_existing_track_id_is_kept(spark):
     tracks = frame(spark, "uri string, track_uri string", [("svc:track:a", "chosen")])
     assert_rows(enrichment.with_track_id(tracks), [("svc:track:a", "chosen")])
