@@ -24,6 +24,9 @@ from listenlab.validation import require_columns
 MEMBERS = ("forest", "network", "vote")
 MAX_CLASSES = 5_000
 
+# A track is liked if its probability of class 1 exceeds this.
+LIKED_ABOVE = 0.5
+
 
 class SingleClassError(ValueError):
     """The training rows do not hold two classes, so there is nothing to tell apart."""
@@ -42,7 +45,7 @@ def most_probable(probabilities: Column | str, classes: Sequence) -> Column:
 
 def prediction_from(score: str) -> Column:
     """1 for a probability above one half, 0 for any other, and null for null."""
-    return (F.col(score) > 0.5).cast("int")
+    return (F.col(score) > LIKED_ABOVE).cast("int")
 
 
 @dataclass(frozen=True)

@@ -17,19 +17,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlab.functions.randomness import random_below
+from listenlab.functions.randomness import RANDOM_BITS, random_bits
 from listenlab.models.settings import TrainingSettings
 from listenlab.models.splitting import arrange_for_fitting
 from listenlab.session import cached
 
 logger = logging.getLogger(__name__)
 
-# The network is checked against one in ten training rows after each stretch of iterations.
+# The network is checked against a share of the training rows after each stretch of iterations.
 _STRETCH = 20
-_CHECK_ONE_IN = 10
+_CHECKED_SHARE = 0.1
 _MIN_ROWS_TO_HOLD_BACK = 100
 # A stretch has to lower the loss by this share of the loss of a blind guess.
 _MIN_GAIN = 0.015
+# On a large table the network warms up on about this many rows, then on this many times more.
+_WARM_UP_ROWS = 10_000
+_WARM_UP_GROWTH = 8
 
 
 def _with_feature_vector(examples: DataFrame) -> DataFrame:
@@ -57,38 +60,43 @@ def fit_forest(
 def fit_network(
     examples: DataFrame, key: Sequence[str], count: int, classes: int, settings: TrainingSettings
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit the network, holding some examples back by their ``key`` to tell when to stop."""
+    """Fit the network in stretches, for as long as it gains on examples that are held back.
+
+    L-BFGS is not regularized. Run to its limit it learns the noise in the labels by heart, which
+    costs hundreds of passes over the data and makes the predictions worse. Its first steps are
+    also as good on few rows as on many. So on a large table it starts with a part of the rows and
+    takes in more whenever it stalls, and only the last stretches pass over all of them.
+    """
     layers = [len(settings.features), *settings.hidden_layers, classes]
     trainer = MultilayerPerceptronClassifier(layers=layers, seed=settings.seed)
-    held_back = random_below(_CHECK_ONE_IN, settings.seed, "check", key) == 0
-    arranged = _with_feature_vector(arrange_for_fitting(examples, key, count))
-    with cached(arranged.select("features", "label", held_back.alias("held_back"))) as rows:
-        learned, checked = rows, rows
-        if count >= _MIN_ROWS_TO_HOLD_BACK:
-            learned, checked = rows.where("NOT held_back"), rows.where("held_back")
-        return _fit_until_no_gain(trainer, learned, checked, settings.max_iterations)
+    share = _WARM_UP_ROWS / count if count > 2 * _WARM_UP_ROWS else 1.0
+    held_back = _CHECKED_SHARE if count >= _MIN_ROWS_TO_HOLD_BACK else 0.0
 
+    draw = random_bits(settings.seed, "check", key) / float(2**RANDOM_BITS)
+    arranged = _with_feature_vector(arrange_for_fitting(examples, key, count))
+    with cached(arranged.select("features", "label", draw.alias("draw"))) as rows:
+        checked = rows.where(F.col("draw") > 1 - held_back) if held_back else rows
+        best, best_loss = None, math.inf
+        for left in range(settings.max_iterations, 0, -_STRETCH):
+            if left <= _STRETCH:
+                share = 1.0
+            learned = rows.where(F.col("draw") <= share * (1 - held_back))
+            network = trainer.setMaxIter(min(_STRETCH, left)).fit(learned)
+            loss = _log_loss(network, checked)
+            logger.info("network loss %.4f after a stretch on %.0f%% of rows", loss, 100 * share)
+
+            stalled = best_loss - loss < _MIN_GAIN * math.log(classes)
+            if loss < best_loss:
+                best, best_loss = network, loss
+            if stalled and share == 1:
+                break
+            if stalled:
+                share = min(1.0, share * _WARM_UP_GROWTH)
+            trainer.setInitialWeights(best.weights)
+    return best
 
-def _fit_until_no_gain(
-    trainer: MultilayerPerceptronClassifier, learned: DataFrame, checked: DataFrame, limit: int
-) -> MultilayerPerceptronClassificationModel:
-    """Fit in stretches, and stop early once the loss on the ``checked`` rows has stopped falling.
 
-    L-BFGS is not regularized. Run to its limit it learns the noise in the labels by heart, which
-    costs hundreds of passes over the data and makes the predictions worse.
-    """
+def _log_loss(network: MultilayerPerceptronClassificationModel, rows: DataFrame) -> float:
     given_to_truth = F.get(vector_to_array(F.col("probability")), F.col("label").cast("int"))
-    log_loss = F.coalesce(F.avg(-F.log(F.greatest(given_to_truth, F.lit(1e-15)))), F.lit(0.0))
-
-    best, best_loss = None, math.inf
-    for done in range(0, limit, _STRETCH):
-        network = trainer.setMaxIter(min(_STRETCH, limit - done)).fit(learned)
-        loss = network.transform(checked).agg(log_loss).first()[0]
-        logger.info("network loss %.4f after %d iterations", loss, done + trainer.getMaxIter())
-        gain = best_loss - loss
-        if gain > 0:
-            best, best_loss = network, loss
-        if gain < _MIN_GAIN * math.log(network.numClasses):
-            break
-        trainer.setInitialWeights(network.weights)
-    return best
+    mean = F.avg(-F.log(F.greatest(given_to_truth, F.lit(1e-15))))
+    return network.transform(rows).agg(mean).first()[0] or 0.0

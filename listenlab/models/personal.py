@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.features import MODEL_FEATURES
-from listenlab.models.ensemble import prediction_from
+from listenlab.models.ensemble import LIKED_ABOVE, prediction_from
 from listenlab.models.scaling import feature_statistics
 from listenlab.operators import playlists
 from listenlab.operators.joins import lookup
@@ -48,19 +48,25 @@ def fit_listener_models(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_coefficients(models: DataFrame) -> DataFrame:
+    """Fold each model's scaling into a ``bias`` and one slope per raw feature, for fast scoring."""
+    slopes = (f"model.{x}.weight / model.{x}.deviation AS {x}_slope" for x in MODEL_FEATURES)
+    at_the_mean = " + ".join(f"{x}_slope * model.{x}.mean" for x in MODEL_FEATURES)
+    bias = F.expr(f"model.intercept - ({at_the_mean})")
+    return models.selectExpr("*", *slopes).withColumn("bias", bias).drop("model")
+
+
 def _probability(prefix: str = "") -> str:
-    """SQL for the probability of class 1 under ``model``, of the features behind ``prefix``."""
-    terms = " + ".join(
-        f"model.{x}.weight * ({prefix}{x} - model.{x}.mean) / model.{x}.deviation"
-        for x in MODEL_FEATURES
-    )
-    return f"(1 / (1 + exp(-(model.intercept + {terms}))))"
+    """SQL for the probability of class 1 of the features behind ``prefix``."""
+    terms = " + ".join(f"{x}_slope * {prefix}{x}" for x in MODEL_FEATURES)
+    return f"(1 / (1 + exp(-(bias + {terms}))))"
 
 
 def score_with_own_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add each row's ``score`` and ``prediction``. They are null if its listener has no model."""
-    scored = lookup(rows, models, ["listener_id"]).withColumn("score", F.expr(_probability()))
-    return scored.withColumn("prediction", prediction_from("score")).drop("model")
+    with_model = lookup(rows, _as_coefficients(models), ["listener_id"])
+    scored = with_model.select(*rows.columns, F.expr(_probability()).alias("score"))
+    return scored.withColumn("prediction", prediction_from("score"))
 
 
 def answer_with_own_model(
@@ -68,15 +74,12 @@ def answer_with_own_model(
 ) -> DataFrame:
     """For each request, the reachable ``candidates`` that its listener's model likes best."""
     requests = playlists.open_requests(requests)
-    answerable = materialize(lookup(requests, models, ["listener_id"], "inner"))
+    answerable = materialize(lookup(requests, _as_coefficients(models), ["listener_id"], "inner"))
     tracks = candidates.select("uri", "track", "artist", *MODEL_FEATURES)
     pools = playlists.reachable_pools(answerable, catalog, tracks)
-    best_first = F.expr(
+    ranked = F.expr(
         f"transform(pool, t -> struct(-{_probability('t.')} AS rank, t.uri, t.track, t.artist))"
     )
-    return (
-        playlists.pick_from_pools(answerable, pools, best_first)
-        .withColumn("score", -F.col("rank"))
-        .where(prediction_from("score") == 1)
-        .select("request_id", "position", "listener_id", *playlists.SONG_COLUMNS)
-    )
+    liked = F.filter(ranked, lambda track: -track["rank"] > LIKED_ABOVE)
+    picks = playlists.pick_from_pools(answerable, pools, liked).withColumn("score", -F.col("rank"))
+    return picks.select("request_id", "position", "listener_id", *playlists.SONG_COLUMNS)

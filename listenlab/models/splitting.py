@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.randomness import DEFAULT_SEED, RANDOM_BITS, random_bits
 
+# The share of the labelled rows that a model learns from. The others test it.
 TRAIN_SHARE = 0.82
 
+# The histogram of the draws has 2 ** 14 bars, however many rows there are.
 _HISTOGRAM_BITS = 14
 
 

@@ -46,7 +46,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
-    """The keys that would fill over half of an average task, each with its share of the rows.
+    """The keys that would fill over a tenth of an average task, each with its share of the rows.
 
     The shares are estimates. They only decide how work is spread, never what a join returns.
     """
@@ -54,8 +54,8 @@ def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
     largest = frequent.take(MAX_HOT_KEYS)
     total = max((count for _, count in largest), default=0)
-    half_a_task = total / (2 * parallelism(rows.sparkSession))
-    return [(value, n / total) for value, n in largest if value is not None and n > half_a_task]
+    threshold = total / parallelism(rows.sparkSession) / 10
+    return [(value, n / total) for value, n in largest if value is not None and n > threshold]
 
 
 def salted_lookup(

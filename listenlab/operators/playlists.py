@@ -116,7 +116,7 @@ def reachable_pools(requests: DataFrame, catalog: DataFrame, tracks: DataFrame)
 def pick_from_pools(requests: DataFrame, pools: DataFrame, choices: Column) -> DataFrame:
     """Fill each of the ``open_requests`` from its pool, within its row and so without a shuffle.
 
-    ``choices`` makes one struct of each entry of ``pool``. The smallest structs are kept, and
+    ``choices`` makes an array of structs from the ``pool``. The smallest structs are kept, and
     their fields are added to the request along with their ``position``.
     """
     with_pool = salted_lookup(spread(requests, "request_id"), pools, "scope_id", "request_id")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlab.features import MODEL_FEATURES
-from listenlab.models import evaluation, metrics, personal, splitting
+from listenlab.models import evaluation, members, metrics, personal, splitting
 from listenlab.models.ensemble import Ensemble, SingleClassError, most_probable, soft_vote
 from listenlab.models.scaling import Scaler
 from tests.support import SMALL_MODEL, assert_rows, frame, grouped, records, tuples
@@ -105,6 +105,16 @@ def test_fitting_does_not_depend_on_partitioning(model, examples):
     assert_rows(again.score(examples), tuples(model.score(examples)))
 
 
+def test_a_warmed_up_network_ends_on_all_rows(examples, monkeypatch, caplog):
+    monkeypatch.setattr(members, "_WARM_UP_ROWS", 30)
+    with caplog.at_level("INFO", members.__name__):
+        fitted = Ensemble.fit(examples, ["id"], replace(SETTINGS, max_iterations=400))
+    percentages = [record.args[1] for record in caplog.records if record.name == members.__name__]
+    assert (percentages[0], percentages[-1]) == (10, 100)
+    scored = tuples(fitted.score(examples), "network_score", "popularity")
+    assert all((score > 0.5) == label for score, label in scored)
+
+
 def test_any_column_can_be_the_target(examples):
     rows = examples.withColumn("mood", F.expr("if(popularity = 1, 'bright', 'calm')"))
     scored = records(Ensemble.fit(rows, ["id"], replace(SETTINGS, target="mood")).score(rows))
