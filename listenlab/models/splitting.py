@@ -82,5 +82,5 @@ def arrange_for_fitting(rows: DataFrame, key: Sequence[str], count: int) -> Data
     MLlib samples per partition, so only then does a seed decide the model. Every task adds a fixed
     cost to every iteration, so the tasks only double each time the rows grow fourfold.
     """
-    partitions = 2 ** max(1, math.isqrt(count // 500).bit_length())
+    partitions = 2 ** max(1, math.isqrt(count // 1_000).bit_length())
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)

@@ -97,8 +97,10 @@ HISTORY = make_history()
 LATER_HALF_FIRST = HISTORY[150:], HISTORY[:150]
 
 
-def test_track_counts_take_a_first_play_that_arrives_last(spark, history, workspace):
+@pytest.mark.parametrize("snapshot_every", [1, 32])
+def test_track_counts_take_a_late_first_play(spark, history, workspace, snapshot_every):
     job = plays.track_counts(as_plays(history.stream), workspace)
+    job = replace(job, table=replace(job.table, snapshot_every=snapshot_every))
     counts = deliver(history, job, *LATER_HALF_FIRST)
     last_ts = F.max("ts").alias("last_ts")
     whole = popularity.count_tracks(plays_frame(spark, HISTORY), also=[last_ts])
