@@ -86,7 +86,8 @@ def long_tail(spark):
     )
 
 
-def test_frequent_tracks_keep_their_bounds(long_tail):
+def test_frequent_tracks_keep_their_bounds_also_with_idle_tasks(long_tail, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     truth = Counter(name for (name,) in tuples(long_tail, "track_artist"))
     total, reported = truth.total(), tuples(sketches.frequent_tracks(long_tail))
     frequent = {name for name, count in truth.items() if count >= total / 1000}
