@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listenlab.operators.joins import lookup, with_totals
 from listenlab.operators.plays import count_plays, keyed
-from listenlab.sources.filesystem import materialize
+from listenlab.sources.filesystem import materialize, supersede
 
 
 def song_groups(plays: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
     return links
 
 

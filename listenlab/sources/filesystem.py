@@ -4,6 +4,7 @@ import functools
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_scratch_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -93,11 +95,16 @@ def new_scratch_folder(spark: SparkSession) -> str:
     fs.mkdirs(hadoop_path)
     fs.deleteOnExit(hadoop_path)
     if (cleanup := _scratch_cleanup.get()) is not None:
-        cleanup.callback(fs.cancelDeleteOnExit, hadoop_path)
-        cleanup.callback(fs.delete, hadoop_path, True)
+        cleanup.callback(_remove_scratch_folder, spark, path)
     return path
 
 
+def _remove_scratch_folder(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _resolve(spark, path)
+    fs.delete(hadoop_path, True)
+    fs.cancelDeleteOnExit(hadoop_path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made within a block when it ends, for work that runs for ever."""
@@ -115,6 +122,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     which adaptive execution is off.
     """
     spark = spark or rows.sparkSession
-    path = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the space of a table that ``materialize`` returned and that nothing will read again."""
+    _remove_scratch_folder(stored.sparkSession, _scratch_tables.pop(stored))
+
+
+def supersede(stored: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, and discard the one it was computed from."""
+    successor = materialize(successor)
+    discard(stored)
+    return successor
