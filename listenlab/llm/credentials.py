@@ -58,7 +58,7 @@ KINDS = (
         rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret){_IS_SET_TO}([^\s"',;]{{4,}})""",
         value_group=1,
     ),
-    Kind("url_password", SECRET, r"://[^\s:/@]*:([^\s/@]+)(?=@)", value_group=1),
+    Kind("url_password", SECRET, r"://[^\s:/@]*:(?!\*+@)([^\s/@]+)(?=@)", value_group=1),
     Kind(
         "user",
         IDENTIFIER,
@@ -66,14 +66,14 @@ KINDS = (
         rf"{_IS_SET_TO}([\w.@-]+)",
         value_group=1,
     ),
-    Kind("url", ENDPOINT, r"(?i)\b[a-z][a-z0-9+]{1,15}://(?:[^\s/@]*@)?[\w.-]*\w(?::\d{1,5})?"),
+    Kind("url", ENDPOINT, r"(?i)(?<!\w)[a-z][a-z0-9+]{1,15}://(?:[^\s/@]*@)?[\w.-]*\w(?::\d{1,5})?"),
     Kind(
         "host",
         ENDPOINT,
         rf"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}([\w.-]++(?!://)(?::\d{{1,5}})?)",
         value_group=1,
     ),
-    Kind("address", ENDPOINT, r"(?<![\w./@])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?\b"),
+    Kind("address", ENDPOINT, r"(?<![\w./@])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?!\w)"),
 )
 
 _SCOPE_BREAK = Kind("break", "break", r"\n(?=[ \t\r]*\n|\[[\w .-]+\]|---)")
@@ -86,7 +86,7 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     and exclusive ``end`` of its match in code points, its ``kind`` and ``role``, whether it is
     ``strong``, and the roles it is ``linked_to``. A secret and a part of another role are linked
     if at most ``reach`` characters of one scope lie between them. Weak parts are listed only if
-    they are linked and do not lie within a strong one.
+    they are linked and do not overlap a strong one.
 
     A null or empty text has no parts. Every row is kept, also if it is repeated or has no
     ``doc_id``, with all its columns, except that one of the same name is replaced.
@@ -195,11 +195,14 @@ def _scoped_parts(matches: DataFrame) -> DataFrame:
         )
     )
     is_break = F.col("kind") == _SCOPE_BREAK.name
-    strong_until = F.max(F.when(F.col("strong"), F.col("end")).otherwise(0)).over(so_far)
+    from_here = Window.partitionBy("row").orderBy(F.desc("start"))
+    strong_until = F.max(F.when(F.col("strong"), F.col("end"))).over(so_far)
+    strong_from = F.min(F.when(F.col("strong"), F.col("start"))).over(from_here)
+    overlaps = ((F.col("start") < strong_until) | (F.col("end") > strong_from)).eqNullSafe(True)
     return (
-        placed.withColumns({"scope": F.count_if(is_break).over(so_far), "until": strong_until})
-        .where(~is_break & (F.col("strong") | (F.col("end") > F.col("until"))))
-        .drop("until")
+        placed.withColumns({"scope": F.count_if(is_break).over(so_far), "overlaps": overlaps})
+        .where(~is_break & (F.col("strong") | ~F.col("overlaps")))
+        .drop("overlaps")
     )
 
 

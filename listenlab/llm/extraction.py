@@ -146,8 +146,17 @@ def main_text(page: Element, wrapper: Part | None = None) -> str:
         blocks = list(fill(wrapper or of_page(page), page))
     except KeyError:
         blocks = list(fill(generalize(wrapper, of_page(page)), page))
-    blocks = _without_template(_without_declared_boilerplate(blocks))
-    return "\n\n".join(text for _, text in _narrow_down(blocks))
+    blocks = _without_declared_boilerplate(blocks)
+    blocks = [block for block in blocks if not _is_menu(block[0])]
+    if wrapper and _are_copies(blocks):
+        return main_text(page)
+    return "\n\n".join(text for _, text in _narrow_down(_without_template(blocks)))
+
+
+def _are_copies(blocks: list[_Block]) -> bool:
+    """Whether even the article never varies, so that the pages show nothing about the template."""
+    declared = [block for _, inside in _by_role(blocks, ARTICLE) for block in inside]
+    return all(_is_constant(path[-1]) for path, _ in declared or blocks)
 
 
 def _weight(blocks: Iterable[_Block]) -> float:
@@ -187,13 +196,7 @@ def _without_declared_boilerplate(blocks: list[_Block]) -> list[_Block]:
 
 
 def _without_template(blocks: list[_Block]) -> list[_Block]:
-    """Drop menus, and texts that read the same on every page unless they are plain prose.
-
-    If nothing varies, the pages are copies of one another and show nothing about the template.
-    """
-    blocks = [block for block in blocks if not _is_menu(block[0])]
-    if all(_is_constant(path[-1]) for path, _ in blocks):
-        return blocks
+    """Drop texts that read the same on every page, but for plain prose beside varying text."""
     varying = {id(part) for path, _ in blocks if not _is_constant(path[-1]) for part in path}
 
     def is_template(path: tuple[Part, ...]) -> bool:

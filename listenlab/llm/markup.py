@@ -198,8 +198,10 @@ class _TreeBuilder:
 
 
 def _name_by_content(element: Element) -> str:
-    """Tell nameless boxes apart by how they begin: with which block, and whether with a link."""
+    """Tell nameless boxes apart by their first block, and by whether it is a link or stands alone."""
     first = leaf = element.children[0]
     while leaf.children:
         leaf = leaf.children[0]
-    return f":{first.tag.lstrip('#')}" + ":link" * (2 * leaf.link_chars > len(leaf.text))
+    is_link = 2 * leaf.link_chars > len(leaf.text)
+    is_banner = first.tag in HEADINGS and len(element.children) == 1
+    return f":{first.tag.lstrip('#')}" + ":link" * is_link + ":alone" * is_banner

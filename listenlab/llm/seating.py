@@ -13,7 +13,9 @@ import numpy as np
 TABULATED_CUSTOMERS = 512
 
 _CELLS_PER_STEP = 1 << 20
-_BISECTIONS = 50
+_BISECTIONS = 60
+_STEP = 1e-3
+_MIN_NORMAL_VARIANCE = 4
 
 
 def log_stirling_numbers(max_customers: int, discount: float) -> np.ndarray:
@@ -55,17 +57,27 @@ def draw_tables(
 def _draw_for_crowds(
     guests: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """The first customer's table, and a binomial number for the other ``guests``.
+    """The first customer's table, and a number for the other ``guests`` with the right moments."""
+    steps = np.exp([-_STEP, 0, _STEP])[:, None]
+    below, middle, above = _log_total_weight(guests, weights * steps, discount)
+    mean = ((above - below) / (2 * _STEP)).clip(0, guests)
+    variance = ((above - 2 * middle + below) / _STEP**2).clip(0)
+    wide = random.normal(mean, np.sqrt(variance)).round().clip(0, guests).astype(np.int64)
+    return 1 + np.where(variance > _MIN_NORMAL_VARIANCE, wide, random.binomial(guests, mean / guests))
 
-    Table sizes have the generating function (1 - (1 - z) ** d) / d. The saddle point is the z at
-    which tables drawn independently from it are expected to seat all guests.
+
+def _log_total_weight(guests: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
+    """The summed weight of all seatings, up to a factor that does not depend on ``weights``.
+
+    It is a coefficient of (1 - z) ** (d - 1) * exp(weight * (1 - (1 - z) ** d) / d), the generating
+    function of the first table and all others. The saddle point is sought as u = z / (1 - z).
     """
-    low, high = np.full(len(guests), -700.0), np.full(len(guests), 700.0)
+    low, high = np.full(weights.shape, -100.0), np.full(weights.shape, 100.0)
     for _ in range(_BISECTIONS):
-        logit = (low + high) / 2
-        too_many = logit - discount * np.logaddexp(0, logit) > np.log(guests / weights)
-        low, high = np.where(too_many, low, logit), np.where(too_many, logit, high)
-    mean = -np.expm1(-discount * np.logaddexp(0, low)) * weights / discount
-    lost_variance = guests / (1 + (1 - discount) * np.exp(low))
-    trials = np.ceil(mean / np.maximum(lost_variance / mean, mean / guests)).clip(1, guests)
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(1, mean / trials))
+        u = np.exp(middle := (low + high) / 2)
+        too_many = u * (weights * (1 + u) ** -discount + 1 - discount) > guests
+        low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
+    tables = (1 - discount) * np.log1p(u) - weights * np.expm1(-discount * np.log1p(u)) / discount
+    others = weights * (1 + u) ** -discount * (1 + (1 - discount) * u)
+    curvature = u * (others + (1 - discount) * (1 + u))
+    return tables + guests * np.log1p(1 / u) - np.log(curvature) / 2

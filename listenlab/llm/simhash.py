@@ -114,6 +114,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, trie_size: int) ->
         top_bits, paths = forest["top_bits"].to_numpy(), forest["path"].to_numpy()
         keys = forest["fingerprint"].to_numpy()
         order = np.lexsort((keys.view(np.uint64), paths, top_bits))
+        # Two ways of dividing a crowded subtrie can lead to the same one.
+        order = order[run_starts(top_bits[order], keys[order])]
         keys, tries = keys[order], run_starts(top_bits[order], paths[order])
         parents = np.arange(len(keys))
         for left, right in close_leaves(keys.view(np.uint64), tries, max_distance):
@@ -141,7 +143,7 @@ def _place_in_subtries(fingerprints: DataFrame, max_distance: int, trie_size: in
         if not masks:
             return functools.reduce(DataFrame.unionByName, placed, pending)
         placed.append(lookup(pending, crowded, subtrie, "left_anti"))
-        pending = materialize(lookup(pending, crowded, subtrie, "left_semi"))
+        pending = materialize(lookup(pending, crowded, subtrie, "left_semi").distinct())
 
 
 def _extend_mask(mask: int, groups: int) -> list[int]:
