@@ -33,6 +33,7 @@ class Kind:
 
 
 _IS_SET_TO = r"""["']? *[:=] *["']?"""
+_PORT = r"(?::\d{1,5})?"
 _BASE64 = "[A-Za-z0-9+/_-]"
 
 KINDS = (
@@ -66,21 +67,21 @@ KINDS = (
         rf"{_IS_SET_TO}([\w.@-]+)",
         value_group=1,
     ),
-    Kind("url", ENDPOINT, r"(?i)(?<!\w)[a-z][a-z0-9+]{1,15}://(?:[^\s/@]*@)?[\w.-]*\w(?::\d{1,5})?"),
+    Kind("url", ENDPOINT, rf"(?i)(?<!\w)[a-z][a-z0-9+]{{1,15}}://(?:[^\s/@]*@)?[\w.-]*\w{_PORT}"),
     Kind(
         "host",
         ENDPOINT,
-        rf"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}([\w.-]++(?!://)(?::\d{{1,5}})?)",
+        rf"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}([\w.-]++(?!://){_PORT})",
         value_group=1,
     ),
-    Kind("address", ENDPOINT, r"(?<![\w./@])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?!\w)"),
+    Kind("address", ENDPOINT, rf"(?<![\w./@])\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_PORT}(?!\w)"),
 )
 
 _SCOPE_BREAK = Kind("break", "break", r"\n(?=[ \t\r]*\n|\[[\w .-]+\]|---)")
 
 
 def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
-    """Add ``secrets``, the credential parts in ``text``, by start and then in the order of ``KINDS``.
+    """Add ``secrets``, the credential parts in ``text``, ordered by start and then as ``KINDS``.
 
     Each kind is matched from the left without overlaps. A part has the ``start``, ``value_start``
     and exclusive ``end`` of its match in code points, its ``kind`` and ``role``, whether it is
@@ -122,8 +123,8 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "***") -> Data
         mask_next,
         lambda done: F.concat(done["written"], F.substr(text, done["read"] + 1)),
     )
-    redacted = _with_secrets(docs, reach).select(F.col("whole").withField("text", masked).alias("r"))
-    return redacted.select("r.*")
+    redacted = F.col("whole").withField("text", masked).alias("redacted")
+    return _with_secrets(docs, reach).select(redacted).select("redacted.*")
 
 
 def _with_secrets(docs: DataFrame, reach: int) -> DataFrame:
@@ -148,10 +149,11 @@ def _matches(docs: DataFrame) -> DataFrame:
         return F.transform(pieces, lambda piece: F.length(piece))
 
     def matches_of(rank: int, kind: Kind) -> Column:
+        pattern = F.lit(kind.pattern)
         matches = F.arrays_zip(
-            lengths(F.split(text, kind.pattern)).alias("gap"),
-            lengths(F.regexp_extract_all(text, F.lit(kind.pattern), 0)).alias("length"),
-            lengths(F.regexp_extract_all(text, F.lit(kind.pattern), kind.value_group)).alias("value"),
+            lengths(F.split(text, pattern)).alias("gap"),
+            lengths(F.regexp_extract_all(text, pattern, 0)).alias("length"),
+            lengths(F.regexp_extract_all(text, pattern, kind.value_group)).alias("value"),
         )
         return F.struct(
             F.lit(rank).alias("rank"), F.when(text.rlike(kind.pattern), matches).alias("matches")

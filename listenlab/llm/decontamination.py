@@ -195,7 +195,8 @@ class HammingIndex:
 
     def search(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The places of a probe and of a stored fingerprint close to it, at least once each."""
-        for block, (is_used, offsets, entries) in zip(self._blocks(probes), self.tables, strict=True):
+        for block, table in zip(self._blocks(probes), self.tables, strict=True):
+            is_used, offsets, entries = table
             hits = np.flatnonzero(is_used.take(block))
             values = block[hits].astype(np.intp)
             counts = offsets[values + 1] - offsets[values]
@@ -205,7 +206,7 @@ class HammingIndex:
 
 
 def window_size(item_words: int) -> int:
-    """The size of the windows that look for an item: its own, rounded down to four binary digits."""
+    """The size of an item's windows: its own, rounded down to four binary digits."""
     dropped = max(0, item_words.bit_length() - _SIZE_BITS)
     return item_words >> dropped << dropped
 

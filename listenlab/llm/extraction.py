@@ -38,6 +38,7 @@ MAX_WRAPPER_SIZE = 2_000
 MIN_TEMPLATE_PAGES = 2
 MAX_LINK_SHARE = 0.7
 
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#]*@)?([^/?#:\s]+)"
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_PER_TASK = 2_000
 _SALTS = 256
@@ -97,8 +98,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def _host() -> Column:
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#]*@)?([^/?#:\s]+)", 1)
-    return F.nullif(host, F.lit(""))
+    return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
 
 
 def _html() -> Column:
@@ -124,9 +124,9 @@ def _align_by_host(rows: Iterable[tuple[str, Part | None]]) -> Iterator[pa.Recor
     held = {}
 
     def release() -> pa.RecordBatch:
-        columns = [pa.array(held, pa.string()), pa.array(map(json.dumps, held.values()), pa.string())]
+        columns = {"host": list(held), "wrapper": list(map(json.dumps, held.values()))}
         held.clear()
-        return pa.record_batch(columns, ["host", "wrapper"])
+        return pa.record_batch(columns, schema=pa.schema(dict.fromkeys(columns, pa.string())))
 
     for host, wrapper in rows:
         if host in held:

@@ -72,7 +72,7 @@ def scan_licenses(
 
 
 def _bigrams(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by a row per bigram: ``first``, ``second``, ``place`` and how many there are."""
+    """Replace ``text`` by a row per bigram: ``first``, ``second`` and ``place`` of ``size``."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
     others, size = [name for name in texts.columns if name != "text"], F.size("words") - 1

@@ -14,7 +14,8 @@ PROSE = HEADINGS | frozenset(
 )
 TABLE = frozenset("table thead tbody tfoot tr td th".split())
 FURNITURE = frozenset("nav aside header footer menu dialog".split())
-BLOCKS = PROSE | TABLE | FURNITURE | {"div", "section", "article", "main", "form", "details", "center"}
+BOXES = frozenset("div section article main form fieldset details center".split())
+BLOCKS = PROSE | TABLE | FURNITURE | BOXES
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button select label svg object audio video canvas template".split())
@@ -30,7 +31,7 @@ _ENDED_BY = {
 }
 # Words in a class, id or role that give away what an element is for.
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads adv advert adverts advertisement advertising adsbygoogle banner promo sponsor sponsored
+    """ad ads adv advert adverts advertisement advertising banner promo sponsor sponsored
     nav navbar navigation menu menubar topbar breadcrumb breadcrumbs crumbs pagination pager toolbar
     header masthead footer foot contentinfo copyright legal disclaimer
     sidebar side aside rail widget complementary related recommended trending
@@ -198,7 +199,7 @@ class _TreeBuilder:
 
 
 def _name_by_content(element: Element) -> str:
-    """Tell nameless boxes apart by their first block, and by whether it is a link or stands alone."""
+    """Tell nameless boxes apart by their first block, and whether it is a link or alone."""
     first = leaf = element.children[0]
     while leaf.children:
         leaf = leaf.children[0]

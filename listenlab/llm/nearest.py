@@ -71,7 +71,8 @@ def quantize(embeddings: DataFrame, scale: int = 1_024) -> DataFrame:
     require_columns(embeddings, ["vec_id", "embedding"])
     values = F.col("embedding").cast("array<double>")
     finite = embeddings.where(F.forall(values, lambda x: F.abs(x) < math.inf))
-    return finite.select("vec_id", F.transform(values, lambda x: F.floor(scale * x)).alias("vector"))
+    vector = F.transform(values, lambda x: F.floor(scale * x))
+    return finite.select("vec_id", vector.alias("vector"))
 
 
 def top_inner_products(

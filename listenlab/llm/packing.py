@@ -111,7 +111,7 @@ def allowed_cuts(stream: TokenStream, packing: Packing) -> tuple[np.ndarray, np.
 
 
 def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> np.ndarray:
-    """The first, the last and the cheapest choice of other places that are at most ``length`` apart.
+    """The cheapest way from the first place to the last in steps of at most ``length``.
 
     A sequence from place i to place j is padded by ``length - (j - i)``. The differences add up
     to the same for every choice, so it is enough to charge ``length`` per sequence. Then the best

@@ -93,8 +93,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Pack all documents into sequences of at most 4,096 tokens, and list the pieces."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer, END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

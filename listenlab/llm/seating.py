@@ -63,7 +63,8 @@ def _draw_for_crowds(
     mean = ((above - below) / (2 * _STEP)).clip(0, guests)
     variance = ((above - 2 * middle + below) / _STEP**2).clip(0)
     wide = random.normal(mean, np.sqrt(variance)).round().clip(0, guests).astype(np.int64)
-    return 1 + np.where(variance > _MIN_NORMAL_VARIANCE, wide, random.binomial(guests, mean / guests))
+    narrow = random.binomial(guests, mean / guests)
+    return 1 + np.where(variance > _MIN_NORMAL_VARIANCE, wide, narrow)
 
 
 def _log_total_weight(guests: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:

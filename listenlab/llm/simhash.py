@@ -127,7 +127,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, trie_size: int) ->
 
 
 def _place_in_subtries(fingerprints: DataFrame, max_distance: int, trie_size: int) -> DataFrame:
-    """Copy fingerprints to their subtries, known by the mask ``top_bits`` and the ``path`` there."""
+    """Copy fingerprints to their subtries, known by a mask ``top_bits`` and a ``path`` in it."""
     subtrie = ["top_bits", "path"]
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("top_bits"))
     masks, placed = [0], []

@@ -73,7 +73,7 @@ class _Search:
         return (window_hashes(hashes, self.block) % (self.buckets << _ANCHOR_BITS)).view(np.int64)
 
     def list_probes(self, shard: int, docs: pa.Table) -> pa.Table:
-        """Each distinct probe, with its number of occurrences and whether one of them is a block."""
+        """Each distinct probe, with its number of copies and whether one of them is a block."""
         words = Words(docs["text"].to_pylist())
         keys = self._anchor_keys(words.hashes())
         probes, copies = np.unique(keys[words.window_starts(self.block)], return_counts=True)

@@ -63,7 +63,8 @@ def of_page(element: Element) -> Part:
     """The wrapper of a single page, in which whatever recurs is already a repeated part."""
     if element.tag == TEXT:
         checksum = zlib.crc32(element.text.encode(errors="replace"))
-        return Part(TEXT, "", "", (), False, False, 1, len(element.text), element.link_chars, checksum)
+        chars, links = len(element.text), element.link_chars
+        return Part(TEXT, pages=1, chars=chars, link_chars=links, literal=checksum)
     children = [of_page(child) for child in element.children]
     last = {_kind(child): place for place, child in enumerate(children)}
     parts, start, end = [], 0, 0

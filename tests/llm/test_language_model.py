@@ -77,7 +77,8 @@ def test_counts_and_base_scores_of_odd_rows_match_brute_force(spark, model):
 
     def expected(doc_id, text):
         known = [counts[token] for token in tokens(text)]
-        base = sum(math.log10((c + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for c in known)
+        total = counts.total() + 0.1 * (len(counts) + 1)
+        base = sum(math.log10((c + 0.1) / total) for c in known)
         return doc_id, len(known), sum(c > 0 for c in known), base
 
     scores = records(model.score(documents(spark, [*rows, (None, "no id")]), shard_bytes=100_000))
@@ -107,7 +108,8 @@ def test_held_out_text_is_far_likelier_than_by_unigrams_or_than_shuffled(spark,
     shuffled = " ".join(random.Random(0).sample(text.split(), 500))
     scored = model.score(documents(spark, enumerate([text, shuffled])))
     ordered, mixed = records(scored.orderBy("doc_id"))
-    assert ordered["perplexity"] < 5 < 25 < 10 ** (-ordered["base_score"] / 501) < mixed["perplexity"]
+    assert ordered["perplexity"] < 5
+    assert 25 < 10 ** (-ordered["base_score"] / 501) < mixed["perplexity"]
     first, second = (customers for customers, _ in model.root_totals)
     dishes = {pair for text in TRAINING for pair in pairwise([None, *tokens(text)])}
     assert first != second and len(dishes) < min(first, second) < model.tokens

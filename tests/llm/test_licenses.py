@@ -39,13 +39,13 @@ def test_each_template_is_told_from_its_relatives_in_a_wrapped_comment(spark):
 
     docs = documents(spark, enumerate(commented(text) for _, text in TEMPLATES))
     for id, found in tuples(scan_licenses(docs), "doc_id", "licenses"):
-        assert [(m["license"], m["dice"], m["start_word"]) for m in found] == [(TEMPLATES[id][0], 1, 40)]
+        assert [tuple(match.values())[:3] for match in found] == [(TEMPLATES[id][0], 1, 40)]
 
 
 def test_edited_and_several_licences_are_found_but_no_loose_words(spark):
     expected = {
         dict(TEXTS)["MIT"].replace("any person", "anybody"): ["MIT"],
-        "All rights reserved. Photos: CC BY-NC 4.0": ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"],
+        "Code: BSD 3-Clause. Photos: CC BY-NC 4.0": ["CC-BY-NC-4.0", "BSD-3-Clause"],
         f"{random_text(0, 50_000)} Released under the MIT licence.": ["MIT"],
         "She studied at MIT, and all of the rights to the license are reserved.": [],
     }

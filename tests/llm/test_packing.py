@@ -84,8 +84,9 @@ def test_sequences_give_back_all_documents_in_order(spark):
         ends = np.cumsum([piece["length"] for piece in own])
         assert [piece["offset"] for piece in own] == [0, *ends[:-1]] and ends[-1] <= 256
         for piece in own:
-            assert unpacked(piece["ids"]) == ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
-            assert piece["doc_tokens"] == len(ids[piece["doc_id"]])
+            whole = ids[piece["doc_id"]]
+            assert unpacked(piece["ids"]) == whole[piece["start"] :][: piece["length"]]
+            assert piece["doc_tokens"] == len(whole)
 
     stream = []
     for row in records(assemble_sequences(pieces, 256, pad_id=70_000).orderBy("sequence_id")):

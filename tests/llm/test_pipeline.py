@@ -16,7 +16,8 @@ def write_tables(spark, folder, rows):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = with_clashing_columns(frame(spark, schema, rows))
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 

@@ -49,7 +49,7 @@ def test_just_the_documents_that_contain_an_item_are_contaminated(spark, data_di
     def plain(text):
         return " ".join(re.findall(r"\w+", text.casefold()))
 
-    items = [plain(row["text"]) for row in records(queries.read_table(spark, data_dir, "benchmark"))]
+    items = [plain(text) for _, text in tuples(queries.read_table(spark, data_dir, "benchmark"))]
     rows = per_document(queries.benchmark_leaks)
     assert any(row["contaminated"] for row in rows)
     for row in rows:
@@ -115,7 +115,7 @@ def test_packed_sequences_hold_every_token_once_with_little_padding(spark, data_
 def test_held_out_documents_are_likelier_than_by_unigrams(per_document):
     folds = grouped(per_document(queries.document_likelihoods), "held_out")
     assert all((remainder(row, 10) == 0) == fold for fold, rows in folds.items() for row in rows)
-    assert {row["train_tokens"] for row in folds[True]} == {sum(r["n_tokens"] for r in folds[False])}
+    assert {r["train_tokens"] for r in folds[True]} == {sum(r["n_tokens"] for r in folds[False])}
     assert all(row["n_known"] == row["n_tokens"] for row in folds[False])
     assert np.mean([row["score"] > row["base_score"] for row in folds[True]]) > 0.9
 

@@ -28,7 +28,8 @@ def wandering_fingerprints(count, bits):
     """Each differs from an earlier one in up to six of some bits."""
     draw, found = random.Random(count), [0xF0F0_1234_ABCD_0000]
     while len(found) < count:
-        found.append(draw.choice(found) ^ sum(1 << b for b in draw.sample(bits, draw.randint(1, 6))))
+        flipped = draw.sample(bits, draw.randint(1, 6))
+        found.append(draw.choice(found) ^ sum(1 << bit for bit in flipped))
     return sorted(set(found))
 
 
@@ -52,7 +53,8 @@ def test_the_trie_join_gives_each_close_pair_of_a_trie_once(monkeypatch, budget)
     keys, tries = np.array(own * 2, np.uint64), np.array([0, len(own)])
     batches = simhash.close_leaves(keys, tries, budget)
     found = [pair for batch in batches for pair in np.transpose(batch).tolist()]
-    close = [(i, j) for i, j in combinations(range(len(own)), 2) if distance(own[i], own[j]) <= budget]
+    pairs = combinations(range(len(own)), 2)
+    close = [(i, j) for i, j in pairs if distance(own[i], own[j]) <= budget]
     assert sorted(found) == [[i + start, j + start] for start in tries for i, j in close]
 
 
@@ -80,7 +82,8 @@ def test_groups_follow_chains_of_edits_and_odd_rows_have_their_stated_results(sp
     assert any(distance(prints[id], prints[first[id]]) > 3 for id in prints)
 
     docs = documents(spark, [*rows, (None, "no id")])
-    assert_rows(simhash.near_duplicate_groups(docs), [(id, prints[id], first[id]) for id, _ in rows])
+    expected = [(id, prints[id], first[id]) for id, _ in rows]
+    assert_rows(simhash.near_duplicate_groups(docs), expected)
     kept = {(id, text) for id, text in rows if first[id] == id}
     assert_rows(simhash.drop_near_duplicates(docs), tuples(documents(spark, kept)))
 
