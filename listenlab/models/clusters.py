@@ -22,13 +22,12 @@ _MAX_ITERATIONS = 200
 def assign_clusters(tracks: DataFrame, clusters: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each track's ``uri``, its standardized features and its ``cluster``, numbered from 0."""
     require_at_least("clusters", clusters, 2)
-    count = tracks.count()
     scaler = Scaler.fit(tracks, MODEL_FEATURES)
     standardized = scaler.transform(tracks.select("uri", *MODEL_FEATURES))
-    if not count:
+    if tracks.isEmpty():
         return standardized.withColumn("cluster", F.lit(0))
 
-    points = arrange_for_fitting(standardized, ["uri"], count)
+    points = arrange_for_fitting(standardized, ["uri"])
     points = points.withColumn("features", array_to_vector(F.array(*MODEL_FEATURES)))
     kmeans = KMeans(
         k=clusters, seed=seed, tol=_SETTLED, maxIter=_MAX_ITERATIONS, predictionCol="cluster"

@@ -17,7 +17,9 @@ from listenlab.functions.evaluation import evaluated_once
 from listenlab.models.members import fit_forest, fit_network
 from listenlab.models.scaling import Scaler
 from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
-from listenlab.session import parallelism, run_together
+from listenlab.models.splitting import arrange_for_fitting
+from listenlab.operators.joins import lookup
+from listenlab.session import cached, parallelism, run_together
 from listenlab.sources import filesystem
 from listenlab.validation import require_columns
 
@@ -64,21 +66,22 @@ class Ensemble:
     ) -> Self:
         """Fit the scaler and both members on all ``rows``, which ``key`` tells apart."""
         require_columns(rows, [*settings.features, settings.target, *key])
-        class_sizes = _class_sizes(rows, settings)
-        classes, count = sorted(class_sizes), sum(class_sizes.values())
+        classes = _classes(rows, settings)
         # A value can lie exactly on a tree's threshold, where the last digit would decide.
         scaler = Scaler.fit(rows, settings.features).rounded()
 
         label = (F.array_position(F.lit(classes), F.col(settings.target)) - 1).cast("double")
         class_count = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        examples = rows.select(
-            *key, scaler.vector().alias("z_scores"), label.alias("label", metadata=class_count)
-        )
-        forest, network = run_together(
-            rows.sparkSession,
-            lambda: fit_forest(examples, count, settings),
-            lambda: fit_network(examples, key, count, len(classes), settings),
+        examples = arrange_for_fitting(rows, key, settings.fitting_tasks).select(
+            array_to_vector(scaler.vector()).alias("features"),
+            label.alias("label", metadata=class_count),
         )
+        with cached(examples):
+            forest, network = run_together(
+                rows.sparkSession,
+                lambda: fit_forest(examples, settings),
+                lambda: fit_network(examples, len(classes), settings),
+            )
         return cls(settings, scaler, classes, forest, network)
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
@@ -123,6 +126,16 @@ class Ensemble:
         )
         return scored.withColumn("prediction", prediction).drop("probabilities")
 
+    def score_shared(self, rows: DataFrame) -> DataFrame:
+        """``score`` for stored rows of which many are alike, such as all listeners' labels.
+
+        Each distinct combination of features is scored once and joined back.
+        """
+        features = list(self.settings.features)
+        inputs = F.struct(*features).alias("_inputs")
+        scores = self.score(rows.select(*features).distinct()).select("*", inputs).drop(*features)
+        return lookup(rows.select("*", inputs), scores, ["_inputs"]).drop("_inputs")
+
     def member_predictions(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``member``, with the ``prediction`` that this member makes alone."""
         predictions = [
@@ -162,18 +175,18 @@ class Ensemble:
         return cls(settings, scaler, description["classes"], forest, network)
 
 
-def _class_sizes(rows: DataFrame, settings: TrainingSettings) -> dict:
-    """The number of rows per class, after checking that a model can be fitted on them."""
+def _classes(rows: DataFrame, settings: TrainingSettings) -> list:
+    """The sorted classes, after checking that a model can be fitted on the rows."""
     target = settings.target
     has_gap = F.col(target).isNull() | F.exists(
         F.array(*settings.features), lambda value: value.isNull() | F.isnan(value)
     )
-    sizes = rows.groupBy(target).agg(F.count("*"), F.count_if(has_gap)).take(MAX_CLASSES + 1)
-    if any(gaps for _, _, gaps in sizes):
+    groups = rows.groupBy(target).agg(F.count_if(has_gap)).take(MAX_CLASSES + 1)
+    if any(gaps for _, gaps in groups):
         raise ValueError("the training rows have missing values; drop incomplete rows first")
-    if len(sizes) > MAX_CLASSES:
+    if len(groups) > MAX_CLASSES:
         raise ValueError(f"{target!r} has more than {MAX_CLASSES} classes")
-    if len(sizes) < 2:
-        found = [value for value, _, _ in sizes]
+    found = sorted(value for value, _ in groups)
+    if len(found) < 2:
         raise SingleClassError(f"training needs at least two classes of {target!r}, not {found}")
-    return {value: count for value, count, _ in sizes}
+    return found

@@ -1,102 +1,40 @@
-"""Fitting the two members of the ensemble with MLlib.
+"""Fitting the two members of the ensemble with MLlib, each once and on all of its examples.
 
-``examples`` are ``count`` rows with the array ``z_scores`` and the class number ``label``.
+``examples`` have the vector ``features`` and the class number ``label``.
 """
 
-import logging
-import math
-from collections.abc import Sequence
-
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from listenlab.functions.randomness import RANDOM_BITS, random_bits
 from listenlab.models.settings import TrainingSettings
-from listenlab.models.splitting import arrange_for_fitting
-from listenlab.session import cached
-
-logger = logging.getLogger(__name__)
-
-# The network is checked against a share of the training rows after each stretch of iterations.
-_STRETCH = 20
-_CHECKED_SHARE = 0.1
-_MIN_ROWS_TO_HOLD_BACK = 100
-# A stretch has to lower the loss by this share of the loss of a blind guess.
-_MIN_GAIN = 0.015
-# On a large table the network warms up on about this many rows, then on this many times more.
-_WARM_UP_ROWS = 10_000
-_WARM_UP_GROWTH = 8
 
 
-def _with_feature_vector(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("z_scores"))).drop("z_scores")
-
-
-def fit_forest(
-    examples: DataFrame, count: int, settings: TrainingSettings
-) -> RandomForestClassificationModel:
-    """Fit the forest. Many listeners label one track, so equal examples become one weighted row."""
-    weighted = examples.groupBy("z_scores", "label").count()
-    weighted = arrange_for_fitting(weighted, ["z_scores", "label"], count)
+def fit_forest(examples: DataFrame, settings: TrainingSettings) -> RandomForestClassificationModel:
+    """Fit the forest, each tree on a bootstrap of the rows."""
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="sqrt",
-        weightCol="count",
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return forest.fit(_with_feature_vector(weighted))
+    return forest.fit(examples)
 
 
 def fit_network(
-    examples: DataFrame, key: Sequence[str], count: int, classes: int, settings: TrainingSettings
+    examples: DataFrame, classes: int, settings: TrainingSettings
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit the network in stretches, for as long as it gains on examples that are held back.
-
-    L-BFGS is not regularized. Run to its limit it learns the noise in the labels by heart, which
-    costs hundreds of passes over the data and makes the predictions worse. Its first steps are
-    also as good on few rows as on many. So on a large table it starts with a part of the rows and
-    takes in more whenever it stalls, and only the last stretches pass over all of them.
-    """
-    layers = [len(settings.features), *settings.hidden_layers, classes]
-    trainer = MultilayerPerceptronClassifier(layers=layers, seed=settings.seed)
-    share = _WARM_UP_ROWS / count if count > 2 * _WARM_UP_ROWS else 1.0
-    held_back = _CHECKED_SHARE if count >= _MIN_ROWS_TO_HOLD_BACK else 0.0
-
-    draw = random_bits(settings.seed, "check", key) / float(2**RANDOM_BITS)
-    arranged = _with_feature_vector(arrange_for_fitting(examples, key, count))
-    with cached(arranged.select("features", "label", draw.alias("draw"))) as rows:
-        checked = rows.where(F.col("draw") > 1 - held_back) if held_back else rows
-        best, best_loss = None, math.inf
-        for left in range(settings.max_iterations, 0, -_STRETCH):
-            if left <= _STRETCH:
-                share = 1.0
-            learned = rows.where(F.col("draw") <= share * (1 - held_back))
-            network = trainer.setMaxIter(min(_STRETCH, left)).fit(learned)
-            loss = _log_loss(network, checked)
-            logger.info("network loss %.4f after a stretch on %.0f%% of rows", loss, 100 * share)
-
-            stalled = best_loss - loss < _MIN_GAIN * math.log(classes)
-            if loss < best_loss:
-                best, best_loss = network, loss
-            if stalled and share == 1:
-                break
-            if stalled:
-                share = min(1.0, share * _WARM_UP_GROWTH)
-            trainer.setInitialWeights(best.weights)
-    return best
-
-
-def _log_loss(network: MultilayerPerceptronClassificationModel, rows: DataFrame) -> float:
-    given_to_truth = F.get(vector_to_array(F.col("probability")), F.col("label").cast("int"))
-    mean = F.avg(-F.log(F.greatest(given_to_truth, F.lit(1e-15))))
-    return network.transform(rows).agg(mean).first()[0] or 0.0
+    """Fit the network by L-BFGS."""
+    network = MultilayerPerceptronClassifier(
+        layers=[len(settings.features), *settings.hidden_layers, classes],
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
+        seed=settings.seed,
+    )
+    return network.fit(examples)

@@ -13,8 +13,15 @@ from listenlab.validation import require_at_least
 class TrainingSettings:
     """What the ensemble learns, from what, and how large its members are.
 
-    ``max_depth`` and ``min_leaf_share`` keep the forest's size independent of the number of rows.
-    Labels of taste are noisy, so deeper trees cost more passes over the data and gain little.
+    Both members always learn from all training rows. Trees grow until their leaves are pure or
+    they reach MLlib's greatest depth, so the forest grows with the table. To keep it small, lower
+    ``max_depth``, or ask that each leaf hold ``min_leaf_share`` of the rows.
+
+    The network stops before ``max_iterations`` once its training loss has settled to within the
+    relative ``tolerance``. With 0 it runs them all.
+
+    The rows are dealt to ``fitting_tasks`` tasks, where 0 means one per core of the cluster. The
+    bootstrap is drawn per task, so fix the number to get the same forest on any cluster.
     """
 
     features: Sequence[str] = MODEL_FEATURES
@@ -22,14 +29,17 @@ class TrainingSettings:
     train_share: float = TRAIN_SHARE
     seed: int = DEFAULT_SEED
     trees: int = 200
-    max_depth: int = 8
-    min_leaf_share: float = 0.002
+    max_depth: int = 30
+    min_leaf_share: float = 0.0
     hidden_layers: Sequence[int] = (100, 50)
     max_iterations: int = 400
+    tolerance: float = 1e-3
+    fitting_tasks: int = 0
 
     def __post_init__(self) -> None:
         require_at_least("the number of features", len(self.features), 1)
         require_at_least("max_iterations", self.max_iterations, 1)
+        require_at_least("fitting_tasks", self.fitting_tasks, 0)
 
 
 DEFAULT_TRAINING = TrainingSettings()

@@ -1,8 +1,10 @@
 """Dealing rows to training, testing and tasks, at random but repeatably."""
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ TRAIN_SHARE = 0.82
 
 # The histogram of the draws has 2 ** 14 bars, however many rows there are.
 _HISTOGRAM_BITS = 14
+_MAX_SORTED_ROWS = 100_000
 
 
 def _exact_share(train_share: float) -> Decimal:
@@ -33,23 +36,30 @@ def split_rows(
     """Add ``split``: ``train`` for exactly ``train_share`` of the rows, rounded down, or ``test``.
 
     Each row draws a number from its unique ``key``, and the smallest draws train. A histogram of
-    the draws shows which bar holds the first test row, and only that bar is sorted. The split is
-    then a comparison with that row's draw, so the rows themselves are never shuffled.
+    the draws shows which bar holds the first test row. That bar is divided again until it is small,
+    and only then sorted. The split is a comparison with that row's draw, so the rows themselves
+    are never shuffled.
     """
     share = _exact_share(train_share)
     lot = F.struct(random_bits(seed, "split", key).alias("draw"), *key)
     lots = rows.select(lot.alias("lot"))
-    bar = F.shiftright("lot.draw", RANDOM_BITS - _HISTOGRAM_BITS)
-    histogram = sorted(lots.groupBy(bar).count().collect())
-
-    to_pass = math.floor(share * sum(count for _, count in histogram))
-    for number, count in histogram:
-        if to_pass < count:
-            first_test = lots.where(bar == number).orderBy("lot").offset(to_pass).first()["lot"]
-            border = F.struct(*map(F.lit, first_test)).cast(dict(lots.dtypes)["lot"])
-            return rows.withColumn("split", _split_name(lot < border))
-        to_pass -= count
-    return rows.withColumn("split", F.lit("test"))
+    to_pass = None
+    for finer_bits in range(RANDOM_BITS - _HISTOGRAM_BITS, 0, -_HISTOGRAM_BITS):
+        bar = F.shiftright("lot.draw", finer_bits)
+        histogram = sorted(lots.groupBy(bar).count().collect())
+        if not histogram:
+            return rows.withColumn("split", F.lit("test"))
+        before = [0, *accumulate(count for _, count in histogram)]
+        to_pass = math.floor(share * before[-1]) if to_pass is None else to_pass
+        place = bisect_right(before, to_pass) - 1
+        number, count = histogram[place]
+        lots, to_pass = lots.where(bar == number), to_pass - before[place]
+        if count <= _MAX_SORTED_ROWS:
+            break
+
+    first_test = lots.orderBy("lot").offset(to_pass).first()["lot"]
+    border = F.struct(*map(F.lit, first_test)).cast(dict(lots.dtypes)["lot"])
+    return rows.withColumn("split", _split_name(lot < border))
 
 
 def split_each_group(
@@ -76,11 +86,10 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
-def arrange_for_fitting(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Give up to ``count`` rows a partitioning and an order that depend only on their keys.
+def arrange_for_fitting(rows: DataFrame, key: Sequence[str], tasks: int = 0) -> DataFrame:
+    """Deal rows to ``tasks`` partitions, by default one per core, in a way that their keys decide.
 
-    MLlib samples per partition, so only then does a seed decide the model. Every task adds a fixed
-    cost to every iteration, so the tasks only double each time the rows grow fourfold.
+    MLlib samples per partition, so only then does a seed decide the model.
     """
-    partitions = 2 ** max(1, math.isqrt(count // 1_000).bit_length())
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)

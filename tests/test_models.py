@@ -5,12 +5,14 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from listenlab.features import MODEL_FEATURES
-from listenlab.models import evaluation, members, metrics, personal, splitting
+from listenlab.models import evaluation, metrics, personal, splitting
 from listenlab.models.ensemble import Ensemble, SingleClassError, most_probable, soft_vote
 from listenlab.models.scaling import Scaler
+from listenlab.models.settings import TrainingSettings
 from tests.support import SMALL_MODEL, assert_rows, frame, grouped, records, tuples
 
 SETTINGS = replace(SMALL_MODEL, features=("signal", "noise", "constant"))
@@ -105,14 +107,40 @@ def test_fitting_does_not_depend_on_partitioning(model, examples):
     assert_rows(again.score(examples), tuples(model.score(examples)))
 
 
-def test_a_warmed_up_network_ends_on_all_rows(examples, monkeypatch, caplog):
-    monkeypatch.setattr(members, "_WARM_UP_ROWS", 30)
-    with caplog.at_level("INFO", members.__name__):
-        fitted = Ensemble.fit(examples, ["id"], replace(SETTINGS, max_iterations=400))
-    percentages = [record.args[1] for record in caplog.records if record.name == members.__name__]
-    assert (percentages[0], percentages[-1]) == (10, 100)
-    scored = tuples(fitted.score(examples), "network_score", "popularity")
-    assert all((score > 0.5) == label for score, label in scored)
+@pytest.mark.parametrize("count", [99, 5_000, 25_000])
+def test_the_returned_members_are_fitted_on_every_row(spark, monkeypatch, count):
+    fit, rows_seen = Estimator.fit, {}
+
+    def counted(estimator, rows):
+        member = fit(estimator, rows)
+        rows_seen[member] = rows.count(), rows.rdd.getNumPartitions()
+        return member
+
+    monkeypatch.setattr(Estimator, "fit", counted)
+    rows = spark.range(count).selectExpr("id", "int(id % 2) AS popularity", "id % 10 / 1 AS x")
+    fitted = Ensemble.fit(rows, ["id"], replace(SMALL_MODEL, features=["x"], fitting_tasks=3))
+    assert rows_seen == {fitted.forest: (count, 3), fitted.network: (count, 3)}
+
+
+def test_the_default_forest_can_predict_a_rare_class(spark):
+    genre = "CASE WHEN id BETWEEN 2000 AND 2004 THEN 'rare' ELSE string(id div 500) END AS genre"
+    rows = spark.range(5_000).selectExpr("id", genre, "id div 500 AS x", "int(genre = 'rare') AS y")
+    settings = TrainingSettings(["x", "y"], "genre", trees=9, hidden_layers=(4,), max_iterations=1)
+    fitted = Ensemble.fit(rows, ["id"], settings)
+    predicted = fitted.member_predictions(rows.where("genre = 'rare'"))
+    assert tuples(predicted.where("member != 'network'"), "prediction") == [("rare",)] * 10
+
+
+def test_alike_rows_are_scored_once_to_the_same_result(model, examples):
+    repeated = examples.union(examples.withColumn("id", -F.col("id")))
+    assert_rows(model.score_shared(repeated), tuples(model.score(repeated)))
+
+
+def test_a_crowded_bar_of_the_split_is_divided_to_the_same_result(spark, monkeypatch):
+    expected = tuples(splitting.split_rows(spark.range(3_000), ["id"]))
+    monkeypatch.setattr(splitting, "_HISTOGRAM_BITS", 3)
+    monkeypatch.setattr(splitting, "_MAX_SORTED_ROWS", 20)
+    assert_rows(splitting.split_rows(spark.range(3_000), ["id"]), expected)
 
 
 def test_any_column_can_be_the_target(examples):
