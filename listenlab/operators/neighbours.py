@@ -1,14 +1,16 @@
 """Nearest neighbours by Euclidean distance, without comparing every query with every item.
 
-Items are filed in cells around sampled centres. A query first searches its own cell, which gives
-a radius within which its neighbours must lie. It then searches every other cell whose border is
-closer than ``reach`` times that radius. A reach of 1 is exact. A smaller one skips the cells that
-the radius barely touches, which are most of them. A query that its own cell cannot fill has no
-radius and searches all cells, so lists always come out full.
+Items are filed in cells of a fixed size around sampled centres, and cells in regions. A query first
+searches its own cell, which gives a radius within which its neighbours must lie. If that cell
+cannot fill its list, it widens its search ring by ring until it has a radius, so lists always come
+out full. It then searches the other cells of the nearest regions whose border is closer than
+``reach`` times that radius. This skips the cells that the radius barely touches, which are most of
+them. A reach of 1 looks at all regions and is exact.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,10 @@ ship_with_tasks(__name__)
 DEFAULT_REACH = 0.4
 
 # The centres and one row per cell are broadcast, so the number of cells is capped.
-MAX_CELLS = 65_536
+MAX_CELLS = 262_144
+_CELLS_PER_REGION = 64
+_NEAR_REGIONS = 24
+_RING_GROWTH = 8
 # A task compares about this many queries with about this many items at a time.
 _BLOCK_ROWS = 2_048
 
@@ -39,7 +44,7 @@ def nearest(
     excluded: DataFrame,
     k: int,
     reach: float = DEFAULT_REACH,
-    min_cell_size: int = 512,
+    cell_size: int = 512,
 ) -> DataFrame:
     """The ``k`` nearest items of each query, as ``query``, ``position``, ``item`` and ``distance``.
 
@@ -48,19 +53,33 @@ def nearest(
     read more than once.
     """
     require_at_least("the number of neighbours", k, 1)
-    centres = items.sparkSession.sparkContext.broadcast(_sample_centres(items, min_cell_size))
-    home = _home_cell(centres)("vector")
+    centres = items.sparkSession.sparkContext.broadcast(_sample_centres(items, cell_size))
+    regions, cells_per_region, _ = centres.value.shape
+    near_regions = regions if reach >= 1 else _NEAR_REGIONS
+    home = F.get(_cells_to_search(centres, near_regions, ring=1)("vector", F.lit(math.inf)), 0)
     filed = materialize(_without_spare_copies(items, excluded, k).withColumn("cell", home))
 
     at_home = materialize(queries.withColumns({"cell": home, "radius": F.lit(math.inf)}))
     close = materialize(_closest(_search_cells(at_home, filed, excluded, k), k))
-
-    radii = close.where(F.col("position") == k).select("query", F.col("distance").alias("radius"))
-    bounded = queries.join(radii, "query", "left").fillna({"radius": math.inf})
-    other_cells = _cells_within(centres)("vector", F.col("radius") * reach)
-    abroad = materialize(bounded.withColumn("cell", F.explode(other_cells)))
-    found = close.drop("position").unionByName(_search_cells(abroad, filed, excluded, k))
-    return _closest(found, k).select("query", "position", "item", "distance")
+    found = [close.drop("position")]
+    waiting, ring = at_home.select("query", "vector", F.array("cell").alias("searched")), 1
+    while True:
+        ring *= _RING_GROWTH
+        radii = close.where(F.col("position") == k).selectExpr("query", "distance AS radius")
+        bounded = waiting.join(radii, "query", "left").fillna({"radius": math.inf})
+        choose = _cells_to_search(centres, max(near_regions, 2 * ring // cells_per_region), ring)
+        cells = F.array_except(choose("vector", F.col("radius") * reach), "searched")
+        routed = materialize(bounded.withColumn("cells", cells))
+        probes = routed.select("query", "vector", "radius", F.explode("cells").alias("cell"))
+        found.append(_search_cells(probes, filed, excluded, k))
+
+        waiting = routed.where(F.col("radius") == math.inf)
+        waiting = waiting.select("query", "vector", F.concat("searched", "cells").alias("searched"))
+        if ring >= regions * cells_per_region or waiting.isEmpty():
+            best = _closest(reduce(DataFrame.union, found), k)
+            return best.select("query", "position", "item", "distance")
+        found[-1] = materialize(found[-1])
+        close = _closest(reduce(DataFrame.union, found).join(waiting, "query", "left_semi"), k)
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
@@ -77,12 +96,20 @@ def _without_spare_copies(items: DataFrame, excluded: DataFrame, k: int) -> Data
     return top_k(items, k + most_excluded, ["item"], ["vector"]).drop("position")
 
 
-def _sample_centres(items: DataFrame, min_cell_size: int) -> np.ndarray:
-    """About the square root of the number of items, which balances routing against searching."""
-    count = items.count()
-    cells = min(math.ceil(count / max(min_cell_size, math.sqrt(count))), MAX_CELLS)
-    sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
-    return np.array([row["vector"] for row in sample.collect()])
+def _sample_centres(items: DataFrame, cell_size: int) -> np.ndarray:
+    """The centres of the cells, region by region."""
+    cells = min(math.ceil(items.count() / cell_size), MAX_CELLS)
+    sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells).toArrow()
+    return _in_regions(_matrix(sample["vector"])) if cells else np.empty((0, 1, 0))
+
+
+def _in_regions(centres: np.ndarray) -> np.ndarray:
+    """Halve the centres across their widest spread, leaving out an odd one, until few are left."""
+    if len(centres) <= _CELLS_PER_REGION:
+        return centres[None]
+    widest = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).Vh[0]
+    in_line, half = centres[np.argsort(centres @ widest, kind="stable")], len(centres) // 2
+    return np.concatenate([_in_regions(in_line[:half]), _in_regions(in_line[-half:])])
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -96,46 +123,38 @@ def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return squared
 
 
-def _row_slices(rows: int, centres: np.ndarray) -> Iterator[slice]:
-    """Slices of a batch whose distances to all centres take no more memory than one block."""
-    step = _BLOCK_ROWS**2 // len(centres)
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def _home_cell(centres: Broadcast) -> Callable[..., Column]:
-    @F.arrow_udf("int")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        if not len(centres.value):
-            return pa.nulls(len(vectors), pa.int32())
-        points = _matrix(vectors)
-        cells = [
-            _squared_distances(points[rows], centres.value).argmin(axis=1)
-            for rows in _row_slices(len(points), centres.value)
-        ]
-        return pa.array(np.concatenate(cells), pa.int32())
-
-    return home_cell
-
-
-def _cells_within(centres: Broadcast) -> Callable[..., Column]:
+def _cells_to_search(centres: Broadcast, near_regions: int, ring: int) -> Callable[..., Column]:
     @F.arrow_udf("array<int>")
-    def cells_within(vectors: pa.Array, distances: pa.Array) -> pa.Array:
+    def cells_to_search(vectors: pa.Array, limits: pa.Array) -> pa.Array:
         if not len(centres.value):
             return pa.nulls(len(vectors), pa.list_(pa.int32()))
-        points, limits = _matrix(vectors), np.asarray(distances)
-        cells = []
-        for rows in _row_slices(len(points), centres.value):
-            squared = _squared_distances(points[rows], centres.value)
-            home = squared.argmin(axis=1)
-            # No point of a cell is nearer than the plane halfway between its centre and home's.
-            apart = np.sqrt(_squared_distances(centres.value[home], centres.value).clip(1e-12))
-            to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart)
-            within = to_border <= limits[rows, None]
-            within[np.arange(len(home)), home] = False
-            cells.extend(map(np.flatnonzero, within))
-        return pa.array(cells, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
-
-    return cells_within
+        chosen = _route(_matrix(vectors), np.asarray(limits), centres.value, near_regions, ring)
+        return pa.array(chosen, pa.list_(pa.int32()))
+
+    return cells_to_search
+
+
+def _route(
+    points: np.ndarray, limits: np.ndarray, centres: np.ndarray, near_regions: int, ring: int
+) -> Iterator[np.ndarray]:
+    """Per point, the cells with a border within its limit, or else the ``ring`` nearest."""
+    regions, cells_per_region, dimensions = centres.shape
+    near_regions, middles = min(near_regions, regions), centres.mean(axis=1)
+    numbers = np.arange(regions * cells_per_region, dtype=np.int32).reshape(regions, -1)
+    step = max(1, _BLOCK_ROWS**2 // (regions + near_regions * cells_per_region * dimensions))
+    for start in range(0, len(points), step):
+        own, limit = points[start : start + step], limits[start : start + step, None]
+        near = np.argpartition(_squared_distances(own, middles), near_regions - 1)[:, :near_regions]
+        offsets = centres[near].reshape(len(own), -1, dimensions) - own[:, None]
+        squared = np.einsum("pcd,pcd->pc", offsets, offsets)
+        # No point of a cell is nearer than the plane halfway between its centre and home's.
+        offsets -= offsets[np.arange(len(own)), squared.argmin(axis=1)][:, None]
+        apart = np.sqrt(np.einsum("pcd,pcd->pc", offsets, offsets).clip(1e-12))
+        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart)
+        last = min(ring, squared.shape[1]) - 1
+        in_ring = squared <= np.partition(squared, last)[:, [last]]
+        chosen = np.where(np.isfinite(limit), to_border <= limit, in_ring)
+        yield from map(np.extract, chosen, numbers[near])
 
 
 def _search_cells(probes: DataFrame, filed: DataFrame, excluded: DataFrame, k: int) -> DataFrame:

@@ -27,12 +27,27 @@ def test_full_reach_is_exact_with_copies_exclusions_and_split_cells(spark, monke
     excluded = {0: range(0, 60, 3), 1: range(897), 2: range(900), 4: range(0, 900, 2)}
 
     pairs = [(query, item) for query, skipped in excluded.items() for item in skipped]
-    found = search(spark, queries, items, pairs, 5, reach=1.0, min_cell_size=100)
+    found = search(spark, queries, items, pairs, 5, reach=1.0, cell_size=100)
     for query, point in enumerate(queries):
         order = np.argsort(np.linalg.norm(items - point, axis=1), kind="stable")
         assert found.get(query, []) == [i for i in order if i not in excluded.get(query, ())][:5]
 
 
+def test_a_query_whose_home_cell_is_barred_widens_its_search_only_as_needed(spark, monkeypatch):
+    search_cells, probes = neighbours._search_cells, []
+
+    def counted(asked, *others):
+        probes.append(asked.count())
+        return search_cells(asked, *others)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counted)
+    items = np.random.default_rng(0).normal(size=(8_000, 2))
+    order = np.argsort(np.linalg.norm(items, axis=1)).tolist()
+    found = search(spark, [[0.0, 0.0]], items, [(0, item) for item in order[:80]], 5, cell_size=4)
+    assert found == {0: order[80:85]}
+    assert len(probes) > 2 and sum(probes) < 100
+
+
 def test_without_items_or_queries_nothing_is_found(spark):
     assert search(spark, [[1.0]], [], [], 3) == {}
     assert search(spark, [], [[1.0]], [], 3) == {}
