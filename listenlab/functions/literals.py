@@ -1,4 +1,4 @@
-"""Tiny constant tables, made inside the plan so that they need no Python workers."""
+"""Names and tiny tables that are to be taken literally."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name in which no dot or other sign has a special meaning."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """A few rows of plain values as a DataFrame, whose columns are known by position."""
+    """A few rows of plain values, made without Python workers. Columns are known by position."""
     structs = (F.struct(*map(F.lit, row)) for row in rows)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

@@ -15,7 +15,9 @@ from listenlab.session import parallelism
 from listenlab.sources.filesystem import materialize
 
 MAX_HOT_KEYS = 1_000
+MAX_LISTED_KEYS = 200
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEY_BYTES = 128 * 2**20
 
 # Keys are counted in a sample. One that it shows fewer times fits any task and is never hot.
 _SAMPLE_SHARE = 0.01
@@ -90,15 +92,20 @@ def salted_lookup(
 def key_filter(keys: DataFrame, at_most: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """A function that spares a large table a shuffle by first dropping rows without these keys.
 
-    The keys are counted unless the caller knows that there are ``at_most`` so many. Up to
-    ``MAX_BROADCAST_KEYS`` are broadcast. With more the function drops nothing, so the steps after
-    it must not depend on it.
+    The keys are measured unless the caller knows that there are ``at_most`` so many. A few become
+    a filter that reaches the Parquet scan, and up to ``MAX_BROADCAST_KEYS`` are broadcast. With
+    more or longer ones the function drops nothing, so the steps after it must not depend on it.
     """
-    if at_most is None:
+    size, is_stored = 0, at_most is None
+    if is_stored:
         keys = materialize(keys.distinct())
-        at_most = keys.count()
-    if at_most > MAX_BROADCAST_KEYS:
+        key_bytes = F.octet_length(F.concat_ws(" ", *keys.columns))
+        at_most, size = keys.agg(F.count("*"), F.coalesce(F.sum(key_bytes), F.lit(0))).first()
+    if at_most > MAX_BROADCAST_KEYS or size > MAX_BROADCAST_KEY_BYTES:
         return lambda table: table
+    if is_stored and at_most <= MAX_LISTED_KEYS and len(keys.columns) == 1:
+        is_listed = F.col(*keys.columns).isin([key for (key,) in keys.dropna().collect()])
+        return lambda table: table.where(is_listed)
     return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlab.functions.tracks import track_key
 from listenlab.operators.joins import lookup, salted_lookup
 from listenlab.operators.plays import dated, keyed
 from listenlab.operators.ranking import top_k
@@ -23,16 +24,18 @@ def count_tracks(
     The names and the URI are those of the track's first play, whose ``play_seq`` is ``first_seq``.
     """
     require_columns(plays, by)
-    first_play = [F.min_by(name, "play_seq").alias(name) for name in _FIRST_PLAY]
-    return (
-        keyed(plays)
-        .groupBy(*by, "track_artist")
-        .agg(
-            *first_play,
-            F.count("*").alias("track_listen_count"),
-            F.min("play_seq").alias("first_seq"),
-            *also,
-        )
+    rows, count = keyed(plays), F.count("*")
+    if not (also or plays.isStreaming):
+        # Spark sorts the input of an aggregate that keeps text, so plain counts shrink it first.
+        spellings = rows.groupBy(*dict.fromkeys([*by, *_FIRST_PLAY]))
+        rows = spellings.agg(F.count("*").alias("_plays"), F.min("play_seq").alias("play_seq"))
+        rows = rows.withColumn("track_artist", track_key("track_name", "artist_name"))
+        count = F.sum("_plays")
+    return rows.groupBy(*by, "track_artist").agg(
+        *(F.min_by(name, "play_seq").alias(name) for name in _FIRST_PLAY),
+        count.alias("track_listen_count"),
+        F.min("play_seq").alias("first_seq"),
+        *also,
     )
 
 

@@ -1,12 +1,13 @@
 """Statistics of audio features: scaling, mean and spread, correlation and drift."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlab.features import PROFILE_FEATURES, SOUND_SCORES
-from listenlab.functions.literals import literal_rows
+from listenlab.functions.literals import literal_rows, quoted
 from listenlab.operators.joins import lookup, with_totals
 from listenlab.operators.plays import count_plays, dated, named
 from listenlab.validation import require_columns
@@ -112,23 +113,22 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     require_columns(rows, variables)
     names = sorted(variables)
     values = _with_blank_row(rows.select(*names).dropna())
-    values = values.select(F.array(*names).cast("array<double>").alias("cells"))
-    cells = F.posexplode("cells")
-    pairs = values.select("*", cells.alias("a", "x")).select("a", "x", cells.alias("b", "y"))
-
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    within_bounds = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return (
-        pairs.where("a < b")
-        .groupBy("a", "b")
-        .agg(F.count("x").alias("pairs"), F.when(both_vary, within_bounds).alias("correlation"))
-        .select(
-            F.get(F.lit(names), "a").alias("variable_a"),
-            F.get(F.lit(names), "b").alias("variable_b"),
-            "pairs",
-            "correlation",
-        )
+    spreads = (f"if(min({x}) < max({x}), stddev_pop({x}), null)" for x in map(quoted, names))
+    pairs = (
+        f"named_struct('a', {a}, 'b', {b}, 'covariance', covar_pop({quoted(x)}, {quoted(y)}))"
+        for (a, x), (b, y) in combinations(enumerate(names), 2)
+    )
+    moments = values.selectExpr(
+        "count(*) - 1 AS pairs",
+        f"array({', '.join(spreads)}) AS spreads",
+        f"array({', '.join(pairs)}) AS covariances",
+    )
+    pearson = F.try_divide("covariance", F.get("spreads", "a") * F.get("spreads", "b"))
+    return moments.select("*", F.inline("covariances")).select(
+        F.get(F.lit(names), "a").alias("variable_a"),
+        F.get(F.lit(names), "b").alias("variable_b"),
+        "pairs",
+        F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson).alias("correlation"),
     )
 
 

@@ -1,6 +1,7 @@
 """Ranking rows within groups without ever moving a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,12 @@ from listenlab.validation import require_at_least
 
 type Order = Sequence[Column | str]
 
-# Up to this k, Spark cuts each group to k rows per task before it shuffles them.
-_MAP_SIDE_LIMIT = 1_000
+# Up to the k of this setting, Spark cuts each group to k rows per task before it shuffles them.
+_MAP_SIDE_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Groups that want up to this many rows are ranked apart from those that want more.
+_SHALLOW_LIMIT = 64
+# Up to this k, the best k rows from every task fit one task.
+_UNSALTED_LIMIT = 1_024
 # Up to this k, the best k rows from each of a group's salts still fit one task.
 _SALTED_LIMIT = 20_000
 _SALTS = 256
@@ -34,12 +39,33 @@ def top_k(
         numbered = number_rows(rows, order, by, rank).where(F.col(rank) <= k)
         return numbered.withColumn(rank, F.col(rank).cast("int"))
     if not by:
-        rows = rows.orderBy(*order).limit(k)
-    elif k > _MAP_SIDE_LIMIT:
+        return first_k(rows.orderBy(*order).limit(k), by)
+    # The setting is read when the rows are used, so it stays raised. It changes no result.
+    if 0 <= int(rows.sparkSession.conf.get(_MAP_SIDE_SETTING)) < k:
+        rows.sparkSession.conf.set(_MAP_SIDE_SETTING, k)
+    if k > _UNSALTED_LIMIT:
         rows = first_k(rows, [*by, F.pmod(F.xxhash64(*rows.columns), _SALTS)])
     return first_k(rows, by)
 
 
+def top_to_depth(
+    groups: DataFrame,
+    depth: Column,
+    candidates: Callable[[DataFrame], DataFrame],
+    order: Order,
+    by: Sequence[str],
+) -> DataFrame:
+    """``top_k`` of the ``candidates`` of stored ``groups``, at least to the ``depth`` of each.
+
+    Shallow, deep and very deep groups are ranked apart. Otherwise one deep group would make every
+    task pass on that many rows of all the others.
+    """
+    band = sum((depth > limit).cast("int") for limit in (_SHALLOW_LIMIT, _UNSALTED_LIMIT))
+    deepest = groups.groupBy(band).agg(F.max(depth)).collect() or [(0, 0)]
+    ranked = (top_k(candidates(groups.where(band == own)), k, order, by) for own, k in deepest)
+    return reduce(DataFrame.unionByName, ranked)
+
+
 def number_rows(
     rows: DataFrame, order: Order, by: Sequence[str] = (), rank: str = "position"
 ) -> DataFrame:

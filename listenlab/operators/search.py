@@ -5,7 +5,7 @@ the items that pass both, in the order of their URIs. Requests that share a sear
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from listenlab.functions.wildcards import (
     wildcard_pattern,
 )
 from listenlab.operators.joins import lookup, spread
-from listenlab.operators.ranking import top_k
+from listenlab.operators.ranking import top_k, top_to_depth
 from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_at_least
@@ -85,17 +85,16 @@ def first_hits(
             F.max("depth").alias("depth"), F.lit(0).alias("found")
         )
     )
-    parts = []
+    parts, missing = [], F.col("depth") - F.col("found")
     for items, is_last in _id_ranges(catalog, first_range):
-        most_missing = pending.agg(F.max(F.col("depth") - F.col("found"))).first()[0] or 0
         hits = (
-            top_k(_all_hits(items, pending), most_missing, ["uri"], _SEARCH)
+            top_to_depth(pending, missing, partial(_all_hits, items), ["uri"], _SEARCH)
             .join(pending, _SEARCH)
             .withColumn("hit_offset", F.col("found") + F.col("position") - 1)
             .where(F.col("hit_offset") < F.col("depth"))
             .select(*_SEARCH, "hit_offset", "uri")
         )
-        if is_last or not most_missing:
+        if is_last or pending.isEmpty():
             parts.append(hits)
             break
         parts.append(materialize(hits))

@@ -121,7 +121,12 @@ def assert_matches_sql(rows, data_dir, sql):
     assert_rows(rows, expected)
 
 
+def planned(rows):
+    """The physical plan."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows):
     """The physical plan as it was run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(rows).split("== Initial Plan ==")[0]

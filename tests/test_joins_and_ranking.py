@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlab.operators import joins, ranking
+from listenlab.sources.filesystem import materialize
 from tests.support import assert_rows, final_plan, frame, grouped, records, tuples
 
 ROWS = 60_000
@@ -55,6 +56,14 @@ def test_key_filter_broadcasts_only_up_to_its_bound(spark, monkeypatch):
     assert joins.key_filter(keys)(rows) is rows
 
 
+def test_key_filter_pushes_a_few_keys_into_the_scan_and_weighs_the_others(spark, monkeypatch):
+    rows = materialize(spark.range(1_000))
+    assert "PushedFilters: [In(id" in final_plan(joins.key_filter(spark.range(3))(rows))
+    assert_rows(joins.key_filter(spark.range(500))(rows), tuples(spark.range(500)))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 1_000)
+    assert joins.key_filter(spark.range(500))(rows) is rows
+
+
 def test_totals_treat_null_as_a_group(spark):
     rows = frame(spark, "g string, x int", [("a", 1), ("a", 2), (None, 4), (None, 8)])
     total = [F.sum("x").alias("sum")]
@@ -74,8 +83,9 @@ def test_top_k_equals_sorting_each_group(skewed, k, by):
     assert sorted(tuples(ranked, "id", "position")) == sorted(expected)
 
 
-def test_top_k_cuts_groups_before_the_shuffle(skewed):
-    assert "row_number(), 10, Partial" in final_plan(ranking.top_k(skewed, 10, ["id"], ["key"]))
+@pytest.mark.parametrize("k", [10, 1_001, 5_000])
+def test_top_k_cuts_groups_before_the_shuffle(skewed, k):
+    assert f"row_number(), {k}, Partial" in final_plan(ranking.top_k(skewed, k, ["id"], ["key"]))
 
 
 def test_random_numbering_is_a_permutation_that_partitioning_does_not_change(spark):

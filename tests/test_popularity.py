@@ -110,3 +110,8 @@ def test_null_and_empty_ids_link_nothing(spark):
             ("z - X", 2, "z - X", 1, 0, 2),
         ],
     )
+
+
+def test_plays_are_counted_before_anything_is_sorted(spark, data_dir):
+    plan = final_plan(labels.play_counts(spark, data_dir))
+    assert "Sort" not in plan[plan.index("HashAggregate") :]

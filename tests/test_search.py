@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from listenlab.functions.wildcards import WILDCARDS, wildcard_code
 from listenlab.operators import scopes, search
 from tests.catalog_support import in_scope, make_catalog, make_search_requests, matching
-from tests.support import assert_rows, final_plan, records, table, tuples
+from tests.support import assert_rows, final_plan, planned, records, table, tuples
 
 CATALOG = make_catalog(600)
 REQUESTS = make_search_requests(200)
@@ -113,3 +113,12 @@ def test_reach_ends_at_the_highest_offset(spark):
     assert_rows(
         search.reach_by_genre(catalog), [("pop", 1_100, 21, 1_001, 3 / 78), ("rock", 1, 0, 0, 0.0)]
     )
+
+
+def test_one_deep_request_leaves_the_others_their_own_cut_before_the_shuffle(spark, catalog):
+    rows = [
+        {"request_id": number, "wildcard": wildcard, "offset_min": offset, "offset_max": offset}
+        for number, (wildcard, offset) in enumerate([("a%", 4), ("%b%", search.MAX_OFFSET)])
+    ]
+    plan = planned(search.random_items(table(spark, "search_requests", rows), catalog))
+    assert "row_number(), 5, Partial" in plan and "row_number(), 1001, Partial" in plan
