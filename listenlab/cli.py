@@ -13,11 +13,13 @@ from listenlab.plans import (
     catalog,
     charts,
     enrichment,
+    extra_features,
     full_run,
     history,
     labels,
     lookups,
     playlists,
+    refresh,
     sound,
     streams,
     training,
@@ -29,9 +31,11 @@ type Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     full_run,
+    refresh,
     history,
     labels,
     enrichment,
+    extra_features,
     lookups,
     charts,
     sound,

@@ -1,9 +1,13 @@
 """Strict parsing of JSON documents."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+# No document can know these keys, so none can leave the envelope unnoticed.
+_OPENED, _CLOSED = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def parse_document(text: str, schema: str) -> Column:
@@ -14,14 +18,16 @@ def parse_document(text: str, schema: str) -> Column:
     each of these shows, as a fault, a second value or an envelope that was never closed.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{schema}>, closed boolean, fault string",
+        F.concat(F.lit(f'{{"values":{{"{_OPENED}":['), text, F.lit(f'],"{_CLOSED}":[]}}}}')),
+        f"values map<string, array<{schema}>>, fault string",
         _OPTIONS,
     )
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, F.get(parsed["values"], 0))
+        is_closed = F.map_keys(parsed["values"]) == F.lit([_OPENED, _CLOSED])
+        values = parsed["values"][_OPENED]
+        whole = is_closed & parsed["fault"].isNull() & (F.size(values) == 1)
+        return F.when(whole, F.get(values, 0))
 
     # As the argument of a lambda the envelope is parsed once, however often it is used.
     return F.get(F.transform(F.array(envelope), unwrap), 0)

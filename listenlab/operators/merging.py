@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listenlab.operators.joins import key_filter
 from listenlab.operators.plays import PLAY_IDENTITY, named
-from listenlab.operators.ranking import top_k
+from listenlab.operators.ranking import number_rows, top_k
 from listenlab.sources import responses
 from listenlab.sources.filesystem import materialize
 
@@ -40,20 +40,46 @@ def unseen_plays(exported: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def not_stored(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of the merged table that are not the same play as a stored one."""
+    play = F.struct(*PLAY_IDENTITY).alias("play")
+    known = stored.transform(key_filter(merged.select("listener_id"))).select(play).distinct()
+    return merged.select("*", play).join(known, "play", "left_anti").drop("play")
+
+
+def unseen_records(exported: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``unseen_plays`` with all the fields of their records."""
+    unseen = unseen_plays(exported, stored_plays(history))
+    places = unseen.select(F.col("origin_id").alias("file_id"), "record_index")
+    return exported.join(places, places.columns, "left_semi")
+
+
+def continue_history(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Give exported records the consecutive ``play_seq`` values after those of the history."""
+    last = history.agg(F.max("play_seq")).first()[0] or 0
+    numbered = number_rows(records, ["file_id", "record_index"], rank="play_seq")
+    return numbered.withColumn("play_seq", F.col("play_seq") + last).drop("file_id", "record_index")
+
+
 def with_arrival_order(merged: DataFrame) -> DataFrame:
     """Give rows of the merged table a ``play_seq`` that puts stored plays before added ones."""
     order = F.struct((F.col("origin") != "history").alias("added"), "origin_id", "record_index")
     return merged.withColumn("play_seq", order)
 
 
+def latest_versions(versions: DataFrame, key: str, *ties: str) -> DataFrame:
+    """The version of each key that was fetched last, or else logged last, or first by ``ties``."""
+    order = [F.desc("fetched_at"), F.desc("response_id"), *ties]
+    return top_k(versions, 1, order, [key]).drop("position")
+
+
 def newer_versions(versions: DataFrame, stored: DataFrame, key: str, *ties: str) -> DataFrame:
-    """The latest version of each key, if it was fetched after every stored row with that key.
+    """The ``latest_versions`` that were fetched after every stored row with their key.
 
-    Of versions fetched at one instant the last logged wins, then the first by ``ties``. The result
-    is stored, so the planner knows when it is small and the stored table need not be shuffled.
+    The result is stored, so the planner knows when it is small and the stored table need not be
+    shuffled.
     """
-    order = [F.desc("fetched_at"), F.desc("response_id"), *ties]
-    latest = top_k(versions, 1, order, [key]).drop("position")
+    latest = latest_versions(versions, key, *ties)
     stored_at = stored.groupBy(key).agg(F.max("fetched_at").alias("stored_at"))
     is_newer = F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
     return materialize(latest.join(stored_at, key, "left").where(is_newer).drop("stored_at"))

@@ -14,7 +14,7 @@ from listenlab.functions.tracks import track_id
 from listenlab.functions.wildcards import WILDCARDS, wildcard_pattern
 from listenlab.operators import search
 from listenlab.operators.joins import lookup, salted_lookup, spread
-from listenlab.operators.ranking import top_k
+from listenlab.operators.ranking import top_k, top_to_depth
 from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
 
@@ -70,11 +70,13 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     requests = open_requests(requests)
     scopes = requests.groupBy(*scope_columns(requests))
     scopes = materialize(scopes.agg(F.max("num_songs").alias("depth")))
-    longest = scopes.agg(F.max("depth")).first()[0] or 0
-
     tracks = spread(liked(scores), "uri").withColumn("item_type", F.lit("track"))
-    matched = match_scopes(tracks, scopes).select("scope_id", "depth", *SONG_COLUMNS)
-    ranked = top_k(matched, longest, best_first(), ["scope_id"]).where("position <= depth")
+
+    def matched(some: DataFrame) -> DataFrame:
+        return match_scopes(tracks, some).select("scope_id", "depth", *SONG_COLUMNS)
+
+    ranked = top_to_depth(scopes, F.col("depth"), matched, best_first(), ["scope_id"])
+    ranked = ranked.where("position <= depth")
 
     # Rankings are joined in bands of doubling length, so that one very long playlist does not
     # make every short one with the same filters pass over all its tracks.
@@ -149,3 +151,41 @@ def draw_until_full(
     return lookup(picks, songs, ["uri"]).select(
         "request_id", "position", pattern, "draw.hit_offset", *SONG_COLUMNS
     )
+
+
+def reactions_to(plays: DataFrame, min_replays: int = 2) -> DataFrame:
+    """Whether each listener ``enjoyed`` each track id: heard it so often without skipping."""
+    heard_out = F.count_if(~F.coalesce("skipped", F.lit(False)))
+    tracks = plays.groupBy("listener_id", F.col("track_uri").alias("uri"))
+    return tracks.agg((heard_out >= min_replays).alias("enjoyed"))
+
+
+def judge_picks(
+    reactions: DataFrame, scores: DataFrame, num_songs: int = DEFAULT_SONGS
+) -> DataFrame:
+    """Per listener, how a playlist of the scored tracks that they reacted to would have fared."""
+    pool = lookup(reactions, scores.select("uri", "score", "prediction"), ["uri"], "inner")
+    pool = materialize(pool)
+    picks = top_k(liked(pool), num_songs, best_first(), ["listener_id"])
+    is_pick, enjoyed = F.col("position").isNotNull(), F.col("enjoyed")
+    return (
+        pool.unionByName(picks, allowMissingColumns=True)
+        .groupBy("listener_id")
+        .agg(
+            F.count_if(~is_pick).alias("tracks"),
+            F.count_if(~is_pick & enjoyed).alias("enjoyed"),
+            F.count_if(is_pick).alias("picked"),
+            F.count_if(is_pick & enjoyed).alias("hits"),
+        )
+    )
+
+
+def with_hit_rates(counts: DataFrame) -> DataFrame:
+    """Add to ``judge_picks`` its ``precision`` and ``recall``, and the precision of ``chance``."""
+    return counts.withColumns(
+        {
+            "precision": F.try_divide("hits", "picked"),
+            "recall": F.try_divide("hits", "enjoyed"),
+            "chance": F.try_divide("enjoyed", "tracks"),
+        }
+    )

@@ -1,18 +1,38 @@
 """Giving tracks and plays their genre and audio features."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlab import schemas
 from listenlab.features import MODEL_FEATURES, PROFILE_FEATURES
 from listenlab.operators import enrichment, popularity
 from listenlab.operators.plays import named
-from listenlab.plans.inputs import GROUP_TOP_N, LISTENER, LISTENER_TRACK, OVERALL_TOP_N, Inputs
+from listenlab.plans.inputs import (
+    GROUP_TOP_N,
+    LISTENER,
+    LISTENER_TRACK,
+    OVERALL_TOP_N,
+    TRAINING_TABLES,
+    Inputs,
+)
 from listenlab.session import cached
 from listenlab.sources.csv_files import read_csv
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
 
+logger = logging.getLogger(__name__)
+
 ENRICHED_TRACKS = "enriched_tracks"
+TRAINING_COLUMNS = (
+    *LISTENER_TRACK,
+    "track_uri",
+    "genre",
+    "track_listen_count",
+    "popularity",
+    *MODEL_FEATURES,
+)
 
 
 def add_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +63,19 @@ def export_enriched_tracks(
 
 
 def save_enriched_tracks(
-    inputs: Inputs, workspace: Workspace, counts: DataFrame, top_n: int
+    inputs: Inputs,
+    workspace: Workspace,
+    counts: DataFrame,
+    top_n: int,
+    made_from: Sequence[str] = TRAINING_TABLES,
 ) -> DataFrame:
     """Label and enrich counted tracks, publish them as CSV and return them as read back."""
+    stamps = inputs.stamps(*made_from)
     labels = popularity.label_extremes(counts, top_n)
     with cached(inputs.enrich_few(labels, at_most=2 * top_n)) as enriched:
         _report_failed_lookups(workspace, enriched)
         columns = [*popularity.LABEL_COLUMNS, "genre", "track_uri", *PROFILE_FEATURES]
-        return workspace.publish_csv(ENRICHED_TRACKS, enriched.select(*columns))
+        return workspace.publish_csv(ENRICHED_TRACKS, enriched.select(*columns), inputs=stamps)
 
 
 def read_enriched_tracks(workspace: Workspace) -> DataFrame:
@@ -62,10 +87,16 @@ def read_enriched_tracks(workspace: Workspace) -> DataFrame:
 def complete_cases(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the rows of the saved feature CSV that lack no value, exporting it first if need be."""
+    """Read the rows of the saved feature CSV that lack no value, exporting it first if need be.
+
+    A warning is logged if the tables that it was made from have changed since.
+    """
     workspace = Workspace.open(spark, output_dir)
-    if not workspace.output(ENRICHED_TRACKS).exists():
+    saved = workspace.output(ENRICHED_TRACKS)
+    if not saved.exists():
         export_enriched_tracks(spark, data_dir, output_dir=workspace.root)
+    elif (then := saved.notes().get("inputs", {})) != Inputs(spark, data_dir).stamps(*then):
+        logger.warning("%s is older than its inputs; run export_enriched_tracks again", saved.path)
     return enrichment.complete_rows(read_enriched_tracks(workspace))
 
 
@@ -78,10 +109,9 @@ def listener_training_set(
 ) -> DataFrame:
     """Build the training table: every listener's labelled tracks, less the incomplete ones."""
     workspace = Workspace.open(spark, output_dir)
-    columns = [*LISTENER_TRACK, "track_uri", "genre", "track_listen_count", "popularity"]
     with cached(Inputs(spark, data_dir).enriched_labels(top_n)) as enriched:
         workspace.report("dropped_training_rows", enriched.where(enrichment.missing_values() > 0))
-        complete = enrichment.complete_rows(enriched).select(*columns, *MODEL_FEATURES)
+        complete = enrichment.complete_rows(enriched).select(*TRAINING_COLUMNS)
         return workspace.publish("training_set", complete)
 
 

@@ -15,10 +15,11 @@ from listenlab.models.splitting import held_out_rows, split_rows, train_rows
 from listenlab.operators import enrichment, leaderboards, playlists, popularity, profiles
 from listenlab.operators.playlists import PlaylistRequest
 from listenlab.plans.enrichment import ENRICHED_TRACKS, read_enriched_tracks, save_enriched_tracks
-from listenlab.plans.inputs import OVERALL_TOP_N, Inputs
+from listenlab.plans.inputs import DELIVERIES, LOOKUP_TABLES, OVERALL_TOP_N, Inputs
 from listenlab.plans.playlists import DEFAULT_PLAYLIST
 from listenlab.session import run_together
 from listenlab.sources import filesystem
+from listenlab.sources.exports import AUDIO_FILES, URI_FIELD
 from listenlab.sources.outputs import Workspace
 
 _MODEL = "history_model"
@@ -30,6 +31,8 @@ def history_to_playlist(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    pattern: str = AUDIO_FILES,
+    uri_field: str = URI_FIELD,
     top_n: int = OVERALL_TOP_N,
     settings: TrainingSettings = DEFAULT_TRAINING,
     playlist: PlaylistRequest = DEFAULT_PLAYLIST,
@@ -37,9 +40,10 @@ def history_to_playlist(
     """Go from export files to labels, features, summaries, a saved model and a playlist.
 
     Run again with the same ``output_dir``, it keeps each finished output and makes the others.
+    If the inputs or the settings have changed meanwhile, it refuses.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, output_dir)
-    return _Run(inputs, workspace, top_n, settings, playlist).finish()
+    return _Run(inputs, workspace, pattern, uri_field, top_n, settings, playlist).finish()
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,8 @@ class _Run:
 
     inputs: Inputs
     workspace: Workspace
+    pattern: str
+    uri_field: str
     top_n: int
     settings: TrainingSettings
     playlist: PlaylistRequest
@@ -61,19 +67,18 @@ class _Run:
 
     def _claim_workspace(self) -> None:
         """Record what this run is, and refuse to go on from the stages of a different one."""
-        spark, root = self.inputs.spark, self.workspace.root
-        inputs = {"data_dir": filesystem.qualify(spark, self.inputs.data_dir), "top_n": self.top_n}
-        this_run = json.dumps(inputs | asdict(self.settings) | asdict(self.playlist))
+        inputs = self.inputs.stamps(*DELIVERIES, *LOOKUP_TABLES, "music_catalog")
+        options = self.pattern, self.uri_field, self.top_n
+        this_run = json.dumps([inputs, options, asdict(self.settings), asdict(self.playlist)])
 
         record = self.workspace.output("run_settings")
-        if record.exists():
-            is_taken = filesystem.read_text(spark, f"{record.latest()}/run.json") != this_run
-        else:
-            is_taken = self._has(ENRICHED_TRACKS)
-        if is_taken:
-            raise ValueError(f"{root} holds a different run; use a new output folder")
-        with record.new_version() as folder:
-            filesystem.write_text(spark, f"{folder}/run.json", this_run)
+        if not record.exists() and not self._has(ENRICHED_TRACKS):
+            record.add_notes(run=this_run)
+        if record.notes().get("run") != this_run:
+            raise ValueError(
+                f"{self.workspace.root} holds a different run, with other inputs or settings; "
+                "use a new output folder"
+            )
 
     def _has(self, name: str) -> bool:
         return self.workspace.output(name).exists()
@@ -84,10 +89,11 @@ class _Run:
 
     def _label_and_enrich(self) -> None:
         """With few tracks the sides shrink to half of them, so that both classes are left."""
-        plays = self.inputs.exported_plays(self.workspace)
+        plays = self.inputs.exported_plays(self.workspace, self.pattern, self.uri_field)
         counts = filesystem.materialize(popularity.count_tracks(plays))
         top_n = min(self.top_n, counts.count() // 2)
-        save_enriched_tracks(self.inputs, self.workspace, counts, top_n)
+        made_from = (*DELIVERIES, *LOOKUP_TABLES)
+        save_enriched_tracks(self.inputs, self.workspace, counts, top_n, made_from)
 
     @cached_property
     def _tracks(self) -> DataFrame:

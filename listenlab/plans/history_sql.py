@@ -50,3 +50,16 @@ SELECT * FROM (
     SELECT 'export', file_id, record_index, {_PLAY} FROM ({EXPORTED_PLAYS}))
 QUALIFY origin = 'history' OR 1 = row_number() OVER (
     PARTITION BY {_PLAY} ORDER BY origin = 'export', origin_id, record_index)"""
+
+_RECORD = """ts, master_metadata_track_name, master_metadata_album_artist_name, service_track_uri,
+       episode_name, platform, conn_country, ms_played, skipped"""
+
+UPDATED_HISTORY = f"""
+SELECT play_seq, listener_id, source_file, {_RECORD} FROM ({PLAYS})
+UNION ALL
+SELECT (SELECT coalesce(max(play_seq), 0) FROM play_history)
+           + row_number() OVER (ORDER BY file_id, record_index),
+       listener_id, file_name, {_RECORD}
+FROM ({EXPORTED_PLAYS}) JOIN export_files USING (file_id, listener_id)
+SEMI JOIN (SELECT origin_id AS file_id, record_index FROM ({MERGED_HISTORY})
+           WHERE origin = 'export') USING (file_id, record_index)"""

@@ -8,8 +8,9 @@ from listenlab.functions.randomness import DEFAULT_SEED
 from listenlab.models.splitting import TRAIN_SHARE, split_rows
 from listenlab.operators import enrichment, popularity
 from listenlab.operators.joins import key_filter
+from listenlab.session import run_together
 from listenlab.sources import exports, filesystem
-from listenlab.sources.exports import AUDIO_FILES
+from listenlab.sources.exports import AUDIO_FILES, URI_FIELD
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
 from listenlab.sources.tables import Tables
@@ -22,6 +23,11 @@ LISTENER = ("listener_id",)
 LISTENER_YEAR = ("listener_id", "year")
 LISTENER_TRACK = ("listener_id", "track_artist")
 
+# Export files lie in a subfolder or in a table.
+DELIVERIES = ("exports", "export_files")
+LOOKUP_TABLES = ("artist_hits", "audio_features", "audio_analysis")
+TRAINING_TABLES = ("play_history", *LOOKUP_TABLES)
+
 
 class Inputs(Tables):
     """The tables of a data folder, and what is commonly derived from them."""
@@ -63,25 +69,47 @@ class Inputs(Tables):
         """The listeners' ``training_rows``, each marked ``train`` or ``test``."""
         return split_rows(materialize(self.training_rows()), LISTENER_TRACK, train_share, seed)
 
-    def export_folder(self, unpack_to: str | None = None) -> str:
-        """The subfolder ``exports``, or else a folder to which ``export_files`` is unpacked."""
-        folder = f"{self.data_dir}/exports"
-        if filesystem.exists(self.spark, folder):
-            return folder
-        return exports.unpack_exports(self.read("export_files"), unpack_to)
-
-    def exported_plays(self, workspace: Workspace, pattern: str = AUDIO_FILES) -> DataFrame:
-        """The named plays in the export folder. Unreadable files are set aside."""
-        files = exports.read_export_folder(self.spark, self.export_folder(), pattern)
-        return _parse_once(files, workspace)
-
-    def delivered_plays(self, workspace: Workspace, pattern: str = AUDIO_FILES) -> DataFrame:
-        """The named plays in the table ``export_files``. Unreadable files are set aside."""
-        files = self.read("export_files").where(exports.name_matches(pattern))
-        return _parse_once(files, workspace)
-
-
-def _parse_once(files: DataFrame, workspace: Workspace) -> DataFrame:
-    parsed = materialize(exports.drop_parsed_content(exports.parse_exports(files)), workspace.spark)
-    workspace.report("unreadable_files", exports.unreadable_files(parsed))
+    def export_folder(self, unpack_to: str | None = None, pattern: str = AUDIO_FILES) -> str:
+        """The subfolder ``exports``, or else one with the matching ``export_files`` unpacked."""
+        if self._has_export_folder():
+            return f"{self.data_dir}/exports"
+        return exports.unpack_exports(self.deliveries(pattern), unpack_to)
+
+    def _has_export_folder(self) -> bool:
+        return filesystem.exists(self.spark, f"{self.data_dir}/exports")
+
+    def deliveries(self, pattern: str = AUDIO_FILES) -> DataFrame:
+        """The matching files of the subfolder ``exports``, or else of ``export_files``."""
+        if self._has_export_folder():
+            return self.export_files(pattern)
+        return self.read("export_files").where(exports.name_matches(pattern))
+
+    def export_files(self, pattern: str = AUDIO_FILES) -> DataFrame:
+        """The matching files as read from the ``export_folder``."""
+        return exports.read_export_folder(self.spark, self.export_folder(None, pattern), pattern)
+
+    def exported_plays(
+        self,
+        workspace: Workspace,
+        pattern: str = AUDIO_FILES,
+        uri_field: str = URI_FIELD,
+        extra_fields: Sequence[str] = (),
+    ) -> DataFrame:
+        """The named plays in the ``export_files``. Faulty files are reported."""
+        parsed = exports.parse_exports(self.export_files(pattern), uri_field, extra_fields)
+        return checked_plays(parsed, workspace)
+
+    def delivered_plays(self, workspace: Workspace, uri_field: str = URI_FIELD) -> DataFrame:
+        """The named plays in the ``deliveries``. Faulty files are reported."""
+        return checked_plays(exports.parse_exports(self.deliveries(), uri_field), workspace)
+
+
+def checked_plays(parsed: DataFrame, workspace: Workspace) -> DataFrame:
+    """The named plays of parsed files. Those that are unreadable or hold no URI are reported."""
+    parsed = materialize(exports.drop_parsed_content(parsed), workspace.spark)
+    run_together(
+        workspace.spark,
+        lambda: workspace.report("unreadable_files", exports.unreadable_files(parsed)),
+        lambda: workspace.report("files_without_uri", exports.files_without_uri(parsed)),
+    )
     return exports.exported_plays(parsed)

@@ -21,7 +21,8 @@ def random_bits(purpose: str, *key: str) -> str:
     return f"('0x' || md5(concat_ws(':', '42:{purpose}', {', '.join(key)}))[1:15])::bigint"
 
 
-def _as_plays(records: str) -> str:
+def as_plays(records: str) -> str:
+    """Play records with short names, their year, key and id."""
     return f"""
 SELECT *, master_metadata_track_name AS track_name,
        master_metadata_album_artist_name AS artist_name, service_track_uri AS uri,
@@ -30,7 +31,7 @@ SELECT *, master_metadata_track_name AS track_name,
 FROM ({records})"""
 
 
-PLAYS = _as_plays("SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts) FROM play_history")
+PLAYS = as_plays("SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts) FROM play_history")
 NAMED_PLAYS = f"SELECT * FROM ({PLAYS}) WHERE track_name IS NOT NULL"
 KEYED_PLAYS = f"SELECT * FROM ({PLAYS}) WHERE track_artist IS NOT NULL"
 DATED_PLAYS = f"{KEYED_PLAYS} AND ts IS NOT NULL"
@@ -44,7 +45,7 @@ SELECT *, file_name GLOB '*Audio*.json' AS is_audio,
            "ms_played": "BIGINT", "skipped": "BOOLEAN"}]') END AS records
 FROM export_files"""
 
-EXPORTED_PLAYS = _as_plays(rf"""
+EXPORTED_PLAYS = as_plays(rf"""
 SELECT * REPLACE (CASE WHEN regexp_full_match(ts, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
                        THEN try_strptime(ts, '%Y-%m-%dT%H:%M:%SZ') END AS ts),
        [file_id, record_index] AS play_seq

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.operators import identity, merging, popularity
-from listenlab.operators.joins import key_filter
 from listenlab.operators.plays import dated, named
 from listenlab.plans.inputs import (
+    DELIVERIES,
     GROUP_TOP_N,
     LISTENER,
     LISTENER_TRACK,
@@ -14,9 +14,10 @@ from listenlab.plans.inputs import (
     OVERALL_TOP_N,
     Inputs,
 )
-from listenlab.session import run_together
+from listenlab.plans.progress import Update
+from listenlab.sources.exports import URI_FIELD
 from listenlab.sources.filesystem import materialize
-from listenlab.sources.incremental import DELETED, KeyedTable
+from listenlab.sources.incremental import KeyedTable
 from listenlab.sources.outputs import Workspace
 from listenlab.sources.tables import as_plays
 
@@ -49,37 +50,56 @@ def label_popularity_by_year(
 
 
 def label_exports_by_year(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, top_n: int = GROUP_TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    top_n: int = GROUP_TOP_N,
+    uri_field: str = URI_FIELD,
 ) -> DataFrame:
     """Label the most and least played tracks of each export file and year, straight from files."""
-    plays = Inputs(spark, data_dir).exported_plays(Workspace.open(spark, output_dir))
+    workspace = Workspace.open(spark, output_dir)
+    plays = Inputs(spark, data_dir).exported_plays(workspace, uri_field=uri_field)
     return popularity.label_plays(dated(plays), top_n, ["file_id", "year"])
 
 
 def refresh_listener_labels(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, top_n: int = GROUP_TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    top_n: int = GROUP_TOP_N,
+    uri_field: str = URI_FIELD,
 ) -> DataFrame:
     """Apply delivered files to the stored labels of each listener, and return what changed.
 
-    The labels of the history are batch 0 of the table ``refreshed_labels`` and the changes are
-    batch 1. Only listeners with new plays are ranked again.
+    The first run stores the labels of the history as batch 0 of the table ``refreshed_labels``.
+    Each delivery adds a batch, for which only the listeners with new plays are ranked again.
+    Delivered plays are kept as ``unmerged_plays`` until the history has them too.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, output_dir)
-    before = popularity.label_plays(inputs.plays(), top_n, LISTENER)
-    labels = KeyedTable(workspace.output("refreshed_labels"), before.schema, LISTENER_TRACK)
-    stored = merging.stored_plays(inputs.plays())
-    added, _ = run_together(
-        spark,
-        lambda: materialize(merging.unseen_plays(inputs.delivered_plays(workspace), stored)),
-        lambda: labels.write(before, 0),
-    )
-
-    active = key_filter(added.select(*LISTENER))
-    plays = as_plays(merging.with_arrival_order(active(stored).unionByName(added)))
-    after = popularity.label_plays(plays, top_n, LISTENER)
-
-    changes = materialize(popularity.diff_labels(labels.read(1, active), after, LISTENER))
-    labels.write(changes.select(*LISTENER_TRACK, "new.*", F.isnull("new").alias(DELETED)), 1)
+    history = inputs.plays()
+    start = popularity.label_plays(history, top_n, LISTENER)
+    labels = KeyedTable(workspace.output("refreshed_labels"), start.schema, LISTENER_TRACK)
+    if not labels.output.exists():
+        labels.write(start, 0, **Update.of(labels.output, history, {}, top_n=top_n).notes)
+    stamps = inputs.stamps("play_history", *DELIVERIES)
+    update = Update.of(labels.output, history, stamps, top_n=top_n)
+
+    stored = merging.stored_plays(history)
+    unmerged = workspace.output("unmerged_plays")
+    earlier = stored.limit(0)
+    if folder := unmerged.versions().get(update.batch - 1):
+        earlier = materialize(merging.not_stored(spark.read.parquet(folder), stored))
+    delivered = inputs.delivered_plays(workspace, uri_field)
+    added = materialize(merging.unseen_plays(delivered, stored.unionByName(earlier)))
+    with unmerged.new_version(update.batch) as folder:
+        earlier.unionByName(added).write.parquet(folder)
+
+    active = update.listeners(history, added)
+    plays = active(stored.unionByName(earlier)).unionByName(added)
+    after = popularity.label_plays(as_plays(merging.with_arrival_order(plays)), top_n, LISTENER)
+    changes = update.relabel(labels, after, active)
     return changes.select(
         *LISTENER_TRACK,
         "change",

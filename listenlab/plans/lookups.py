@@ -1,11 +1,15 @@
 """Keeping the lookup tables current, and finding what still has to be looked up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.functions.audio import analysis_means, record_features
 from listenlab.operators import artist_matching, enrichment, merging, popularity
-from listenlab.plans.inputs import Inputs
+from listenlab.operators.joins import key_filter
+from listenlab.plans.inputs import LOOKUP_TABLES, TRAINING_TABLES, Inputs
+from listenlab.plans.progress import Update
 from listenlab.session import cached, run_together
 from listenlab.sources import responses
 from listenlab.sources.filesystem import materialize
@@ -29,9 +33,13 @@ def _merged(inputs: Inputs, workspace: Workspace, table: str) -> DataFrame:
         return merge(inputs.read(table), parsed)
 
 
+def take_in_answers(inputs: Inputs, workspace: Workspace, table: str) -> DataFrame:
+    """Publish a lookup table as it is after the logged answers."""
+    return workspace.publish(table, _merged(inputs, workspace, table))
+
+
 def _upsert(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
-    workspace = Workspace.open(spark, output_dir)
-    return workspace.publish(table, _merged(Inputs(spark, data_dir), workspace, table))
+    return take_in_answers(Inputs(spark, data_dir), Workspace.open(spark, output_dir), table)
 
 
 def upsert_artist_hits(
@@ -73,22 +81,33 @@ def backfill_enriched_tracks(
 ) -> DataFrame:
     """Repair played tracks that lacked a genre or features, from newly logged answers.
 
-    The enriched tracks are batch 0 of the table ``played_tracks`` and the repairs are batch 1.
+    The first run stores the enriched tracks as batch 0 of the table ``played_tracks``. Each change
+    of the inputs adds a batch, with the repairs and the tracks that were first played since.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, output_dir)
-    before = inputs.enrich(popularity.count_tracks(inputs.plays()))
-    tracks = KeyedTable(workspace.output("played_tracks"), before.schema, ["track_artist"])
-    hits, features, analysis, _ = run_together(
-        spark,
-        lambda: _merged(inputs, workspace, "artist_hits"),
-        lambda: _merged(inputs, workspace, "audio_features"),
-        lambda: _merged(inputs, workspace, "audio_analysis"),
-        lambda: tracks.write(before, 0),
-    )
 
-    genres, profiles = enrichment.artist_genres(hits), enrichment.flatten_audio(features, analysis)
-    repairs = materialize(enrichment.repair_tracks(tracks.read(before=1), genres, profiles))
-    tracks.write(repairs, 1)
+    def tracks_of(some_plays: DataFrame) -> DataFrame:
+        return popularity.count_tracks(some_plays).drop("track_listen_count", "first_seq")
+
+    plays, key = inputs.plays(), ["track_artist"]
+    start = inputs.enrich(tracks_of(plays))
+    tracks = KeyedTable(workspace.output("played_tracks"), start.schema, key)
+    if not tracks.output.exists():
+        tracks.write(start, 0, **Update.of(tracks.output, plays, {}).notes)
+    update = Update.of(tracks.output, plays, inputs.stamps(*TRAINING_TABLES, "lookup_responses"))
+    stored = tracks.read(before=update.batch)
+    recent = tracks_of(plays if update.is_new is None else plays.where(update.is_new))
+    debuts = materialize(recent.join(stored, key, "left_anti"))
+    debuts = materialize(inputs.enrich_few(debuts, debuts.count()))
+
+    merges = (partial(_merged, inputs, workspace, table) for table in LOOKUP_TABLES)
+    hits, *audio = run_together(spark, *merges)
+    incomplete = materialize(stored.unionByName(debuts).where(enrichment.missing_values() > 0))
+    profiles = enrichment.flatten_audio(*map(key_filter(incomplete.select("track_uri")), audio))
+    repairs = enrichment.repair_tracks(incomplete, enrichment.artist_genres(hits), profiles)
+    repairs = materialize(repairs)
+    whole = debuts.where(enrichment.missing_values() == 0)
+    tracks.write(repairs.unionByName(whole, allowMissingColumns=True), update.batch, **update.notes)
     return repairs.select(
         "track_artist", "track_uri", "missing_before", "missing_after", *enrichment.ENRICHED_VALUES
     )

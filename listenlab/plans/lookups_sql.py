@@ -104,12 +104,16 @@ SELECT uri, item_type, name, [a.name FOR a IN artists] AS artist_names, album, i
        release_year, genres, markets, is_hipster, is_new, fetched_at
 FROM ({_newest("music_catalog", _LISTED_ITEMS, "uri", ", page, place")}) WHERE uri IS NOT NULL"""
 
+MERGED_GENRES = f"""
+SELECT artist_name, genres[1] AS genre FROM ({MERGED_ARTIST_HITS}) WHERE hit_rank = 0"""
+MERGED_PROFILES = profiles_of(f"({NEWEST_FEATURES})", f"({NEWEST_ANALYSES})")
+
 _MISSING = for_each("({0} IS NULL)::int", ("genre", *PROFILE_FEATURES), " + ")
 _ENRICHED_AGAIN = enriched(
     f"""SELECT track_artist, artist_name, uri, {_MISSING} AS missing_before
         FROM ({ENRICHED_TRACKS}) WHERE missing_before > 0""",
-    f"SELECT artist_name, genres[1] AS genre FROM ({MERGED_ARTIST_HITS}) WHERE hit_rank = 0",
-    profiles_of(f"({NEWEST_FEATURES})", f"({NEWEST_ANALYSES})"),
+    MERGED_GENRES,
+    MERGED_PROFILES,
 )
 
 REPAIRED_TRACKS = f"""

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from listenlab.features import MODEL_FEATURES
 from listenlab.functions.randomness import DEFAULT_SEED
 from listenlab.models import personal, similarity
-from listenlab.operators import discovery, playlists
+from listenlab.operators import discovery, merging, playlists
 from listenlab.operators.joins import lookup
 from listenlab.operators.neighbours import DEFAULT_REACH
 from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, PlaylistRequest
 from listenlab.plans import training
 from listenlab.plans.inputs import LISTENER, Inputs
 from listenlab.plans.saved_models import LISTENER_MODELS, TASTE_MODEL, TasteModel, model_workspace
+from listenlab.sources.exports import URI_FIELD
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
 
@@ -96,6 +97,32 @@ def unheard_playlists(
     return discovery.best_unheard(inputs.plays(), inputs.genres(), scores, num_songs)
 
 
+def judge_playlists(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_name: str = TASTE_MODEL,
+    num_songs: int = DEFAULT_SONGS,
+    uri_field: str = URI_FIELD,
+) -> DataFrame:
+    """Judge the saved model's picks by what listeners went on to replay or skip.
+
+    The reactions are the delivered plays that the history lacks, so the model has not seen them.
+    The totals over all listeners are published as ``playlist_judgement``.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, output_dir)
+    later = merging.unseen_records(inputs.delivered_plays(workspace, uri_field), inputs.plays())
+    reactions = materialize(playlists.reactions_to(later))
+    heard = inputs.candidates().join(reactions.select("uri").distinct(), "uri", "left_semi")
+    scores = TasteModel(inputs, output_dir, model_name).load().score(heard)
+    counts = materialize(playlists.judge_picks(reactions, scores, num_songs))
+
+    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.drop(*LISTENER).columns))
+    workspace.publish("playlist_judgement", playlists.with_hit_rates(totals))
+    return playlists.with_hit_rates(counts)
+
+
 def personal_playlists(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,14 @@
 """Declared schemas, as DDL, of everything the library reads. No input schema is inferred."""
 
+from collections.abc import Sequence
+
 from listenlab.features import ANALYSIS_MEANS, SOUND_SCORES
+from listenlab.functions.literals import quoted
+
+
+def with_text_fields(schema: str, names: Sequence[str]) -> str:
+    """A schema with further fields of text."""
+    return schema + "".join(f", {quoted(name)} string" for name in names)
 
 
 def _doubles(names: tuple[str, ...]) -> str:
@@ -49,8 +57,8 @@ TABLES = {
         genre string, market string, tag_hipster boolean, tag_new boolean""",
 }
 
-# JSON documents: a listener's export file and the answers of the music service.
-EXPORT_FILE = f"array<struct<ts string, {_PLAY_FIELDS}>>"
+# JSON: a record of a listener's export file, and the answers of the music service.
+EXPORT_RECORD = f"ts string, {_PLAY_FIELDS}"
 ARTIST_SEARCH_BODY = (
     "struct<artists struct<items array<struct<name string, genres array<string>>>>>"
 )

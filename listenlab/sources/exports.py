@@ -6,23 +6,29 @@ of ``file_id``, ``listener_id``, ``file_name`` and ``content`` before they are p
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listenlab import schemas
 from listenlab.functions.dates import parse_export_timestamp
 from listenlab.functions.documents import parse_document
 from listenlab.functions.evaluation import evaluated_once
+from listenlab.functions.literals import quoted
 from listenlab.session import parallelism, session_with
-from listenlab.sources.filesystem import new_scratch_folder, qualify
+from listenlab.sources.filesystem import empty_file_names, new_scratch_folder, qualify
 from listenlab.sources.tables import as_plays
 
 # An export also holds video history and notes. These are the files with music.
 AUDIO_FILES = "*Audio*.json"
+# Services name the field with a track's URI after themselves. This is the library's name for it.
+URI_FIELD = "service_track_uri"
+# By default a stream ignores files dated a week before its newest, such as freshly moved ones.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _NUMBERED_NAME = r"^file(-?\d+)_listener(-?\d+)_"
 
@@ -30,22 +36,29 @@ _NUMBERED_NAME = r"^file(-?\d+)_listener(-?\d+)_"
 def read_export_folder(spark: SparkSession, folder: str, pattern: str = AUDIO_FILES) -> DataFrame:
     """One row per file of a folder whose name matches ``pattern``.
 
-    A name that starts with ``file<id>_listener<id>_`` gives the file's number and owner. Other
-    files, such as those of one person's own export, belong to listener 0 and are numbered by a
-    hash of the name.
+    A prefix ``file<id>_listener<id>_`` gives the file's number and owner. Its own name follows, and
+    may be percent-encoded. Other files, such as those of one person's own export, belong to
+    listener 0 and are numbered by a hash of the name.
     """
-    reader = _session_for_small_files(spark).read
-    return _identified(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
+    spark = _session_for_small_files(spark)
+    files = _matching(spark.read.text(folder, wholetext=True), _name_as_read(), pattern)
+    return files.union(empty_exports(spark, folder, pattern))
+
+
+def empty_exports(spark: SparkSession, folder: str, pattern: str = AUDIO_FILES) -> DataFrame:
+    """The rows of ``read_export_folder`` for files of no bytes, which only a listing shows."""
+    names = F.lit(empty_file_names(spark, folder)).cast("array<string>")
+    files = spark.range(1, numPartitions=1).select(F.explode(names), F.lit("").alias("value"))
+    return _matching(files, F.col("col"), pattern)
 
 
 def watch_export_folder(
     spark: SparkSession, folder: str, pattern: str = AUDIO_FILES, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """``read_export_folder`` as a stream, on which each file arrives once."""
+    """``read_export_folder`` as a stream, on which all but ``empty_exports`` arrive once."""
     reader = _session_for_small_files(spark).readStream
-    # By default a stream ignores files dated a week before its newest, such as freshly moved ones.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _identified(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return _matching(reader.text(folder, wholetext=True), _name_as_read(), pattern)
 
 
 def _session_for_small_files(spark: SparkSession) -> SparkSession:
@@ -57,17 +70,26 @@ def _session_for_small_files(spark: SparkSession) -> SparkSession:
     return session_with(spark, settings)
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _unescaped(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
+def _name_as_read() -> Column:
+    return _unescaped(F.col("_metadata.file_name"))
+
+
+def _matching(files: DataFrame, name: Column, pattern: str) -> DataFrame:
+    """Spark applies a filter on a file's name to the listing, so other files are not opened."""
     file_id, listener_id = (
         F.regexp_extract(name, _NUMBERED_NAME, group).try_cast("bigint") for group in (1, 2)
     )
+    own_name = F.when(file_id.isNotNull(), _unescaped(F.regexp_replace(name, _NUMBERED_NAME, "")))
     return files.select(
         F.coalesce(file_id, F.xxhash64(name)).alias("file_id"),
         F.coalesce(listener_id, F.lit(0)).alias("listener_id"),
-        F.regexp_replace(name, _NUMBERED_NAME, "").alias("file_name"),
+        own_name.otherwise(name).alias("file_name"),
         F.col("value").alias("content"),
-    )
+    ).where(name_matches(pattern))
 
 
 def unpack_exports(files: DataFrame, folder: str | None = None) -> str:
@@ -89,30 +111,42 @@ def unpack_exports(files: DataFrame, folder: str | None = None) -> str:
                 if storage.get_file_info(path).is_file:
                     continue
                 with storage.open_output_stream(hidden) as file:
-                    # Spark passes over files of no bytes, but a blank export has to be reported.
-                    file.write(content.as_buffer() or b"\n")
+                    file.write(content.as_buffer() or b"")
                 storage.move(hidden, path)
             yield batch.select(["name"])
 
-    safe_name = F.regexp_replace("file_name", r"[^\w .()-]", "_")
-    name = F.format_string("file%d_listener%d_%s", "file_id", "listener_id", safe_name)
+    name = F.format_string("file%d_listener%d_%s", "file_id", "listener_id", _escaped("file_name"))
     written = files.select(name.alias("name"), "content").mapInArrow(write_files, "name string")
     written.write.format("noop").mode("append").save()
     return folder
 
 
+def _escaped(name: str) -> Column:
+    """A name with percent signs and codes for whatever a file system might not take."""
+    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit(" "))
+    return F.replace(encoded, F.lit("*"), F.lit("%2A"))
+
+
 def name_matches(pattern: str = AUDIO_FILES) -> Column:
     """Whether ``file_name`` matches a pattern in which ``*`` and ``?`` are wildcards."""
     escaped = re.sub(r"([\\%_])", r"\\\1", pattern)
     return F.col("file_name").like(escaped.replace("*", "%").replace("?", "_"))
 
 
-def parse_exports(files: DataFrame, schema: str = schemas.EXPORT_FILE) -> DataFrame:
+def parse_exports(
+    files: DataFrame, uri_field: str = URI_FIELD, extra_fields: Sequence[str] = ()
+) -> DataFrame:
     """Add each file's ``records``, which are null unless it is one complete JSON array.
 
-    Fields beyond those of ``schema`` are ignored. Pass a wider one to keep them.
+    The URI is read from ``uri_field``. Of the fields that the schema does not declare, the
+    ``extra_fields`` are kept as text.
     """
-    records = parse_document("content", schema)
+
+    def schema(uri: str) -> str:
+        known = schemas.EXPORT_RECORD.replace(URI_FIELD, quoted(uri))
+        return f"array<struct<{schemas.with_text_fields(known, extra_fields)}>>"
+
+    records = parse_document("content", schema(uri_field)).cast(schema(URI_FIELD))
     return files.withColumn("records", evaluated_once(records))
 
 
@@ -127,15 +161,42 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     return unreadable.select("file_id", "listener_id", "file_name", "content")
 
 
+def files_without_uri(parsed: DataFrame) -> DataFrame:
+    """The files whose named records all lack a URI, most likely as its field has another name."""
+    named = F.filter("records", lambda record: record["master_metadata_track_name"].isNotNull())
+    lacking = (F.size(named) > 0) & F.forall(named, lambda record: record[URI_FIELD].isNull())
+    return parsed.where(lacking).select("file_id", "listener_id", "file_name")
+
+
+def with_other_fields(parsed: DataFrame, uri_field: str = URI_FIELD) -> DataFrame:
+    """Add to each of the ``records`` the map ``other_fields`` of all that no schema declares.
+
+    Values other than strings are kept as JSON. Of a name that a record repeats, the last counts.
+    """
+    declared = StructType.fromDDL(schemas.EXPORT_RECORD.replace(URI_FIELD, quoted(uri_field))).names
+
+    def with_others(record: Column, fields: Column) -> Column:
+        def counts(entry: Column, place: Column) -> Column:
+            from_end = F.array_position(F.reverse(F.map_keys(fields)), entry["key"])
+            is_last = place + from_end == F.size(fields)
+            return ~entry["key"].isin(declared) & is_last & entry["value"].isNotNull()
+
+        others = F.map_from_entries(F.filter(F.map_entries(fields), counts))
+        return record.withField("other_fields", others)
+
+    all_fields = parse_document("content", "array<map<string, string>>")
+    return parsed.withColumn("records", F.zip_with("records", all_fields, with_others))
+
+
 def exported_plays(parsed: DataFrame) -> DataFrame:
     """One play per record with a track name, shaped by ``as_plays``.
 
     ``record_index`` is the record's place in its file. ``play_seq`` orders the plays by file and
     then by place. A time that is not valid becomes null.
     """
-    records = parsed.select(
-        "file_id", "listener_id", F.posexplode("records").alias("record_index", "record")
-    ).select("file_id", "record_index", "listener_id", "record.*")
+    source_file = F.col("file_name").alias("source_file")
+    records = parsed.select("*", F.posexplode("records").alias("record_index", "record"))
+    records = records.select("file_id", "record_index", "listener_id", source_file, "record.*")
     typed = records.withColumns(
         {
             "ts": parse_export_timestamp(F.col("ts")),

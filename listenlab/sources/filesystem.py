@@ -34,17 +34,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a folder rather than a file."""
+    fs, hadoop_path = _resolve(spark, path)
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files in and below a folder."""
     fs, hadoop_path = _resolve(spark, folder)
     return fs.getContentSummary(hadoop_path).getFileCount()
 
 
+def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's visible files of no bytes, which Spark's readers pass over."""
+    fs, hadoop_path = _resolve(spark, folder)
+    empty = (entry for entry in fs.listStatus(hadoop_path) if not entry.getLen() and entry.isFile())
+    names = (entry.getPath().getName() for entry in empty)
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file, and the folders above it. An existing file is an error."""
-    fs, hadoop_path = _resolve(spark, path)
+    """Create a small text file, which appears whole or not at all. An existing one is an error."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    fs, hadoop_path = _resolve(spark, draft)
     with closing(fs.create(hadoop_path, False)) as stream:
         stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, which must be free."""
+    fs, target = _resolve(spark, path)
+    if fs.exists(target) or not fs.rename(_resolve(spark, draft)[1], target):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -70,8 +93,9 @@ def change_stamp(spark: SparkSession, path: str) -> str:
 
 
 @functools.cache
-def _local_shared_folder() -> str:
-    return tempfile.mkdtemp(prefix="listenlab-")
+def _local_shared_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="listenlab-", ignore_cleanup_errors=True)
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -84,7 +108,7 @@ def application_folder(spark: SparkSession) -> str:
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        shared = _local_shared_folder()
+        shared = _local_shared_folder().name
     return f"{shared.rstrip('/')}/listenlab/{context.applicationId}"
 
 

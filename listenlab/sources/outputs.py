@@ -6,18 +6,22 @@ Each write goes to a new subfolder of its output and counts once it is marked co
 
 Readers take the newest complete version. So a rerun replaces an output in one step, a failed run
 leaves it as it was, and a job may read the output it is about to replace. Nothing is deleted.
+
+The marker holds the version's notes as JSON, such as the state of the inputs it was made from.
 """
 
+import json
 import logging
 import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlab.functions.literals import quoted
 from listenlab.sources import filesystem
 from listenlab.sources.csv_files import read_csv, write_csv
 
@@ -25,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 VERSION = "version"
 _MARKER = "_COMPLETE"
+# The note of a version that only adds rows, which names the last version that was whole.
+_ADDS_TO = "adds_to"
 
 
 @dataclass(frozen=True)
@@ -57,14 +63,33 @@ class Output:
         """The folder of the newest complete version."""
         return self.latest_version()[1]
 
+    def notes(self, number: int | None = None) -> dict[str, Any]:
+        """The notes of a version, by default the newest. One that does not exist has none."""
+        versions = self.versions()
+        folder = versions.get(max(versions, default=0) if number is None else number)
+        written = folder and filesystem.read_text(self.spark, f"{folder}/{_MARKER}")
+        return json.loads(written or "{}")
+
+    def add_notes(self, **notes: Any) -> None:
+        """Publish a version that consists of notes alone."""
+        with self.new_version(**notes):
+            pass
+
+    def parts(self) -> list[str]:
+        """The folders of the newest version and of those that it adds to."""
+        first = self.notes().get(_ADDS_TO)
+        if first is None:
+            return [self.latest()]
+        return [folder for number, folder in self.versions().items() if number >= first]
+
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[str]:
+    def new_version(self, number: int | None = None, **notes: Any) -> Iterator[str]:
         """Give a folder to write to, and mark it complete if the block ends without an error."""
         if number is None:
             number = max(self.versions(), default=-1) + 1
         folder = f"{self.path}/{VERSION}={number:010d}-{time.time_ns()}"
         yield folder
-        filesystem.write_text(self.spark, f"{folder}/{_MARKER}")
+        filesystem.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(notes))
         logger.info("published %s", folder)
 
 
@@ -87,21 +112,29 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """The newest version of a Parquet output."""
-        return self.spark.read.parquet(self.output(name).latest())
+        return self.spark.read.parquet(*self.output(name).parts())
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace an output with ``rows`` as Parquet and return them as stored."""
         with self.output(name).new_version() as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        return stored.select(*map(quoted, rows.columns))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a published Parquet output in one step, without copying those it has."""
+        output = self.output(name)
+        whole = output.notes().get(_ADDS_TO, output.latest_version()[0])
+        with output.new_version(**{_ADDS_TO: whole}) as folder:
+            rows.write.parquet(folder)
 
     def publish_csv(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
     ) -> DataFrame:
         """Replace an output with ``rows`` as CSV and return them as stored."""
-        with self.output(name).new_version() as folder:
+        with self.output(name).new_version(**notes) as folder:
             write_csv(rows, folder, partition_by)
-        return read_csv(self.spark, folder, rows.schema).select(*rows.columns)
+        return read_csv(self.spark, folder, rows.schema).select(*map(quoted, rows.columns))
 
     def report(self, name: str, rows: DataFrame) -> int:
         """Set aside rows that need attention as an output. Log and return how many there are."""

@@ -1,5 +1,7 @@
 """Logged answers of the music service, parsed into the shape of the tables that they update."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ _BODY_SCHEMAS = {
 }
 
 
-def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
+def parse_responses(responses: DataFrame, endpoint: str, keep_body: bool = False) -> DataFrame:
     """The successful answers of one endpoint, each with its parsed ``document``.
 
-    The document is null unless the body is one complete JSON object. Only then is ``body`` kept.
+    The document is null unless the body is one complete JSON object. Only then is ``body`` kept,
+    unless it is asked for.
     """
     answered = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == STATUS_OK))
     document = parse_document("body", _BODY_SCHEMAS[endpoint])
     parsed = answered.withColumn("document", evaluated_once(document))
+    if keep_body:
+        return parsed
     return parsed.withColumn("body", F.when(F.col("document").isNull(), F.col("body")))
 
 
@@ -60,13 +65,14 @@ def ranked_hits(searches: DataFrame) -> DataFrame:
     )
 
 
-def feature_versions(parsed: DataFrame) -> DataFrame:
+def feature_versions(parsed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row of ``audio_features`` per answer that holds a record, be it a null one."""
     return parsed.where(F.size("document.audio_features") > 0).select(
         F.col("lookup_key").alias("track_uri"),
         F.get("document.audio_features", 0).alias("audio_features"),
         "fetched_at",
         "response_id",
+        *also,
     )
 
 

@@ -33,33 +33,64 @@ def as_plays(records: DataFrame) -> DataFrame:
     )
 
 
+def as_history(plays: DataFrame) -> DataFrame:
+    """The reverse of ``as_plays``."""
+    long_names = {short: long for long, short in _SHORT_NAMES.items()}
+    return plays.drop("year", "track_artist", "track_uri").withColumnsRenamed(long_names)
+
+
+def file_format(path: str) -> dict[str, str]:
+    """The options with which the table at a path is read, at once or as a stream."""
+    if path.endswith(".json"):
+        return {"format": "json", "timeZone": "UTC", "mode": "FAILFAST"}
+    return {"format": "parquet"}
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder with the tables of ``schemas.TABLES``, each as one file or a folder of files.
 
     A table is Parquet at ``<name>.parquet``, or else JSON lines at ``<name>.json``. Once a job has
-    published a version of it into the same folder, as the upserts can, that version is read.
+    published a version of it into the same folder or into ``updates_dir``, that version is read.
     """
 
     spark: SparkSession
     data_dir: str
+    updates_dir: str | None = None
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        published = Output(self.spark, f"{self.data_dir}/{name}")
-        if published.exists():
-            return published.latest()
-        for path in (f"{published.path}.parquet", f"{published.path}.json"):
+    def _find(self, name: str) -> list[str]:
+        for folder in filter(None, (self.updates_dir, self.data_dir)):
+            if (published := Output(self.spark, f"{folder}/{name}")).exists():
+                return published.parts()
+        for path in (f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{name}.json"):
             if filesystem.exists(self.spark, path):
-                return path
+                return [path]
+        return []
+
+    def has(self, name: str) -> bool:
+        """Whether a table is there."""
+        return bool(self._find(name))
+
+    def paths(self, name: str) -> list[str]:
+        """Where a table lies: in one place, and then in one more for each addition to it."""
+        if paths := self._find(name):
+            return paths
         raise FileNotFoundError(f"{self.data_dir} has neither {name}.parquet nor {name}.json")
 
+    def stamps(self, *names: str) -> dict[str, str | None]:
+        """For each of some tables or subfolders, text that changes whenever it does."""
+
+        def stamp(name: str) -> str | None:
+            path = (self._find(name) or [f"{self.data_dir}/{name}"])[-1]
+            is_there = filesystem.exists(self.spark, path)
+            return filesystem.change_stamp(self.spark, path) if is_there else None
+
+        return {name: stamp(name) for name in names}
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table, with its declared schema or with a wider one that the caller gives."""
-        path, reader = self.path(name), self.spark.read.schema(schema or schemas.TABLES[name])
-        if path.endswith(".json"):
-            return reader.option("timeZone", "UTC").json(path, mode="FAILFAST")
-        return reader.parquet(path)
+        paths, reader = self.paths(name), self.spark.read.schema(schema or schemas.TABLES[name])
+        return reader.load(paths, **file_format(paths[0]))
 
     def plays(self) -> DataFrame:
         """The play history, shaped by ``as_plays``."""

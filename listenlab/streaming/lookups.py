@@ -11,6 +11,7 @@ from listenlab.operators.joins import key_filter
 from listenlab.operators.plays import named
 from listenlab.session import cached
 from listenlab.sources import responses
+from listenlab.sources.filesystem import materialize
 from listenlab.sources.incremental import AppendTable, KeyedTable
 from listenlab.sources.outputs import Workspace
 from listenlab.streaming.jobs import StreamJob, first_arrivals
@@ -38,14 +39,16 @@ def new_lookups(
         for endpoint, (key, _) in endpoints.items()
     ]
     fresh = first_arrivals(named(plays).select(F.inline(F.array(*asked))).dropna())
-    stored = reduce(
-        DataFrame.union,
-        [keys.select(F.lit(endpoint), "*") for endpoint, (_, keys) in endpoints.items()],
-    ).toDF(*fresh.columns)
     queue = AppendTable(workspace.output("lookup_queue"), fresh.schema)
 
     def enqueue(batch: DataFrame, number: int) -> None:
-        queue.write(batch.join(stored, batch.columns, "left_anti"), number)
+        batch = materialize(batch, workspace.spark)
+        wanted = key_filter(batch.select("lookup_key"))
+        stored = (
+            wanted(keys.toDF("lookup_key")).withColumn("endpoint", F.lit(endpoint))
+            for endpoint, (_, keys) in endpoints.items()
+        )
+        queue.write(batch.join(reduce(DataFrame.union, stored), batch.columns, "left_anti"), number)
 
     return StreamJob(fresh, queue, enqueue)
 

@@ -6,6 +6,7 @@ in one step, and the server looks for the newest at the start of each batch.
 
 import functools
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,16 @@ _ANSWERS = """
 
 
 def answer_playlist_requests(
-    requests: DataFrame, candidates: DataFrame, model: Output, workspace: Workspace
+    requests: DataFrame,
+    candidates: DataFrame,
+    model: Output,
+    workspace: Workspace,
+    choose_version: Callable[[], tuple[int, str]] | None = None,
 ) -> StreamJob:
     """Append the playlist of each new request, chosen by the newest version of ``model``.
 
-    The candidates are scored once per version of the model, not once per batch.
+    The candidates are scored once per version of the model, not once per batch. Pass
+    ``choose_version`` to decide on the number and the folder of the version for each batch.
     """
     answers = AppendTable(workspace.output("playlist_answers"), StructType.fromDDL(_ANSWERS))
 
@@ -46,7 +52,7 @@ def answer_playlist_requests(
         return workspace.publish("liked_tracks", playlists.liked(scores))
 
     def answer(batch: DataFrame, number: int) -> None:
-        version, folder = model.latest_version()
+        version, folder = (choose_version or model.latest_version)()
         songs = playlists.answer_requests(materialize(batch, model.spark), liked_by(folder))
         answers.write(songs.withColumn("model_version", F.lit(version)), number)
 

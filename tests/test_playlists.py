@@ -126,3 +126,16 @@ def test_reissues_fill_a_list_unless_their_title_was_heard(spark):
     found = discovery.best_unheard(plays_frame(spark, history), genres, scores, num_songs=2)
     expected = {1: ["other"], 2: ["r000", "r001"], 3: ["r003", "r004"]}
     assert ordered_lists(records(found), "listener_id", "uri") == expected
+
+
+def test_picks_are_judged_by_replays_without_a_skip(spark):
+    listens = [(1, "best", None), (1, "best", False), (1, "good", False), (1, "good", True)]
+    listens += [(1, uri, False) for uri in ("tied", "poor", "unscored") for _ in range(2)]
+    listens.append((2, "poor", True))
+    plays = [play("a", uri=uri, listener=n, skipped=skipped) for n, uri, skipped in listens]
+    reactions = playlists.reactions_to(plays_frame(spark, plays))
+    scores = [("best", 0.9, 1), ("good", 0.6, 1), ("tied", 0.6, 1), ("poor", 0.5, 0)]
+    scores = frame(spark, "uri string, score double, prediction int", scores)
+    judged = playlists.with_hit_rates(playlists.judge_picks(reactions, scores, 2))
+    expected = [(1, 4, 3, 2, 1, 1 / 2, 1 / 3, 3 / 4), (2, 1, 0, 0, 0, None, None, 0.0)]
+    assert sorted(tuples(judged)) == expected

@@ -14,6 +14,7 @@ from listenlab.sources.incremental import AppendTable, KeyedTable
 from listenlab.sources.outputs import Workspace
 from listenlab.sources.tables import Tables
 from tests.support import assert_rows, frame, table, tuples, utc
+from tests.worked_tables import add_rows, deliver
 
 AWKWARD_TEXTS = [
     None,
@@ -201,3 +202,47 @@ def test_a_rerun_of_the_yearly_archive_doubles_nothing(spark, tmp_path, workspac
     years = Path(workspace.output("history_by_year").latest()).glob("year=*")
     assert sorted(year.name for year in years) == ["year=2023", "year=2024"]
     assert tuples(workspace.read("plays_without_year"), "track_name") == [("b",)]
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_loading_and_auditing_agree_on_each_file(spark, tmp_path, workspace, in_folder):
+    # Made-up deliveries, some of them broken on purpose.
+    good = export(("a", None))
+    files = {
+        "List 100% Audio.json": (good, "ok"),
+        "My List Audio.json": (good, "skipped"),
+        "List_Audio_empty.json": ("", "unreadable"),
+        "List_Audio_forged.json": (good + '],"closed":true} trailing junk', "unreadable"),
+        "List_Audio_reopened.json": (good + '],"values":[' + good, "unreadable"),
+    }
+    for number, (name, (content, _)) in enumerate(files.items()):
+        if in_folder:
+            deliver(tmp_path, f"file{number}_listener1_{name}", content)
+        else:
+            add_rows(spark, tmp_path, "export_files", [(number, 1, name, None, content)])
+
+    options = {"output_dir": workspace.root, "pattern": "List*Audio*.json"}
+    assert tuples(history.load_history(spark, str(tmp_path), **options), "file_id") == [(0,)]
+    assert_rows(workspace.read("unreadable_files").select("file_id"), [(2,), (3,), (4,)])
+    assert_rows(workspace.read("files_without_uri"), [(0, 1, "List 100% Audio.json")])
+    audit = history.audit_export_files(spark, str(tmp_path), **options)
+    statuses = [status for _, status in files.values()]
+    assert_rows(audit.select("file_id", "status"), enumerate(statuses))
+
+
+def test_appended_rows_belong_to_an_output_until_it_is_replaced(spark, workspace):
+    workspace.publish("numbers", spark.range(9))
+    workspace.publish("numbers", spark.range(1))
+    for number in (1, 2):
+        workspace.append("numbers", spark.range(number, number + 1))
+    assert_rows(workspace.read("numbers"), [(0,), (1,), (2,)])
+    assert_rows(workspace.publish("numbers", spark.range(1)), tuples(workspace.read("numbers")))
+
+
+def test_only_a_scratch_table_can_be_discarded(spark, workspace):
+    first = filesystem.materialize(spark.range(1))
+    file = first.inputFiles()[0]
+    assert_rows(filesystem.supersede(first, first.selectExpr("id + 1 AS id")), [(1,)])
+    assert not filesystem.exists(spark, file)
+    with pytest.raises(KeyError):
+        filesystem.discard(workspace.publish("numbers", spark.range(1)))

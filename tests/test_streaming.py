@@ -7,6 +7,7 @@ import json
 import random
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from listenlab import schemas
 from listenlab.operators import popularity, profiles
 from listenlab.operators.plays import named
 from listenlab.plans import streams, streams_sql
+from listenlab.plans.labels import play_counts
 from listenlab.sources import exports
 from listenlab.sources.incremental import AppendTable
 from listenlab.sources.tables import as_plays
@@ -276,10 +278,35 @@ def test_replaying_into_the_same_folder_doubles_nothing(spark, data_dir, workspa
     assert_matches_sql(counts, data_dir, streams_sql.TRACK_COUNTS)
 
 
-def test_a_table_of_several_files_is_streamed_in_place_as_it_grows(spark, tmp_path, workspace):
-    files = table(spark, "play_history", numbered([play("a")] * 4)).repartition(2)
-    for total in (4, 8):
-        files.write.mode("append").parquet(str(tmp_path / "play_history.parquet"))
-        counts = streams.stream_track_counts(spark, str(tmp_path), output_dir=workspace.root)
-        assert tuples(counts, "track_listen_count") == [(total,)]
-    assert not workspace.output("replay/play_history").exists()
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_folder_is_streamed_in_place_from_its_first_file(spark, tmp_path, workspace, file_format):
+    def add_file_and_count(rows):
+        writer = table(spark, "play_history", rows).coalesce(1).write.format(file_format)
+        writer.save(str(tmp_path / f"play_history.{file_format}"), mode="append")
+        return streams.stream_track_counts(spark, str(tmp_path), output_dir=workspace.root)
+
+    columns = ["track_artist", "track_listen_count", "first_seq"]
+    for rows in LATER_HALF_FIRST:
+        counts = add_file_and_count(rows).select(*columns)
+        assert_rows(counts, tuples(play_counts(spark, str(tmp_path)), *columns))
+    assert not (tmp_path / "out" / "replay").exists()
+
+
+def test_a_single_file_that_was_rewritten_is_refused(spark, tmp_path, workspace):
+    def write_file_and_count(rows):
+        stored = table(spark, "play_history", rows).toArrow()
+        pq.write_table(stored, tmp_path / "play_history.parquet")
+        streams.stream_track_counts(spark, str(tmp_path), output_dir=workspace.root, batches=1)
+
+    write_file_and_count(HISTORY[:10])
+    with pytest.raises(ValueError, match="play_history was rewritten"):
+        write_file_and_count(HISTORY)
+
+
+def test_a_file_of_no_bytes_is_rejected_once_by_the_stream(spark, tmp_path, workspace):
+    (tmp_path / "exports").mkdir()
+    for name, content in [("Audio_empty.json", ""), ("Audio_none.json", "[]")]:
+        (tmp_path / "exports" / name).write_text(content)
+        streams.stream_export_ingest(spark, str(tmp_path), output_dir=workspace.root)
+        rejects = AppendTable.open(workspace.output("rejected_files")).read()
+        assert tuples(rejects, "file_name") == [("Audio_empty.json",)]
