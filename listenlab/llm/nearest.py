@@ -89,9 +89,8 @@ def top_inner_products(
     about ``queries_per_task`` queries with ``rows_per_task`` rows at most.
 
     Rows whose id, vector or any component is null take no part. Of rows that share an id, the one
-    with the greatest vector counts. Short vectors are filled up with zeros. Vectors so long that
-    a score might not fit 64 bits are an error. Other columns are ignored, and an empty table
-    gives no rows.
+    with the greatest vector counts. Short vectors are filled up with zeros. A score that does not
+    fit 64 bits is an error. Other columns are ignored, and an empty table gives no rows.
     """
     require_at_least("k", k, 1)
     queries, data = _usable(queries), _usable(data)
@@ -144,8 +143,6 @@ def _choose_space(queries: DataFrame, data: DataFrame) -> _Space:
     _, query_width, query_length = queries.agg(*extent).first()
     count, data_width, data_length = data.agg(*extent).first()
     highest_score = query_length * data_length * (1 + _SLACK)
-    if highest_score >= 2**63:
-        raise ValueError("the vectors are too long for their inner products to fit 64 bits")
     dimensions, radius = max(query_width, data_width), max(data_length, 1)
     drawn = data.orderBy(F.xxhash64("vec_id")).limit(min(MAX_PIVOTS, math.isqrt(count))).toArrow()
     pivots = np.unique(_lift(_matrix(drawn["vector"], dimensions), radius), axis=0)
@@ -259,7 +256,10 @@ def _local_search(space: _Space, bounds: np.ndarray, k: int) -> Callable:
             query_ids, near_ids = step["vec_id"].to_numpy(), ids[needed]
             probes = _matrix(step["vector"], space.dimensions).astype(number_type)
             scores = (probes @ vectors[needed].T).astype(np.int64)
-            scores[query_ids[:, None] == near_ids] = _NO_SCORE
+            is_own = query_ids[:, None] == near_ids
+            if not space.floats_suffice:
+                _refuse_overflow((probes.astype(float) @ vectors[needed].T)[~is_own])
+            scores[is_own] = _NO_SCORE
             rows, columns = np.nonzero(_is_among_best(scores, k) & (scores != _NO_SCORE))
             found.append(np.stack([query_ids[rows], near_ids[columns], scores[rows, columns]]))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
@@ -267,6 +267,11 @@ def _local_search(space: _Space, bounds: np.ndarray, k: int) -> Callable:
     return search
 
 
+def _refuse_overflow(rough_scores: np.ndarray) -> None:
+    if (np.abs(rough_scores) * (1 + _SLACK) >= 2**63).any():
+        raise ValueError("the vectors are too long for their inner products to fit 64 bits")
+
+
 def _is_among_best(scores: np.ndarray, k: int) -> np.ndarray:
     """Mark the ``k`` highest scores of each row, and of tied ones the first."""
     if scores.shape[1] <= k:

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from listenlab.llm import nearest
 from tests.llm.support import with_clashing_columns
@@ -55,10 +56,10 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_rows(nearest.top_inner_products(vectors(spark, []), rows), [])
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_scores_that_overflow_are_refused(spark):
     rows = vectors(spark, [(0, [2**40]), (1, [2**40])])
-    with pytest.raises(ValueError, match="64 bits"):
-        nearest.top_inner_products(rows, rows)
+    with pytest.raises(PythonException, match="64 bits"):
+        nearest.top_inner_products(rows, rows).collect()
 
 
 def test_quantizing_rounds_down_and_leaves_out_broken_embeddings(spark):
