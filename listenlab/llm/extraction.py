@@ -62,8 +62,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     hosted = pages.select(_host().alias("host"), _html()).where(F.col("host").isNotNull())
     wrappers = hosted.mapInArrow(align_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), _SALTS)], ["host"]):
-        together = wrappers.repartition(*keys).sortWithinPartitions("host")
+    for salts in (_SALTS, 1):
+        salted = wrappers.withColumn("salt", F.spark_partition_id() % salts)
+        together = salted.repartition("host", "salt").drop("salt").sortWithinPartitions("host")
         wrappers = together.mapInArrow(align_wrappers, _WRAPPERS)
     return materialize(wrappers)
 
