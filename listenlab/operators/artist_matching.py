@@ -52,10 +52,8 @@ def _typo_keys(spelling: str) -> Column:
 def _with_match_keys(names: DataFrame, name: str, lead_artist: Column) -> DataFrame:
     """One row per name, ``method`` and ``key`` under which the name can meet another."""
     spelled = names.withColumn("folded", _folded(name)).withColumn("spelling", _spelling("folded"))
-    keys = F.array(
-        F.array(F.xxhash64("spelling")), F.array(F.xxhash64(lead_artist)), _typo_keys("spelling")
-    )
-    spelled = spelled.dropna(subset="spelling")
+    keys = F.array(F.array(F.xxhash64("spelling")), F.array(F.xxhash64("lead")), _typo_keys("lead"))
+    spelled = spelled.dropna(subset="spelling").withColumn("lead", lead_artist)
     by_method = spelled.select("*", F.posexplode(keys).alias("method", "keys"))
     return by_method.select(*names.columns, "method", F.explode("keys").alias("key"))
 

@@ -15,6 +15,7 @@ from listenlab.sources import responses
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.incremental import KeyedTable
 from listenlab.sources.outputs import Workspace
+from listenlab.sources.tables import as_plays
 
 # For each lookup table, the endpoint whose answers update it and how they are merged.
 _UPDATES = {
@@ -135,3 +136,10 @@ def match_artists_loosely(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a genre for played artists whose names equal no searched name exactly."""
     inputs = Inputs(spark, data_dir)
     return artist_matching.match_unsearched_artists(inputs.plays(), inputs.read("artist_hits"))
+
+
+def match_imported_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the known artist and the genre behind the hand-typed names of imported plays."""
+    inputs = Inputs(spark, data_dir)
+    imported = inputs.read("imported_plays").withColumn("uri", F.lit(None).cast("string"))
+    return artist_matching.match_unsearched_artists(as_plays(imported), inputs.read("artist_hits"))

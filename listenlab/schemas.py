@@ -35,6 +35,9 @@ _ITEM_FIELDS = """
 TABLES = {
     "play_history": f"""
         play_seq bigint, listener_id bigint, source_file string, ts timestamp, {_PLAY_FIELDS}""",
+    "imported_plays": """
+        import_seq bigint, listener_id bigint, ts timestamp, master_metadata_track_name string,
+        master_metadata_album_artist_name string""",
     "export_files": """
         file_id bigint, listener_id bigint, file_name string, delivered_at timestamp,
         content string""",

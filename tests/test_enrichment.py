@@ -2,9 +2,9 @@ import math
 from unicodedata import normalize
 
 from listenlab.operators import artist_matching, enrichment
-from listenlab.plans import charts
+from listenlab.plans import charts, lookups
 from listenlab.plans import enrichment as jobs
-from tests.support import assert_rows, frame, play, plays_frame, table, tuples
+from tests.support import assert_rows, frame, play, plays_frame, run_sql, table, tuples
 
 
 def hits(spark, *rows):
@@ -103,3 +103,16 @@ def test_loose_matching_tolerates_spelling_but_not_other_artists(spark):
         artist_matching.match_unsearched_artists(plays, known),
         [(name, 1, *match) for name, match in expected.items()],
     )
+
+
+def test_imported_names_mostly_match_an_artist_who_has_the_played_title(spark, data_dir):
+    names = "master_metadata_track_name, master_metadata_album_artist_name"
+    known = set(run_sql(data_dir, f"SELECT {names} FROM play_history")[1])
+    titles = {title for title, _ in known}
+    matches = lookups.match_imported_artists(spark, data_dir)
+    matches = dict(tuples(matches, "artist_name", "matched_name"))
+    _, imported = run_sql(data_dir, f"SELECT {names} FROM imported_plays")
+    guesses = [(title, matches[name]) for title, name in imported if name in matches]
+    made = [guess for guess in guesses if guess[1] is not None and guess[0] in titles]
+    assert len(made) > 0.5 * len(guesses)
+    assert sum(guess in known for guess in made) > 0.9 * len(made)
