@@ -172,7 +172,7 @@ class _Tokens:
 
 
 class _WordBucket:
-    """Words in the order of their ``hashes``. A word's id is made of its place and its bucket.
+    """Words by falling count. An id is made of place and bucket, so frequent ones pack tightly.
 
     ``first_tables`` are the numbers of dishes in a word's restaurant and of restaurants that serve
     it. Per sample, ``further_tables`` are the tables beyond one per dish in these two senses, and
@@ -240,8 +240,10 @@ class _Steps:
     def merge_words(self, bucket: int, counted: pa.Table) -> pa.Table:
         hashes, counts = unpack(counted, 2)
         hashes, places = np.unique(hashes, return_inverse=True)
+        counts = sums(places, counts, len(hashes))
+        order = np.argsort(-counts, kind="stable")
         no_tables = np.zeros((2 + 3 * self.sampling.samples, len(hashes)), np.int64)
-        return pack(bucket, bucket, hashes, sums(places, counts, len(hashes)), *no_tables)
+        return pack(bucket, bucket, hashes[order], counts[order], *no_tables)
 
     def _ids(self, bucket: int, places: np.ndarray) -> np.ndarray:
         return np.where(places < 0, -1, places.astype(np.int64) * self.buckets + bucket)
