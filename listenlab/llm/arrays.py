@@ -7,16 +7,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# So many values at a time stay in the processor's cache over several operations.
+_CACHED_VALUES = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the output function of SplitMix64."""
-    mixed = values.astype(np.uint64)
-    mixed += 0x9E3779B97F4A7C15
-    mixed ^= mixed >> 30
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
+    mixed = values.astype(np.uint64, order="C")
+    for start in range(0, mixed.size, _CACHED_VALUES):
+        part = mixed.reshape(-1)[start : start + _CACHED_VALUES]
+        part += 0x9E3779B97F4A7C15
+        part ^= part >> 30
+        part *= 0xBF58476D1CE4E5B9
+        part ^= part >> 27
+        part *= 0x94D049BB133111EB
+        part ^= part >> 31
     return mixed
 
 
@@ -42,6 +47,21 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def factorize(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative numbers in order, and the place of each among them.
+
+    Sorting numbers with their positions in the spare bits is far faster than an indirect sort.
+    """
+    bits = len(codes).bit_length()
+    if int(codes.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(codes, return_inverse=True)
+    tagged = np.sort(codes << bits | np.arange(len(codes)))
+    first, places = run_starts(tagged >> bits), np.empty(len(codes), np.int32)
+    sizes = np.diff(first, append=len(codes))
+    places[tagged & (1 << bits) - 1] = np.repeat(np.arange(len(first), dtype=np.int32), sizes)
+    return tagged[first] >> bits, places
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in any of the half-open ranges, which may overlap."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -50,7 +70,15 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The place of each key among some distinct ones, or -1."""
-    return pc.index_in(keys, pa.array(among)).fill_null(-1).to_numpy()
+    return pc.index_in(keys, pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def find_sorted(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """``find``, but faster if both sides consist of long sorted runs."""
+    order = np.append(np.argsort(among, kind="stable"), -1)
+    in_order = among[order[:-1]]
+    places = np.searchsorted(in_order, keys)
+    return np.where(np.append(in_order, 0)[places] == keys, order[places], -1)
 
 
 def sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

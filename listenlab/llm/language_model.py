@@ -5,9 +5,9 @@ The model is that of Teh, "A Hierarchical Bayesian Language Model based on Pitma
 sends one customer to the root restaurant, which all contexts share, and whose own tables are served
 uniformly from the vocabulary and one unknown word.
 
-The seating is sampled by blocked Gibbs sweeps. A sweep first draws how readily each restaurant opens
-a table, and the root's share of each word. Given these, all dishes are independent, so they are
-reseated in parallel, however a restaurant is spread over tasks.
+The seating is sampled by blocked Gibbs sweeps. A sweep first draws how readily each restaurant
+opens a table, and the root's share of each word. Given these, all dishes are independent, so they
+are reseated in parallel, however a restaurant is spread over tasks.
 
 No table of the model reaches a single machine. Words and bigrams are kept in hashed buckets, and
 a shard of documents asks them once for each of its distinct ones, so frequent words cause no skew.
@@ -23,13 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlab.llm.arrays import find, mix, run_starts, sums
+from listenlab.llm.arrays import factorize, find, find_sorted, mix, run_starts, sums
 from listenlab.llm.corpus import in_shards
 from listenlab.llm.packets import SCHEMA, pack, per_group, sources, unpack, unpack_answers
 from listenlab.llm.seating import draw_tables
 from listenlab.llm.words import Words
 from listenlab.session import short_lived_shuffles
-from listenlab.sources.filesystem import discard, materialize, supersede
+from listenlab.sources.filesystem import materialize, supersede
 from listenlab.validation import require_at_least
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -37,6 +37,7 @@ _END = 0
 # A bucket stores the bigrams that occur once apart from the others, under these sources.
 _SINGLE, _SHARED = 0, 1
 _BASE_SMOOTHING = 0.1
+_PRIME_ID_LIMIT = 3_037_000_493
 
 
 @dataclass(frozen=True)
@@ -159,16 +160,16 @@ class _Tokens:
         self.bounds = words.bounds + np.arange(len(words.bounds))
         self.distinct, self.counts = np.unique(self.hashes, return_counts=True)
 
-    def bigrams(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """A code for each token's bigram, and the distinct codes with their counts and words.
+    def bigrams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct bigrams in the order of their words' ``ids``, and each token's place there.
 
-        The words are places in ``distinct``. The codes are in the order of the words' ``ids``.
+        The two words of a bigram are given as places in ``distinct``.
         """
         by_id = np.argsort(ids, kind="stable")
-        ranks = find(self.hashes, self.distinct[by_id]).astype(np.int64)
-        codes = np.roll(ranks, 1) * len(ids) + ranks
-        distinct, counts = np.unique(codes, return_counts=True)
-        return codes, distinct, counts, by_id[np.stack(np.divmod(distinct, len(ids)))]
+        ranks = find(self.hashes, self.distinct[by_id])
+        codes, places = factorize(np.roll(ranks, 1) * len(ids) + ranks)
+        contexts = codes // len(ids)
+        return by_id[np.stack([contexts, codes - contexts * len(ids)])], places
 
 
 class _WordBucket:
@@ -195,11 +196,18 @@ def _seating(first_tables: np.ndarray, further_tables: np.ndarray) -> np.ndarray
 
 
 def _bigram_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-    return mix(mix(contexts).view(np.int64) + dishes).view(np.int64)
+    """Keys in the order of the ids. With over three billion words they wrap around into hashes."""
+    return contexts * _PRIME_ID_LIMIT + dishes
+
+
+def _words_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in some bigrams, and the places of their contexts and dishes among them."""
+    ids, places = factorize(bigrams[:2].ravel())
+    return ids, places.reshape(2, -1)
 
 
 def _rows_or_zeros(columns: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.pad(columns, [(0, 0), (0, 1)])[:, places]
+    return np.pad(columns, [(0, 0), (0, 1)]).take(places, axis=1)
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -246,7 +254,12 @@ class _Steps:
         return pack(bucket, bucket, hashes[order], counts[order], *no_tables)
 
     def _ids(self, bucket: int, places: np.ndarray) -> np.ndarray:
-        return np.where(places < 0, -1, places.astype(np.int64) * self.buckets + bucket)
+        """The lowest ids go to unknown words, whose place is -1."""
+        return (places + 1) * self.buckets + bucket
+
+    def _addresses(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets and the places that ids stand for."""
+        return ids % self.buckets, ids // self.buckets - 1
 
     def tell_ids(self, bucket: int, words: pa.Table, asked: pa.Table) -> pa.Table:
         places = find(unpack(asked, 2)[0], self._words(words).hashes)
@@ -255,18 +268,26 @@ class _Steps:
     def count_bigrams(self, shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _Tokens(docs)
         (ids,) = unpack_answers(answers, 1, tokens.distinct % self.buckets)
-        _, _, counts, pairs = tokens.bigrams(ids)
-        return pack(shard, _bigram_keys(*ids[pairs]) % self.buckets, *ids[pairs], counts)
+        pairs, places = tokens.bigrams(ids)
+        pairs = ids[pairs]
+        return pack(shard, self._bucket_of(*pairs), *pairs, np.bincount(places))
+
+    def _bucket_of(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+        return (mix(_bigram_keys(contexts, dishes)) >> 32) * self.buckets >> 32
 
     def merge_bigrams(self, bucket: int, counted: pa.Table) -> pa.Table:
         contexts, dishes, counts = unpack(counted, 3)
-        order = np.lexsort((dishes, contexts))
+        order = np.argsort(_bigram_keys(contexts, dishes))
         contexts, dishes = contexts[order], dishes[order]
         first = run_starts(contexts, dishes)
-        merged = np.zeros((3 + self.sampling.samples, len(first)), np.int64)
-        merged[:3] = contexts[first], dishes[first], np.add.reduceat(counts[order], first)
-        single, shared = merged[:, merged[2] == 1], merged[:, merged[2] > 1]
-        return pa.concat_tables([pack(_SINGLE, bucket, *single), pack(_SHARED, bucket, *shared)])
+        customers = np.add.reduceat(counts[order], first)
+
+        def packet(source: int, chosen: np.ndarray) -> pa.Table:
+            rows = first[chosen]
+            no_tables = np.zeros((self.sampling.samples, len(rows)), np.int8)
+            return pack(source, bucket, contexts[rows], dishes[rows], customers[chosen], *no_tables)
+
+        return pa.concat_tables([packet(_SINGLE, customers == 1), packet(_SHARED, customers > 1)])
 
     def tally_tables(
         self, sweep: int | None, batches: Iterator[pa.RecordBatch]
@@ -275,9 +296,9 @@ class _Steps:
         for bucket, packet in _one_by_one(batches):
             bigrams = self._bigrams(packet)
             tables = np.ones_like(bigrams[2]) if sweep is None else bigrams[3 + self._sample(sweep)]
-            ids, places = np.unique(bigrams[:2, tables > 0], return_inverse=True)
+            ids, places = _words_of(bigrams[:2].compress(tables > 0, axis=1))
             totals = (sums(role, tables[tables > 0], len(ids)) for role in places)
-            yield from pack(bucket, ids % self.buckets, ids // self.buckets, *totals).to_batches()
+            yield from pack(bucket, *self._addresses(ids), *totals).to_batches()
 
     @staticmethod
     def _add_up(tallies: pa.Table, size: int) -> list[np.ndarray]:
@@ -292,13 +313,13 @@ class _Steps:
 
     def ask_weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, packet in _one_by_one(batches):
-            ids = np.unique(self._bigrams(packet)[:2])
-            yield from pack(bucket, ids % self.buckets, ids // self.buckets).to_batches()
+            ids, _ = _words_of(self._bigrams(packet))
+            yield from pack(bucket, *self._addresses(ids)).to_batches()
 
     def draw_weights(
         self, sweep: int, totals: _Totals, bucket: int, stored: pa.Table, asked: pa.Table
     ) -> pa.Table:
-        """Draw how readily each word's restaurant opens a table, and the word's share of the root."""
+        """Draw how readily each word's restaurant opens a table, and its share of the root."""
         prior, random = self.sampling, self._random(sweep, 1, bucket)
         tables, customers, root_tables = self._words(stored).seating(self._sample(sweep - 1))
         readiness = prior.discount * random.gamma(prior.strength / prior.discount + tables)
@@ -310,7 +331,7 @@ class _Steps:
 
     def reseat(self, sweep: int, bucket: int, stored: pa.Table, weights: pa.Table) -> pa.Table:
         bigrams = self._bigrams(stored)
-        ids, (contexts, dishes) = np.unique(bigrams[:2], return_inverse=True)
+        ids, (contexts, dishes) = _words_of(bigrams)
         drawn = unpack_answers(weights, 2, ids % self.buckets)
         readiness, shares = drawn.astype(np.int32).view(np.float32).astype(float)
         new_table, random = readiness[contexts] * shares[dishes], self._random(sweep, 2, bucket)
@@ -352,7 +373,8 @@ class _Steps:
 
     def tell_bigrams(self, bucket: int, stored: pa.Table, asked: pa.Table) -> pa.Table:
         bigrams = self._bigrams(stored)
-        places = find(_bigram_keys(*unpack(asked, 3)[:2]), _bigram_keys(*bigrams[:2]))
+        keys, wanted = _bigram_keys(*bigrams[:2]), _bigram_keys(*unpack(asked, 3)[:2])
+        places = find_sorted(wanted, keys)
         seated = np.stack([bigrams[2], bigrams[3:].sum(axis=0)])
         return pack(bucket, sources(asked), *_rows_or_zeros(seated, places))
 
@@ -369,8 +391,8 @@ class _Steps:
         of_words = answers.filter(answers["is_word"])
         of_words = unpack_answers(of_words, 4 + 3 * prior.samples, tokens.distinct % self.buckets)
         ids, counts = of_words[:2]
-        codes, distinct, _, (contexts, dishes) = tokens.bigrams(ids)
-        asked = _bigram_keys(ids[contexts], ids[dishes]) % self.buckets
+        (contexts, dishes), bigram_of_token = tokens.bigrams(ids)
+        asked = self._bucket_of(ids[contexts], ids[dishes])
         customers, further = unpack_answers(answers.filter(pc.invert(answers["is_word"])), 2, asked)
 
         mass = customers - prior.discount * ((customers > 0) + further / prior.samples)
@@ -385,17 +407,17 @@ class _Steps:
         scores = np.log10(mass / (prior.strength + counts[contexts]))
         base = np.log10((counts + _BASE_SMOOTHING) / (total + _BASE_SMOOTHING * (types + 1)))
 
-        bigram_of_token = find(codes, distinct)
+        word_of_token = dishes[bigram_of_token]
 
-        def per_text(of_bigrams: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(of_bigrams[bigram_of_token], tokens.bounds[:-1])
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, tokens.bounds[:-1])
 
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
                 "n_tokens": np.diff(tokens.bounds),
-                "n_known": per_text(np.sign(counts)[dishes]),
-                "base_score": per_text(base[dishes]),
-                "score": per_text(scores),
+                "n_known": per_text(np.sign(counts)[word_of_token]),
+                "base_score": per_text(base[word_of_token]),
+                "score": per_text(scores[bigram_of_token]),
             }
         )

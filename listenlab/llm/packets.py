@@ -19,16 +19,13 @@ SCHEMA = "target int, source int, size int, records binary"
 
 def pack(source: int, targets: np.ndarray | int, *columns: np.ndarray) -> pa.Table:
     """One row per target, with the records for it in their given order."""
-    targets = np.broadcast_to(targets, len(columns[0]))
-    order = _order_by(targets)
-    targets = targets[order]
-    # The same byte of all values goes together, where small or sorted numbers compress best.
-    planes = np.empty((len(columns), 8, len(order)), np.uint8)
-    for plane, column in zip(planes, columns, strict=True):
-        plane[:] = column[order].astype(np.int64, copy=False).view(np.uint8).reshape(-1, 8).T
+    order = _order_by(targets) if np.ndim(targets) else slice(None)
+    targets = np.broadcast_to(targets, len(columns[0]))[order]
+    planes = [_byte_planes(column[order]) for column in columns]
+    header, planes = bytes(map(len, planes)), np.concatenate(planes)
     starts, codec = run_starts(targets), pa.Codec("zstd")
     borders = np.append(starts, len(targets))
-    records = [codec.compress(planes[..., a:b].tobytes(), True) for a, b in pairwise(borders)]
+    records = [header + codec.compress(planes[:, a:b].ravel(), True) for a, b in pairwise(borders)]
     return pa.table(
         {
             "target": targets[starts].astype(np.int32),
@@ -43,12 +40,14 @@ def unpack(packets: pa.Table, width: int) -> np.ndarray:
     """The ``width`` columns of the records in some packets, in the order of their sources."""
     packets, codec = packets.sort_by("source"), pa.Codec("zstd")
     borders = offsets_of(packets["size"].to_numpy()).tolist()
-    values = np.zeros((width, borders[-1], 8), np.uint8)
-    planes = np.empty((width, 8, borders[-1]), np.uint8)
+    planes, used = np.zeros((width, 8, borders[-1]), np.uint8), np.zeros((width, 8), bool)
     for (a, b), records in zip(pairwise(borders), packets["records"].to_pylist(), strict=True):
-        plain = codec.decompress(records, width * 8 * (b - a))
-        planes[..., a:b] = np.frombuffer(plain, np.uint8).reshape(width, 8, -1)
-    for column, byte in np.argwhere(planes.any(axis=2)):
+        sent = np.arange(8) < np.frombuffer(records, np.uint8, width)[:, None]
+        plain = codec.decompress(records[width:], sum(records[:width]) * (b - a))
+        planes[sent, a:b] = np.frombuffer(plain, np.uint8).reshape(-1, b - a)
+        used |= sent
+    values = np.zeros((width, borders[-1], 8), np.uint8)
+    for column, byte in np.argwhere(used):
         values[column, :, byte] = planes[column, byte]
     return values.view(np.int64)[..., 0]
 
@@ -61,8 +60,9 @@ def sources(packets: pa.Table) -> np.ndarray:
 
 def unpack_answers(packets: pa.Table, width: int, asked: np.ndarray) -> np.ndarray:
     """One answer for each record that was packed for the targets ``asked``, in the same order."""
-    answers = np.empty((width, len(asked)), np.int64)
-    answers[:, _order_by(asked)] = unpack(packets, width)
+    answers, order = np.empty((width, len(asked)), np.int64), _order_by(asked)
+    for column, arrived in zip(answers, unpack(packets, width), strict=True):
+        column[order] = arrived
     return answers
 
 
@@ -81,6 +81,16 @@ def _grouped(rows: DataFrame) -> GroupedData:
     return rows.groupBy("shard" if "shard" in rows.columns else "target")
 
 
+def _byte_planes(column: np.ndarray) -> np.ndarray:
+    """The first byte of all values, then the second, and so on as far as any needs one.
+
+    In this order small or sorted numbers compress best.
+    """
+    values = column.astype(np.int64, copy=False).view(np.uint64)
+    needed = (int(values.max(initial=0)).bit_length() + 7) // 8
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T[:needed])
+
+
 def _order_by(targets: np.ndarray) -> np.ndarray:
     narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
     return np.argsort(narrow, kind="stable")
