@@ -8,8 +8,8 @@ page is still read sensibly.
 
 import functools
 import json
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#]*@)?([^/?#:\s]+)"
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_PER_TASK = 2_000
 _SALTS = 256
+_LEAVES = PROSE | {TEXT}
 
 _Block = tuple[tuple[Part, ...], str]
 
@@ -185,14 +186,17 @@ def _by_role(blocks: list[_Block], role: str) -> list[tuple[Part, list[_Block]]]
 
 
 def _without_declared_boilerplate(blocks: list[_Block]) -> list[_Block]:
-    """A form or a badly named box around the title and most of the text is only a frame."""
+    """A form or a badly named box around the article and most of the text is only a frame."""
     half = _weight(blocks) / 2
-    dropped = {
-        id(block)
-        for part, inside in _by_role(blocks, BOILERPLATE)
-        if part.tag in FURNITURE or not (_has_title(inside) and _weight(inside) > half)
-        for block in inside
-    }
+
+    def is_frame(part: Part, inside: list[_Block]) -> bool:
+        if part.tag in FURNITURE or _weight(inside) <= half:
+            return False
+        has_all_articles = 0 < len(_by_role(inside, ARTICLE)) == len(_by_role(blocks, ARTICLE))
+        return _has_title(inside) or has_all_articles and not _has_title(blocks)
+
+    declared = _by_role(blocks, BOILERPLATE)
+    dropped = {id(block) for part, own in declared if not is_frame(part, own) for block in own}
     return [block for block in blocks if id(block) not in dropped]
 
 
@@ -225,22 +229,31 @@ def _narrow_down(blocks: list[_Block]) -> list[_Block]:
             blocks = best
             if role == ARTICLE:
                 return blocks
-    depth = 1
-    while branch := _main_branch(blocks, depth):
-        blocks, depth = branch, depth + 1
-    return blocks
+    return _main_branch(blocks, depth=1)
 
 
-def _main_branch(blocks: list[_Block], depth: int) -> list[_Block] | None:
-    """The blocks below the one part at a depth that makes the others there look incidental."""
+def _main_branch(blocks: list[_Block], depth: int) -> list[_Block]:
+    """Go down into a box for as long as one makes all else beside it look incidental."""
     branches = {}
     for block in blocks:
         branches.setdefault(id(block[0][depth]), []).append(block)
-    parts = {key: inside[0][0][depth] for key, inside in branches.items()}
-    if not parts or any(part.tag in PROSE or part.tag == TEXT for part in parts.values()):
-        return None
-    weights = Counter({key: _weight(inside) for key, inside in branches.items()})
-    titled = [key for key, inside in branches.items() if _has_title(inside)]
-    key = max(titled or branches, key=weights.get)
-    share = 1 / 4 if titled and len(branches[key]) > 2 else 1 / 2
-    return branches[key] if weights[key] > share * weights.total() else None
+    kinds = [(inside[0][0][depth].tag, inside) for inside in branches.values()]
+    boxes, total = [inside for tag, inside in kinds if tag not in _LEAVES], _weight(blocks)
+
+    titled = max((box for box in boxes if box[1:] and _has_title(box)), key=_weight, default=[])
+    if _weight(titled) > total / (4 if len(titled) > 2 else 2):
+        return _main_branch(titled, depth + 1)
+
+    bulk = max(boxes, key=_weight, default=[])
+    prose = (block for tag, inside in kinds if tag in _LEAVES - HEADINGS for block in inside)
+    if _weight(bulk) <= total / 2 or not all(_is_constant(path[-1]) for path, _ in prose):
+        return blocks
+    before = takewhile(lambda block: block is not bulk[0], blocks)
+    lead = dropwhile(lambda block: not _opens_article(block, depth), before)
+    return [*lead, *_main_branch(bulk, depth + 1)]
+
+
+def _opens_article(block: _Block, depth: int) -> bool:
+    """Whether a block is a title, or a varying heading that stands beside the boxes at a depth."""
+    path, _ = block
+    return _has_title([block]) or path[depth].tag in HEADINGS and not _is_constant(path[-1])
