@@ -2,15 +2,15 @@
 
 import os
 import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from listenlab.llm.arrays import offsets_of, slices_by_size
 from listenlab.sources import filesystem
@@ -20,8 +20,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A sentence ends with its line, or with one of these.
 _SENTENCE_ENDS = (". ", "! ", "? ")
 _SENTENCE_END = re.compile("|".join(map(re.escape, ("\n", *_SENTENCE_ENDS))))
-_WHITE_SPACE_PROBE = " One two,  three.\nFour\t5 6\r\n\vend\f"
-_WORDS_PER_CALL = 200
+# A plain word is a run of Latin, Greek or Cyrillic letters that any of these signs may follow.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_SIGNS = '.,;:!?"#$%&*+-)]'
+_PROBE = " One twö,  ThRee.\nFour's\t5 6\r\n\vΟΔΟΣ\f" + " ".join(f"end{s}{s}" for s in _SIGNS)
 _BYTES_PER_STEP = 1 << 20
 
 
@@ -51,7 +53,7 @@ def tokenize(texts: Sequence[bytes], definition: str, end_id: int) -> TokenStrea
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_word if _ignores_white_space(tokenizer) else _encode_by_text
+    encode = _encode_by_word if _takes_words_apart(tokenizer) else _encode_by_text
     ids, bounds, sentence_ends = encode(texts, tokenizer)
     inner_ends = sentence_ends[~np.isin(sentence_ends, bounds)]
     return TokenStream(
@@ -65,10 +67,12 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are just those of its words, one after the other."""
-    by_word = [token for word in _WHITE_SPACE_PROBE.split() for token in _ids(tokenizer, word)]
-    return _ids(tokenizer, _WHITE_SPACE_PROBE) == by_word
+def _takes_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are just those of its words and their signs, one after the other."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(set(token) <= set(f"{_LETTERS}{_SIGNS}") or len(token.split()) != 1 for token in added):
+        return False
+    return _encode_by_word([_PROBE.encode()], tokenizer)[0].tolist() == _ids(tokenizer, _PROBE)
 
 
 def _encode_by_text(texts: Sequence[bytes], tokenizer: Tokenizer) -> tuple[np.ndarray, ...]:
@@ -111,10 +115,43 @@ def _sentences(text: bytes) -> list[str]:
 
 
 def _encode_words(words: pa.StringArray, tokenizer: Tokenizer) -> pa.ListArray:
-    """The ids of each word. A call takes many words, with an extra token between them."""
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    calls = batched((f"{word.as_py()}\n" for word in words), _WORDS_PER_CALL)
-    ids = np.concatenate([np.array(_ids(tokenizer, "".join(call)), np.uint32) for call in calls])
-    is_break = ids == tokenizer.token_to_id("\n")
-    offsets = np.append(0, np.flatnonzero(is_break) - np.arange(len(words)))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_break])
+    """The ids of each word.
+
+    Normalizing and splitting a word costs the tokenizer several times more than its model does.
+    So the letters of a plain word are spelled as these steps would, and go straight to the model.
+    """
+    spellings = _letter_spellings(tokenizer)
+    letters = "".join(map(chr, spellings))
+    rests = pc.utf8_ltrim(words, letters)
+    is_plain = pc.equal(pc.ascii_ltrim(rests, _SIGNS), "")
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _SIGNS), "").to_numpy(zero_copy_only=False)
+    stems = pa.array("\n".join(stems).translate(spellings).split("\n"), pa.string())
+
+    model = tokenizer.model
+    halves = [
+        _once_each(stems, lambda stem: [token.id for token in model.tokenize(stem)]),
+        _once_each(pc.if_else(is_plain, rests, words), lambda rest: _ids(tokenizer, rest)),
+    ]
+    in_turn = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+    return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each letter has become when it reaches the model, unless it splits a word."""
+    spellings = {}
+    for letter in _LETTERS if tokenizer.pre_tokenizer else ():
+        word = f"a{letter}a"
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        (piece, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(word)
+        if not others and piece[0] == piece[-1] == "a":
+            spellings[ord(letter)] = piece[1:-1]
+    return spellings
+
+
+def _once_each(texts: pa.StringArray, encode: Callable[[str], list[int]]) -> pa.ListArray:
+    coded = texts.dictionary_encode()
+    ids, ends = array("I"), array("i", [0])
+    for text in coded.dictionary.to_numpy(zero_copy_only=False):
+        ids.fromlist(encode(text))
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(coded.indices)
