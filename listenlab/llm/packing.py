@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +71,11 @@ def pack_documents(
     definition = read_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack_run(key: tuple[pa.Scalar, ...], run: pa.Table) -> pa.Table:
-        run = run.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        stream = tokenize(run["text"].to_pylist(), definition, end_id)
+        order = pc.sort_indices(run, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+        doc_ids, texts = run["doc_id"].to_numpy()[order], run["text"]
+        stream = tokenize(texts.to_numpy()[order].tolist(), definition, end_id)
         cuts = cheapest_cuts(*allowed_cuts(stream, packing), packing.length)
-        return _pieces(stream, cuts, run["doc_id"].to_numpy(), key[0].as_py() * _SEQUENCES_PER_RUN)
+        return _pieces(stream, cuts, doc_ids, key[0].as_py() * _SEQUENCES_PER_RUN)
 
     size = F.octet_length("text") + _ROW_BYTES
     runs = in_ordered_parts(identified(docs), "doc_id", size, run_bytes)
@@ -140,7 +142,7 @@ def _pieces(stream: TokenStream, cuts: np.ndarray, doc_ids: np.ndarray, first_id
     starts = borders[:-1]
     docs = np.searchsorted(stream.text_bounds, starts, side="right") - 1
     sequences = np.searchsorted(cuts, starts, side="right") - 1
-    buffers = [None, pa.py_buffer((4 * borders).astype(np.int32)), pa.py_buffer(stream.ids)]
+    buffers = [None, *map(pa.py_buffer, [(4 * borders).astype(np.int32), stream.ids.astype("<u4")])]
     return pa.table(
         {
             "doc_id": doc_ids[docs],

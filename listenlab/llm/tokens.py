@@ -55,9 +55,10 @@ def tokenize(texts: Sequence[bytes], definition: str, end_id: int) -> TokenStrea
     tokenizer.no_padding()
     encode = _encode_by_word if _takes_words_apart(tokenizer) else _encode_by_text
     ids, bounds, sentence_ends = encode(texts, tokenizer)
+    id_type = np.promote_types(ids.dtype, np.min_scalar_type(end_id))
     inner_ends = sentence_ends[~np.isin(sentence_ends, bounds)]
     return TokenStream(
-        ids=np.insert(ids, bounds[1:], end_id),
+        ids=np.insert(ids.astype(id_type, copy=False), bounds[1:], end_id),
         text_bounds=bounds + np.arange(len(bounds)),
         sentence_ends=inner_ends + np.searchsorted(bounds, inner_ends) - 1,
     )
@@ -89,24 +90,33 @@ def _encode_by_text(texts: Sequence[bytes], tokenizer: Tokenizer) -> tuple[np.nd
 
 def _encode_by_word(texts: Sequence[bytes], tokenizer: Tokenizer) -> tuple[np.ndarray, ...]:
     """Encode each distinct word once, which spares the tokenizer nine tenths of a corpus."""
-    steps, sentence_counts = [], []
-    for part in slices_by_size(texts, _BYTES_PER_STEP):
-        sentences = [_sentences(text) for text in texts[part]]
-        sentence_counts += map(len, sentences)
-        flat = pa.array([sentence for text in sentences for sentence in text], pa.string())
-        steps.append(pc.ascii_split_whitespace(flat))
-    words = pa.chunked_array([step.flatten() for step in steps]).dictionary_encode()
+    words, word_bounds, sentence_counts = _coded_words(texts)
     vocabulary = _encode_words(words.chunks[-1].dictionary, tokenizer)
+    # Arrow would hold on to the memory that those steps needed, out of the reach of NumPy.
+    pa.default_memory_pool().release_unused()
 
-    ids, lengths = [], []
-    for step, coded in zip(steps, words.chunks, strict=True):
+    ids, lengths, id_type = [], [], np.min_scalar_type(tokenizer.get_vocab_size())
+    for coded, bounds in zip(words.chunks, word_bounds, strict=True):
         encoded = vocabulary.take(coded.indices)
-        ids.append(encoded.flatten().to_numpy())
-        lengths.append(np.diff(encoded.offsets.to_numpy()[step.offsets.to_numpy()]))
+        ids.append(encoded.flatten().cast(pa.from_numpy_dtype(id_type)).to_numpy().copy())
+        lengths.append(np.diff(encoded.offsets.to_numpy()[bounds]))
     sentence_bounds = offsets_of(np.concatenate(lengths))
     return np.concatenate(ids), sentence_bounds[offsets_of(sentence_counts)], sentence_bounds
 
 
+def _coded_words(texts: Sequence[bytes]) -> tuple[pa.ChunkedArray, list[np.ndarray], list[int]]:
+    """The words in chunks with one dictionary, their sentences' bounds, and sentences per text."""
+    chunks, word_bounds, sentence_counts = [], [], []
+    for part in slices_by_size(texts, _BYTES_PER_STEP):
+        sentences = [_sentences(text) for text in texts[part]]
+        sentence_counts += map(len, sentences)
+        flat = pa.array([sentence for text in sentences for sentence in text], pa.string())
+        words = pc.ascii_split_whitespace(flat)
+        chunks.append(words.flatten())
+        word_bounds.append(words.offsets.to_numpy())
+    return pa.chunked_array(chunks).dictionary_encode(), word_bounds, sentence_counts
+
+
 def _sentences(text: bytes) -> list[str]:
     lines = text.decode(errors="replace")
     for end in _SENTENCE_ENDS:
@@ -124,8 +134,9 @@ def _encode_words(words: pa.StringArray, tokenizer: Tokenizer) -> pa.ListArray:
     letters = "".join(map(chr, spellings))
     rests = pc.utf8_ltrim(words, letters)
     is_plain = pc.equal(pc.ascii_ltrim(rests, _SIGNS), "")
-    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _SIGNS), "").to_numpy(zero_copy_only=False)
-    stems = pa.array("\n".join(stems).translate(spellings).split("\n"), pa.string())
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _SIGNS), "")
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(stems)], stems), "\n")[0].as_py()
+    stems = pc.split_pattern([lines.translate(spellings)], "\n").flatten()
 
     model = tokenizer.model
     halves = [
