@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import (
-    MultilayerPerceptronClassificationModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.functions.evaluation import evaluated_once
+from listenlab.models.forest import Forest
 from listenlab.models.members import fit_forest, fit_network
 from listenlab.models.scaling import Scaler
 from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
@@ -57,7 +55,7 @@ class Ensemble:
     settings: TrainingSettings
     scaler: Scaler
     classes: list
-    forest: RandomForestClassificationModel
+    forest: Forest
     network: MultilayerPerceptronClassificationModel
 
     @classmethod
@@ -79,7 +77,7 @@ class Ensemble:
         with cached(examples):
             forest, network = run_together(
                 rows.sparkSession,
-                lambda: fit_forest(examples, settings),
+                lambda: Forest.of(rows.sparkSession, fit_forest(examples, settings)),
                 lambda: fit_network(examples, len(classes), settings),
             )
         return cls(settings, scaler, classes, forest, network)
@@ -90,16 +88,15 @@ class Ensemble:
         # Walking the forest costs far more per row than reading it, so the rows are spread first.
         scored = rows.repartition(parallelism(rows.sparkSession))
         scored = scored.withColumn("_features", array_to_vector(self.scaler.vector()))
-        for member, column in ((self.forest, "_forest"), (self.network, "_network")):
-            only_probabilities = {
-                member.featuresCol: "_features",
-                member.probabilityCol: column,
-                member.rawPredictionCol: "",
-                member.predictionCol: "",
-            }
-            scored = member.transform(scored, only_probabilities)
+        only_probabilities = {
+            self.network.featuresCol: "_features",
+            self.network.probabilityCol: "_network",
+            self.network.rawPredictionCol: "",
+            self.network.predictionCol: "",
+        }
+        scored = self.network.transform(scored, only_probabilities)
         both = F.struct(
-            vector_to_array(F.col("_forest")).alias("forest"),
+            self.forest.probabilities(self.scaler.vector()).alias("forest"),
             vector_to_array(F.col("_network")).alias("network"),
         )
         scored = scored.select(*rows.columns, evaluated_once(both).alias("probabilities"))
@@ -157,7 +154,7 @@ class Ensemble:
         filesystem.write_text(spark, f"{folder}/ensemble.json", json.dumps(description))
         run_together(
             spark,
-            lambda: self.forest.save(f"{folder}/forest"),
+            lambda: self.forest.nodes.write.parquet(f"{folder}/forest"),
             lambda: self.network.save(f"{folder}/network"),
         )
 
@@ -168,7 +165,7 @@ class Ensemble:
         scaler = Scaler({name: tuple(pair) for name, pair in description["statistics"].items()})
         forest, network = run_together(
             spark,
-            lambda: RandomForestClassificationModel.load(f"{folder}/forest"),
+            lambda: Forest(spark.read.parquet(f"{folder}/forest")),
             lambda: MultilayerPerceptronClassificationModel.load(f"{folder}/network"),
         )
         settings = TrainingSettings(**description["settings"])

@@ -33,7 +33,7 @@ class TrainingSettings:
     min_leaf_share: float = 0.0
     hidden_layers: Sequence[int] = (100, 50)
     max_iterations: int = 400
-    tolerance: float = 1e-3
+    tolerance: float = 0.01
     fitting_tasks: int = 0
 
     def __post_init__(self) -> None:

@@ -6,11 +6,13 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from listenlab.features import MODEL_FEATURES
-from listenlab.models import evaluation, metrics, personal, splitting
+from listenlab.models import evaluation, members, metrics, personal, splitting
 from listenlab.models.ensemble import Ensemble, SingleClassError, most_probable, soft_vote
+from listenlab.models.forest import Forest
 from listenlab.models.scaling import Scaler
 from listenlab.models.settings import TrainingSettings
 from tests.support import SMALL_MODEL, assert_rows, frame, grouped, records, tuples
@@ -119,7 +121,7 @@ def test_the_returned_members_are_fitted_on_every_row(spark, monkeypatch, count)
     monkeypatch.setattr(Estimator, "fit", counted)
     rows = spark.range(count).selectExpr("id", "int(id % 2) AS popularity", "id % 10 / 1 AS x")
     fitted = Ensemble.fit(rows, ["id"], replace(SMALL_MODEL, features=["x"], fitting_tasks=3))
-    assert rows_seen == {fitted.forest: (count, 3), fitted.network: (count, 3)}
+    assert fitted.network in rows_seen and list(rows_seen.values()) == [(count, 3)] * 2
 
 
 def test_the_default_forest_can_predict_a_rare_class(spark):
@@ -131,6 +133,16 @@ def test_the_default_forest_can_predict_a_rare_class(spark):
     assert tuples(predicted.where("member != 'network'"), "prediction") == [("rare",)] * 10
 
 
+def test_the_table_of_nodes_gives_the_probabilities_of_the_fitted_forest(spark):
+    values = "array(id % 7 / 1, hash(id) / 1) AS values"
+    rows = spark.range(200).selectExpr("id", "double(pmod(hash(id, 1), 3)) AS label", values)
+    rows = rows.withColumn("features", array_to_vector("values"))
+    fitted = members.fit_forest(rows, replace(SMALL_MODEL, max_depth=6))
+    found = Forest.of(spark, fitted).probabilities(F.col("values"))
+    expected = fitted.transform(rows).select("id", F.posexplode(vector_to_array("probability")))
+    assert_rows(rows.select("id", F.posexplode(found)), tuples(expected))
+
+
 def test_alike_rows_are_scored_once_to_the_same_result(model, examples):
     repeated = examples.union(examples.withColumn("id", -F.col("id")))
     assert_rows(model.score_shared(repeated), tuples(model.score(repeated)))
