@@ -13,7 +13,7 @@ No table of the model reaches a single machine. Words and bigrams are kept in ha
 a shard of documents asks them once for each of its distinct ones, so frequent words cause no skew.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -87,19 +87,31 @@ class LanguageModel:
         other row gives one row, also if it is repeated. Other columns are ignored, and an empty
         table gives no rows.
         """
-        shards, _ = in_shards(docs, shard_bytes)
+        shards, shard_count = in_shards(docs, shard_bytes)
         steps = _Steps(self.sampling, self.buckets)
+        consult = partial(self._ask, copies=shard_count // self.buckets)
         asked = per_group(steps.count_words, shards)
-        ids = per_group(steps.tell_ids, self.words, asked)
-        dishes = per_group(steps.count_bigrams, shards, ids)
-        of_words = per_group(steps.tell_words, self.words, asked)
-        of_bigrams = per_group(steps.tell_bigrams, self.bigrams, dishes)
+        dishes = per_group(steps.count_bigrams, shards, consult(steps.tell_ids, self.words, asked))
+        of_words = consult(steps.tell_words, self.words, asked)
+        of_bigrams = consult(steps.tell_bigrams, self.bigrams, dishes)
         answers = of_words.withColumn("is_word", F.lit(True))
         answers = answers.unionByName(of_bigrams.withColumn("is_word", F.lit(False)))
         predict = partial(steps.predict, self.tokens, self.types, self.root_totals)
         scores = per_group(predict, shards, answers, schema=_SCORES)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
+    def _ask(self, tell: Callable, table: DataFrame, asked: DataFrame, copies: int) -> DataFrame:
+        """Have the buckets answer, or ``copies`` of them for far more text than they learned."""
+        if copies <= 1:
+            return per_group(tell, table, asked)
+        buckets, target = self.buckets, F.col("target")
+        every_copy = F.sequence(target, target + (copies - 1) * buckets, F.lit(buckets))
+        return per_group(
+            lambda number, stored, questions: tell(number % buckets, stored, questions),
+            table.withColumn("target", F.explode(every_copy)),
+            asked.withColumn("target", target + F.col("source") % copies * buckets),
+        )
+
 
 def train_language_model(
     docs: DataFrame, sampling: Sampling | None = None, shard_bytes: int | None = None
@@ -196,7 +208,7 @@ def _seating(first_tables: np.ndarray, further_tables: np.ndarray) -> np.ndarray
 
 
 def _bigram_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-    """Keys in the order of the ids. With over three billion words they wrap around into hashes."""
+    """Keys in the order of the ids. Beyond three billion words they are hashes within a bucket."""
     return contexts * _PRIME_ID_LIMIT + dishes
 
 
@@ -273,7 +285,7 @@ class _Steps:
         return pack(shard, self._bucket_of(*pairs), *pairs, np.bincount(places))
 
     def _bucket_of(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        return (mix(_bigram_keys(contexts, dishes)) >> 32) * self.buckets >> 32
+        return (mix(mix(contexts).view(np.int64) + dishes) >> 32) * self.buckets >> 32
 
     def merge_bigrams(self, bucket: int, counted: pa.Table) -> pa.Table:
         contexts, dishes, counts = unpack(counted, 3)

@@ -81,7 +81,7 @@ def test_counts_and_base_scores_of_odd_rows_match_brute_force(spark, model):
         base = sum(math.log10((c + 0.1) / total) for c in known)
         return doc_id, len(known), sum(c > 0 for c in known), base
 
-    scores = records(model.score(documents(spark, [*rows, (None, "no id")]), shard_bytes=100_000))
+    scores = records(model.score(documents(spark, [*rows, (None, "no id")]), shard_bytes=40_000))
     scores.sort(key=lambda row: row["doc_id"])
     for row, given in zip(scores, sorted(rows, key=lambda row: row[0]), strict=True):
         assert tuple(row.values())[:4] == pytest.approx(expected(*given))
