@@ -22,6 +22,7 @@ from listenlab.validation import require_at_least, require_columns
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
+MIN_JUDGED_LENGTH = 10
 
 _GAP = ord(" ")
 _CODE_POINTS = sys.maxunicode + 1
@@ -139,13 +140,14 @@ class LanguageIdentifier:
         """The rows, unchanged, whose text is in a learned language, or in one of ``languages``.
 
         A text that shares no n-gram with a language scores around 0, with a spread of one over
-        the root of the dimensions. The default ``min_score`` lies above that, and below what a
-        single word of the language scores.
+        the root of the dimensions, and the default ``min_score`` lies above that. A lone short word
+        can score as low in its own language, so under ``MIN_JUDGED_LENGTH`` characters pass anyway.
         """
         require_columns(docs, ["text"])
         guess = self._guess()
         wanted = set(self.languages if languages is None else languages) - {UNDETERMINED}
-        return docs.where(guess["language"].isin(sorted(wanted)) & (guess["score"] >= min_score))
+        is_close = (guess["score"] >= min_score) | (F.length("text") < MIN_JUDGED_LENGTH)
+        return docs.where(guess["language"].isin(sorted(wanted)) & is_close)
 
     def _guess(self) -> Column:
         encoder, prototypes = self.encoder, _unit_length(self.prototypes)

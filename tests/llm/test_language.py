@@ -73,6 +73,7 @@ def test_only_texts_in_a_wanted_language_are_kept(spark, identifier):
     docs = documents(spark, rows)
     assert_rows(identifier.keep_recognized(docs), tuples(documents(spark, rows[:2])))
     assert tuples(identifier.keep_recognized(docs, languages=["de"]), "doc_id") == [(1,)]
+    assert identifier.keep_recognized(documents(spark, [(1, "Qux.")])).count() == 1
     assert_rows(identifier.identify(documents(spark, [])), [])
 
 
