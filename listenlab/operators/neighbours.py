@@ -32,7 +32,8 @@ DEFAULT_REACH = 0.4
 # The centres and one row per cell are broadcast, so the number of cells is capped.
 MAX_CELLS = 262_144
 _CELLS_PER_REGION = 64
-_NEAR_REGIONS = 24
+# A query looks at so many times the root of the number of regions, and so at 256 at most.
+_NEAR_REGIONS = 4
 _RING_GROWTH = 8
 # A task compares about this many queries with about this many items at a time.
 _BLOCK_ROWS = 2_048
@@ -55,7 +56,7 @@ def nearest(
     require_at_least("the number of neighbours", k, 1)
     centres = items.sparkSession.sparkContext.broadcast(_sample_centres(items, cell_size))
     regions, cells_per_region, _ = centres.value.shape
-    near_regions = regions if reach >= 1 else _NEAR_REGIONS
+    near_regions = regions if reach >= 1 else _NEAR_REGIONS * math.isqrt(regions)
     home = F.get(_cells_to_search(centres, near_regions, ring=1)("vector", F.lit(math.inf)), 0)
     filed = materialize(_without_spare_copies(items, excluded, k).withColumn("cell", home))
 
