@@ -25,9 +25,10 @@ def count_tracks(
     """
     require_columns(plays, by)
     rows, count = keyed(plays), F.count("*")
-    if not (also or plays.isStreaming):
+    if not (by or also or plays.isStreaming):
         # Spark sorts the input of an aggregate that keeps text, so plain counts shrink it first.
-        spellings = rows.groupBy(*dict.fromkeys([*by, *_FIRST_PLAY]))
+        # Within a listener too few plays repeat to pay for the second shuffle.
+        spellings = rows.groupBy(*_FIRST_PLAY)
         rows = spellings.agg(F.count("*").alias("_plays"), F.min("play_seq").alias("play_seq"))
         rows = rows.withColumn("track_artist", track_key("track_name", "artist_name"))
         count = F.sum("_plays")
