@@ -142,20 +142,18 @@ class _Item:
     rare: float
     weights: dict[str, float] | None
 
-    def similarity(self, passage: Sequence[bytes], shingle_words: int) -> float:
-        """The cosine of the weighted shingle counts of a passage and this item."""
-        own = self._vector(self.text.encode().split(), shingle_words)
-        other = self._vector(passage, shingle_words)
-        product = sum(weight * other.get(shingle, 0) for shingle, weight in own.items())
-        squares = sum(x * x for x in own.values()) * sum(x * x for x in other.values())
-        return round(product / math.sqrt(squares), 12)
-
-    def _vector(self, words: Sequence[bytes], size: int) -> dict[bytes, float]:
+    def vector(self, words: Sequence[bytes], size: int) -> dict[bytes, float]:
+        """The counts of the shingles of some words, weighted for comparison with this item."""
         starts, weights = range(max(1, len(words) - size + 1)), self.weights or {}
         counts = Counter(b" ".join(words[i : i + size]) for i in starts)
         return {key: n * weights.get(key.decode(), self.rare) for key, n in counts.items()}
 
 
+def _cosine(a: dict[bytes, float], b: dict[bytes, float]) -> float:
+    product = sum(weight * b.get(shingle, 0) for shingle, weight in a.items())
+    return round(product / math.hypot(*a.values()) / math.hypot(*b.values()), 12)
+
+
 class RollingSimHash:
     """The fingerprints of all windows of up to ``max_size`` words, from running sums of bits."""
 
@@ -255,12 +253,19 @@ class _ItemIndex:
 
     def _verify(self, words: Words, candidates: set[tuple]) -> Iterator[tuple]:
         """Per text and item id, the start and similarity of the best passage that is a copy."""
-        best = {}
+        best, size = {}, self.matching.shingle_words
+
+        @functools.lru_cache(maxsize=1)
+        def own_vector(item: int) -> dict[bytes, float]:
+            return self.items[item].vector(self.items[item].text.encode().split(), size)
+
         for text, item, start in sorted(candidates):
+            key = text, self.items[item].item_id
+            if key in best and best[key][1] == 1:
+                continue
             first, end = words.bounds[text : text + 2].tolist()
             passage = words.between(max(first, start), min(end, start + self.lengths[item]))
-            similarity = self.items[item].similarity(passage, self.matching.shingle_words)
-            key = text, self.items[item].item_id
+            similarity = _cosine(own_vector(item), self.items[item].vector(passage, size))
             if key not in best or similarity > best[key][1]:
                 best[key] = max(0, start - first), similarity
         for key, (start, similarity) in best.items():
