@@ -69,10 +69,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one whole row of each of the ``near_duplicate_groups``, one with the smallest id."""
     groups = _groups(docs, shingle_words, max_distance, trie_size)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("row")
-    rows = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
-    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    kept = rows.join(leaders, "row", "left_semi").withColumn("copy", copy)
+    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("row.*")
+    key = row_key().cast(groups.schema["row"].dataType).alias("row")
+    rows = docs.select(key, F.struct("*").alias("whole")).select("row.*", "whole")
+    # Numbering the copies of a row reuses the partitioning of the join, so texts move only once.
+    copy = F.row_number().over(Window.partitionBy(*leaders.columns).orderBy("doc_id"))
+    kept = rows.join(leaders, leaders.columns, "left_semi").withColumn("copy", copy)
     return kept.where(F.col("copy") == 1).select("whole.*")
 
 
