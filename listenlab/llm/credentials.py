@@ -78,6 +78,7 @@ KINDS = (
 )
 
 _SCOPE_BREAK = Kind("break", "break", r"\n(?=[ \t\r]*\n|\[[\w .-]+\]|---)")
+_BLOCK_CHARS = 512
 
 
 def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
@@ -92,53 +93,68 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     A null or empty text has no parts. Every row is kept, also if it is repeated or has no
     ``doc_id``, with all its columns, except that one of the same name is replaced.
     """
-    found = _with_secrets(docs, reach)
-    others = [found["whole"][name].alias(name) for name in docs.columns if name != "secrets"]
-    return found.select(*others, "secrets")
+    part = F.struct("start", "rank", "value_start", "end", "kind", "role", "strong", "linked_to")
+    in_order = F.transform(F.sort_array(F.collect_list(part)), lambda p: p.dropFields("rank"))
+    listed = _reported_parts(docs, reach).groupBy("row").agg(in_order.alias("secrets"))
+    others = [F.col("whole")[name].alias(name) for name in docs.columns if name != "secrets"]
+    secrets = F.coalesce("secrets", F.array()).alias("secrets")
+    return _whole_rows(docs).join(listed, "row", "left").select(*others, secrets)
 
 
 def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "***") -> DataFrame:
     """Mask the values of the secrets and identifiers that ``scan_secrets`` finds in ``text``.
 
-    All rows and columns are kept, and a text with nothing to mask stays as it is, even if null.
+    Values that overlap or touch share one mask. The time is linear in the length of a text, even
+    if it is a list of nothing but secrets. All rows and columns are kept, and a text with nothing
+    to mask stays as it is, even if null.
     """
     text = F.col("whole.text")
-    values = F.transform(
-        F.filter("secrets", lambda part: part["role"] != ENDPOINT),
-        lambda part: F.struct(part["value_start"].alias("start"), part["end"].alias("end")),
+    gaps = _gaps_between(_reported_parts(docs, reach).where(F.col("role") != ENDPOINT))
+
+    def join_gaps(blocks: Column) -> Column:
+        kept = F.transform("gaps", lambda gap: _stretch(blocks, gap["start"], gap["end"]))
+        rest = _stretch(blocks, F.col("last_end"), F.size(blocks) * _BLOCK_CHARS)
+        return F.concat_ws(mask, kept, rest)
+
+    # As the argument of a lambda, the blocks are cut once per text and not once per gap.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    masked = F.when(F.col("gaps").isNotNull(), F.transform(F.array(blocks), join_gaps)[0])
+    redacted = F.col("whole").withField("text", masked.otherwise(text)).alias("redacted")
+    return _whole_rows(docs).join(gaps, "row", "left").select(redacted).select("redacted.*")
+
+
+def _gaps_between(parts: DataFrame) -> DataFrame:
+    """Per row, the ``gaps`` before each run of values, and the ``last_end`` of any value."""
+    in_order = Window.partitionBy("row").orderBy("value_start", "end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached, value_start = F.col("reached"), F.col("value_start")
+    gap = F.struct(F.coalesce(reached, F.lit(0)).alias("start"), value_start.alias("end"))
+    gaps = F.collect_list(F.when(reached.isNull() | (reached < value_start), gap))
+    return (
+        parts.withColumn("reached", F.max("end").over(earlier))
+        .groupBy("row")
+        .agg(F.sort_array(gaps).alias("gaps"), F.max("end").alias("last_end"))
     )
 
-    def progress(written: Column, read: Column) -> Column:
-        return F.struct(written.alias("written"), read.cast("long").alias("read"))
 
-    def mask_next(done: Column, value: Column) -> Column:
-        before = F.substr(text, done["read"] + 1, value["start"] - done["read"])
-        is_apart = (value["start"] > done["read"]) | (done["read"] == 0)
-        addition = F.when(is_apart, F.concat(before, F.lit(mask))).otherwise("")
-        return progress(F.concat(done["written"], addition), F.greatest(done["read"], value["end"]))
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """A substring of a text that is given in blocks, which spares counting from its beginning."""
+    first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substr(around, start % _BLOCK_CHARS + 1, end - start)
 
-    masked = F.aggregate(
-        F.sort_array(values),
-        progress(F.lit(""), F.lit(0)),
-        mask_next,
-        lambda done: F.concat(done["written"], F.substr(text, done["read"] + 1)),
-    )
-    redacted = F.col("whole").withField("text", masked).alias("redacted")
-    return _with_secrets(docs, reach).select(redacted).select("redacted.*")
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``whole``, beside its key."""
+    return docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
 
-def _with_secrets(docs: DataFrame, reach: int) -> DataFrame:
-    """Each row as the struct ``whole``, beside its ``secrets``."""
+
+def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
+    """The parts that are strong or linked, each with the key of its ``row``."""
     require_columns(docs, ["doc_id", "text"])
     require_at_least("reach", reach, 1)
     parts = _link(materialize(_scoped_parts(_matches(docs))), reach)
-    part = F.struct("start", "rank", "value_start", "end", "kind", "role", "strong", "linked_to")
-    in_order = F.transform(F.sort_array(F.collect_list(part)), lambda p: p.dropFields("rank"))
-    reported = parts.where(F.col("strong") | (F.size("linked_to") > 0))
-    listed = reported.groupBy("row").agg(in_order.alias("secrets"))
-    rows = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
-    joined = rows.join(listed, "row", "left")
-    return joined.select("whole", F.coalesce("secrets", F.array()).alias("secrets"))
+    return parts.where(F.col("strong") | (F.size("linked_to") > 0))
 
 
 def _matches(docs: DataFrame) -> DataFrame:

@@ -99,6 +99,26 @@ def test_redaction_masks_the_values_and_leaves_nothing_to_find(spark):
     assert not any(found_in(spark, changes.values()).values())
 
 
+def test_redaction_equals_masking_character_by_character(spark):
+    bits = [ACCESS, KEY, HEX, "token=", "pwd=abcd", "user=kim", "🌙é" * 90, "\r\n", " ", " ", " "]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(bits, k=draw.randrange(80))) for _ in range(200)]
+    texts += [f"{'🌙' * length}{HEX}{rest}" for length in (495, 496, 512) for rest in ("", "z")]
+    docs, expected = documents(spark, enumerate(texts)), []
+    for id, text, parts in tuples(scan_secrets(docs), "doc_id", "text", "secrets"):
+        hidden = {place for part in parts for place in range(part["value_start"], part["end"])}
+        marked = "".join("#" if place in hidden else char for place, char in enumerate(text))
+        expected.append((id, re.sub("#+", "<hidden>", marked)))
+    redacted = redact_secrets(docs, mask="<hidden>")
+    assert_rows(redacted.select("doc_id", "text"), expected)
+    assert not python_steps(redacted)
+
+
+def test_a_long_list_of_secrets_is_masked_whole(spark):
+    docs = documents(spark, [(1, f"é {HEX}\n" * 100_000)])
+    assert tuples(redact_secrets(docs), "text") == [("é ***\n" * 100_000,)]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(id, text, []) for id, text in enumerate(ODD_TEXTS)]
     rows += [(None, HEX, [0]), (0, f" {HEX}", [1]), *[(0, f"{HEX} {HEX}", [0, 17])] * 2]
