@@ -87,6 +87,7 @@ class Ensemble:
         require_columns(rows, self.settings.features)
         # Walking the forest costs far more per row than reading it, so the rows are spread first.
         scored = rows.repartition(parallelism(rows.sparkSession))
+        scored = self.forest.with_probabilities(scored, self.scaler.vector(), "_forest")
         scored = scored.withColumn("_features", array_to_vector(self.scaler.vector()))
         only_probabilities = {
             self.network.featuresCol: "_features",
@@ -96,8 +97,7 @@ class Ensemble:
         }
         scored = self.network.transform(scored, only_probabilities)
         both = F.struct(
-            self.forest.probabilities(self.scaler.vector()).alias("forest"),
-            vector_to_array(F.col("_network")).alias("network"),
+            F.col("_forest").alias("forest"), vector_to_array(F.col("_network")).alias("network")
         )
         scored = scored.select(*rows.columns, evaluated_once(both).alias("probabilities"))
         vote = soft_vote("probabilities.forest", "probabilities.network")

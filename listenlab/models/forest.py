@@ -2,9 +2,11 @@
 
 MLlib sends its trees to every task as a graph of objects. With uncut trees, unpacking that takes a
 task longer than scoring thousands of rows. Flat arrays go to each executor once and are used as
-they are.
+they are. A forest that is too large for that is divided into groves, which meet blocks of the rows
+in a shuffle.
 """
 
+import math
 from functools import cached_property
 from typing import Self
 
@@ -16,11 +18,20 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlab.operators.joins import lookup
 from listenlab.session import ship_with_tasks
-from listenlab.sources.filesystem import new_scratch_folder
+from listenlab.sources.filesystem import materialize, new_scratch_folder
 
 ship_with_tasks(__name__)
 
+# A task holds about so much of a forest, or one tree if that is more.
+MAX_GROVE_BYTES = 128 * 2**20
+
+_NODE_BYTES = 28
+_POINTS_PER_TASK = 200_000
+
+_Tree = tuple[np.ndarray, ...]
+
 
 class Forest:
     """Each row of ``nodes`` is a ``node`` of a ``tree``, numbered from its root 0.
@@ -50,27 +61,81 @@ class Forest:
             )
         )
 
-    @cached_property
-    def _trees(self) -> Broadcast:
-        nodes = self.nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        weights = _matrix(nodes["weights"])
-        columns = [nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right")]
-        columns.append(weights / np.maximum(1, weights.sum(axis=1, keepdims=True)))
-        later_roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
-        trees = zip(*(np.split(column, later_roots) for column in columns), strict=True)
-        return self.nodes.sparkSession.sparkContext.broadcast(list(trees))
-
-    def probabilities(self, features: Column) -> Column:
-        """For an array of features, the classes' shares of its leaves, averaged over the trees."""
-        trees = self._trees
+    def with_probabilities(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
+        """Add the classes' shares of the leaves that the features lead to, averaged over trees."""
+        size, trees = self._extent
+        if size > MAX_GROVE_BYTES:
+            rows = materialize(rows.withColumn("_point", features))
+            points = materialize(rows.select("_point").distinct())
+            groves = min(trees, math.ceil(size / MAX_GROVE_BYTES))
+            shares = self._shares_by_grove(points, groves).toDF("_point", name)
+            return lookup(rows, shares, ["_point"]).drop("_point")
+        whole = self._broadcast
 
         @F.arrow_udf("array<double>")
-        def forest_probabilities(rows: pa.Array) -> pa.Array:
-            points = _matrix(rows)
-            votes = sum(shares[_leaves(points, *splits)] for *splits, shares in trees.value)
-            return pa.array(list(votes / sum(votes.T)[:, None]), pa.list_(pa.float64()))
+        def forest_probabilities(points: pa.Array) -> pa.Array:
+            votes = _votes(whole.value, _matrix(points))
+            return _lists(votes / sum(votes.T)[:, None])
+
+        return rows.withColumn(name, forest_probabilities(features))
+
+    @cached_property
+    def _extent(self) -> tuple[int, int]:
+        """The bytes that the forest takes as arrays, and its number of trees."""
+        size = F.sum(_NODE_BYTES + 8 * F.size("weights"))
+        return tuple(self.nodes.agg(size, F.max("tree") + 1).first())
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.nodes.sparkSession.sparkContext.broadcast(_trees(self.nodes.toArrow()))
+
+    def _shares_by_grove(self, points: DataFrame, groves: int) -> DataFrame:
+        """Have each grove vote on each block of the points, and add up a point's votes."""
+        blocks = max(1, math.ceil(points.count() / _POINTS_PER_TASK))
+
+        def each_of(count: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+        def vote(block: pa.Table, grove: pa.Table) -> pa.Table:
+            votes = _votes(_trees(grove), _matrix(block["_point"])) if len(block) else []
+            return pa.table({"_point": block["_point"], "votes": _lists(votes)})
+
+        def normalized(total: Column) -> Column:
+            all_votes = F.array_repeat(F.aggregate(total, F.lit(0.0), _add), F.size(total))
+            return F.zip_with(total, all_votes, lambda own, every: own / every)
+
+        asked = points.withColumn("block", F.pmod(F.hash("_point"), blocks))
+        asked = asked.withColumn("grove", each_of(groves)).groupBy("grove", "block")
+        copies = self.nodes.withColumn("grove", F.col("tree") % groves)
+        copies = copies.withColumn("block", each_of(blocks)).groupBy("grove", "block")
+        cast = asked.cogroup(copies).applyInArrow(vote, "_point array<double>, votes array<double>")
+        # Sorted, the votes add up to the same digits in whatever order they arrive.
+        listed = cast.groupBy("_point").agg(F.sort_array(F.collect_list("votes")).alias("votes"))
+        others, first = F.slice("votes", 2, groves), F.get("votes", 0)
+        shares = F.aggregate(others, first, lambda a, b: F.zip_with(a, b, _add), normalized)
+        return listed.select("_point", shares)
+
+
+def _add(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def _trees(nodes: pa.Table) -> list[_Tree]:
+    """Per tree, the arrays of its nodes' features, thresholds, children and class shares."""
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    weights = _matrix(nodes["weights"])
+    columns = [nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right")]
+    columns.append(weights / np.maximum(1, weights.sum(axis=1, keepdims=True)))
+    later_roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
+    return list(zip(*(np.split(column, later_roots) for column in columns), strict=True))
+
+
+def _votes(trees: list[_Tree], points: np.ndarray) -> np.ndarray:
+    return sum(shares[_leaves(points, *splits)] for *splits, shares in trees)
+
 
-        return forest_probabilities(features)
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.array(list(matrix), pa.list_(pa.float64()))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from listenlab.features import MODEL_FEATURES
-from listenlab.models import evaluation, members, metrics, personal, splitting
+from listenlab.models import evaluation, forest, members, metrics, personal, splitting
 from listenlab.models.ensemble import Ensemble, SingleClassError, most_probable, soft_vote
 from listenlab.models.forest import Forest
 from listenlab.models.scaling import Scaler
@@ -133,14 +133,29 @@ def test_the_default_forest_can_predict_a_rare_class(spark):
     assert tuples(predicted.where("member != 'network'"), "prediction") == [("rare",)] * 10
 
 
-def test_the_table_of_nodes_gives_the_probabilities_of_the_fitted_forest(spark):
+@pytest.mark.parametrize("grove_bytes", [forest.MAX_GROVE_BYTES, 8_000, 1])
+def test_the_table_of_nodes_gives_the_probabilities_of_the_fitted_forest(
+    spark, monkeypatch, grove_bytes
+):
+    monkeypatch.setattr(forest, "MAX_GROVE_BYTES", grove_bytes)
+    monkeypatch.setattr(forest, "_POINTS_PER_TASK", 3)
     values = "array(id % 7 / 1, hash(id) / 1) AS values"
     rows = spark.range(200).selectExpr("id", "double(pmod(hash(id, 1), 3)) AS label", values)
     rows = rows.withColumn("features", array_to_vector("values"))
     fitted = members.fit_forest(rows, replace(SMALL_MODEL, max_depth=6))
-    found = Forest.of(spark, fitted).probabilities(F.col("values"))
+    found = Forest.of(spark, fitted).with_probabilities(rows, F.col("values"), "shares")
     expected = fitted.transform(rows).select("id", F.posexplode(vector_to_array("probability")))
-    assert_rows(rows.select("id", F.posexplode(found)), tuples(expected))
+    assert_rows(found.select("id", F.posexplode("shares")), tuples(expected))
+
+
+def test_a_forest_over_the_limit_scores_alike_without_a_broadcast(model, examples, monkeypatch):
+    rows = examples.union(examples.where("id < 9"))
+    expected = tuples(model.score(rows))
+    monkeypatch.setattr(forest, "MAX_GROVE_BYTES", 500)
+    monkeypatch.delattr(Forest, "_broadcast")
+    large = replace(model, forest=Forest(model.forest.nodes))
+    assert_rows(large.score(rows), expected)
+    assert_rows(large.score(rows.where("id < 0")), [])
 
 
 def test_alike_rows_are_scored_once_to_the_same_result(model, examples):
