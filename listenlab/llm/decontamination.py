@@ -16,7 +16,7 @@ import re
 import string
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,10 +35,15 @@ LEAK_SCHEMA = "doc_id long, item_id long, start_word long, similarity double"
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _SIZE_BITS = 4
-_BYTES_PER_STEP = 1 << 17
+_BYTES_PER_STEP = 1 << 18
+# The votes of so many windows stay in the processor's cache until they are packed into bits.
+_WINDOWS_PER_STEP = 1 << 12
+_CACHED_ITEMS = 1_024
 _ASCII_SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 
+_Shingle = tuple[bytes, ...]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -135,6 +140,10 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, index_bytes: int)
     return materialize(items.join(weights, "key", "left").withColumn("rare", F.log1p(F.lit(count))))
 
 
+def _shingles(words: Sequence[bytes], size: int) -> Iterator[_Shingle]:
+    return zip(*(words[i:] for i in range(min(size, len(words)))), strict=False)
+
+
 @dataclass(frozen=True)
 class _Item:
     item_id: int
@@ -142,14 +151,16 @@ class _Item:
     rare: float
     weights: dict[str, float] | None
 
-    def vector(self, words: Sequence[bytes], size: int) -> dict[bytes, float]:
+    def vector(self, words: Sequence[bytes], size: int) -> dict[_Shingle, float]:
         """The counts of the shingles of some words, weighted for comparison with this item."""
-        starts, weights = range(max(1, len(words) - size + 1)), self.weights or {}
-        counts = Counter(b" ".join(words[i : i + size]) for i in starts)
-        return {key: n * weights.get(key.decode(), self.rare) for key, n in counts.items()}
+        weights = self.weights or {}
+        return {
+            shingle: count * weights.get(b" ".join(shingle).decode(), self.rare)
+            for shingle, count in Counter(_shingles(words, size)).items()
+        }
 
 
-def _cosine(a: dict[bytes, float], b: dict[bytes, float]) -> float:
+def _cosine(a: dict[_Shingle, float], b: dict[_Shingle, float]) -> float:
     product = sum(weight * b.get(shingle, 0) for shingle, weight in a.items())
     return round(product / math.hypot(*a.values()) / math.hypot(*b.values()), 12)
 
@@ -166,8 +177,13 @@ class RollingSimHash:
 
     def fingerprints(self, size: int) -> np.ndarray:
         """For each word, the bits set in over half of the hashes of ``size`` words from it on."""
-        votes = (self.sums[size:] - self.sums[:-size]).view(self.counter)
-        return np.packbits(votes > size // 2).view(np.uint64)
+        after, before = self.sums[size:], self.sums[:-size]
+        fingerprints = np.empty(len(after), np.uint64)
+        for start in range(0, len(after), _WINDOWS_PER_STEP):
+            step = slice(start, start + _WINDOWS_PER_STEP)
+            votes = (after[step] - before[step]).view(self.counter)
+            fingerprints[step] = np.packbits(votes > size // 2).view(np.uint64)
+        return fingerprints
 
 
 class HammingIndex:
@@ -229,12 +245,13 @@ class _ItemIndex:
         """The leaks in the documents of a task."""
         radius = self.matching.radius
         indexes = {size: HammingIndex(own, radius) for size, own in self.fingerprints.items()}
+        vector_of = functools.lru_cache(_CACHED_ITEMS)(self._own_vector)
         for batch in batches:
             doc_ids, texts = batch.to_pydict().values()
             leaks = []
             for part in slices_by_size(texts, _BYTES_PER_STEP):
                 words = Words([normalize(text) for text in texts[part]])
-                for text, *leak in self._verify(words, self._candidates(words, indexes)):
+                for text, *leak in self._verify(words, self._candidates(words, indexes), vector_of):
                     leaks.append((doc_ids[part.start + text], *leak))
             if leaks:
                 columns = [pa.array(column) for column in zip(*leaks, strict=True)]
@@ -251,21 +268,23 @@ class _ItemIndex:
                     candidates.add((text, item, start - offset))
         return candidates
 
-    def _verify(self, words: Words, candidates: set[tuple]) -> Iterator[tuple]:
+    def _own_vector(self, item: int) -> dict[_Shingle, float]:
+        own = self.items[item]
+        return own.vector(own.text.encode().split(), self.matching.shingle_words)
+
+    def _verify(self, words: Words, candidates: set[tuple], vector_of: Callable) -> Iterator[tuple]:
         """Per text and item id, the start and similarity of the best passage that is a copy."""
         best, size = {}, self.matching.shingle_words
-
-        @functools.lru_cache(maxsize=1)
-        def own_vector(item: int) -> dict[bytes, float]:
-            return self.items[item].vector(self.items[item].text.encode().split(), size)
-
         for text, item, start in sorted(candidates):
             key = text, self.items[item].item_id
             if key in best and best[key][1] == 1:
                 continue
             first, end = words.bounds[text : text + 2].tolist()
             passage = words.between(max(first, start), min(end, start + self.lengths[item]))
-            similarity = _cosine(own_vector(item), self.items[item].vector(passage, size))
+            own, similarity = vector_of(item), 0.0
+            # Most candidates share frequent words with the item, but not one shingle.
+            if not own.keys().isdisjoint(_shingles(passage, size)):
+                similarity = _cosine(own, self.items[item].vector(passage, size))
             if key not in best or similarity > best[key][1]:
                 best[key] = max(0, start - first), similarity
         for key, (start, similarity) in best.items():

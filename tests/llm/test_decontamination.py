@@ -22,7 +22,7 @@ def benchmark(spark, rows):
 
 @pytest.mark.parametrize("size", [1, 14, 255, 600])
 def test_rolling_fingerprints_are_the_majority_bits_of_each_window(size):
-    words = Words([random_text(0, 300).encode(), b"same " * 700])
+    words = Words([random_text(0, 9_000).encode(), b"same " * 700])
     bits = np.unpackbits(words.hashes().view(np.uint8)).reshape(-1, 64)
     votes = np.array([bits[i : i + size].sum(axis=0) for i in range(len(bits) - size + 1)])
     expected = np.packbits(2 * votes > size).view(np.uint64)
