@@ -1,13 +1,15 @@
 """Finding the documents that hold an item of a benchmark, word for word or nearly so.
 
-Windows of the items' sizes slide over every text, and each gets the SimHash of its words. A
-multi-index of the items' fingerprints (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space
-with Multi-Index Hashing", 2012) finds all that lie within a radius of it. Such a candidate counts
-if its passage passes an exact comparison of weighted shingles with the item.
-
-Window sizes are rounded down by less than a ninth, so that items of about the same length share
-a pass. An item is indexed under each of its own windows of that size, so a verbatim copy always
-has a window at distance 0. An edited copy is found if one of its windows stays within the radius.
+A passage is as long as the item, or is cut short by an end of its text. It is a copy if it passes
+an exact comparison of weighted shingles with the item. Its cosine can reach t only if the shingles
+that they share make up t squared of the item's squared weights. So every copy has one of the item's
+rarest shingles, and comparing all passages around those misses none (Bayardo, Ma and Srikant,
+"Scaling Up All Pairs Similarity Search", 2007).
+
+On request the candidates come from SimHash instead. Windows of about the items' sizes slide over
+every text, and a multi-index (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with
+Multi-Index Hashing", 2012) finds the items' windows within a radius. That finds every verbatim
+copy, but an edited one only if one of its windows stays within the radius.
 """
 
 import functools
@@ -15,9 +17,11 @@ import math
 import re
 import string
 import unicodedata
+from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from listenlab.llm.arrays import offsets_of, ranges, slices_by_size
 from listenlab.llm.corpus import identified, in_ordered_parts, text_bytes
-from listenlab.llm.words import Words
+from listenlab.llm.words import Words, window_hashes
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_at_least, require_columns
 
@@ -39,6 +43,9 @@ _BYTES_PER_STEP = 1 << 18
 # The votes of so many windows stay in the processor's cache until they are packed into bits.
 _WINDOWS_PER_STEP = 1 << 12
 _CACHED_ITEMS = 1_024
+# Squared weights times this are whole numbers, whose running sums gather no rounding error.
+_WEIGHT_SCALE = 1 << 60
+_ROUNDING = 1e-9
 _ASCII_SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 
@@ -49,17 +56,20 @@ _Shingle = tuple[bytes, ...]
 class Matching:
     """What counts as a copy of an item.
 
-    ``radius`` is the number of the 64 bits in which a candidate may differ. The similarity is the
-    cosine of the counts of shingles of ``shingle_words`` words, each weighted by how few items
-    have it, so that instructions which many items share count for little.
+    The similarity is the cosine of the counts of shingles of ``shingle_words`` words, each weighted
+    by how few items have it, so that instructions which many items share count for little.
+
+    Every passage that reaches ``min_similarity`` is found, unless a ``radius`` is given. Then its
+    SimHash must also differ from the item's in at most so many of the 64 bits.
     """
 
-    radius: int = 7
+    radius: int | None = None
     shingle_words: int = 5
     min_similarity: float = 0.8
 
     def __post_init__(self):
-        require_at_least("radius", self.radius, 0)
+        if self.radius is not None:
+            require_at_least("radius", self.radius, 0)
         require_at_least("shingle_words", self.shingle_words, 1)
 
 
@@ -91,9 +101,10 @@ def find_leaks(
     texts = identified(docs)
     items = _weighted_items(benchmark, matching.shingle_words, index_bytes)
     found = [docs.sparkSession.createDataFrame([], LEAK_SCHEMA).limit(0)]
+    index_of = _ShingleIndex if matching.radius is None else _FingerprintIndex
     for (part,) in items.select("part").distinct().collect():
         own = items.where(F.col("part") == part).select("item_id", "text", "rare", "weights")
-        index = _ItemIndex([_Item(*row) for row in own.collect()], matching)
+        index = index_of([_Item(*row) for row in own.collect()], matching)
         found.append(materialize(texts.mapInArrow(index.scan, LEAK_SCHEMA)))
     return functools.reduce(DataFrame.unionByName, found)
 
@@ -151,13 +162,46 @@ class _Item:
     rare: float
     weights: dict[str, float] | None
 
+    def weight(self, shingle: _Shingle) -> float:
+        """What a shingle weighs in a comparison with this item."""
+        if not self.weights:
+            return self.rare
+        return self.weights.get(b" ".join(shingle).decode(), self.rare)
+
     def vector(self, words: Sequence[bytes], size: int) -> dict[_Shingle, float]:
         """The counts of the shingles of some words, weighted for comparison with this item."""
-        weights = self.weights or {}
-        return {
-            shingle: count * weights.get(b" ".join(shingle).decode(), self.rare)
-            for shingle, count in Counter(_shingles(words, size)).items()
-        }
+        counts = Counter(_shingles(words, size))
+        return {shingle: count * self.weight(shingle) for shingle, count in counts.items()}
+
+    def telling_places(self, matching: Matching) -> Iterator[int]:
+        """Where its rarest shingles start, so many that all the others cannot make a copy."""
+        words, size = self.text.encode().split(), matching.shingle_words
+        places = {shingle: place for place, shingle in enumerate(_shingles(words, size))}
+        own = self.vector(words, size)
+        rest = sum(weight**2 for weight in own.values())
+        needed = rest * (matching.min_similarity**2 - _ROUNDING)
+        for shingle in sorted(own, key=self.weight, reverse=True):
+            if rest < needed:
+                return
+            yield places[shingle]
+            rest -= own[shingle] ** 2
+
+    def best_start(self, words: Sequence[bytes], starts: range, size: int) -> int:
+        """The first of some starts whose passage is most like this item, in one pass."""
+        own = Counter(_shingles(self.text.encode().split(), size))
+        shingles, span = list(_shingles(words, size)), own.total()
+        squares = [int(self.weight(shingle) ** 2 * _WEIGHT_SCALE) for shingle in shingles]
+        held, product, norm, best = defaultdict(int), 0, 0, (0, 1, starts[0])
+        for start in range(1 - span, starts.stop):
+            for place, change in ((start - 1, -1), (start + span - 1, 1)):
+                if 0 <= place < len(shingles):
+                    shingle = shingles[place]
+                    product += change * own.get(shingle, 0) * squares[place]
+                    norm += (2 * change * held[shingle] + 1) * squares[place]
+                    held[shingle] += change
+            if start in starts and product**2 * best[1] > best[0] * norm:
+                best = product**2, norm, start
+        return best[2]
 
 
 def _cosine(a: dict[_Shingle, float], b: dict[_Shingle, float]) -> float:
@@ -225,49 +269,37 @@ def window_size(item_words: int) -> int:
     return item_words >> dropped << dropped
 
 
-class _ItemIndex:
-    """Some items, and per window size a Hamming index of their windows."""
+class _ItemIndex(ABC):
+    """Some items, and a way to find the passages that are worth comparing with them."""
 
     def __init__(self, items: Sequence[_Item], matching: Matching):
         self.items, self.matching = items, matching
         words = Words([item.text.encode() for item in items])
         self.lengths = words.counts.tolist()
-        self.windows = defaultdict(list)
-        for item, length in enumerate(self.lengths):
-            size = window_size(length)
-            self.windows[size] += [(item, offset) for offset in range(length - size + 1)]
-        rolling, self.fingerprints = RollingSimHash(words, max(self.windows)), {}
-        for size, windows in self.windows.items():
-            starts = [words.bounds[item] + offset for item, offset in windows]
-            self.fingerprints[size] = rolling.fingerprints(size)[starts]
+        self._file(words)
+
+    @abstractmethod
+    def _file(self, words: Words) -> None:
+        """Index the words of the items."""
+
+    @abstractmethod
+    def _candidates(self, words: Words) -> set[tuple]:
+        """The texts, items and first words at which there may be a copy."""
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The leaks in the documents of a task."""
-        radius = self.matching.radius
-        indexes = {size: HammingIndex(own, radius) for size, own in self.fingerprints.items()}
         vector_of = functools.lru_cache(_CACHED_ITEMS)(self._own_vector)
         for batch in batches:
             doc_ids, texts = batch.to_pydict().values()
             leaks = []
             for part in slices_by_size(texts, _BYTES_PER_STEP):
                 words = Words([normalize(text) for text in texts[part]])
-                for text, *leak in self._verify(words, self._candidates(words, indexes), vector_of):
+                for text, *leak in self._verify(words, self._candidates(words), vector_of):
                     leaks.append((doc_ids[part.start + text], *leak))
             if leaks:
                 columns = [pa.array(column) for column in zip(*leaks, strict=True)]
                 yield pa.record_batch(columns, ["doc_id", "item_id", "start_word", "similarity"])
 
-    def _candidates(self, words: Words, indexes: dict[int, HammingIndex]) -> set[tuple]:
-        """The texts, items and first words at which a window's fingerprint suggests a copy."""
-        rolling, candidates = RollingSimHash(words, max(indexes)), set()
-        for size, index in indexes.items():
-            for start, entry in set(index.search(rolling.fingerprints(size))):
-                text = int(words.text_of(start))
-                if start + size <= words.bounds[text + 1]:
-                    item, offset = self.windows[size][entry]
-                    candidates.add((text, item, start - offset))
-        return candidates
-
     def _own_vector(self, item: int) -> dict[_Shingle, float]:
         own = self.items[item]
         return own.vector(own.text.encode().split(), self.matching.shingle_words)
@@ -282,7 +314,7 @@ class _ItemIndex:
             first, end = words.bounds[text : text + 2].tolist()
             passage = words.between(max(first, start), min(end, start + self.lengths[item]))
             own, similarity = vector_of(item), 0.0
-            # Most candidates share frequent words with the item, but not one shingle.
+            # A close fingerprint can come from frequent words alone, without a shared shingle.
             if not own.keys().isdisjoint(_shingles(passage, size)):
                 similarity = _cosine(own, self.items[item].vector(passage, size))
             if key not in best or similarity > best[key][1]:
@@ -290,3 +322,90 @@ class _ItemIndex:
         for key, (start, similarity) in best.items():
             if similarity >= self.matching.min_similarity:
                 yield *key, start, similarity
+
+
+class _HashIndex:
+    """Finds the stored hashes that equal a probe. A table of their low bits turns most away."""
+
+    def __init__(self, hashes: np.ndarray, owners: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.owners = hashes[order], owners[order]
+        self.is_used = np.zeros(32 << len(hashes).bit_length(), bool)
+        self.is_used[self._low_bits(hashes)] = True
+
+    def _low_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self.is_used) - 1)
+
+    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each match, the place of the probe and the owner of the stored hash."""
+        hits = np.flatnonzero(self.is_used.take(self._low_bits(probes)))
+        first = np.searchsorted(self.hashes, probes[hits])
+        counts = np.searchsorted(self.hashes, probes[hits], side="right") - first
+        return np.repeat(hits, counts), self.owners[ranges(first, counts)]
+
+
+class _ShingleIndex(_ItemIndex):
+    """Per shingle size, the items under their telling shingles. A short item is one shingle."""
+
+    def _file(self, words: Words) -> None:
+        telling, hashes, self.indexes = defaultdict(list), words.hashes(), {}
+        for number, item in enumerate(self.items):
+            size = min(self.lengths[number], self.matching.shingle_words)
+            for place in item.telling_places(self.matching):
+                telling[size].append((number, words.bounds[number] + place))
+        for size, entries in telling.items():
+            items, places = np.array(entries).T
+            self.indexes[size] = _HashIndex(window_hashes(hashes, size)[places], items)
+
+    def _candidates(self, words: Words) -> set[tuple]:
+        candidates = set()
+        for text, item, size, first_hit, last_hit in self._stretches(words):
+            first, end = words.bounds[text : text + 2].tolist()
+            earliest = first_hit + size - self.lengths[item]
+            origin = max(first, earliest)
+            around = words.between(origin, min(end, last_hit + self.lengths[item]))
+            starts = range(earliest - origin, last_hit + 1 - origin)
+            candidates.add((text, item, origin + self.items[item].best_start(around, starts, size)))
+        return candidates
+
+    def _stretches(self, words: Words) -> Iterator[tuple[int, ...]]:
+        """Each run of an item's nearby hits: text, item, shingle size, and first and last place."""
+        hashes, lengths = words.hashes(), np.array(self.lengths)
+        for size, index in self.indexes.items():
+            places, items = index.search(window_hashes(hashes, size))
+            texts = words.text_of(places)
+            hits = np.stack([places, items, texts])[:, places + size <= words.bounds[texts + 1]]
+            places, items, texts = hits[:, np.lexsort(hits)]
+            is_new = (np.diff(texts, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0)
+            is_new |= np.diff(places, prepend=0) > lengths[items]
+            for a, b in pairwise([*np.flatnonzero(is_new), len(places)]):
+                yield int(texts[a]), int(items[a]), size, int(places[a]), int(places[b - 1])
+
+
+class _FingerprintIndex(_ItemIndex):
+    """Per window size, a Hamming index of all of the items' windows."""
+
+    def _file(self, words: Words) -> None:
+        self.windows = defaultdict(list)
+        for item, length in enumerate(self.lengths):
+            size = window_size(length)
+            self.windows[size] += [(item, offset) for offset in range(length - size + 1)]
+        rolling, self.fingerprints = RollingSimHash(words, max(self.windows)), {}
+        for size, windows in self.windows.items():
+            starts = [words.bounds[item] + offset for item, offset in windows]
+            self.fingerprints[size] = rolling.fingerprints(size)[starts]
+
+    @functools.cached_property
+    def _indexes(self) -> dict[int, HammingIndex]:
+        radius = self.matching.radius
+        return {size: HammingIndex(own, radius) for size, own in self.fingerprints.items()}
+
+    def _candidates(self, words: Words) -> set[tuple]:
+        rolling, candidates = RollingSimHash(words, max(self._indexes)), set()
+        for size, index in self._indexes.items():
+            for start, entry in set(index.search(rolling.fingerprints(size))):
+                text = int(words.text_of(start))
+                if start + size <= words.bounds[text + 1]:
+                    item, offset = self.windows[size][entry]
+                    candidates.add((text, item, start - offset))
+        return candidates

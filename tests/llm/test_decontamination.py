@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,6 +73,54 @@ def test_nearly_all_lightly_edited_copies_are_found_and_no_shuffled_ones(spark):
     assert len(leaks) >= 95
 
 
+def leaks_by_trying_all(rows, items):
+    def shingles(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    holders = Counter(shingle for _, item in items for shingle in shingles(item.split()))
+    texts = [(doc_id, text.split(), set(shingles(text.split()))) for doc_id, text in rows]
+    for item_id, item in items:
+        own, length = shingles(item.split()), len(item.split())
+        weights = {shingle: math.log1p(len(items) / holders[shingle]) for shingle in own}
+        own_norm = math.hypot(*(count * weights[shingle] for shingle, count in own.items()))
+        for doc_id, words, present in texts:
+            if present.isdisjoint(own):
+                continue
+            scores = []
+            for start in range(5 - length, len(words) - 4):
+                held = shingles(words[max(0, start) : start + length]).items()
+                norm = math.hypot(*(n * weights.get(s, math.log1p(len(items))) for s, n in held))
+                product = sum(n * own[s] * weights.get(s, 0) ** 2 for s, n in held)
+                scores.append((round(product / norm / own_norm, 12), -max(0, start)))
+            score, earliness = max(scores)
+            if score >= 0.8:
+                yield doc_id, item_id, -earliness, score
+
+
+def test_trimmed_and_edited_copies_are_found_as_by_trying_every_passage(spark):
+    # The items and their damaged copies are made up for this test.
+    draw, items, texts = random.Random(0), [], []
+    for length in range(15, 60, 4):
+        words = random_text(length, length).split()
+        if length % 3 == 0:
+            words[:8] = random_text(0, 8).split()
+        if length % 7 == 0:
+            words[-7:] = words[:7]
+        items.append((length, " ".join(words)))
+        at = draw.randrange(length - 3)
+        copies = [words[:-2], words[2:], words[1:-2], words[: length * 85 // 100]]
+        copies += [words[: length * 3 // 4], [*words[:at], *"xyz", *words[at + 3 :]]]
+        copies += [words[:at] + words[at + 1 :], [*words[1:at], "x", *words[at:-1]]]
+        for copy in map(" ".join, copies):
+            texts += [copy, f"{random_text(100, 20)} {copy} {random_text(101, 20)}", f"{copy} " * 2]
+    rows = list(enumerate(texts))
+    expected = list(leaks_by_trying_all(rows, items))
+    assert len(rows) / 2 < len(expected) < len(rows)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert leaks.count() == len(expected)
+    assert_rows(leaks, expected)
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     shared = random_text(0, 60)
     items = [(n, f"{shared} question{n}") for n in range(3)]
