@@ -4,6 +4,9 @@ The wrapper tells what a single page cannot: which texts are part of the templat
 links, and which branch carries the bulk of the changing text across the site. What the markup
 declares, such as ``nav`` or ``class="comments"``, is part of the wrapper too, so a host with one
 page is still read sensibly.
+
+A wrapper that outgrows one row is kept as a row per slot. Each page then fetches the slots that it
+fills, which is all that it needs of the wrapper, so its text is the same either way.
 """
 
 import functools
@@ -27,20 +30,21 @@ from listenlab.llm.markup import (
     Element,
     parse,
 )
-from listenlab.llm.wrappers import Part, fill, from_lists, generalize, of_page, size
+from listenlab.llm.wrappers import Part, fill, from_lists, generalize, of_page, size, slots, with_slots
 from listenlab.operators.joins import salted_lookup
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_columns
 
 MAX_BROADCAST_BYTES = 32 << 20
-# A host whose pages differ so much has no common template. Each is read by its own wrapper.
+# A wrapper of more parts is kept as a row per slot.
 MAX_WRAPPER_SIZE = 2_000
 MIN_TEMPLATE_PAGES = 2
 MAX_LINK_SHARE = 0.7
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#]*@)?([^/?#:\s]+)"
-_WRAPPERS = "host string, wrapper string"
+_WRAPPERS = "host string, slot string, wrapper string"
 _HOSTS_PER_TASK = 2_000
+_SLOTS_PER_TASK = 50_000
 _SALTS = 256
 _LEAVES = PROSE | {TEXT}
 
@@ -52,21 +56,25 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Pages are not shuffled. Each task aligns those it reads, and the partial wrappers of a host are
     aligned in two further steps, so that no task gets all those of a large one.
+
+    A wrapper of over ``MAX_WRAPPER_SIZE`` parts reads ``null`` in the row without a ``slot``, and
+    has a further row for each of its slots.
     """
     require_columns(pages, ["url", "html"])
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _align_by_host((host, of_page(_parse(html))) for host, html in _rows(batches))
+        return _align_by_host((host, None, of_page(_parse(html))) for host, html in _rows(batches))
 
     def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _align_by_host((host, _load(stored)) for host, stored in _rows(batches))
+        return _align_by_host((host, slot, _load(stored)) for host, slot, stored in _rows(batches))
 
     hosted = pages.select(_host().alias("host"), _html()).where(F.col("host").isNotNull())
     wrappers = hosted.mapInArrow(align_pages, _WRAPPERS)
     for salts in (_SALTS, 1):
         salted = wrappers.withColumn("salt", F.spark_partition_id() % salts)
-        together = salted.repartition("host", "salt").drop("salt").sortWithinPartitions("host")
-        wrappers = together.mapInArrow(align_wrappers, _WRAPPERS)
+        together = salted.repartition("host", "slot", "salt").drop("salt")
+        adjacent = together.sortWithinPartitions("host", "slot")
+        wrappers = adjacent.mapInArrow(align_wrappers, _WRAPPERS)
     return materialize(wrappers)
 
 
@@ -83,11 +91,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     require_columns(pages, ["page_id", "url", "html"])
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", _host().alias("host"), _html())
+    whole = wrappers.where(F.col("slot").isNull()).drop("slot")
     stored_bytes = F.sum(F.octet_length(F.concat("host", "wrapper")))
-    if (wrappers.agg(stored_bytes).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        matched = hosted.join(F.broadcast(wrappers), "host", "left")
+    is_divided = F.col("wrapper").eqNullSafe("null")
+    total, divided = whole.agg(stored_bytes, F.count_if(is_divided)).first()
+    if (total or 0) <= MAX_BROADCAST_BYTES:
+        matched = hosted.join(F.broadcast(whole), "host", "left")
     else:
-        matched = salted_lookup(hosted, wrappers, "host", spread_by="page_id")
+        matched = salted_lookup(hosted, whole, "host", spread_by="page_id")
 
     @F.arrow_udf("string")
     def text_of(sources: pa.Array, stored: pa.Array) -> pa.Array:
@@ -96,7 +107,40 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         texts = (main_text(_parse(html.as_py()), load(own.as_py())) for html, own in pairs)
         return pa.array(texts, pa.string())
 
-    return matched.select("page_id", "url", text_of("html", "wrapper").alias("text"))
+    columns = "page_id", "url", text_of("html", "wrapper").alias("text")
+    if not divided:
+        return matched.select(*columns)
+    by_slots = _read_by_slots(matched.where(is_divided).drop("wrapper"), wrappers)
+    return matched.where(~is_divided).select(*columns).unionByName(by_slots)
+
+
+def _read_by_slots(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The texts of pages whose hosts' wrappers are kept as a row per slot."""
+
+    @F.arrow_udf("array<string>")
+    def slots_of(sources: pa.Array) -> pa.Array:
+        filled = [list(dict(slots(of_page(_parse(html.as_py()))))) for html in sources]
+        return pa.array(filled, pa.list_(pa.string()))
+
+    @F.arrow_udf("string")
+    def text_of(sources: pa.Array, fetched: pa.Array) -> pa.Array:
+        texts = []
+        for html, own in zip(sources, fetched, strict=True):
+            page = _parse(html.as_py())
+            known = {row["slot"]: _load(row["wrapper"]) for row in own.as_py() or ()}
+            texts.append(main_text(page, with_slots(of_page(page), known)))
+        return pa.array(texts, pa.string())
+
+    key = F.concat("slot", "host").alias("key")
+    stored = wrappers.where(F.col("slot").isNotNull()).select(key, "wrapper")
+    source = F.to_json(F.struct("page_id", "url", F.sha2("html", 256).alias("html")))
+    pages = pages.withColumn("page", F.unhex(F.sha2(source, 256)))
+    asked = pages.select("page", "host", F.explode_outer(slots_of("html")).alias("slot"))
+    asked = asked.select("page", "slot", key).dropna()
+    answers = salted_lookup(asked, stored, "key", spread_by="page").dropna().groupBy("page")
+    fetched = answers.agg(F.collect_set(F.struct("slot", "wrapper")).alias("slots"))
+    matched = pages.join(fetched, "page", "left")
+    return matched.select("page_id", "url", text_of("html", "slots").alias("text"))
 
 
 def _host() -> Column:
@@ -121,22 +165,43 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*batch.to_pydict().values(), strict=True)
 
 
-def _align_by_host(rows: Iterable[tuple[str, Part | None]]) -> Iterator[pa.RecordBatch]:
-    """Align the wrappers of each host. A host comes out once if its rows are adjacent."""
-    held = {}
+def _align_by_host(rows: Iterable[tuple[str, str | None, Part | None]]) -> Iterator[pa.RecordBatch]:
+    """Align the wrappers of each host, and its separate slots. Adjacent rows come out as one.
+
+    A wrapper that grows too large is divided into its slots, as are all that meet it afterwards.
+    """
+    whole, divided = {}, {}
 
-    def release() -> pa.RecordBatch:
-        columns = {"host": list(held), "wrapper": list(map(json.dumps, held.values()))}
+    def release(held: dict) -> pa.RecordBatch:
+        names = "host", "slot", "wrapper"
+        records = [(*key, json.dumps(part)) for key, part in held.items()]
         held.clear()
-        return pa.record_batch(columns, schema=pa.schema(dict.fromkeys(columns, pa.string())))
-
-    for host, wrapper in rows:
-        if host in held:
-            wrapper = held[host] and wrapper and generalize(held[host], wrapper)
-        elif len(held) == _HOSTS_PER_TASK:
-            yield release()
-        held[host] = wrapper if wrapper and size(wrapper) <= MAX_WRAPPER_SIZE else None
-    yield release()
+        fields = pa.struct(dict.fromkeys(names, pa.string()))
+        return pa.RecordBatch.from_struct_array(pa.array(records, fields))
+
+    def add_slots(host: str, found: Iterable[tuple[str, Part]]) -> Iterator[pa.RecordBatch]:
+        for slot, part in found:
+            if (host, slot) in divided:
+                part = generalize(divided[host, slot], part)
+            elif len(divided) == _SLOTS_PER_TASK:
+                yield release(divided)
+            divided[host, slot] = part
+
+    for host, slot, wrapper in rows:
+        if slot:
+            yield from add_slots(host, [(slot, wrapper)])
+            continue
+        key, is_whole = (host, None), bool(wrapper)
+        if key in whole:
+            is_whole &= bool(whole[key])
+            wrapper = generalize(whole[key], wrapper) if is_whole else whole[key] or wrapper
+        elif len(whole) == _HOSTS_PER_TASK:
+            yield release(whole)
+        whole[key] = wrapper if is_whole and size(wrapper) <= MAX_WRAPPER_SIZE else None
+        if wrapper and not whole[key]:
+            yield from add_slots(host, slots(wrapper))
+    yield release(whole)
+    yield release(divided)
 
 
 def main_text(page: Element, wrapper: Part | None = None) -> str:

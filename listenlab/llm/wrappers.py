@@ -10,8 +10,9 @@ backtracking, and a wrapper grows with the variety of a site's markup but not wi
 """
 
 import functools
+import hashlib
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from listenlab.llm.markup import TEXT, Element
@@ -107,6 +108,28 @@ def fill(wrapper: Part, element: Element) -> Iterator[tuple[tuple[Part, ...], st
             yield (wrapper, *path), text
 
 
+def slots(wrapper: Part, address: str = "") -> Iterator[tuple[str, Part]]:
+    """The texts of a wrapper, each with an address that stands for the kinds on the way to it."""
+    if wrapper.tag == TEXT:
+        yield address, wrapper
+    for member in _members(wrapper.parts):
+        yield from slots(member, _below(address, member))
+
+
+def with_slots(wrapper: Part, known: Mapping[str, Part], address: str = "") -> Part:
+    """A wrapper whose texts are replaced by those that are ``known`` under their addresses."""
+    if wrapper.tag == TEXT:
+        return known.get(address, wrapper)
+    parts = (with_slots(part, known, _below(address, part)) for part in wrapper.parts)
+    return wrapper._replace(parts=tuple(parts))
+
+
+def _below(address: str, part: Part) -> str:
+    if part.tag == GROUP:
+        return address
+    return hashlib.blake2b(" ".join([address, *_kind(part)]).encode(), digest_size=12).hexdigest()
+
+
 def _kind(part: Part | Element) -> tuple[str, str, str]:
     return part.tag, part.name, part.role
 
