@@ -11,6 +11,7 @@ fills, which is all that it needs of the wrapper, so its text is the same either
 
 import functools
 import json
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import dropwhile, takewhile
 
@@ -39,6 +40,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 # A wrapper of more parts is kept as a row per slot.
 MAX_WRAPPER_SIZE = 2_000
 MIN_TEMPLATE_PAGES = 2
+# A text of the template stands on at least this share of the pages that fill the box around it.
+MIN_TEMPLATE_SHARE = 0.25
 MAX_LINK_SHARE = 0.7
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#]*@)?([^/?#:\s]+)"
@@ -63,7 +66,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     require_columns(pages, ["url", "html"])
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _align_by_host((host, None, of_page(_parse(html))) for host, html in _rows(batches))
+        own = ((host, None, page_wrapper(_parse(html))) for host, html in _rows(batches))
+        return _align_by_host(own)
 
     def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _align_by_host((host, slot, _load(stored)) for host, slot, stored in _rows(batches))
@@ -204,6 +208,12 @@ def _align_by_host(rows: Iterable[tuple[str, str | None, Part | None]]) -> Itera
     yield release(divided)
 
 
+def page_wrapper(page: Element) -> Part:
+    """The wrapper of one page, marked so that copies of its content do not pass for a template."""
+    content = "\n".join(text for _, text in _content(list(fill(of_page(page), page))))
+    return of_page(page, zlib.crc32(content.encode(errors="replace")))
+
+
 def main_text(page: Element, wrapper: Part | None = None) -> str:
     """The blocks of a page that fill the article slots of its wrapper.
 
@@ -213,13 +223,16 @@ def main_text(page: Element, wrapper: Part | None = None) -> str:
         blocks = list(fill(wrapper or of_page(page), page))
     except KeyError:
         blocks = list(fill(generalize(wrapper, of_page(page)), page))
-    blocks = _without_declared_boilerplate(blocks)
-    blocks = [block for block in blocks if not _is_menu(block[0])]
+    blocks = _content(blocks)
     if wrapper and _are_copies(blocks):
         return main_text(page)
     return "\n\n".join(text for _, text in _narrow_down(_without_template(blocks)))
 
 
+def _content(blocks: list[_Block]) -> list[_Block]:
+    return [block for block in _without_declared_boilerplate(blocks) if not _is_menu(block[0])]
+
+
 def _are_copies(blocks: list[_Block]) -> bool:
     """Whether even the article never varies, so that the pages show nothing about the template."""
     declared = [block for _, inside in _by_role(blocks, ARTICLE) for block in inside]
@@ -237,7 +250,7 @@ def _has_title(blocks: Iterable[_Block]) -> bool:
 
 
 def _is_constant(slot: Part) -> bool:
-    return slot.literal is not None and slot.pages >= MIN_TEMPLATE_PAGES
+    return slot.literal is not None and slot.origin is None and slot.pages >= MIN_TEMPLATE_PAGES
 
 
 def _by_role(blocks: list[_Block], role: str) -> list[tuple[Part, list[_Block]]]:
@@ -266,12 +279,18 @@ def _without_declared_boilerplate(blocks: list[_Block]) -> list[_Block]:
 
 
 def _without_template(blocks: list[_Block]) -> list[_Block]:
-    """Drop texts that read the same on every page, but for plain prose beside varying text."""
-    varying = {id(part) for path, _ in blocks if not _is_constant(path[-1]) for part in path}
+    """Drop texts that read the same on many pages, but for plain prose beside varying text."""
+    paths = [path for path, _ in blocks if not _is_constant(path[-1])]
+    paths.sort(key=lambda path: path[-1].pages)
+    # For each part with varying text below it, the most pages that fill one of those slots.
+    varying = {id(part): path[-1].pages for path in paths for part in path}
 
     def is_template(path: tuple[Part, ...]) -> bool:
         box = next(part for part in reversed(path[:-1]) if not _is_plain_prose(part))
-        return _is_constant(path[-1]) and id(box) not in varying
+        if not _is_constant(path[-1]) or id(box) in varying:
+            return False
+        around = next((varying[id(part)] for part in reversed(path) if id(part) in varying), 0)
+        return path[-1].pages >= MIN_TEMPLATE_SHARE * around
 
     return [block for block in blocks if not is_template(block[0])]
 

@@ -24,7 +24,8 @@ class Part(NamedTuple):
     """An element with the ``parts`` inside it, a group of elements, or a text.
 
     A text knows on how many ``pages`` it was filled, with how many ``chars`` and ``link_chars`` in
-    all. As long as it read the same on each, ``literal`` is its checksum.
+    all. As long as it read the same on each, ``literal`` is its checksum. As long as all of
+    them had the same content, ``origin`` is the checksum of that, if it was given.
     """
 
     tag: str
@@ -37,6 +38,7 @@ class Part(NamedTuple):
     chars: int = 0
     link_chars: int = 0
     literal: int | None = None
+    origin: int | None = None
 
 
 def from_lists(fields: list) -> Part:
@@ -60,13 +62,13 @@ def expression(part: Part) -> str:
     return f"({inner}){times}" if times else inner
 
 
-def of_page(element: Element) -> Part:
+def of_page(element: Element, origin: int | None = None) -> Part:
     """The wrapper of a single page, in which whatever recurs is already a repeated part."""
     if element.tag == TEXT:
         checksum = zlib.crc32(element.text.encode(errors="replace"))
         chars, links = len(element.text), element.link_chars
-        return Part(TEXT, pages=1, chars=chars, link_chars=links, literal=checksum)
-    children = [of_page(child) for child in element.children]
+        return Part(TEXT, pages=1, chars=chars, link_chars=links, literal=checksum, origin=origin)
+    children = [of_page(child, origin) for child in element.children]
     last = {_kind(child): place for place, child in enumerate(children)}
     parts, start, end = [], 0, 0
     for place, child in enumerate(children):
@@ -92,6 +94,7 @@ def generalize(a: Part, b: Part, same_page: bool = False) -> Part:
         a.chars + b.chars,
         a.link_chars + b.link_chars,
         literal,
+        a.origin if a.origin == b.origin else None,
     )
 
 
