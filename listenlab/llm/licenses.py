@@ -1,8 +1,8 @@
 """Recognizing licences by the Dice coefficient of word bigrams. No Python runs in tasks.
 
 A licence is a small part of a document, and may be wrapped, commented out or set in a sentence. So
-each template is compared with the passage that fits it best, wherever that starts and ends. For a
-passage of p bigrams and a template of n, of which they share s, the coefficient is 2s / (p + n).
+each template is compared with every passage that could fit it, wherever that starts and ends. For
+a passage of p bigrams and a template of n, of which they share s, the coefficient is 2s / (p + n).
 
 It can reach a threshold t only if s and p are at least n * t / (2 - t), and p is at most
 n * (2 - t) / t. These size bounds rule out templates that are too long for a document, then those
@@ -11,7 +11,7 @@ of which it has too few bigrams, and last the places where these are too far apa
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenlab.functions.evaluation import evaluated_once
@@ -32,9 +32,9 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence's name and its wording. Case, punctuation and the
     spelling of "licence" are ignored. A match has its ``license``, its ``dice`` coefficient and
-    the ``start_word`` and exclusive ``end_word`` of its passage. Where the passages of several
-    templates overlap, only the best is listed. Ties go to the longer template, then to the
-    earlier passage, then to the earlier template.
+    the ``start_word`` and exclusive ``end_word`` of its passage. Every occurrence is listed,
+    unless it overlaps a better match that is listed. Ties go to the longer template, then to the
+    earlier passage, then to the earlier template, then to the longer passage.
 
     A text that is null or has under two words matches nothing. Every row is kept, also if it is
     repeated or has no ``doc_id``, with all its columns, except that one of the same name is
@@ -62,8 +62,7 @@ def scan_licenses(
         .agg(F.sort_array(F.flatten(F.collect_list(_hits()))).alias("hits"))
         .where(F.size("hits") >= F.col("template.min_size"))
     )
-    matches = candidates.select("row", "template", evaluated_once(_best_passage()).alias("best"))
-    listed = _unrivalled(matches.where(F.col("best.dice") >= min_dice - _ROUNDING))
+    listed = _unrivalled(candidates.select("row", "template", F.inline(_passages(min_dice))))
 
     rows = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
     others = [F.col("whole")[name].alias(name) for name in docs.columns if name != "licenses"]
@@ -119,11 +118,11 @@ def _hits() -> Column:
     return F.transform("places", hit)
 
 
-def _best_passage() -> Column:
-    """The highest coefficient of any passage. Such a passage starts and ends with a hit."""
+def _passages(min_dice: float) -> Column:
+    """All passages that reach ``min_dice`` and that start and end with a hit."""
     template = F.col("template")
 
-    def best_from(first: Column, number: Column) -> Column:
+    def passages_from(first: Column, number: Column) -> Column:
         start = first["place"]
         limit = start + template["max_size"]
         shared = F.filter(
@@ -134,30 +133,32 @@ def _best_passage() -> Column:
         def passage(last: Column, before: Column) -> Column:
             dice = 2 * (before + 1) / (last["place"] - start + 1 + template["size"])
             end = last["place"] + 2
-            return F.struct(dice.alias("dice"), (-start).alias("earliness"), end.alias("end"))
+            return F.struct(dice.alias("dice"), start.alias("start"), end.alias("end"))
 
+        close = F.filter(F.transform(shared, passage), lambda p: p["dice"] >= min_dice - _ROUNDING)
         is_dense = F.get("hits", number + template["min_size"] - 1)["place"] < limit
-        return F.when(is_dense, F.array_max(F.transform(shared, passage)))
+        return F.when(is_dense, close).otherwise(F.array())
 
-    return F.array_max(F.transform("hits", best_from))
+    return F.flatten(F.transform("hits", passages_from))
 
 
 def _unrivalled(matches: DataFrame) -> DataFrame:
-    """Per row, the list of the matches that no better one overlaps."""
+    """Per row, the matches that are left if each in turn, best first, ousts those it overlaps."""
     match = F.struct(
-        (-F.col("best.dice")).alias("distance"),
+        (-F.col("dice")).alias("distance"),
         (-F.col("template.size")).alias("brevity"),
-        (-F.col("best.earliness")).alias("start"),
+        "start",
         "template.number",
+        (-F.col("end")).alias("shortness"),
         "template.license",
-        "best.end",
+        "end",
     )
 
-    def stands(own: Column, rank: Column) -> Column:
-        return ~F.exists(
-            F.slice("matches", 1, rank),
-            lambda other: (other["start"] < own["end"]) & (own["start"] < other["end"]),
+    def admit(kept: Column, own: Column) -> Column:
+        is_ousted = F.exists(
+            kept, lambda other: (other["start"] < own["end"]) & (own["start"] < other["end"])
         )
+        return F.when(is_ousted, kept).otherwise(F.concat(kept, F.array(own)))
 
     def described(own: Column) -> Column:
         return F.struct(
@@ -167,7 +168,16 @@ def _unrivalled(matches: DataFrame) -> DataFrame:
             own["end"].alias("end_word"),
         )
 
-    ranked = matches.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    return ranked.select(
-        "row", F.transform(F.filter("matches", stands), described).alias("licenses")
+    # Each stretch of overlapping passages is settled alone, so a text's licences are never paired.
+    in_order = Window.partitionBy("row").orderBy("start")
+    reach = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    marked = matches.withColumn("is_apart", F.col("start") >= reach)
+    ranked = (
+        marked.withColumn("stretch", F.count_if("is_apart").over(in_order))
+        .groupBy("row", "stretch")
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        .select("row", F.aggregate("matches", F.slice("matches", 1, 1), admit).alias("kept"))
+        .groupBy("row")
+        .agg(F.sort_array(F.flatten(F.collect_list("kept"))).alias("kept"))
     )
+    return ranked.select("row", F.transform("kept", described).alias("licenses"))

@@ -11,12 +11,20 @@ from tests.llm.support import ODD_TEXTS, documents, python_steps, random_text, r
 from tests.support import assert_rows, tuples
 
 
-def best_dice(words, template):
+def separate_dice(words, template):
+    """The coefficients of all passages that no better listed one overlaps, best first."""
     wanted, bigrams = Counter(pairwise(template)), list(pairwise(words))
-    return max(
-        2 * (Counter(bigrams[start:end]) & wanted).total() / (end - start + wanted.total())
+    dice = {
+        (start, end + 1): 2
+        * (Counter(bigrams[start:end]) & wanted).total()
+        / (end - start + wanted.total())
         for start, end in combinations(range(len(bigrams) + 1), 2)
-    )
+    }
+    listed = []
+    for start, end in sorted(dice, key=lambda span: (-dice[span], span[0], -span[1])):
+        if all(end <= first or last <= start for first, last in listed):
+            listed.append((start, end))
+    return [dice[span] for span in listed]
 
 
 @pytest.mark.parametrize("min_dice", [0.6, 0.8])
@@ -26,9 +34,9 @@ def test_size_bounds_lose_no_passage_that_trying_all_would_find(spark, min_dice)
     texts = [random_words(draw, draw.randrange(2, 40), draw.choice([3, 4])) for _ in range(200)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     scanned = scan_licenses(docs, [("own", " ".join(template))], min_dice)
-    scores = [best_dice(words, template) for words in texts]
-    assert 10 < sum(score >= min_dice for score in scores) < 190
-    expected = [(id, [score] * (score >= min_dice)) for id, score in enumerate(scores)]
+    scores = [separate_dice(words, template) for words in texts]
+    assert 10 < sum(own[0] >= min_dice for own in scores) < 190
+    expected = [(id, [dice for dice in own if dice >= min_dice]) for id, own in enumerate(scores)]
     assert_rows(scanned.select("doc_id", "licenses.dice"), expected)
 
 
@@ -54,9 +62,18 @@ def test_edited_and_several_licences_are_found_but_no_loose_words(spark):
     assert not python_steps(scanned)
 
 
+def test_a_licence_is_listed_after_its_longer_relative_and_at_each_occurrence(spark):
+    names = ["BSD-3-Clause", "BSD-2-Clause", "MIT", "MIT"]
+    docs = documents(spark, [(1, "\n\n".join(dict(TEXTS)[name] for name in names))])
+    [(found,)] = tuples(scan_licenses(docs), "licenses")
+    found = sorted(found, key=lambda match: match["start_word"])
+    assert [(match["license"], match["dice"]) for match in found] == [(name, 1) for name in names]
+    assert all(a["end_word"] == b["start_word"] for a, b in pairwise(found))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(id, text, []) for id, text in enumerate(ODD_TEXTS)]
-    rows += [(None, "CC0 1.0", ["CC0-1.0"]), *[(0, "CC BY 4.0 " * 3, ["CC-BY-4.0"])] * 2]
+    rows += [(None, "CC0 1.0", ["CC0-1.0"]), *[(0, "CC BY 4.0 " * 3, ["CC-BY-4.0"] * 3)] * 2]
     docs = documents(spark, [row[:2] for row in rows])
     scanned = scan_licenses(docs)
     assert sorted(scanned.columns) == sorted(docs.columns)
