@@ -21,7 +21,7 @@ from listenlab.sources.filesystem import materialize, supersede
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the texts that are in none."""
-    return learn_languages(docs).keep_recognized(docs)
+    return learn_languages(docs).calibrated(docs).keep_recognized(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ a language's prototype is the sum of its texts (Joshi, Halseth and Kanerva, "Lan
 Using Random Indexing", 2016). Sums need no order, so training is one aggregation of fixed size.
 """
 
+import json
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.llm.arrays import mix, slices_by_size
-from listenlab.llm.corpus import text_bytes
+from listenlab.llm.corpus import text_bytes, whole_text
 from listenlab.validation import require_at_least, require_columns
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 MIN_JUDGED_LENGTH = 10
+# A text must reach this share of the lower quartile of the scores of labelled texts of its length.
+MIN_SHARE_OF_QUARTILE = 0.5
 
 _GAP = ord(" ")
 _CODE_POINTS = sys.maxunicode + 1
 _BYTES_PER_STEP = 1 << 19
 _TEXTS_PER_STEP = 256
 _NGRAMS_PER_STEP = 1_024
+_LENGTH_BANDS = 32
 
 
 @dataclass(frozen=True)
@@ -115,13 +120,69 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(1, np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
+def _length_band() -> Column:
+    """How often the number of a text's letters and gaps can be halved."""
+    spelled = F.regexp_replace(whole_text(), r"\P{L}{2,}", " ")
+    return F.floor(F.log2(F.length(spelled) + 1)).cast("int")
+
+
+def _thresholds(quartiles: dict[int, float]) -> list[float]:
+    """The least score in each band of length. One without labelled texts goes by the nearest.
+
+    A text's cosine falls no faster than the root of its length, which covers the shorter bands.
+    """
+
+    def threshold(band: int) -> float:
+        nearest = min(sorted(quartiles), key=lambda known: abs(known - band))
+        return MIN_SHARE_OF_QUARTILE * quartiles[nearest] * 2 ** (min(0, band - nearest) / 2)
+
+    return [threshold(band) for band in range(_LENGTH_BANDS)]
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A prototype for each of some languages, which are in alphabetical order."""
+    """A prototype for each of some languages, which are in alphabetical order.
+
+    Once ``calibrated``, ``thresholds`` has each language's least score per band of length.
+    """
 
     encoder: Encoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    thresholds: dict[str, list[float]] = field(default_factory=dict)
+
+    def calibrated(self, docs: DataFrame) -> Self:
+        """This identifier with thresholds from the scores of all the rows that it was learned from.
+
+        Each text is scored against the rest of its language, as a text that was never seen is.
+        """
+        require_columns(docs, ["text", "lang"])
+        encoder, prototypes = self.encoder, self.prototypes
+        numbers = {language: number for number, language in enumerate(self.languages)}
+
+        @F.arrow_udf("double")
+        def score(languages: pa.Array, texts: pa.Array) -> pa.Array:
+            labels, scores = iter(languages.to_pylist()), []
+            for step in _steps(texts.to_pylist()):
+                profiles = encoder.profiles(step)
+                others = prototypes[[numbers[next(labels)] for _ in step]] - profiles
+                cosines = (_unit_length(profiles) * _unit_length(others)).sum(axis=1)
+                # Rounded scores take few values, so their exact quartile needs little memory.
+                scores.append(pa.array(cosines.round(3), mask=~profiles.any(axis=1)))
+            return pa.concat_arrays(scores)
+
+        label = F.col("lang").cast("string")
+        scored = docs.where(label.isin(list(numbers))).select(
+            label.alias("lang"),
+            _length_band().alias("band"),
+            score(label, text_bytes()).alias("own"),
+        )
+        quartiles = defaultdict(dict)
+        for row in scored.groupBy("lang", "band").agg(F.percentile("own", 0.25)).collect():
+            language, band, quartile = row
+            if quartile is not None:
+                quartiles[language][band] = quartile
+        return replace(self, thresholds={name: _thresholds(own) for name, own in quartiles.items()})
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the language closest to ``text``, and its cosine as ``score``.
@@ -142,11 +203,21 @@ class LanguageIdentifier:
         A text that shares no n-gram with a language scores around 0, with a spread of one over
         the root of the dimensions, and the default ``min_score`` lies above that. A lone short word
         can score as low in its own language, so under ``MIN_JUDGED_LENGTH`` characters pass anyway.
+
+        Languages of one script share enough n-grams to exceed that. So a ``calibrated`` identifier
+        also holds a text to the threshold for its length, unless its ``lang`` is a learned one.
         """
         require_columns(docs, ["text"])
         guess = self._guess()
         wanted = set(self.languages if languages is None else languages) - {UNDETERMINED}
-        is_close = (guess["score"] >= min_score) | (F.length("text") < MIN_JUDGED_LENGTH)
+        least = F.lit(min_score)
+        if self.thresholds:
+            table = F.from_json(F.lit(json.dumps(self.thresholds)), "map<string, array<double>>")
+            threshold = F.get(F.try_element_at(table, guess["language"]), _length_band())
+            label = F.col("lang") if "lang" in docs.columns else F.lit(None)
+            is_labelled = label.cast("string").isin(list(self.languages))
+            least = F.when(is_labelled, least).otherwise(F.greatest(least, threshold))
+        is_close = (guess["score"] >= least) | (F.length("text") < MIN_JUDGED_LENGTH)
         return docs.where(guess["language"].isin(sorted(wanted)) & is_close)
 
     def _guess(self) -> Column:

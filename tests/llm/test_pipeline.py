@@ -1,7 +1,7 @@
 """The texts and the credential in these tests are made up."""
 
 import corpus_pipeline
-from listenlab.llm.queries import TOKENIZER
+from listenlab.llm.queries import TOKENIZER, read_table
 from listenlab.sources.filesystem import materialize
 from tests.llm.support import random_text, with_clashing_columns
 from tests.llm.test_packing import ids_of, load, unpacked
@@ -48,6 +48,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert unpacked(packed) == [token for text in final for token in ids_of(tokenizer, text)]
 
 
+def test_unlearned_languages_of_the_same_script_go_and_learned_ones_stay(spark, data_dir):
+    foreign = [
+        "Il tempo questa mattina era piuttosto freddo, e i bambini camminavano nel bosco. "
+        "Niente di quello che avevano pensato avrebbe cambiato le cose.",
+        "Het weer was vanochtend nogal koud, en de kinderen liepen door het bos. "
+        "Niets waarover zij hadden nagedacht zou iets hebben veranderd.",
+    ]
+    rows = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text", "lang")
+    # Made up to lie closer to another language than to that of its label.
+    rows.append((-2, "Lesenreréch éch est èreè.", "fr"))
+    starts = (text.split()[:40] for _, text, _ in rows)
+    prose = [words for words in starts if len(set(filter(str.isalpha, words))) > 25][:100]
+    known = [" ".join(words[:count]) for words in prose for count in (10, 40)]
+    unlabelled = [(-1, text, None) for text in foreign + known]
+    docs = frame(spark, "doc_id long, text string, lang string", rows + unlabelled)
+    kept = tuples(corpus_pipeline.keep_known_languages(spark, docs, data_dir), "text", "lang")
+    assert sorted(text for text, lang in kept if lang is None) == sorted(known)
+    assert len(known) == 200 and len(kept) == len(rows) + len(known)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
