@@ -31,7 +31,16 @@ from listenlab.llm.markup import (
     Element,
     parse,
 )
-from listenlab.llm.wrappers import Part, fill, from_lists, generalize, of_page, size, slots, with_slots
+from listenlab.llm.wrappers import (
+    Part,
+    fill,
+    from_lists,
+    generalize,
+    of_page,
+    size,
+    slots,
+    with_slots,
+)
 from listenlab.operators.joins import salted_lookup
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_columns
