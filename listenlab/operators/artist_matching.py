@@ -66,7 +66,7 @@ def match_unsearched_artists(plays: DataFrame, artist_hits: DataFrame) -> DataFr
     null if nothing matches. Each key keeps only its best name, so the join cannot multiply rows.
     """
     played = keyed(plays).groupBy("artist_name").agg(F.count("*").alias("plays"))
-    unsearched = materialize(played.join(artist_hits, "artist_name", "left_anti"))
+    unsearched = materialize(played.join(artist_hits.hint("merge"), "artist_name", "left_anti"))
 
     genre = F.get("genres", 0).alias("genre")
     searched = artist_hits.where(F.col("hit_rank") == 0).select(F.lit(0), "artist_name", genre)
@@ -79,12 +79,14 @@ def match_unsearched_artists(plays: DataFrame, artist_hits: DataFrame) -> DataFr
 
     lead_artist = _spelling(F.regexp_replace("folded", _GUEST_CREDIT, ""))
     asks = _with_match_keys(unsearched, "artist_name", lead_artist)
+    # Spark sizes both sides by their compressed names and overlooks that each has dozens of keys,
+    # so it would broadcast far more than the threshold allows.
     best = (
-        lookup(asks, offers, ["method", "key"], "inner")
+        lookup(asks, offers.hint("merge"), ["method", "key"], "inner")
         .groupBy("artist_name")
         .agg(F.min(F.struct("method", "match")).alias("best"))
     )
     method = F.get(F.lit(list(METHODS)), "best.method").alias("method")
-    return unsearched.join(best, "artist_name", "left").select(
+    return unsearched.join(best.hint("merge"), "artist_name", "left").select(
         "artist_name", "plays", "best.match.matched_name", method, "best.match.genre"
     )

@@ -4,7 +4,7 @@ from unicodedata import normalize
 from listenlab.operators import artist_matching, enrichment
 from listenlab.plans import charts, lookups
 from listenlab.plans import enrichment as jobs
-from tests.support import assert_rows, frame, play, plays_frame, run_sql, table, tuples
+from tests.support import assert_rows, frame, planned, play, plays_frame, run_sql, table, tuples
 
 
 def hits(spark, *rows):
@@ -105,6 +105,14 @@ def test_loose_matching_tolerates_spelling_but_not_other_artists(spark):
     )
 
 
+def test_the_many_keys_of_few_names_are_not_broadcast(spark, workspace):
+    known = workspace.publish("hits", hits(spark, ("Quarry Echo", 0, "Quarry Echo", ["dub"])))
+    plays = plays_frame(spark, [play("song", "Quarry Echos")])
+    matches = artist_matching.match_unsearched_artists(plays, known)
+    assert matches.collect() == [("Quarry Echos", 1, "Quarry Echo", "one_typo", "dub")]
+    assert "Broadcast" not in planned(matches)
+
+
 def test_imported_names_mostly_match_an_artist_who_has_the_played_title(spark, data_dir):
     names = "master_metadata_track_name, master_metadata_album_artist_name"
     known = set(run_sql(data_dir, f"SELECT {names} FROM play_history")[1])
