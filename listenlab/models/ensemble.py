@@ -1,4 +1,4 @@
-"""The soft-voting ensemble of a random forest and a neural network, both fitted by MLlib."""
+"""The soft-voting ensemble of a random forest and a neural network."""
 
 import json
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.evaluation import evaluated_once
 from listenlab.models.forest import Forest
-from listenlab.models.members import fit_forest, fit_network
+from listenlab.models.members import fit_members
 from listenlab.models.scaling import Scaler
 from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
 from listenlab.models.splitting import arrange_for_fitting
@@ -75,11 +75,7 @@ class Ensemble:
             label.alias("label", metadata=class_count),
         )
         with cached(examples):
-            forest, network = run_together(
-                rows.sparkSession,
-                lambda: Forest.of(rows.sparkSession, fit_forest(examples, settings)),
-                lambda: fit_network(examples, len(classes), settings),
-            )
+            forest, network = fit_members(examples, len(classes), settings)
         return cls(settings, scaler, classes, forest, network)
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
@@ -165,7 +161,7 @@ class Ensemble:
         scaler = Scaler({name: tuple(pair) for name, pair in description["statistics"].items()})
         forest, network = run_together(
             spark,
-            lambda: Forest(spark.read.parquet(f"{folder}/forest")),
+            lambda: Forest.load(spark, f"{folder}/forest"),
             lambda: MultilayerPerceptronClassificationModel.load(f"{folder}/network"),
         )
         settings = TrainingSettings(**description["settings"])

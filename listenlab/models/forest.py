@@ -1,9 +1,9 @@
 """A fitted random forest as a table of nodes.
 
 MLlib sends its trees to every task as a graph of objects. With uncut trees, unpacking that takes a
-task longer than scoring thousands of rows. Flat arrays go to each executor once and are used as
-they are. A forest that is too large for that is divided into groves, which meet blocks of the rows
-in a shuffle.
+task longer than scoring thousands of rows. Here subtrees are packed arrays of a few bytes a node,
+and a task unpacks one at a time. A small forest is broadcast. Any other is divided into groves,
+which meet blocks of the rows in a shuffle.
 """
 
 import math
@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from listenlab.models.subtrees import add_votes, pack_subtree
 from listenlab.operators.joins import lookup
 from listenlab.session import ship_with_tasks
 from listenlab.sources.filesystem import materialize, new_scratch_folder
@@ -26,18 +27,22 @@ ship_with_tasks(__name__)
 
 # A task holds about so much of a forest, or one tree if that is more.
 MAX_GROVE_BYTES = 128 * 2**20
+# The driver holds several copies of a forest while it broadcasts it.
+MAX_BROADCAST_BYTES = 16 * 2**20
 
-_NODE_BYTES = 28
-_POINTS_PER_TASK = 200_000
+NODES = "tree int, node long, classes int, feature int, threshold double, subtree binary"
 
-_Tree = tuple[np.ndarray, ...]
+_POINTS_PER_TASK = 200_000
+# Groups fall into tasks at random, so it takes spare tasks to keep them apart.
+_TASKS_PER_GROUP = 4
 
 
 class Forest:
-    """Each row of ``nodes`` is a ``node`` of a ``tree``, numbered from its root 0.
+    """Each row of ``nodes`` is a ``node`` of a ``tree`` that tells so many ``classes`` apart.
 
-    A row goes ``left`` if its ``feature`` is at most the ``threshold``, and else ``right``. A leaf
-    has -1 for both, and the ``weights`` of the classes among its training rows decide.
+    The root is node 1. From node n, a row goes to 2n if its ``feature`` is at most the
+    ``threshold``, and else to 2n + 1, until it comes to a node that holds a packed ``subtree``. In
+    the leaves of that, the weights of the classes among their training rows decide.
     """
 
     def __init__(self, nodes: DataFrame) -> None:
@@ -49,7 +54,7 @@ class Forest:
         folder = f"{new_scratch_folder(spark)}/forest"
         model.save(folder)
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        return cls(
+        return cls._of_single_nodes(
             saved.selectExpr(
                 "treeID AS tree",
                 "id AS node",
@@ -61,10 +66,20 @@ class Forest:
             )
         )
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read saved ``nodes``, also those of earlier versions, which had a row for every leaf."""
+        nodes = spark.read.parquet(path)
+        return cls(nodes) if "subtree" in nodes.columns else cls._of_single_nodes(nodes)
+
+    @classmethod
+    def _of_single_nodes(cls, nodes: DataFrame) -> Self:
+        return cls(nodes.groupBy("tree").applyInArrow(_packed_tree, NODES))
+
     def with_probabilities(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add the classes' shares of the leaves that the features lead to, averaged over trees."""
         size, trees = self._extent
-        if size > MAX_GROVE_BYTES:
+        if size > min(MAX_BROADCAST_BYTES, MAX_GROVE_BYTES):
             rows = materialize(rows.withColumn("_point", features))
             points = materialize(rows.select("_point").distinct())
             groves = min(trees, math.ceil(size / MAX_GROVE_BYTES))
@@ -74,40 +89,43 @@ class Forest:
 
         @F.arrow_udf("array<double>")
         def forest_probabilities(points: pa.Array) -> pa.Array:
-            votes = _votes(whole.value, _matrix(points))
+            votes = _votes(whole.value, as_matrix(points))
             return _lists(votes / sum(votes.T)[:, None])
 
         return rows.withColumn(name, forest_probabilities(features))
 
     @cached_property
     def _extent(self) -> tuple[int, int]:
-        """The bytes that the forest takes as arrays, and its number of trees."""
-        size = F.sum(_NODE_BYTES + 8 * F.size("weights"))
+        """The bytes that the forest takes when packed, and its number of trees."""
+        size = F.sum(F.length("subtree"))
         return tuple(self.nodes.agg(size, F.max("tree") + 1).first())
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        return self.nodes.sparkSession.sparkContext.broadcast(_trees(self.nodes.toArrow()))
+        return self.nodes.sparkSession.sparkContext.broadcast(self.nodes.toArrow())
 
     def _shares_by_grove(self, points: DataFrame, groves: int) -> DataFrame:
         """Have each grove vote on each block of the points, and add up a point's votes."""
-        blocks = max(1, math.ceil(points.count() / _POINTS_PER_TASK))
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(cores / groves, points.count() / _POINTS_PER_TASK))
 
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        def paired(rows: DataFrame) -> GroupedData:
+            tasks = _TASKS_PER_GROUP * groves * blocks
+            return rows.repartition(tasks, "grove", "block").groupBy("grove", "block")
 
         def vote(block: pa.Table, grove: pa.Table) -> pa.Table:
-            votes = _votes(_trees(grove), _matrix(block["_point"])) if len(block) else []
-            return pa.table({"_point": block["_point"], "votes": _lists(votes)})
+            asked = block["_point"] if len(grove) else block["_point"][:0]
+            votes = _votes(grove, as_matrix(asked)) if len(asked) else np.empty((0, 1))
+            return pa.table({"_point": asked, "votes": _lists(votes)})
 
         def normalized(total: Column) -> Column:
             all_votes = F.array_repeat(F.aggregate(total, F.lit(0.0), _add), F.size(total))
             return F.zip_with(total, all_votes, lambda own, every: own / every)
 
         asked = points.withColumn("block", F.pmod(F.hash("_point"), blocks))
-        asked = asked.withColumn("grove", each_of(groves)).groupBy("grove", "block")
+        asked = paired(asked.withColumn("grove", each_of(groves)))
         copies = self.nodes.withColumn("grove", F.col("tree") % groves)
-        copies = copies.withColumn("block", each_of(blocks)).groupBy("grove", "block")
+        copies = paired(copies.withColumn("block", each_of(blocks)))
         cast = asked.cogroup(copies).applyInArrow(vote, "_point array<double>, votes array<double>")
         # Sorted, the votes add up to the same digits in whatever order they arrive.
         listed = cast.groupBy("_point").agg(F.sort_array(F.collect_list("votes")).alias("votes"))
@@ -116,42 +134,56 @@ class Forest:
         return listed.select("_point", shares)
 
 
-def _add(a: Column, b: Column) -> Column:
-    return a + b
+def each_of(count: int) -> Column:
+    """Repeat a row with each number from 0 to ``count - 1``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _trees(nodes: pa.Table) -> list[_Tree]:
-    """Per tree, the arrays of its nodes' features, thresholds, children and class shares."""
-    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    weights = _matrix(nodes["weights"])
-    columns = [nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right")]
-    columns.append(weights / np.maximum(1, weights.sum(axis=1, keepdims=True)))
-    later_roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
-    return list(zip(*(np.split(column, later_roots) for column in columns), strict=True))
+def node_table(nodes: list[tuple]) -> pa.Table:
+    """Rows with the columns of ``NODES``."""
+    place = {"tree": pa.int32(), "node": pa.int64(), "classes": pa.int32()}
+    content = {"feature": pa.int32(), "threshold": pa.float64(), "subtree": pa.binary()}
+    return pa.Table.from_struct_array(pa.array(nodes, pa.struct(place | content)))
 
 
-def _votes(trees: list[_Tree], points: np.ndarray) -> np.ndarray:
-    return sum(shares[_leaves(points, *splits)] for *splits, shares in trees)
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.array(list(matrix), pa.list_(pa.float64()))
+def _add(a: Column, b: Column) -> Column:
+    return a + b
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+def _packed_tree(nodes: pa.Table) -> pa.Table:
+    """One node for a whole tree whose nodes name their ``left`` and ``right`` child, or -1."""
+    nodes = nodes.sort_by("node")
+    children = np.column_stack([nodes["left"].to_numpy(), nodes["right"].to_numpy()])
+    levels = [np.zeros(1, np.intp)]
+    while len(below := children[levels[-1]].ravel()):
+        levels.append(below[below >= 0])
+    nodes = nodes.take(np.concatenate(levels))
+    is_leaf, weights = nodes["left"].to_numpy() < 0, as_matrix(nodes["weights"])
+    feature = np.where(is_leaf, -1, nodes["feature"].to_numpy())
+    found = np.nonzero(weights * is_leaf[:, None])
+    packed = pack_subtree(feature, nodes["threshold"].to_numpy(), *found, weights[found])
+    return node_table([(nodes["tree"][0].as_py(), 1, weights.shape[1], None, None, packed)])
+
+
+def _votes(nodes: pa.Table, points: np.ndarray) -> np.ndarray:
+    votes, arrived = np.zeros((len(points), nodes["classes"][0].as_py())), {}
+    for place in pc.sort_indices(nodes, [("tree", "ascending"), ("node", "ascending")]).to_pylist():
+        [row] = nodes.slice(place, 1).to_pylist()
+        node = row["node"]
+        own = np.arange(len(points)) if node == 1 else arrived.pop(node)
+        if row["subtree"] is None:
+            goes_left = points[own, row["feature"]] <= row["threshold"]
+            arrived[2 * node], arrived[2 * node + 1] = own[goes_left], own[~goes_left]
+        elif len(own):
+            add_votes(votes, row["subtree"], points, own)
+    return votes
 
 
-def _leaves(
-    points: np.ndarray,
-    feature: np.ndarray,
-    threshold: np.ndarray,
-    left: np.ndarray,
-    right: np.ndarray,
-) -> np.ndarray:
-    """The leaf of one tree that each point ends in."""
-    nodes, moving = np.zeros(len(points), np.intp), np.arange(len(points))
-    while len(moving := moving[left[nodes[moving]] >= 0]):
-        at = nodes[moving]
-        nodes[moving] = np.where(points[moving, feature[at]] <= threshold[at], left[at], right[at])
-    return nodes
+def _lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

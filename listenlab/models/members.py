@@ -1,4 +1,4 @@
-"""Fitting the two members of the ensemble with MLlib, each once and on all of its examples.
+"""Fitting the two members of the ensemble, each once and on all of its examples.
 
 ``examples`` have the vector ``features`` and the class number ``label``.
 """
@@ -9,13 +9,50 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from listenlab.models.forest import Forest
+from listenlab.models.growing import grow_forest
+from listenlab.models.network import train_network
 from listenlab.models.settings import TrainingSettings
+from listenlab.session import run_together
+from listenlab.sources.filesystem import discard, materialize
+
+# MLlib builds a forest on the driver, so it gets only those that cannot grow beyond this.
+MAX_DRIVER_FOREST_BYTES = 192 * 2**20
+# Beyond this, MLlib's passes over the rows take longer than starting tasks that weigh them.
+MAX_UNWEIGHTED_ROWS = 40_000
+
+_DRIVER_NODE_BYTES = 256
+
+
+def fit_members(
+    examples: DataFrame, classes: int, settings: TrainingSettings
+) -> tuple[Forest, MultilayerPerceptronClassificationModel]:
+    """Fit both members at once: with MLlib on a small table, else from its counted rows."""
+    spark, point = examples.sparkSession, vector_to_array(examples["features"]).alias("point")
+    points = materialize(examples.groupBy(point, "label").count())
+    distinct, total = points.selectExpr("count(*)", "sum(count)").first()
+
+    def forest() -> Forest:
+        most_nodes = 2 * settings.trees * min(distinct, 2**settings.max_depth)
+        if most_nodes * (_DRIVER_NODE_BYTES + 8 * classes) > MAX_DRIVER_FOREST_BYTES:
+            return grow_forest(points, classes, settings)
+        return Forest.of(spark, fit_forest(examples, settings))
+
+    def network() -> MultilayerPerceptronClassificationModel:
+        if total > MAX_UNWEIGHTED_ROWS:
+            return train_network(points, classes, settings)
+        return fit_network(examples, classes, settings)
+
+    fitted = run_together(spark, forest, network)
+    discard(points)
+    return tuple(fitted)
 
 
 def fit_forest(examples: DataFrame, settings: TrainingSettings) -> RandomForestClassificationModel:
-    """Fit the forest, each tree on a bootstrap of the rows."""
+    """Fit the forest with MLlib, each tree on a bootstrap of the rows."""
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,

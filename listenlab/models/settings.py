@@ -21,7 +21,7 @@ class TrainingSettings:
     relative ``tolerance``. With 0 it runs them all.
 
     The rows are dealt to ``fitting_tasks`` tasks, where 0 means one per core of the cluster. The
-    bootstrap is drawn per task, so fix the number to get the same forest on any cluster.
+    bootstrap of a small forest is drawn per task, so fix the number to get the same on any cluster.
     """
 
     features: Sequence[str] = MODEL_FEATURES
