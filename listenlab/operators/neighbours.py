@@ -6,6 +6,9 @@ cannot fill its list, it widens its search ring by ring until it has a radius, s
 out full. It then searches the other cells of the nearest regions whose border is closer than
 ``reach`` times that radius. This skips the cells that the radius barely touches, which are most of
 them. A reach of 1 looks at all regions and is exact.
+
+Neighbouring regions form a district. A query travels once to each district that it visits, however
+many cells it searches there, and only its best items there travel back.
 """
 
 import math
@@ -35,8 +38,10 @@ _CELLS_PER_REGION = 64
 # A query looks at so many times the root of the number of regions, and so at 256 at most.
 _NEAR_REGIONS = 4
 _RING_GROWTH = 8
-# A task compares about this many queries with about this many items at a time.
-_BLOCK_ROWS = 2_048
+_REGIONS_PER_DISTRICT = 4
+# A task holds about this many queries and this many items, and this many distances at a time.
+_BLOCK_ROWS = 160_000
+_DISTANCES = 2_048**2
 
 
 def nearest(
@@ -57,11 +62,12 @@ def nearest(
     centres = items.sparkSession.sparkContext.broadcast(_sample_centres(items, cell_size))
     regions, cells_per_region, _ = centres.value.shape
     near_regions = regions if reach >= 1 else _NEAR_REGIONS * math.isqrt(regions)
+    district_size = _REGIONS_PER_DISTRICT * cells_per_region
     home = F.get(_cells_to_search(centres, near_regions, ring=1)("vector", F.lit(math.inf)), 0)
     filed = materialize(_without_spare_copies(items, excluded, k).withColumn("cell", home))
 
     at_home = materialize(queries.withColumns({"cell": home, "radius": F.lit(math.inf)}))
-    close = materialize(_closest(_search_cells(at_home, filed, excluded, k), k))
+    close = materialize(_closest(_search_cells(at_home, filed, excluded, k, district_size), k))
     found = [close.drop("position")]
     waiting, ring = at_home.select("query", "vector", F.array("cell").alias("searched")), 1
     while True:
@@ -70,9 +76,9 @@ def nearest(
         bounded = waiting.join(radii, "query", "left").fillna({"radius": math.inf})
         choose = _cells_to_search(centres, max(near_regions, 2 * ring // cells_per_region), ring)
         cells = F.array_except(choose("vector", F.col("radius") * reach), "searched")
-        routed = materialize(bounded.withColumn("cells", cells))
+        routed = materialize(bounded.withColumn("cells", F.sort_array(cells)))
         probes = routed.select("query", "vector", "radius", F.explode("cells").alias("cell"))
-        found.append(_search_cells(probes, filed, excluded, k))
+        found.append(_search_cells(probes, filed, excluded, k, district_size))
 
         waiting = routed.where(F.col("radius") == math.inf)
         waiting = waiting.select("query", "vector", F.concat("searched", "cells").alias("searched"))
@@ -142,7 +148,7 @@ def _route(
     regions, cells_per_region, dimensions = centres.shape
     near_regions, middles = min(near_regions, regions), centres.mean(axis=1)
     numbers = np.arange(regions * cells_per_region, dtype=np.int32).reshape(regions, -1)
-    step = max(1, _BLOCK_ROWS**2 // (regions + near_regions * cells_per_region * dimensions))
+    step = max(1, _DISTANCES // (regions + near_regions * cells_per_region * dimensions))
     for start in range(0, len(points), step):
         own, limit = points[start : start + step], limits[start : start + step, None]
         near = np.argpartition(_squared_distances(own, middles), near_regions - 1)[:, :near_regions]
@@ -158,14 +164,16 @@ def _route(
         yield from map(np.extract, chosen, numbers[near])
 
 
-def _search_cells(probes: DataFrame, filed: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """For each probe of a cell, its nearest items there that lie within its radius.
+def _search_cells(
+    probes: DataFrame, filed: DataFrame, excluded: DataFrame, k: int, district_size: int
+) -> DataFrame:
+    """For each query and district, its nearest items within its radius in the cells it probes.
 
-    A cell with many probes or many items is split into a grid of blocks, each a task's group.
+    A district with many queries or many items is split into a grid of blocks, each a task's group.
     """
 
-    def blocks_needed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias(name))
+    def blocks_needed(rows: DataFrame, count: Column, name: str) -> DataFrame:
+        return rows.groupBy("district").agg((F.floor(count / _BLOCK_ROWS) + 1).alias(name))
 
     def own(column: str, blocks: str) -> Column:
         return F.pmod(F.xxhash64(column), F.col(blocks))
@@ -173,49 +181,95 @@ def _search_cells(probes: DataFrame, filed: DataFrame, excluded: DataFrame, k: i
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    grid = blocks_needed(probes, "query_blocks").join(blocks_needed(filed, "item_blocks"), "cell")
-    left = probes.join(F.broadcast(grid), "cell").withColumn("row", own("query", "query_blocks"))
-    right = filed.join(F.broadcast(grid), "cell").withColumn("column", own("item", "item_blocks"))
+    district = F.floor(F.col("cell") / district_size)
+    probes, filed = probes.withColumn("district", district), filed.withColumn("district", district)
+    grid = blocks_needed(probes, F.approx_count_distinct("query"), "query_blocks")
+    grid = F.broadcast(grid.join(blocks_needed(filed, F.count("*"), "item_blocks"), "district"))
+    left = _visits(probes).join(grid, "district").withColumn("row", own("query", "query_blocks"))
+    right = filed.join(grid, "district").withColumn("column", own("item", "item_blocks"))
 
     skips = (
-        lookup(excluded, right.select("item", "cell", "column"), ["item"], "inner")
-        .groupBy("query", "cell", "column")
+        lookup(excluded, right.select("item", "district", "column"), ["item"], "inner")
+        .groupBy("query", "district", "column")
         .agg(F.collect_list("item").alias("skip"))
     )
     left = left.withColumn("column", every("item_blocks"))
-    left = left.join(skips, ["query", "cell", "column"], "left")
+    left = left.join(skips, ["query", "district", "column"], "left")
     right = right.withColumn("row", every("query_blocks"))
 
     def by_block(rows: DataFrame, *columns: str):
-        block = F.concat_ws(" ", "cell", "row", "column").alias("block")
+        block = F.concat_ws(" ", "district", "row", "column").alias("block")
         tasks = parallelism(rows.sparkSession)
         return rows.select(block, *columns).repartition(tasks, "block").groupBy("block")
 
     query_type, item_type = dict(probes.dtypes)["query"], dict(filed.dtypes)["item"]
     return (
-        by_block(left, "query", "vector", "radius", "skip")
-        .cogroup(by_block(right, "item", "vector"))
+        by_block(left, "query", "vector", "radius", "cells", "skip")
+        .cogroup(by_block(right, "item", "vector", "cell"))
         .applyInArrow(
-            lambda block_probes, block_items: _search_block(block_probes, block_items, k),
+            lambda block_visits, block_items: _search_block(block_visits, block_items, k),
             f"query {query_type}, item {item_type}, distance double",
         )
     )
 
 
-def _search_block(probes: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    points, candidates = _matrix(probes["vector"]), _matrix(items["vector"])
-    squared = _squared_distances(points, candidates)
-    skipped = pc.index_in(pc.list_flatten(probes["skip"]), items["item"])
-    squared[np.asarray(pc.list_parent_indices(probes["skip"])), np.asarray(skipped)] = np.inf
+def _visits(probes: DataFrame) -> DataFrame:
+    """Without a shuffle, make one row with their ``cells`` of a query's probes of a district.
 
-    # The fast distances are a little off. All near ties pass, and the exact distances decide.
-    last = min(k, len(candidates)) - 1
-    limit = np.minimum(np.partition(squared, last)[:, last], np.asarray(probes["radius"]) ** 2)
-    rows, columns = np.nonzero(squared < limit[:, None] * (1 + 1e-9) + 1e-9)
+    Probes that do not follow each other stay separate visits, which find the same items.
+    """
+    shared = ["query", "vector", "radius", "district"]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            query = pc.dictionary_encode(batch["query"], null_encoding="encode").indices
+            visit = np.column_stack([query, _matrix(batch["vector"]), *batch.select(shared[2:])])
+            starts = np.flatnonzero(np.append(True, (visit[1:] != visit[:-1]).any(axis=1)))
+            cells = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["cell"])
+            yield batch.select(shared).take(starts).append_column("cells", cells)
+
+    types = dict(probes.dtypes)
+    schema = ", ".join([*(f"{name} {types[name]}" for name in shared), "cells array<int>"])
+    return probes.select(*shared, "cell").dropna(subset="cell").mapInArrow(gather, schema)
+
+
+def _search_block(visits: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    nothing = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
+    found = _near_pairs(visits, items, k) if len(visits) and len(items) else ()
+    rows, columns, distances = map(np.concatenate, zip(nothing, *found, strict=True))
+    order = np.lexsort([distances, rows])
+    rows, columns, distances = rows[order], columns[order], distances[order]
+    last = np.minimum(np.searchsorted(rows, rows) + k, np.searchsorted(rows, rows, "right")) - 1
+    best = distances <= distances[last]
     return pa.table(
         {
-            "query": probes["query"].take(rows),
-            "item": items["item"].take(columns),
-            "distance": np.linalg.norm(points[rows] - candidates[columns], axis=1),
+            "query": visits["query"].take(rows[best]),
+            "item": items["item"].take(columns[best]),
+            "distance": distances[best],
         }
     )
+
+
+def _near_pairs(visits: pa.Table, items: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cell by cell, the places of visits and of their nearest items there, and their distances."""
+    points, candidates = _matrix(visits["vector"]), _matrix(items["vector"])
+    radii, homes = np.asarray(visits["radius"]), np.asarray(items["cell"])
+    probed = np.asarray(pc.list_flatten(visits["cells"]))
+    probing = np.asarray(pc.list_parent_indices(visits["cells"]))
+    skipped = np.asarray(pc.index_in(pc.list_flatten(visits["skip"]), items["item"]))
+    skipping, skipped_in = np.asarray(pc.list_parent_indices(visits["skip"])), homes[skipped]
+    for cell in np.unique(homes):
+        visitors, members = probing[probed == cell], np.flatnonzero(homes == cell)
+        skips, step = np.flatnonzero(skipped_in == cell), max(1, _DISTANCES // len(members))
+        for start in range(0, len(visitors), step):
+            own = visitors[start : start + step]
+            squared = _squared_distances(points[own], candidates[members])
+            bans = skips[np.isin(skipping[skips], own)]
+            squared[own.searchsorted(skipping[bans]), members.searchsorted(skipped[bans])] = np.inf
+
+            # The fast distances are a little off. All near ties pass, and the exact ones decide.
+            last = min(k, len(members)) - 1
+            limit = np.minimum(np.partition(squared, last)[:, last], radii[own] ** 2)
+            rows, columns = np.nonzero(squared < limit[:, None] * (1 + 1e-9) + 1e-9)
+            rows, columns = own[rows], members[columns]
+            yield rows, columns, np.linalg.norm(points[rows] - candidates[columns], axis=1)

@@ -48,6 +48,22 @@ def test_a_query_whose_home_cell_is_barred_widens_its_search_only_as_needed(spar
     assert len(probes) > 2 and sum(probes) < 100
 
 
+def test_a_query_brings_back_only_its_best_items_from_all_cells_of_a_district(spark, monkeypatch):
+    search_cells, returned = neighbours._search_cells, []
+
+    def counted(*arguments):
+        found = search_cells(*arguments)
+        returned.extend(count for _, count in found.groupBy("query").count().collect())
+        return found
+
+    monkeypatch.setattr(neighbours, "_search_cells", counted)
+    items = np.random.default_rng(0).normal(size=(600, 12))
+    found = search(spark, items[:40], items, [], 3, reach=1.0, cell_size=10)
+    distances = np.linalg.norm(items[:40, None] - items, axis=2)
+    assert found == dict(enumerate(distances.argsort()[:, :3].tolist()))
+    assert max(returned) == 3
+
+
 def test_without_items_or_queries_nothing_is_found(spark):
     assert search(spark, [[1.0]], [], [], 3) == {}
     assert search(spark, [], [[1.0]], [], 3) == {}
