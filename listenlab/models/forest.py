@@ -3,11 +3,12 @@
 MLlib sends its trees to every task as a graph of objects. With uncut trees, unpacking that takes a
 task longer than scoring thousands of rows. Here subtrees are packed arrays of a few bytes a node,
 and a task unpacks one at a time. A small forest is broadcast. Any other is divided into groves,
-which meet blocks of the rows in a shuffle.
+which meet the rows in a shuffle: a task gets one grove, and its share of the rows streams past it.
 """
 
 import math
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, DoubleType, StructType
 
 from listenlab.models.subtrees import add_votes, pack_subtree
 from listenlab.operators.joins import lookup
@@ -32,9 +34,9 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 NODES = "tree int, node long, classes int, feature int, threshold double, subtree binary"
 
+# A task holds about so many points at a time, or fewer if they would get more votes than this.
 _POINTS_PER_TASK = 200_000
-# Groups fall into tasks at random, so it takes spare tasks to keep them apart.
-_TASKS_PER_GROUP = 4
+_VOTES_PER_TASK = 2_000_000
 
 
 class Forest:
@@ -78,59 +80,81 @@ class Forest:
 
     def with_probabilities(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add the classes' shares of the leaves that the features lead to, averaged over trees."""
-        size, trees = self._extent
-        if size > min(MAX_BROADCAST_BYTES, MAX_GROVE_BYTES):
-            rows = materialize(rows.withColumn("_point", features))
-            points = materialize(rows.select("_point").distinct())
-            groves = min(trees, math.ceil(size / MAX_GROVE_BYTES))
-            shares = self._shares_by_grove(points, groves).toDF("_point", name)
-            return lookup(rows, shares, ["_point"]).drop("_point")
-        whole = self._broadcast
-
-        @F.arrow_udf("array<double>")
-        def forest_probabilities(points: pa.Array) -> pa.Array:
-            votes = _votes(whole.value, as_matrix(points))
-            return _lists(votes / sum(votes.T)[:, None])
-
-        return rows.withColumn(name, forest_probabilities(features))
+        size, trees, _ = self._extent
+        if size <= min(MAX_BROADCAST_BYTES, MAX_GROVE_BYTES):
+            return self._with_shares_by_broadcast(rows, features, name)
+        rows = rows.withColumn("_point", features)
+        groves = min(trees, math.ceil(size / MAX_GROVE_BYTES))
+        if groves == 1:
+            shares = _normalized(F.col("votes")).alias(name)
+            return self._votes_by_grove(rows, groves).select("row.*", shares).drop("_point")
+        rows = materialize(rows)
+        shares = self._shares_by_grove(rows.select("_point").distinct(), groves)
+        return lookup(rows, shares.toDF("_point", name), ["_point"]).drop("_point")
 
     @cached_property
-    def _extent(self) -> tuple[int, int]:
-        """The bytes that the forest takes when packed, and its number of trees."""
+    def _extent(self) -> tuple[int, int, int]:
+        """The bytes that the forest takes when packed, and its numbers of trees and of classes."""
         size = F.sum(F.length("subtree"))
-        return tuple(self.nodes.agg(size, F.max("tree") + 1).first())
+        return tuple(self.nodes.agg(size, F.max("tree") + 1, F.max("classes")).first())
+
+    @property
+    def _points_at_once(self) -> int:
+        *_, classes = self._extent
+        return min(_POINTS_PER_TASK, _VOTES_PER_TASK // classes)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.nodes.sparkSession.sparkContext.broadcast(self.nodes.toArrow())
 
+    def _with_shares_by_broadcast(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
+        whole, at_once = self._broadcast, self._points_at_once
+
+        @F.arrow_udf("array<double>")
+        def forest_probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for points in _gathered(batches, at_once):
+                votes = _votes(whole.value, as_matrix(points))
+                yield _lists(votes / sum(votes.T)[:, None])
+
+        # Walking costs far more per row than reading, so the rows are spread. But every task has
+        # to unpack all trees, so there are no more tasks than cores.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores).withColumn(name, forest_probabilities(features))
+
+    def _votes_by_grove(self, rows: DataFrame, groves: int) -> DataFrame:
+        """Each ``row`` once per grove, with that grove's ``votes`` on its ``_point``.
+
+        The copies of a grove depend on the number of cores, and not on the number of rows.
+        """
+        blocks = max(1, rows.sparkSession.sparkContext.defaultParallelism // groves)
+        # Further columns spread the rows that share a point.
+        plain = [f"`{own.name}`" for own in rows.schema if isinstance(own.dataType, AtomicType)]
+        asked = rows.select(
+            F.struct("*").alias("row"),
+            each_of(groves).alias("grove"),
+            F.pmod(F.hash("_point", *plain), blocks).alias("block"),
+        )
+        copies = self.nodes.select(
+            F.struct("*").alias("node"),
+            (F.col("tree") % groves).alias("grove"),
+            each_of(blocks).alias("block"),
+        )
+        voted = StructType().add("row", rows.schema).add("votes", ArrayType(DoubleType()))
+        return (
+            asked.unionByName(copies, allowMissingColumns=True)
+            .repartitionById(groves * blocks, F.col("grove") * blocks + F.col("block"))
+            .select("node", "row")
+            .sortWithinPartitions(F.isnull("node"))
+            .mapInArrow(partial(_vote_on_rows, self._points_at_once), voted)
+        )
+
     def _shares_by_grove(self, points: DataFrame, groves: int) -> DataFrame:
-        """Have each grove vote on each block of the points, and add up a point's votes."""
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        blocks = math.ceil(max(cores / groves, points.count() / _POINTS_PER_TASK))
-
-        def paired(rows: DataFrame) -> GroupedData:
-            tasks = _TASKS_PER_GROUP * groves * blocks
-            return rows.repartition(tasks, "grove", "block").groupBy("grove", "block")
-
-        def vote(block: pa.Table, grove: pa.Table) -> pa.Table:
-            asked = block["_point"] if len(grove) else block["_point"][:0]
-            votes = _votes(grove, as_matrix(asked)) if len(asked) else np.empty((0, 1))
-            return pa.table({"_point": asked, "votes": _lists(votes)})
-
-        def normalized(total: Column) -> Column:
-            all_votes = F.array_repeat(F.aggregate(total, F.lit(0.0), _add), F.size(total))
-            return F.zip_with(total, all_votes, lambda own, every: own / every)
-
-        asked = points.withColumn("block", F.pmod(F.hash("_point"), blocks))
-        asked = paired(asked.withColumn("grove", each_of(groves)))
-        copies = self.nodes.withColumn("grove", F.col("tree") % groves)
-        copies = paired(copies.withColumn("block", each_of(blocks)))
-        cast = asked.cogroup(copies).applyInArrow(vote, "_point array<double>, votes array<double>")
+        """Have each grove vote on the distinct points, and add up a point's votes."""
+        cast = self._votes_by_grove(points, groves).select("row._point", "votes")
         # Sorted, the votes add up to the same digits in whatever order they arrive.
         listed = cast.groupBy("_point").agg(F.sort_array(F.collect_list("votes")).alias("votes"))
         others, first = F.slice("votes", 2, groves), F.get("votes", 0)
-        shares = F.aggregate(others, first, lambda a, b: F.zip_with(a, b, _add), normalized)
+        shares = F.aggregate(others, first, lambda a, b: F.zip_with(a, b, _add), _normalized)
         return listed.select("_point", shares)
 
 
@@ -155,6 +179,38 @@ def _add(a: Column, b: Column) -> Column:
     return a + b
 
 
+def _normalized(votes: Column) -> Column:
+    all_votes = F.array_repeat(F.aggregate(votes, F.lit(0.0), _add), F.size(votes))
+    return F.zip_with(votes, all_votes, lambda own, every: own / every)
+
+
+def _gathered(batches: Iterator[pa.Array], length: int) -> Iterator[pa.Array]:
+    """Batches joined until they reach ``length``, since every one unpacks all trees anew."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= length:
+            yield pa.concat_arrays(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
+def _vote_on_rows(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each ``node`` of a grove, which all come first, and vote on each ``row`` after them."""
+    grove = []
+
+    def rows_of(batch: pa.RecordBatch) -> pa.Array:
+        if len(nodes := batch["node"].drop_null()):
+            grove.append(pa.RecordBatch.from_struct_array(nodes))
+        return batch["row"].drop_null()
+
+    for rows in _gathered(map(rows_of, batches), at_once):
+        if grove:
+            votes = _votes(pa.Table.from_batches(grove), as_matrix(rows.field("_point")))
+            yield pa.record_batch({"row": rows, "votes": _lists(votes)})
+
+
 def _packed_tree(nodes: pa.Table) -> pa.Table:
     """One node for a whole tree whose nodes name their ``left`` and ``right`` child, or -1."""
     nodes = nodes.sort_by("node")
