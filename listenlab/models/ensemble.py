@@ -17,7 +17,7 @@ from listenlab.models.scaling import Scaler
 from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
 from listenlab.models.splitting import arrange_for_fitting
 from listenlab.operators.joins import lookup
-from listenlab.session import cached, parallelism, run_together
+from listenlab.session import cached, run_together
 from listenlab.sources import filesystem
 from listenlab.validation import require_columns
 
@@ -64,27 +64,31 @@ class Ensemble:
     ) -> Self:
         """Fit the scaler and both members on all ``rows``, which ``key`` tells apart."""
         require_columns(rows, [*settings.features, settings.target, *key])
-        classes = _classes(rows, settings)
+        classes, scaler = run_together(
+            rows.sparkSession,
+            lambda: _classes(rows, settings),
+            lambda: Scaler.fit(rows, settings.features),
+        )
         # A value can lie exactly on a tree's threshold, where the last digit would decide.
-        scaler = Scaler.fit(rows, settings.features).rounded()
+        scaler = scaler.rounded()
 
-        label = (F.array_position(F.lit(classes), F.col(settings.target)) - 1).cast("double")
+        number = (F.array_position(F.lit(classes), F.col(settings.target)) - 1).cast("double")
         class_count = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+        point, label = scaler.vector(), number.alias("label", metadata=class_count)
+        points = rows.select(point.alias("point"), label).groupBy("point", "label").count()
         examples = arrange_for_fitting(rows, key, settings.fitting_tasks).select(
-            array_to_vector(scaler.vector()).alias("features"),
-            label.alias("label", metadata=class_count),
+            array_to_vector(point).alias("features"), label
         )
         with cached(examples):
-            forest, network = fit_members(examples, len(classes), settings)
+            forest, network = fit_members(examples, points, len(classes), settings)
         return cls(settings, scaler, classes, forest, network)
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``probabilities``: for each of ``MEMBERS`` an array in class order."""
         require_columns(rows, self.settings.features)
-        # Walking the forest costs far more per row than reading it, so the rows are spread first.
-        scored = rows.repartition(parallelism(rows.sparkSession))
-        scored = self.forest.with_probabilities(scored, self.scaler.vector(), "_forest")
-        scored = scored.withColumn("_features", array_to_vector(self.scaler.vector()))
+        point = self.scaler.vector()
+        scored = self.forest.with_probabilities(rows, point, "_forest")
+        scored = scored.withColumn("_features", array_to_vector(point))
         only_probabilities = {
             self.network.featuresCol: "_features",
             self.network.probabilityCol: "_network",

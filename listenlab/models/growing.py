@@ -188,8 +188,8 @@ class _Growth:
         for node, (bins, labels, weights) in self._bootstrap_by_node(tree, block, rows):
             if node in undecided:
                 drawn, alone = self._features_of(tree, node), np.zeros(len(bins), np.intp)
-                keys = histogram_keys(alone, bins[:, drawn], labels, self.classes)
-                sums = tally(keys, np.repeat(weights, len(drawn)), np.ones(len(keys)))
+                keys = histogram_keys(alone, bins.T[drawn], labels, self.classes)
+                sums = tally(keys, np.tile(weights, len(drawn)), np.ones(len(keys)))
                 yield node, list(map(narrow, sums))
 
     def choose_split(self, histograms: pa.Table) -> pa.Table:

@@ -9,7 +9,6 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from listenlab.models.forest import Forest
@@ -28,11 +27,14 @@ _DRIVER_NODE_BYTES = 256
 
 
 def fit_members(
-    examples: DataFrame, classes: int, settings: TrainingSettings
+    examples: DataFrame, points: DataFrame, classes: int, settings: TrainingSettings
 ) -> tuple[Forest, MultilayerPerceptronClassificationModel]:
-    """Fit both members at once: with MLlib on a small table, else from its counted rows."""
-    spark, point = examples.sparkSession, vector_to_array(examples["features"]).alias("point")
-    points = materialize(examples.groupBy(point, "label").count())
+    """Fit both members at once: with MLlib on a small table, else from its counted rows.
+
+    ``points`` has each distinct ``point`` and ``label`` of the examples with its ``count``, so the
+    examples of a large table are never computed.
+    """
+    spark, points = examples.sparkSession, materialize(points)
     distinct, total = points.selectExpr("count(*)", "sum(count)").first()
 
     def forest() -> Forest:

@@ -85,12 +85,13 @@ def _loss_and_gradient(
     """The summed cross-entropy of a block's rows, followed by its gradient."""
     sums = np.zeros(1 + len(weights))
     matrices, gradients = _by_layer(layers, weights), _by_layer(layers, sums[1:])
+    # Allocating the hidden layers anew for every few rows would take as long as computing them.
+    outputs, slopes = ([np.empty((_ROWS_AT_ONCE, n)) for n in layers[1:-1]] for _ in range(2))
     for start in range(0, len(block[0]), _ROWS_AT_ONCE):
         points, labels, counts = (column[start : start + _ROWS_AT_ONCE] for column in block)
         inputs, truth = [points], (np.arange(len(labels)), labels)
-        for matrix in matrices[:-1]:
-            with np.errstate(over="ignore"):
-                inputs.append(1 / (1 + np.exp(-matrix[-1] - inputs[-1] @ matrix[:-1])))
+        for matrix, output in zip(matrices[:-1], outputs, strict=True):
+            inputs.append(_sigmoid_layer(inputs[-1], matrix, output[: len(labels)]))
         logs = inputs[-1] @ matrices[-1][:-1] + matrices[-1][-1]
         logs -= logs.max(axis=1, keepdims=True)
         logs -= np.log(np.exp(logs).sum(axis=1, keepdims=True))
@@ -101,10 +102,20 @@ def _loss_and_gradient(
             gradients[layer][:-1] += own.T @ errors
             gradients[layer][-1] += errors.sum(axis=0)
             if layer:
-                errors = errors @ matrices[layer][:-1].T * own * (1 - own)
+                errors = np.matmul(errors, matrices[layer][:-1].T, slopes[layer - 1][: len(own)])
+                errors *= own
+                errors *= np.subtract(1, own, own)
     return sums
 
 
+def _sigmoid_layer(inputs: np.ndarray, matrix: np.ndarray, output: np.ndarray) -> np.ndarray:
+    np.subtract(-matrix[-1], np.matmul(inputs, matrix[:-1], output), output)
+    with np.errstate(over="ignore"):
+        np.exp(output, output)
+    output += 1
+    return np.reciprocal(output, output)
+
+
 def _minimize(loss_at: Callable, weights: np.ndarray, settings: TrainingSettings) -> np.ndarray:
     """L-BFGS, with a step length that is doubled or halved until it meets Wolfe's conditions."""
     loss, gradient = loss_at(weights)
