@@ -13,6 +13,7 @@ from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, PlaylistR
 from listenlab.plans import training
 from listenlab.plans.inputs import LISTENER, Inputs
 from listenlab.plans.saved_models import LISTENER_MODELS, TASTE_MODEL, TasteModel, model_workspace
+from listenlab.session import release_finished_jobs
 from listenlab.sources.exports import URI_FIELD
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
@@ -22,7 +23,9 @@ DEFAULT_PLAYLIST = PlaylistRequest(genre="alternative")
 
 def _liked_candidates(inputs: Inputs, output_dir: str | None, model_name: str) -> DataFrame:
     scores = TasteModel(inputs, output_dir, model_name).load().score(inputs.candidates())
-    return materialize(playlists.liked(scores).drop(*MODEL_FEATURES))
+    liked = materialize(playlists.liked(scores).drop(*MODEL_FEATURES))
+    release_finished_jobs(inputs.spark)
+    return liked
 
 
 def score_catalog(

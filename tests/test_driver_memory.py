@@ -2,7 +2,13 @@
 
 import logging
 
+import pytest
+
 from listenlab import session
+from listenlab.plans import playlists
+from listenlab.plans.inputs import Inputs
+from listenlab.plans.saved_models import TasteModel
+from tests.support import SMALL_MODEL, tuples
 
 
 def test_releasing_jobs_also_trims_the_memory_outside_the_heap(spark, caplog):
@@ -10,3 +16,22 @@ def test_releasing_jobs_also_trims_the_memory_outside_the_heap(spark, caplog):
         session.release_finished_jobs(spark)
     [outcome] = [record.getMessage() for record in caplog.records if record.module == "session"]
     assert "native heap" in outcome and "Exception" not in outcome
+
+
+@pytest.fixture(scope="module")
+def model_dir(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    TasteModel(Inputs(spark, data_dir), folder).train(SMALL_MODEL)
+    return folder
+
+
+@pytest.fixture
+def releases(monkeypatch):
+    seen = []
+    monkeypatch.setattr(session.gc, "collect", lambda: seen.append(None))
+    return seen
+
+
+def test_scoring_is_released_before_playlists_are_chosen(spark, data_dir, model_dir, releases):
+    assert not playlists.requested_playlists(spark, data_dir, output_dir=model_dir).isEmpty()
+    assert len(releases) == 1
