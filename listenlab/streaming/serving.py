@@ -19,6 +19,7 @@ from listenlab.models.settings import DEFAULT_TRAINING, TrainingSettings
 from listenlab.models.splitting import held_out_rows, split_rows, train_rows
 from listenlab.operators import playlists
 from listenlab.operators.enrichment import complete_rows, enrich_tracks
+from listenlab.session import release_finished_jobs
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.incremental import AppendTable, KeyedTable
 from listenlab.sources.outputs import Output, Workspace
@@ -55,6 +56,7 @@ def answer_playlist_requests(
         version, folder = (choose_version or model.latest_version)()
         songs = playlists.answer_requests(materialize(batch, model.spark), liked_by(folder))
         answers.write(songs.withColumn("model_version", F.lit(version)), number)
+        release_finished_jobs(model.spark)
 
     return StreamJob(first_arrivals(requests), answers, answer)
 

@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from listenlab import session
-from listenlab.plans import playlists
+from listenlab.plans import playlists, streams
 from listenlab.plans.inputs import Inputs
 from listenlab.plans.saved_models import TasteModel
 from tests.support import SMALL_MODEL, tuples
@@ -35,3 +35,9 @@ def releases(monkeypatch):
 def test_scoring_is_released_before_playlists_are_chosen(spark, data_dir, model_dir, releases):
     assert not playlists.requested_playlists(spark, data_dir, output_dir=model_dir).isEmpty()
     assert len(releases) == 1
+
+
+def test_each_batch_of_requests_is_released(spark, data_dir, model_dir, releases):
+    answers = streams.stream_playlist_requests(spark, data_dir, output_dir=model_dir, batches=2)
+    assert not answers.isEmpty()
+    assert len(releases) == 2
