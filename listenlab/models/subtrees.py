@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -109,20 +110,14 @@ def histogram_keys(
 
 def tally(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, and for each the sums of the values. The first are positive."""
-    if (largest := int(keys.max())) < 3 * len(keys):
+    if keys.max() < 3 * len(keys):
         sums = [np.bincount(keys, value) for value in values]
         distinct = np.flatnonzero(sums[0] > 0)
         return [distinct, *(_pick(each, distinct) for each in sums)]
-    bits = len(keys).bit_length()
-    if largest.bit_length() + bits < 64:
-        # Sorting keys that carry their places is several times faster than ``argsort``.
-        order = np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
-    else:
-        order = keys.argsort()
-    keys = _pick(keys, order)
+    keys, order = _sorted(keys)
     is_first = np.concatenate([[True], keys[1:] != keys[:-1]])
-    places = np.cumsum(is_first) - 1
-    return [keys.compress(is_first), *(np.bincount(places, _pick(each, order)) for each in values)]
+    distinct, places = keys.compress(is_first).astype(np.intp), np.cumsum(is_first) - 1
+    return [distinct, *(np.bincount(places, _pick(each, order)) for each in values)]
 
 
 def best_splits(
@@ -138,14 +133,109 @@ def best_splits(
     changes = weights * (2 * passed - weights), weights * (2 * ahead + weights)
     cuts, *sums = tally(keys // (classes * BINS) * BINS + (keys & BINS - 1), weights, *changes)
     (left, right), (left_squares, _), (lost, right_squares) = _running_sums(cuts // BINS, *sums)
-    purity = left_squares / left + right_squares / np.maximum(right, 1)
-    gain = purity - (lost + right_squares) / (left + right) * (1 + 1e-12)
-    gain[np.minimum(left, right) < max(1, min_leaf)] = 0
+    gain = _gain((left, right), (left_squares, right_squares, lost + right_squares), min_leaf)
     best = _first_maxima(cuts // (drawn * BINS), gain)
     cuts = cuts[best[gain[best] > 0]]
     return cuts // (drawn * BINS), cuts // BINS % drawn, cuts % BINS
 
 
+def best_splits_of_rows(
+    nodes: np.ndarray, rows: list[np.ndarray], classes: int, min_leaf: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``best_splits`` from the drawn bins, labels and weights of rows sorted by node and label.
+
+    Deep in a tree the histograms would be larger than the rows, so there the rows are sorted.
+    """
+    seen, labels, weights = rows
+    if (nodes[-1] + 1) * classes * BINS <= len(nodes):
+        keys = histogram_keys(nodes, seen, labels, classes)
+        return best_splits(*tally(keys, np.tile(weights, len(seen))), len(seen), classes, min_leaf)
+
+    starts, lengths = _runs(nodes)
+    nodes, numbers = np.repeat(np.arange(len(starts)), lengths), nodes[starts]
+    sweep = _sweep_two_classes if classes == 2 else _sweep_many_classes
+    gains, last_bins = [], []
+    for cuts, sides, squares in sweep(nodes, starts, rows):
+        gain = _gain(sides, squares, min_leaf)
+        best = _first_maxima(cuts // BINS, gain)
+        gains.append(gain[best])
+        last_bins.append(cuts[best] % BINS)
+    split = np.flatnonzero(np.max(gains, axis=0) > 0)
+    choice = np.argmax(gains, axis=0)[split]
+    return numbers[split], choice, np.array(last_bins)[choice, split]
+
+
+def _gain(sides: tuple, squares: tuple, min_leaf: float) -> np.ndarray:
+    """From the weights of two sides, and the summed squared class weights of each and of both."""
+    (left, right), (left_squares, right_squares, all_squares) = sides, squares
+    purity = left_squares / left + right_squares / np.maximum(right, 1)
+    gain = purity - all_squares / (left + right) * (1 + 1e-12)
+    return gain * (np.minimum(left, right) >= max(1, min_leaf))
+
+
+def _sweep_two_classes(nodes: np.ndarray, starts: np.ndarray, rows: list[np.ndarray]) -> Iterator:
+    """For each drawn feature, the nodes' filled bins and what ``_gain`` needs to cut after them."""
+    seen, labels, weights = rows
+    by_class = weights * (1 - labels), weights * labels
+    totals = [np.add.reduceat(own, starts) for own in by_class]
+    for bins in seen:
+        cuts, (a, b) = _sums_up_to_cuts(nodes * BINS + bins, starts, by_class, totals)
+        all_a, all_b = (_pick(total, cuts // BINS) for total in totals)
+        c, d = all_a - a, all_b - b
+        yield cuts, (a + b, c + d), (a * a + b * b, c * c + d * d, all_a * all_a + all_b * all_b)
+
+
+def _sweep_many_classes(nodes: np.ndarray, starts: np.ndarray, rows: list[np.ndarray]) -> Iterator:
+    """As ``_sweep_two_classes``, with work that does not grow with the number of classes."""
+    seen, labels, weights = rows
+    firsts, lengths = _runs(nodes * (labels.max() + 1) + labels)
+    groups, of_class = np.repeat(np.arange(len(firsts)), lengths), np.add.reduceat(weights, firsts)
+    peers = _pick(of_class, groups)
+    total, squares = (np.add.reduceat(each, starts) for each in (weights, weights * peers))
+    for bins in seen:
+        keys, order = _sorted(groups * BINS + bins)
+        own = _pick(weights, order)
+        passed = _restarting_sums(own.copy(), firsts, of_class)
+        changes, totals = (own, own * (2 * passed - own), own * peers), (total, squares, squares)
+        keys = nodes * BINS + (keys & BINS - 1)
+        cuts, (left, left_squares, shared) = _sums_up_to_cuts(keys, starts, changes, totals)
+        whole, all_squares = (_pick(each, cuts // BINS) for each in (total, squares))
+        right_squares = all_squares - 2 * shared + left_squares
+        yield cuts, (left, whole - left), (left_squares, right_squares, all_squares)
+
+
+def _sums_up_to_cuts(
+    keys: np.ndarray, starts: np.ndarray, values: Sequence, totals: Sequence
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys of node and bin, and the sums of the node's values up to that bin."""
+    keys, order = _sorted(keys)
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    sums = [
+        _pick(_restarting_sums(_pick(value, order), starts, total), lasts)
+        for value, total in zip(values, totals, strict=True)
+    ]
+    return _pick(keys, lasts).astype(np.intp), sums
+
+
+def _restarting_sums(values: np.ndarray, starts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Overwrite values with their running sums within runs whose ``totals`` are known."""
+    values[starts[1:]] -= totals[:-1]
+    return np.cumsum(values, out=values)
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and the places that they came from."""
+    bits = len(keys).bit_length()
+    if (needed := int(keys.max()).bit_length() + bits) >= 64:
+        order = keys.argsort()
+        return _pick(keys, order), order
+    # Sorting keys that carry their places is several times faster than ``argsort``.
+    kind = np.uint32 if needed <= 32 else np.int64
+    carrying = keys.astype(kind, copy=False) << bits | np.arange(len(keys), dtype=kind)
+    carrying.sort()
+    return carrying >> bits, (carrying & (1 << bits) - 1).astype(np.intp, copy=False)
+
+
 def _runs(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]]))
     return edges[:-1], np.diff(edges)
@@ -184,10 +274,12 @@ def grow_subtree(
     for _ in range(depth):
         feature, cut = features[-1], cuts[-1]
         drawn = draw_features(random, len(feature), width)
+        nodes, moving = _in_mixed_nodes(nodes, moving, labels, classes)
+        if not len(moving):
+            break
         seen = np.stack([_pick(columns, _pick(own * count, nodes) + moving) for own in drawn.T])
-        keys = histogram_keys(nodes, seen, _pick(labels, moving), classes)
-        histogram = tally(keys, np.tile(_pick(weights, moving), len(seen)))
-        split, choice, last_bins = best_splits(*histogram, len(seen), classes, min_leaf)
+        level = [seen, _pick(labels, moving), _pick(weights, moving)]
+        split, choice, last_bins = best_splits_of_rows(nodes, level, classes, min_leaf)
         if not len(split):
             break
         feature[split], cut[split] = drawn[split, choice], last_bins
@@ -213,6 +305,16 @@ def grow_subtree(
     return pack_subtree(feature[kept], threshold[kept], *np.divmod(keys, classes), weights)
 
 
+def _in_mixed_nodes(
+    nodes: np.ndarray, rows: np.ndarray, labels: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows by node and label, less the nodes of a single class, which no split improves."""
+    keys, order = _sorted(nodes * classes + _pick(labels, rows))
+    starts, lengths = _runs(keys // classes)
+    order = order.compress(np.repeat(keys[starts] != keys[starts + lengths - 1], lengths))
+    return _pick(nodes, order), _pick(rows, order)
+
+
 def _merge_agreeing_leaves(
     feature: np.ndarray, majority: np.ndarray, level_sizes: list[int]
 ) -> np.ndarray:
