@@ -5,12 +5,14 @@ quantile bins, and a fresh draw of features for each node.
 
 Nodes with too many rows for a task are split a level at a time, from histograms that the blocks of
 the rows count and a shuffle adds up. Only these few splits reach the driver. Below them the rows
-are grouped by tree and node, and each group grows its subtree to the end.
+are grouped by tree and node, and each group grows its subtree to the end. Rows that fit one block
+need no grouping: each task gets the block once and grows its share of the trees from it.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,8 @@ MAX_TASK_ROWS = 250_000
 _BORDER_ROWS = 10_000
 _SUBTREES_PER_TASK = 8
 
+_PARTS = "tree long, node long, part binary"
+
 _Rows = list[np.ndarray]
 
 
@@ -71,7 +75,8 @@ def grow_forest(points: DataFrame, classes: int, settings: TrainingSettings) ->
     blocks = materialize(_apply(growth.bin_block, dealt.groupBy("block"), "rows binary"))
 
     def by_node(parts_of: Callable) -> GroupedData:
-        parts = _for_each_tree(blocks, block_count, settings.trees, parts_of)
+        contribute = partial(_packed_parts, parts_of)
+        parts = _for_each_tree(blocks, block_count, settings.trees, contribute, _PARTS)
         tasks = max(parallelism(spark), settings.trees * block_count // _SUBTREES_PER_TASK)
         return parts.repartition(tasks, "tree", "node").groupBy("tree", "node")
 
@@ -91,8 +96,12 @@ def grow_forest(points: DataFrame, classes: int, settings: TrainingSettings) ->
             note_if_large(crown, 2 * node + 1, right)
         growth.close_level()
 
-    grown = _apply(growth.grow_branch, by_node(growth.branches), NODES)
-    nodes = materialize(grown.union(spark.createDataFrame(growth.crown_nodes(), NODES)))
+    if block_count == 1:
+        grown = _for_each_tree(blocks, 1, settings.trees, growth.grow_tree, NODES)
+    else:
+        grown = _apply(growth.grow_branch, by_node(growth.branches), NODES)
+        grown = grown.union(spark.createDataFrame(growth.crown_nodes(), NODES))
+    nodes = materialize(grown)
     discard(blocks)
     return Forest(nodes)
 
@@ -112,8 +121,10 @@ def _bin_borders(points: DataFrame, seed: int) -> np.ndarray:
     return borders
 
 
-def _for_each_tree(blocks: DataFrame, count: int, trees: int, parts_of: Callable) -> DataFrame:
-    """The ``part`` that each of ``count`` blocks contributes to each ``node`` of each ``tree``."""
+def _for_each_tree(
+    blocks: DataFrame, count: int, trees: int, step: Callable, schema: str
+) -> DataFrame:
+    """The rows that a ``step`` makes for each tree from each of ``count`` blocks."""
     groves = min(trees, math.ceil(blocks.sparkSession.sparkContext.defaultParallelism / count))
 
     def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,12 +132,18 @@ def _for_each_tree(blocks: DataFrame, count: int, trees: int, parts_of: Callable
             for block, grove in zip(batch["rows"], batch["grove"].to_pylist(), strict=True):
                 number, *rows = unpack(block.as_py())
                 for tree in range(grove, trees, groves):
-                    for node, part in parts_of(tree, int(number), rows):
-                        packed = pack(*part)
-                        yield pa.record_batch({"tree": [tree], "node": [node], "part": [packed]})
+                    yield from step(tree, int(number), rows)
 
     copies = blocks.withColumn("grove", each_of(groves)).repartition(count * groves)
-    return copies.mapInArrow(contribute, "tree long, node long, part binary")
+    return copies.mapInArrow(contribute, schema)
+
+
+def _packed_parts(
+    parts_of: Callable, tree: int, block: int, rows: _Rows
+) -> Iterator[pa.RecordBatch]:
+    """The ``part`` that a block contributes to each ``node`` of a ``tree``."""
+    for node, part in parts_of(tree, block, rows):
+        yield pa.record_batch({"tree": [tree], "node": [node], "part": [pack(*part)]})
 
 
 def _apply(step: Callable[[pa.Table], pa.Table], groups: GroupedData, schema: str) -> DataFrame:
@@ -214,7 +231,14 @@ class _Growth:
 
     def grow_branch(self, parts: pa.Table) -> pa.Table:
         """The subtree of a node, from the ``branches`` of all blocks."""
-        tree, node, rows = _gathered(parts)
+        return self._subtree(*_gathered(parts))
+
+    def grow_tree(self, tree: int, block: int, rows: _Rows) -> Iterator[pa.RecordBatch]:
+        """A tree without a crown, from the only block."""
+        for node, own in self.branches(tree, block, rows):
+            yield from self._subtree(tree, node, own).to_batches()
+
+    def _subtree(self, tree: int, node: int, rows: _Rows) -> pa.Table:
         depth, random = self.depth_left(node), self._random(tree, node)
         grown = grow_subtree(rows, self.borders, self.classes, depth, self.min_leaf, random)
         return node_table([(tree, node, self.classes, None, None, grown)])

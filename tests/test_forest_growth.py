@@ -77,6 +77,18 @@ def test_no_task_gets_all_rows_and_none_is_lost(spark, monkeypatch):
     assert shares(again, points) == pytest.approx(found)
 
 
+def test_rows_that_fit_a_task_are_not_shuffled_once_per_tree(spark, monkeypatch):
+    def unreachable(*_):
+        raise AssertionError("a tree gathered its rows from a shuffle")
+
+    monkeypatch.setattr(growing, "_gathered", unreachable)
+    columns = "array(id / 1) AS point", "double(id < 9) AS label", "50L AS count"
+    points = spark.range(20).selectExpr(*columns)
+    grown = growing.grow_forest(points, 2, replace(FEW_TREES, trees=37))
+    assert sorted(tuples(grown.nodes, "tree", "node")) == [(tree, 1) for tree in range(37)]
+    assert shares(grown, points)[:, 1].tolist() == [1] * 9 + [0] * 11
+
+
 @pytest.mark.parametrize("max_depth", [0, 30])
 def test_a_large_node_that_cannot_be_split_becomes_a_leaf(spark, monkeypatch, max_depth):
     monkeypatch.setattr(growing, "MAX_TASK_ROWS", 1)
