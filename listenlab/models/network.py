@@ -20,7 +20,9 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from listenlab.functions.literals import literal_rows
 from listenlab.models.forest import as_matrix
 from listenlab.models.settings import TrainingSettings
 from listenlab.models.splitting import arrange_for_fitting
@@ -54,7 +56,8 @@ def train_network(
 
     def model_with(**start: np.ndarray) -> MultilayerPerceptronClassificationModel:
         # Without iterations MLlib learns nothing from the row, and returns the starting weights.
-        any_row = points.select(array_to_vector("point").alias("features"), "label").limit(1)
+        origin = array_to_vector(F.array_repeat(F.lit(0.0), layers[0])).alias("features")
+        any_row = literal_rows(points.sparkSession, [[0.0]]).toDF("label").select(origin, "label")
         idle = MultilayerPerceptronClassifier(layers=layers, maxIter=0, seed=settings.seed, **start)
         return idle.fit(any_row)
 
