@@ -41,3 +41,19 @@ def test_each_batch_of_requests_is_released(spark, data_dir, model_dir, releases
     answers = streams.stream_playlist_requests(spark, data_dir, output_dir=model_dir, batches=2)
     assert not answers.isEmpty()
     assert len(releases) == 2
+
+
+def test_retraining_releases_each_step_and_reads_the_audio_once(
+    spark, data_dir, monkeypatch, releases
+):
+    read, tables = Inputs.read, []
+
+    def noted(inputs, name):
+        tables.append(name)
+        return read(inputs, name)
+
+    monkeypatch.setattr(Inputs, "read", noted)
+    answers = streams.stream_retrain_taste_model(spark, data_dir, batches=1, settings=SMALL_MODEL)
+    assert set(tuples(answers, "model_version")) == {(0,)}
+    assert tables.count("audio_analysis") == 1
+    assert len(releases) == len(["labelling", "fitting", "answering"])
