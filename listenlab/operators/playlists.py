@@ -13,7 +13,7 @@ from listenlab.functions.randomness import DEFAULT_SEED
 from listenlab.functions.tracks import track_id
 from listenlab.functions.wildcards import WILDCARDS, wildcard_pattern
 from listenlab.operators import search
-from listenlab.operators.joins import lookup, salted_lookup, spread
+from listenlab.operators.joins import lookup, never_broadcast, salted_lookup, spread
 from listenlab.operators.ranking import top_k, top_to_depth
 from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
@@ -144,7 +144,8 @@ def draw_until_full(
 
         return F.array_min(F.transform(track["draws"], with_turn))
 
-    requests, songs = materialize(open_requests(requests)), liked(scores).select(*SONG_COLUMNS)
+    requests = materialize(open_requests(requests))
+    songs = never_broadcast(liked(scores).select(*SONG_COLUMNS))
     pools = reachable_pools(requests, catalog, songs.select("uri"))
     picks = pick_from_pools(requests, pools, F.transform("pool", earliest_draw))
     pattern = wildcard_pattern("draw.wildcard").alias("wildcard")

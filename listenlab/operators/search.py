@@ -20,7 +20,7 @@ from listenlab.functions.wildcards import (
     wildcard_code,
     wildcard_pattern,
 )
-from listenlab.operators.joins import lookup, spread
+from listenlab.operators.joins import lookup, never_broadcast, spread
 from listenlab.operators.ranking import top_k, top_to_depth
 from listenlab.operators.scopes import match_scopes, scope_columns, with_scope
 from listenlab.sources.filesystem import materialize
@@ -89,7 +89,7 @@ def first_hits(
     for items, is_last in _id_ranges(catalog, first_range):
         hits = (
             top_to_depth(pending, missing, partial(_all_hits, items), ["uri"], _SEARCH)
-            .join(pending, _SEARCH)
+            .join(never_broadcast(pending), _SEARCH)
             .withColumn("hit_offset", F.col("found") + F.col("position") - 1)
             .where(F.col("hit_offset") < F.col("depth"))
             .select(*_SEARCH, "hit_offset", "uri")
@@ -99,7 +99,7 @@ def first_hits(
             break
         parts.append(materialize(hits))
         progress = parts[-1].groupBy(*_SEARCH).agg((F.max("hit_offset") + 1).alias("reached"))
-        advanced = pending.join(progress, _SEARCH, "left")
+        advanced = pending.join(never_broadcast(progress), _SEARCH, "left")
         advanced = advanced.withColumn("found", F.coalesce("reached", "found")).drop("reached")
         pending = materialize(advanced.where(F.col("found") < F.col("depth")))
     return reduce(DataFrame.unionByName, parts)

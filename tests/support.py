@@ -1,6 +1,7 @@
 """Building small inputs and comparing results. All names and records here are made up."""
 
 import math
+import re
 from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
@@ -130,3 +131,9 @@ def final_plan(rows):
     """The physical plan as it was run."""
     rows.collect()
     return planned(rows).split("== Initial Plan ==")[0]
+
+
+def broadcast_keys(rows):
+    """The names of the columns on which the plan, as it was run, joined by a broadcast."""
+    joins = re.findall(r"BroadcastHashJoin .*", final_plan(rows))
+    return set(re.findall(r"(\w+)#\d+", " ".join(joins)))
