@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.tracks import distinct_values, track_key
 from listenlab.operators.enrichment import with_genre
-from listenlab.operators.joins import lookup, salted_lookup
+from listenlab.operators.joins import lookup, never_broadcast, salted_lookup
 from listenlab.operators.leaderboards import leaderboards
 from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, best_first, liked
 from listenlab.operators.plays import count_plays, named
@@ -43,7 +43,7 @@ def best_unheard(
         F.explode(distinct_values("genres")).alias("genre"),
     )
     songs = _without_spare_reissues(songs, played, num_songs)
-    ranked = materialize(number_rows(songs, best_first(), ["genre"], "rank"))
+    ranked = never_broadcast(materialize(number_rows(songs, best_first(), ["genre"], "rank")))
 
     heard = salted_lookup(played, listeners, "listener_id", spread_by="track_uri")
     heard = heard.select("listener_id", "genre", _identities())

@@ -2,9 +2,10 @@
 
 import pytest
 
-from listenlab.operators import playlists
-from tests.catalog_support import make_catalog, make_playlist_requests
-from tests.support import broadcast_keys, table
+from listenlab.features import SOUND_SCORES
+from listenlab.operators import discovery, enrichment, playlists
+from tests.catalog_support import bare_id, make_catalog, make_playlist_requests
+from tests.support import broadcast_keys, frame, play, plays_frame, table
 
 
 @pytest.fixture
@@ -24,3 +25,24 @@ def test_drawing_broadcasts_neither_the_searches_nor_the_songs(spark, catalog, s
     drawn = playlists.draw_until_full(requests, catalog, scores)
     assert not broadcast_keys(drawn) & {"wildcard", "uri"}
     assert drawn.collect()
+
+
+def test_unheard_lists_do_not_broadcast_the_ranked_songs(spark, scores):
+    plays = plays_frame(spark, [play("a", "X", scores.first()["uri"])])
+    genres = frame(spark, "artist_name string, genre string", [("X", "pop")])
+    lists = discovery.best_unheard(plays, genres, scores, num_songs=2)
+    assert not broadcast_keys(lists) & {"identity", "rank"}
+    assert len(lists.collect()) == 2
+
+
+def test_candidates_broadcast_neither_the_catalog_nor_its_audio(spark, catalog):
+    credited = catalog.where("item_type = 'track' AND size(artists) > 0")
+    track = {"track_uri": bare_id(credited.first())}
+    segment = {"loudness_max": 1.0, "pitches": [1.0], "timbre": [1.0]}
+    parts = {"bars": [{"duration": 1.0}], "tatums": [{"duration": 1.0}], "segments": [segment]}
+    sound = {"audio_features": dict.fromkeys(SOUND_SCORES, 0.5) | {"time_signature": 4}}
+    features = table(spark, "audio_features", [track | sound])
+    profiles = enrichment.flatten_audio(features, table(spark, "audio_analysis", [track | parts]))
+    candidates = enrichment.scorable_tracks(catalog, profiles)
+    assert not broadcast_keys(candidates)
+    assert [row["uri"] for row in candidates.collect()] == [track["track_uri"]]
