@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlab.operators.joins import key_filter
+from listenlab.operators.joins import key_filter, never_broadcast
 from listenlab.operators.plays import PLAY_IDENTITY, named
 from listenlab.operators.ranking import number_rows, top_k
 from listenlab.sources import responses
@@ -32,7 +32,7 @@ def unseen_plays(exported: DataFrame, stored: DataFrame) -> DataFrame:
     play = F.struct(*PLAY_IDENTITY).alias("play")
     first_copies = exported.groupBy(play).agg(F.min("play_seq").alias("first"))
     known = stored.transform(key_filter(exported.select("listener_id"))).select(play).distinct()
-    return first_copies.join(known, "play", "left_anti").select(
+    return first_copies.join(never_broadcast(known), "play", "left_anti").select(
         F.lit("export").alias("origin"),
         F.col("first.file_id").alias("origin_id"),
         "first.record_index",
@@ -51,7 +51,7 @@ def unseen_records(exported: DataFrame, history: DataFrame) -> DataFrame:
     """The ``unseen_plays`` with all the fields of their records."""
     unseen = unseen_plays(exported, stored_plays(history))
     places = unseen.select(F.col("origin_id").alias("file_id"), "record_index")
-    return exported.join(places, places.columns, "left_semi")
+    return exported.join(never_broadcast(places), places.columns, "left_semi")
 
 
 def continue_history(records: DataFrame, history: DataFrame) -> DataFrame:

@@ -165,8 +165,8 @@ def judge_picks(
     reactions: DataFrame, scores: DataFrame, num_songs: int = DEFAULT_SONGS
 ) -> DataFrame:
     """Per listener, how a playlist of the scored tracks that they reacted to would have fared."""
-    pool = lookup(reactions, scores.select("uri", "score", "prediction"), ["uri"], "inner")
-    pool = materialize(pool)
+    scores = scores.select("uri", "score", "prediction")
+    pool = materialize(lookup(never_broadcast(reactions), scores, ["uri"], "inner"))
     picks = top_k(liked(pool), num_songs, best_first(), ["listener_id"])
     is_pick, enjoyed = F.col("position").isNotNull(), F.col("enjoyed")
     return (

@@ -7,7 +7,7 @@ from listenlab.features import MODEL_FEATURES
 from listenlab.functions.randomness import DEFAULT_SEED
 from listenlab.models import personal, similarity
 from listenlab.operators import discovery, merging, playlists
-from listenlab.operators.joins import lookup
+from listenlab.operators.joins import lookup, never_broadcast
 from listenlab.operators.neighbours import DEFAULT_REACH
 from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, PlaylistRequest
 from listenlab.plans import training
@@ -117,7 +117,8 @@ def judge_playlists(
     inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, output_dir)
     later = merging.unseen_records(inputs.delivered_plays(workspace, uri_field), inputs.plays())
     reactions = materialize(playlists.reactions_to(later))
-    heard = inputs.candidates().join(reactions.select("uri").distinct(), "uri", "left_semi")
+    heard_ids = never_broadcast(reactions.select("uri").distinct())
+    heard = inputs.candidates().join(heard_ids, "uri", "left_semi")
     scores = TasteModel(inputs, output_dir, model_name).load().score(heard)
     counts = materialize(playlists.judge_picks(reactions, scores, num_songs))
 

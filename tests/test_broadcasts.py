@@ -3,7 +3,7 @@
 import pytest
 
 from listenlab.features import SOUND_SCORES
-from listenlab.operators import discovery, enrichment, playlists
+from listenlab.operators import discovery, enrichment, merging, playlists
 from tests.catalog_support import bare_id, make_catalog, make_playlist_requests
 from tests.support import broadcast_keys, frame, play, plays_frame, table
 
@@ -46,3 +46,21 @@ def test_candidates_broadcast_neither_the_catalog_nor_its_audio(spark, catalog):
     candidates = enrichment.scorable_tracks(catalog, profiles)
     assert not broadcast_keys(candidates)
     assert [row["uri"] for row in candidates.collect()] == [track["track_uri"]]
+
+
+def test_finding_new_records_broadcasts_no_plays(spark):
+    delivered = plays_frame(spark, [play("old"), play("new")])
+    place = "1 AS file_id", "play_seq AS record_index"
+    exported = delivered.selectExpr("*", *place).drop("play_seq")
+    exported = exported.selectExpr("*", "struct(file_id, record_index) AS play_seq")
+    unseen = merging.unseen_records(exported, plays_frame(spark, [play("old")]))
+    assert not broadcast_keys(unseen)
+    assert [row["track_name"] for row in unseen.collect()] == ["new"]
+
+
+def test_judging_does_not_broadcast_the_reactions(scores, monkeypatch):
+    monkeypatch.setattr(playlists, "materialize", lambda rows: rows)
+    reactions = scores.selectExpr("1 AS listener_id", "uri", "true AS enjoyed")
+    judged = playlists.judge_picks(reactions, scores, 2)
+    assert not broadcast_keys(judged)
+    assert [row["hits"] for row in judged.collect()] == [2]
