@@ -15,7 +15,7 @@ from listenlab.models.ensemble import Ensemble, SingleClassError, most_probable,
 from listenlab.models.forest import Forest
 from listenlab.models.scaling import Scaler
 from listenlab.models.settings import TrainingSettings
-from tests.support import SMALL_MODEL, assert_rows, frame, grouped, records, tuples
+from tests.support import SMALL_MODEL, assert_rows, broadcast_keys, frame, grouped, records, tuples
 
 SETTINGS = replace(SMALL_MODEL, features=("signal", "noise", "constant"))
 
@@ -184,6 +184,10 @@ def test_only_the_signal_is_important(model, examples):
     assert ranking["constant"]["importance"] == 0
 
 
+def test_shuffling_features_broadcasts_neither_rows_nor_their_offsets(model, examples):
+    assert not broadcast_keys(evaluation.permutation_importance(model, examples, ["id"]))
+
+
 def test_a_backtest_learns_nothing_from_the_test_year(examples):
     turned = examples.withColumns({"year": F.lit(2024), "popularity": 1 - F.col("popularity")})
     rows = examples.where("id < 120").withColumn("year", F.lit(2020)).unionByName(turned)
