@@ -58,8 +58,13 @@ class _Crown:
     undecided: set[int] = field(default_factory=set)
 
 
-def grow_forest(points: DataFrame, classes: int, settings: TrainingSettings) -> Forest:
-    """Grow a forest on stored rows, each a distinct ``point`` and ``label`` with its ``count``."""
+def grow_forest(
+    points: DataFrame, classes: int, settings: TrainingSettings, spare_cores: int = 0
+) -> Forest:
+    """Grow a forest on stored rows, each a distinct ``point`` and ``label`` with its ``count``.
+
+    Rows that fit one block leave ``spare_cores`` to other jobs. The trees are the same either way.
+    """
     spark = points.sparkSession
     distinct, total = points.agg(F.count("*"), F.sum("count")).first()
     growth = _Growth(
@@ -97,7 +102,7 @@ def grow_forest(points: DataFrame, classes: int, settings: TrainingSettings) ->
         growth.close_level()
 
     if block_count == 1:
-        grown = _for_each_tree(blocks, 1, settings.trees, growth.grow_tree, NODES)
+        grown = _for_each_tree(blocks, 1, settings.trees, growth.grow_tree, NODES, spare_cores)
     else:
         grown = _apply(growth.grow_branch, by_node(growth.branches), NODES)
         grown = grown.union(spark.createDataFrame(growth.crown_nodes(), NODES))
@@ -122,10 +127,11 @@ def _bin_borders(points: DataFrame, seed: int) -> np.ndarray:
 
 
 def _for_each_tree(
-    blocks: DataFrame, count: int, trees: int, step: Callable, schema: str
+    blocks: DataFrame, count: int, trees: int, step: Callable, schema: str, spare_cores: int = 0
 ) -> DataFrame:
     """The rows that a ``step`` makes for each tree from each of ``count`` blocks."""
-    groves = min(trees, math.ceil(blocks.sparkSession.sparkContext.defaultParallelism / count))
+    cores = blocks.sparkSession.sparkContext.defaultParallelism - spare_cores
+    groves = min(trees, math.ceil(cores / count))
 
     def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

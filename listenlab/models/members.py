@@ -3,6 +3,8 @@
 ``examples`` have the vector ``features`` and the class number ``label``.
 """
 
+from threading import Event
+
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from listenlab.models.forest import Forest
 from listenlab.models.growing import grow_forest
-from listenlab.models.network import train_network
+from listenlab.models.network import network_tasks, train_network
 from listenlab.models.settings import TrainingSettings
 from listenlab.session import run_together
 from listenlab.sources.filesystem import discard, materialize
@@ -36,16 +38,27 @@ def fit_members(
     """
     spark, points = examples.sparkSession, materialize(points)
     distinct, total = points.selectExpr("count(*)", "sum(count)").first()
+    network_ready = Event()
+
+    def cores_for_network() -> int:
+        # Its short tasks would wait for the forest's long ones, and then leave most cores idle.
+        cores = spark.sparkContext.defaultParallelism
+        tasks = network_tasks(distinct, cores, settings)
+        return tasks if total > MAX_UNWEIGHTED_ROWS and 2 * tasks <= cores else 0
 
     def forest() -> Forest:
         most_nodes = 2 * settings.trees * min(distinct, 2**settings.max_depth)
         if most_nodes * (_DRIVER_NODE_BYTES + 8 * classes) > MAX_DRIVER_FOREST_BYTES:
-            return grow_forest(points, classes, settings)
+            network_ready.wait()
+            return grow_forest(points, classes, settings, cores_for_network())
         return Forest.of(spark, fit_forest(examples, settings))
 
     def network() -> MultilayerPerceptronClassificationModel:
-        if total > MAX_UNWEIGHTED_ROWS:
-            return train_network(points, classes, settings)
+        try:
+            if total > MAX_UNWEIGHTED_ROWS:
+                return train_network(points, classes, settings, network_ready.set)
+        finally:
+            network_ready.set()
         return fit_network(examples, classes, settings)
 
     fitted = run_together(spark, forest, network)

@@ -22,12 +22,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlab.functions.literals import literal_rows
 from listenlab.models.forest import as_matrix
 from listenlab.models.settings import TrainingSettings
 from listenlab.models.splitting import arrange_for_fitting
 from listenlab.models.subtrees import pack, unpack
-from listenlab.session import ship_with_tasks
+from listenlab.session import run_together, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -39,14 +38,26 @@ _SETTLING_ITERATIONS = 20
 _STEP_TRIALS = 20
 
 
+def network_tasks(distinct: int, cores: int, settings: TrainingSettings) -> int:
+    """How many tasks compute the loss of so many ``distinct`` rows."""
+    return settings.fitting_tasks or min(cores, math.ceil(distinct / _MIN_TASK_ROWS))
+
+
 def train_network(
-    points: DataFrame, classes: int, settings: TrainingSettings
+    points: DataFrame,
+    classes: int,
+    settings: TrainingSettings,
+    on_ready: Callable[[], None] = lambda: None,
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit the network on stored rows: each distinct ``point`` and ``label`` and its ``count``."""
+    """Fit the network on stored rows: each distinct ``point`` and ``label`` and its ``count``.
+
+    Getting ready takes all cores. After ``on_ready`` is called, only the ``network_tasks`` run.
+    """
     layers = [len(settings.features), *settings.hidden_layers, classes]
     distinct, total = points.selectExpr("count(*)", "sum(count)").first()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = settings.fitting_tasks or min(cores, math.ceil(distinct / _MIN_TASK_ROWS))
+    spark = points.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = network_tasks(distinct, cores, settings)
     packed = arrange_for_fitting(points, ["point", "label"], tasks).mapInArrow(_pack, "rows binary")
     blocks = packed.rdd.map(lambda block: unpack(block["rows"]))
 
@@ -55,15 +66,18 @@ def train_network(
         return means[0], means[1:]
 
     def model_with(**start: np.ndarray) -> MultilayerPerceptronClassificationModel:
-        # Without iterations MLlib learns nothing from the row, and returns the starting weights.
+        # Without iterations MLlib learns nothing from the rows, and returns the starting weights.
+        # An executor takes seconds to load MLlib. With a row per core, all do that at once.
         origin = array_to_vector(F.array_repeat(F.lit(0.0), layers[0])).alias("features")
-        any_row = literal_rows(points.sparkSession, [[0.0]]).toDF("label").select(origin, "label")
+        any_rows = spark.range(0, cores, 1, cores).select(origin, F.lit(0.0).alias("label"))
         idle = MultilayerPerceptronClassifier(layers=layers, maxIter=0, seed=settings.seed, **start)
-        return idle.fit(any_row)
+        return idle.fit(any_rows)
 
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        weights = _minimize(mean_loss, model_with().weights.toArray(), settings)
+        untrained, _ = run_together(spark, model_with, blocks.count)
+        on_ready()
+        weights = _minimize(mean_loss, untrained.weights.toArray(), settings)
     finally:
         blocks.unpersist()
     return model_with(initialWeights=weights)

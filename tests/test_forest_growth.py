@@ -89,6 +89,25 @@ def test_rows_that_fit_a_task_are_not_shuffled_once_per_tree(spark, monkeypatch)
     assert shares(grown, points)[:, 1].tolist() == [1] * 9 + [0] * 11
 
 
+def test_the_same_trees_grow_beside_the_network_instead_of_holding_it_up(spark, monkeypatch):
+    each_of, tasks = growing.each_of, []
+
+    def counted(count):
+        tasks.append(count)
+        return each_of(count)
+
+    monkeypatch.setattr(growing, "each_of", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(members, "MAX_DRIVER_FOREST_BYTES", 0)
+    monkeypatch.setattr(members, "train_network", lambda *_: None)
+    columns = "array(id / 1) AS point", "double(id % 3 = 0) AS label", "5000L AS count"
+    points, settings = spark.range(20).selectExpr(*columns), replace(FEW_TREES, trees=9)
+    beside, _ = members.fit_members(points, points, 2, settings)
+    in_turn, _ = members.fit_members(points, points, 2, replace(settings, fitting_tasks=3))
+    assert tasks == [3, 4]
+    assert sorted(tuples(beside.nodes)) == sorted(tuples(in_turn.nodes))
+
+
 @pytest.mark.parametrize("max_depth", [0, 30])
 def test_a_large_node_that_cannot_be_split_becomes_a_leaf(spark, monkeypatch, max_depth):
     monkeypatch.setattr(growing, "MAX_TASK_ROWS", 1)
