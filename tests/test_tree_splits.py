@@ -37,3 +37,17 @@ def test_a_deep_tree_builds_no_histogram_that_is_larger_than_its_rows(monkeypatc
     subtrees.add_votes(votes, grown, bins / 1, np.arange(count))
     assert max(cells_per_row) <= 1
     assert np.array_equal(votes.argmax(axis=1), labels)
+
+
+@pytest.mark.parametrize("heaviest", [1, 5, 2**17 - 1, 2**17])
+def test_two_classes_are_split_without_sorting_the_places_of_rows(monkeypatch, heaviest):
+    random, count = np.random.default_rng(0), 8_000
+    nodes, labels = np.divmod(np.sort(random.integers(2 * 512, size=count)), 2)
+    seen = random.integers(subtrees.BINS, size=(4, count)).astype(np.uint8)
+    weights = np.append(random.integers(1, heaviest + 1, size=count - 1), heaviest) / 1
+    keys = subtrees.histogram_keys(nodes, seen, labels, 2)
+    expected = subtrees.best_splits(*subtrees.tally(keys, np.tile(weights, 4)), 4, 2, 0)
+
+    monkeypatch.delattr(subtrees, "_sorted")
+    found = subtrees.best_splits_of_rows(nodes, [seen, labels, weights], 2, 0)
+    assert len(expected[0]) and np.array_equal(found, expected)
