@@ -13,13 +13,15 @@ from listenlab.operators.playlists import DEFAULT_SONGS, SONG_COLUMNS, PlaylistR
 from listenlab.plans import training
 from listenlab.plans.inputs import LISTENER, Inputs
 from listenlab.plans.saved_models import LISTENER_MODELS, TASTE_MODEL, TasteModel, model_workspace
-from listenlab.session import release_finished_jobs
+from listenlab.session import release_finished_jobs, run_together
 from listenlab.sources.exports import URI_FIELD
 from listenlab.sources.filesystem import materialize
 from listenlab.sources.outputs import Workspace
 
 DEFAULT_PLAYLIST = PlaylistRequest(genre="alternative")
 
+_SONG_SOUND = ("uri", "track", "artist", *MODEL_FEATURES)
+
 
 def _liked_candidates(inputs: Inputs, output_dir: str | None, model_name: str) -> DataFrame:
     scores = TasteModel(inputs, output_dir, model_name).load().score(inputs.candidates())
@@ -52,9 +54,12 @@ def build_playlist(
 ) -> DataFrame:
     """Build one playlist of the tracks the saved model likes best, by genre, market and tags."""
     inputs = Inputs(spark, data_dir)
-    model = TasteModel(inputs, output_dir, model_name).load()
-    scores = model.score(inputs.candidates().where(playlist.admits()))
-    return playlists.best_liked(scores, playlist.num_songs)
+    model, candidates = run_together(
+        spark,
+        TasteModel(inputs, output_dir, model_name).load,
+        lambda: materialize(inputs.candidates().where(playlist.admits()).select(*_SONG_SOUND)),
+    )
+    return playlists.best_liked(model.score(candidates), playlist.num_songs)
 
 
 def requested_playlists(
