@@ -54,9 +54,9 @@ def unseen_records(exported: DataFrame, history: DataFrame) -> DataFrame:
     return exported.join(never_broadcast(places), places.columns, "left_semi")
 
 
-def continue_history(records: DataFrame, history: DataFrame) -> DataFrame:
-    """Give exported records the consecutive ``play_seq`` values after those of the history."""
-    last = history.agg(F.max("play_seq")).first()[0] or 0
+def continue_history(records: DataFrame, last_seq: int | None) -> DataFrame:
+    """Give exported records the consecutive ``play_seq`` values after the history's last one."""
+    last = last_seq or 0
     numbered = number_rows(records, ["file_id", "record_index"], rank="play_seq")
     return numbered.withColumn("play_seq", F.col("play_seq") + last).drop("file_id", "record_index")
 

@@ -1,7 +1,7 @@
 """How far a stored table has followed its inputs, so that an update costs what has changed."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,23 @@ from listenlab.sources.incremental import DELETED, KeyedTable
 from listenlab.sources.outputs import Output
 
 
+@dataclass(frozen=True)
+class Extent:
+    """How many ``plays`` a history holds, and the largest ``play_seq`` among them."""
+
+    plays: int
+    last_seq: int | None
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The fields as aggregates over plays."""
+        return [F.count("*").alias("plays"), F.max("play_seq").alias("last_seq")]
+
+    def continued(self, added: int) -> "Extent":
+        """The extent after so many plays were added with consecutive numbers."""
+        return Extent(self.plays + added, (self.last_seq or 0) + added) if added else self
+
+
 @dataclass(frozen=True)
 class Update:
     """The ``batch`` that a run writes to a table, and the ``notes`` that it leaves there.
@@ -28,18 +45,30 @@ class Update:
     is_new: Column | None
 
     @classmethod
-    def of(cls, output: Output, plays: DataFrame, stamps: dict, **settings: Any) -> Self:
-        """Plan the next update. With the inputs of the last one, it writes that one again."""
+    def of(
+        cls,
+        output: Output,
+        plays: DataFrame,
+        stamps: dict,
+        extent: Extent | None = None,
+        **settings: Any,
+    ) -> Self:
+        """Plan the next update. With the inputs of the last one, it writes that one again.
+
+        If the caller knows the ``extent`` of the plays, no more than the new ones are counted.
+        """
         notes, batch = {"inputs": stamps, "settings": settings}, max(output.versions(), default=-1)
         if not notes.items() <= output.notes().items():
             batch += 1
         before = output.notes(batch - 1)
-        is_new = F.coalesce(F.col("play_seq") > before.get("last_seq"), F.lit(True))
-        extent = plays.agg(F.count("*"), F.max("play_seq"), F.count_if(is_new))
-        count, last_seq, new = extent.first()
-        follows = (before.get("settings"), before.get("plays")) == (settings, count - new)
-        notes |= {"plays": count, "last_seq": last_seq}
-        return cls(batch, notes, is_new if follows else None)
+        is_new, same_settings = _after(before.get("last_seq")), before.get("settings") == settings
+        if extent is None:
+            *measured, new = plays.agg(*Extent.aggregates(), F.count_if(is_new)).first()
+            extent = Extent(*measured)
+        else:
+            new = plays.where(is_new).count() if same_settings else extent.plays
+        follows = same_settings and before.get("plays") == extent.plays - new
+        return cls(batch, notes | asdict(extent), is_new if follows else None)
 
     def listeners(self, plays: DataFrame, *others: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """A ``key_filter`` for the listeners who have new ``plays`` or any rows in ``others``."""
@@ -59,3 +88,10 @@ class Update:
         stored = changes.select(*LISTENER_TRACK, "new.*", F.isnull("new").alias(DELETED))
         labels.write(stored, self.batch, **self.notes)
         return changes
+
+
+def _after(last_seq: int | None) -> Column:
+    """Whether a play is later or has no number, in a form that lets a scan skip older files."""
+    if last_seq is None:
+        return F.lit(True)
+    return (F.col("play_seq") > last_seq) | F.col("play_seq").isNull()

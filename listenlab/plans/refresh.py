@@ -8,7 +8,7 @@ from listenlab.operators import enrichment, popularity
 from listenlab.plans import history, lookups
 from listenlab.plans.enrichment import TRAINING_COLUMNS
 from listenlab.plans.inputs import GROUP_TOP_N, LISTENER, LISTENER_TRACK, LOOKUP_TABLES, Inputs
-from listenlab.plans.progress import Update
+from listenlab.plans.progress import Extent, Update
 from listenlab.session import run_together
 from listenlab.sources.exports import AUDIO_FILES, URI_FIELD
 from listenlab.sources.filesystem import materialize
@@ -33,13 +33,13 @@ def refresh_training_set(
     """
     workspace = Workspace.open(spark, output_dir)
     inputs = Inputs(spark, data_dir, updates_dir=workspace.root)
-    run_together(
+    (_, extent), *_ = run_together(
         spark,
         partial(history.take_in_exports, inputs, workspace, pattern, uri_field),
         *(partial(lookups.take_in_answers, inputs, workspace, table) for table in LOOKUP_TABLES),
     )
 
-    enriched = materialize(inputs.enrich(_current_labels(inputs, workspace, top_n)))
+    enriched = materialize(inputs.enrich(_current_labels(inputs, workspace, extent, top_n)))
     complete = enrichment.complete_rows(enriched).select(*TRAINING_COLUMNS)
     table = KeyedTable(workspace.output("live_training_set"), complete.schema, LISTENER_TRACK)
     dropped = enriched.where(enrichment.missing_values() > 0)
@@ -52,9 +52,9 @@ def refresh_training_set(
     return table.read()
 
 
-def _current_labels(inputs: Inputs, workspace: Workspace, top_n: int) -> DataFrame:
+def _current_labels(inputs: Inputs, workspace: Workspace, extent: Extent, top_n: int) -> DataFrame:
     plays, output = inputs.plays(), workspace.output("training_labels")
-    update = Update.of(output, plays, inputs.stamps("play_history"), top_n=top_n)
+    update = Update.of(output, plays, inputs.stamps("play_history"), extent, top_n=top_n)
     active = update.listeners(plays)
     after = popularity.label_plays(active(plays), top_n, LISTENER)
     labels = KeyedTable(output, after.schema, LISTENER_TRACK)
