@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from listenlab.plans import refresh
+from listenlab.operators import merging
+from listenlab.plans import history, refresh
 from listenlab.plans.inputs import Inputs
 from listenlab.plans.progress import Update
-from tests.support import planned, play, tuples
+from tests.support import assert_rows, planned, play, table, tuples
 from tests.worked_tables import TABLES, add_rows, deliver, heard, record, write_worked_tables
 
 ODD_HISTORIES = {
@@ -76,3 +77,36 @@ def test_labels_note_the_true_extent_of_an_odd_history(spark, tmp_path, workspac
         measured = workspace.read("play_history").selectExpr("count(*)", "max(play_seq)")
         assert [(notes["plays"], notes["last_seq"])] == tuples(measured)
     assert notes["plays"] == len(stored) + 2
+
+
+def test_stored_plays_are_read_only_to_compare_and_to_copy_them(spark, tmp_path, workspace, reads):
+    folder = write_worked_tables(spark, tmp_path)
+    deliver(tmp_path, "file1_listener2_Audio.json", [record("a", 1)])
+    updated = history.exports_to_play_history(spark, folder, output_dir=workspace.root)
+    assert reads("/play_history.parquet/") == 2
+    assert_rows(updated.select("play_seq"), [(seq,) for seq in range(1, 14)])
+
+
+@pytest.mark.parametrize(("kind", "first"), list(zip(ODD_HISTORIES, [1, 1, -4], strict=True)))
+def test_new_plays_follow_an_odd_history_that_stays_as_it_is(spark, tmp_path, kind, first):
+    add_rows(spark, tmp_path, "play_history", ODD_HISTORIES[kind])
+    undated = record("b", 2, ts=None, service_track_uri=None)
+    deliver(tmp_path, "file1_listener1_Audio.json", [undated, {}, undated, record("a", 1)])
+    updated = history.exports_to_play_history(spark, str(tmp_path))
+    stored = table(spark, "play_history", ODD_HISTORIES[kind])
+    assert_rows(updated.where("source_file != 'Audio.json'"), tuples(stored))
+    added = updated.where("source_file = 'Audio.json'").select("play_seq", "service_track_uri")
+    assert_rows(added, [(first, None), (first + 1, "svc:track:1")])
+
+
+def test_a_stop_after_the_copy_publishes_no_history(spark, tmp_path, workspace, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder = write_worked_tables(spark, tmp_path)
+    deliver(tmp_path, "file1_listener2_Audio.json", [record("a", 1)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merging, "continue_history", stop)
+        history.exports_to_play_history(spark, folder, output_dir=workspace.root)
+    assert not workspace.output("play_history").exists()
+    assert history.exports_to_play_history(spark, folder, output_dir=workspace.root).count() == 13
