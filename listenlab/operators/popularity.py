label_changes_by_year: shuffle track numbers, not names

Symptom: The job shuffled about six times its input, although it returns only counts.
Evidence: On 0.04 GB of input it wrote and read 274 MB of shuffle. 203 MB of that carried track names through the ranking and through the pairing of years, which sent every row twice.
Fix: After counting, give each listener's tracks small exact numbers, and pair neighbouring years in a window over that number so that a row is sent once. A large listener is still spread over tasks, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 432 s, shuffle 3.02 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 218 MB; at 6 GB of input CPU 1938 -> 1443 s, shuffle 19.10 -> 11.36 GB, spill 5.12 -> 0.13 GB, read 5.73 -> 2.78 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 463 -> 478 s, shuffle 3.00 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 319 -> 235 MB.

@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlab.functions.tracks import track_key
 from listenlab.operators.joins import lookup, salted_lookup
 from listenlab.operators.plays import dated, keyed
 from listenlab.operators.ranking import top_k
+from listenlab.session import parallelism
 from listenlab.sources.filesystem import materialize
 from listenlab.validation import require_columns
 
 _FIRST_PLAY = ("track_name", "artist_name", "uri")
 LABEL_COLUMNS = ("track_artist", *_FIRST_PLAY, "track_listen_count", "popularity")
 
+# Buckets fall into tasks at random, so it takes several per task to even them out.
+_BUCKETS_PER_TASK = 4
+
 
 def count_tracks(
     plays: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
@@ -80,8 +84,21 @@ def diff_labels(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataF
 
 
 def _bare_counts(plays: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``count_tracks`` without the names, stored so that the plays are read only once."""
-    return materialize(count_tracks(plays, by).drop(*_FIRST_PLAY))
+    """``count_tracks`` without the names."""
+    return count_tracks(plays, by).drop(*_FIRST_PLAY)
+
+
+def _with_track_numbers(counts: DataFrame) -> DataFrame:
+    """Replace ``track_artist`` by a small number that tells a listener's tracks apart.
+
+    Tracks are ranked within hash buckets, so that no listener has to fit one task. The hash only
+    spreads the work: different tracks never share both a bucket and a rank.
+    """
+    buckets = _BUCKETS_PER_TASK * parallelism(counts.sparkSession)
+    bucketed = counts.withColumn("_bucket", F.pmod(F.xxhash64("track_artist"), buckets))
+    rank = F.dense_rank().over(Window.partitionBy("listener_id", "_bucket").orderBy("track_artist"))
+    number = rank.cast("long") * buckets + F.col("_bucket")
+    return bucketed.withColumn("track_artist", number).drop("_bucket")
 
 
 def _with_unlabelled(counts: DataFrame, top_n: int, by: Sequence[str]) -> DataFrame:
@@ -92,7 +109,7 @@ def _with_unlabelled(counts: DataFrame, top_n: int, by: Sequence[str]) -> DataFr
 
 def agreement(plays: DataFrame, top_n: int = 10) -> DataFrame:
     """For each labelled track, how many listeners label it 1, label it 0 and play it at all."""
-    counts = _bare_counts(plays, ["listener_id"])
+    counts = materialize(_bare_counts(plays, ["listener_id"]))
     top, bottom = F.count_if(F.col("popularity") == 1), F.count_if(F.col("popularity") == 0)
     return (
         _with_unlabelled(counts, top_n, ["listener_id"])
@@ -114,22 +131,36 @@ def yearly_moves(plays: DataFrame, top_n: int = 10) -> DataFrame:
     A track is ``top``, ``bottom``, ``middle`` (played but unlabelled) or ``unplayed``. Only
     listeners who were active in both of two consecutive years count.
     """
-    counts = _bare_counts(dated(plays), ["listener_id", "year"])
+    # The result names no track, so the shuffles from here on need not carry the names.
+    counts = materialize(_with_track_numbers(_bare_counts(dated(plays), ["listener_id", "year"])))
     # Each year is the end of one move and the start of the next.
     ahead = F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")
     move_year = (F.col("year") + F.col("ahead")).alias("year")
 
-    def state(years_ahead: int) -> Column:
-        code = F.max(F.when(F.col("ahead") == years_ahead, F.coalesce("popularity", F.lit(-1))))
-        played = F.when(code == 1, "top").when(code == 0, "bottom").when(code == -1, "middle")
-        return played.otherwise("unplayed")
+    def code(years_ahead: int) -> Column:
+        years = Window.partitionBy("listener_id", "track_artist").orderBy("year")
+        that_year = years.rangeBetween(years_ahead, years_ahead)
+        return F.max(F.coalesce("popularity", F.lit(-1))).over(that_year)
+
+    def in_words(name: str) -> Column:
+        state = F.col(name)
+        played = F.when(state == 1, "top").when(state == 0, "bottom").when(state == -1, "middle")
+        return played.otherwise("unplayed").alias(name)
 
+    is_end = F.col("ahead") == 0
     moves = (
         _with_unlabelled(counts, top_n, ["listener_id", "year"])
+        .withColumns({"before": code(-1), "now": code(0), "after": code(1)})
+        .where(F.col("popularity").isNull())
         .select("*", ahead)
-        .groupBy("listener_id", move_year, "track_artist")
-        .agg(state(1).alias("previous_state"), state(0).alias("state"))
-        .groupBy("listener_id", "year", "previous_state", "state")
+        # A move is counted at its end, or at its start if the track was not played at its end.
+        .where(is_end | F.col("after").isNull())
+        .groupBy(
+            "listener_id",
+            move_year,
+            F.when(is_end, F.col("before")).otherwise(F.col("now")).alias("previous_state"),
+            F.when(is_end, F.col("now")).alias("state"),
+        )
         .count()
     )
     active_in_both = (
@@ -140,6 +171,6 @@ def yearly_moves(plays: DataFrame, top_n: int = 10) -> DataFrame:
     )
     return (
         lookup(moves, active_in_both, ["listener_id", "year"], "left_semi")
-        .groupBy("year", "previous_state", "state")
+        .groupBy("year", in_words("previous_state"), in_words("state"))
         .agg(F.sum("count").alias("moves"), F.count("*").alias("listeners"))
     )

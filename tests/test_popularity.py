@@ -75,6 +75,30 @@ def test_yearly_moves_do_not_bridge_a_gap(spark):
     assert_rows(found, [(2021, *move, 1, 1) for move in moves])
 
 
+def test_yearly_moves_are_ranked_and_paired_without_track_names(spark):
+    plays = [play(name, ts=utc(year)) for year in (2020, 2021) for name in "aab"]
+    plan = final_plan(popularity.yearly_moves(plays_frame(spark, plays), top_n=1))
+    assert "track_artist:bigint" in plan
+    assert "track_artist:string" not in plan
+
+
+def test_yearly_moves_keep_tracks_apart_despite_nulls_and_repeated_numbers(spark):
+    # More tracks than buckets, of which 200 are played in both years.
+    years = {2020: range(300), 2021: range(100, 350)}
+    plays = [
+        play(str(number), ts=utc(year), play_seq=number % 2 or None)
+        for year, numbers in years.items()
+        for number in numbers
+    ]
+    for year in years:
+        plays += [play("", "", ts=utc(year)), play("a", listener=None, ts=utc(year))]
+        plays += [play(None, ts=utc(year)), play("a", None, ts=utc(year)), play("a")]
+    found = popularity.yearly_moves(plays_frame(spark, plays * 2), top_n=0)
+    moves = [("middle", "middle", 201), ("middle", "unplayed", 100), ("unplayed", "middle", 50)]
+    assert_rows(found, [(2021, *move, 1) for move in moves])
+    assert_rows(popularity.yearly_moves(plays_frame(spark, [])), [])
+
+
 def test_labelling_reads_the_history_once_and_only_the_columns_it_needs(spark, data_dir):
     plan = final_plan(labels.label_popularity_by_listener(spark, data_dir))
     assert plan.count("FileScan") == 1
